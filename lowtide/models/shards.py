@@ -1,0 +1,159 @@
+"""Training rows dealt out into shards of bounded size, with their features reduced to bins."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lowtide.models.trees import BINS, Tree, add_trees
+from lowtide.operators.splitting import IN_HOLDOUT, class_counts
+from lowtide.schema import ID, LABEL
+from lowtide.session import cached, ship_with_tasks
+from lowtide.sources.workspace import checkpointed
+
+ship_with_tasks(__name__)
+
+# At 500 features a full shard takes 32 MB. The count depends on the data only, never on the cluster.
+ROWS_PER_SHARD = 65_536
+MIN_SHARDS = 8
+
+# Tasks replay at most about this many trees before the log odds are stored again.
+_TREES_PER_CHECKPOINT = 384
+
+_SHARD_SCHEMA = "number bigint, labels binary, bins binary, log_odds binary"
+
+
+class Shard(NamedTuple):
+    """The rows of one shard as a task sees them."""
+
+    number: int
+    labels: np.ndarray
+    bins: np.ndarray
+    log_odds: np.ndarray
+
+
+def feature_lines(features: pa.ListArray) -> np.ndarray:
+    """A column of equally long arrays as a matrix with one contiguous line per feature."""
+    return np.ascontiguousarray(features.flatten().to_numpy().reshape(len(features), -1).T)
+
+
+def _as_batch(shard: Shard) -> pa.RecordBatch:
+    number, *arrays = shard
+    return pa.RecordBatch.from_arrays([[number], *([array.tobytes()] for array in arrays)], names=Shard._fields)
+
+
+@dataclass(frozen=True)
+class ShardTable:
+    """A table with one row per shard, whose stored log odds include a model's first ``trees_applied``."""
+
+    table: DataFrame
+    trees_applied: int = 0
+
+    def reader(self, trees: list[Tree]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Shard]]:
+        """A function with which tasks decode the table, bringing the log odds up to date with ``trees``."""
+        missing = trees[self.trees_applied :]
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+            for batch in batches:
+                for number, labels, bins, log_odds in zip(*batch.columns):
+                    labels = np.frombuffer(labels.as_buffer(), np.uint8)
+                    bins = np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, len(labels))
+                    yield Shard(number.as_py(), labels, bins, add_trees(np.frombuffer(log_odds.as_buffer()), missing, bins))
+
+        return read
+
+    def caught_up(self, trees: list[Tree]) -> ShardTable:
+        """This table or, once it lags far behind ``trees``, a new checkpoint that takes its place."""
+        if len(trees) - self.trees_applied < _TREES_PER_CHECKPOINT:
+            return self
+        read = self.reader(trees)
+        stored = checkpointed(self.table.mapInArrow(lambda batches: map(_as_batch, read(batches)), _SHARD_SCHEMA))
+        self.release()
+        return ShardTable(stored.persist(), len(trees))
+
+    def release(self) -> None:
+        """Free the cache of a table that ``caught_up`` made. The first one belongs to the training set."""
+        if self.trees_applied:
+            self.table.unpersist()
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Binned rows that any number of models can train on.
+
+    Attributes:
+        rows: The rows before binning, with their ``features``.
+        edges: Per feature, the upper edges of all bins but the last.
+        base_log_odds: Those of label 1 among the rows to learn from.
+    """
+
+    rows: DataFrame
+    learn: ShardTable
+    holdout: ShardTable
+    shards: int
+    learn_rows: int
+    holdout_rows: int
+    edges: np.ndarray
+    base_log_odds: float
+
+
+@contextmanager
+def training_set(labelled: DataFrame, featurize: Callable[[DataFrame], DataFrame]) -> Iterator[TrainingSet]:
+    """Prepare rows with an id, a label and ``in_holdout`` for boosting, for the length of a ``with`` block.
+
+    ``featurize`` must keep these three columns and add ``features``, an array of floats without
+    nulls. Rows go to shards by the hash of their id, which makes each shard a random sample of the
+    table. This is the only shuffle of rows that training needs.
+    """
+    counts = class_counts(labelled.where(~F.col(IN_HOLDOUT)))
+    learn_rows, holdout_rows = sum(counts.values()), labelled.where(IN_HOLDOUT).count()
+    if learn_rows == 0:
+        raise ValueError("There are no rows to learn from.")
+    shards = max(MIN_SHARDS, math.ceil(learn_rows / ROWS_PER_SHARD))
+    base_log_odds = math.log((counts[1] + 0.5) / (counts[0] + 0.5))
+
+    # The second repartition costs nothing unless featurizing has moved rows.
+    featured = featurize(labelled.repartition(shards, ID)).repartition(shards, ID)
+    rows = checkpointed(featured.select(ID, LABEL, IN_HOLDOUT, "features").sortWithinPartitions(ID))
+    to_learn, held_out = rows.where(~F.col(IN_HOLDOUT)), rows.where(IN_HOLDOUT)
+    edges = _bin_edges(to_learn)
+    with cached(_pack(to_learn, edges, base_log_odds)) as learn, cached(_pack(held_out, edges, base_log_odds)) as holdout:
+        yield TrainingSet(rows, ShardTable(learn), ShardTable(holdout), shards, learn_rows, holdout_rows, edges, base_log_odds)
+
+
+def _bin_edges(rows: DataFrame) -> np.ndarray:
+    """Every feature's quantiles, averaged over the shards."""
+
+    def quantiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [feature_lines(batch["features"]) for batch in batches]:
+            values = np.concatenate(parts, axis=1)
+            values.sort(axis=1)
+            edges = np.nan_to_num(values[:, np.arange(1, BINS) * values.shape[1] // BINS]).ravel()
+            yield pa.RecordBatch.from_pydict({"slot": np.arange(len(edges)), "edge": edges})
+
+    per_shard = rows.select("features").mapInArrow(quantiles, "slot bigint, edge float")
+    means = per_shard.groupBy("slot").agg(F.avg("edge").cast("float").alias("edge")).toArrow()
+    return means.sort_by("slot")["edge"].to_numpy().reshape(-1, BINS - 1)
+
+
+def _pack(rows: DataFrame, edges: np.ndarray, base_log_odds: float) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels, bins = [], []
+        for batch in batches:
+            labels.append(batch[LABEL].to_numpy().astype(np.uint8))
+            bins.append(np.array(list(map(np.searchsorted, edges, feature_lines(batch["features"]))), np.uint8))
+        if labels:
+            labels = np.concatenate(labels)
+            log_odds = np.full(len(labels), base_log_odds)
+            yield _as_batch(Shard(TaskContext.get().partitionId(), labels, np.concatenate(bins, axis=1), log_odds))
+
+    return rows.select(LABEL, "features").mapInArrow(pack, _SHARD_SCHEMA)

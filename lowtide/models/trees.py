@@ -1,0 +1,143 @@
+"""What a boosting task does with its own shard of the rows.
+
+Features lie in an array with one line per feature. During training they are bin numbers.
+"""
+
+from __future__ import annotations
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+
+from lowtide.models.presets import BoosterConfig
+from lowtide.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+BINS = 32
+EVERY_LEAF = -1
+
+# A split is (leaf, feature, cut): the leaf's rows above the cut move to a new leaf.
+Splits = list[tuple[int, int, float]]
+
+_CELLS_PER_STEP = 1 << 15
+
+
+class Tree(NamedTuple):
+    """Splits in the order they apply, and what each leaf adds to the log odds."""
+
+    splits: Splits
+    values: np.ndarray
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The probabilities for the log odds."""
+    return 1.0 / (1.0 + np.exp(-log_odds))
+
+
+def leaves_of(splits: Splits, features: np.ndarray) -> np.ndarray:
+    """The leaf that each row ends up in."""
+    leaves = np.zeros(features.shape[1], np.uint8)
+    for step, (leaf, feature, cut) in enumerate(splits):
+        moves = features[feature] > cut
+        if leaf == EVERY_LEAF:
+            leaves += moves.view(np.uint8) * (1 << step)
+        else:
+            leaves += (moves & (leaves == leaf)).view(np.uint8) * (step + 1 - leaf)
+    return leaves
+
+
+def add_trees(log_odds: np.ndarray, trees: list[Tree], features: np.ndarray) -> np.ndarray:
+    """The log odds after the trees have had their say."""
+    log_odds = log_odds.copy()
+    for tree in trees:
+        log_odds += tree.values.take(leaves_of(tree.splits, features))
+    return log_odds
+
+
+def derivatives(log_odds: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's gradient and Hessian of the log loss."""
+    probability = sigmoid(log_odds)
+    return probability - labels, probability * (1 - probability)
+
+
+def choose_splits(
+    bins: np.ndarray, offered: np.ndarray, slopes: tuple, config: BoosterConfig, number: int, min_rows: int
+) -> Splits:
+    """The splits of tree ``number`` among the ``offered`` features, given the rows' ``derivatives``."""
+    random = np.random.default_rng([config.seed, number])
+    rows = bins.shape[1]
+    weight = random.exponential(size=rows) ** config.bagging_temperature * (random.random(rows) < config.row_share)
+    # As one complex number, gradient and Hessian are summed in a single sweep.
+    pairs = ((slopes[0] + 1j * slopes[1]) * weight).astype(np.complex64)
+
+    def draw() -> np.ndarray:
+        return random.choice(offered, math.ceil(config.feature_share * len(offered)), replace=False)
+
+    if config.max_leaves:
+        return _grow_by_leaves(bins, draw(), pairs, config, min_rows)
+    splits: Splits = []
+    for _ in range(config.depth):
+        features, leaves = draw(), leaves_of(splits, bins)
+        occupied = np.cumsum(np.bincount(leaves) > 0)
+        sums = _sums_up_to_bin(bins[features], pairs, occupied.take(leaves) - 1, occupied[-1])
+        gains = _gains(sums, config.l2).sum(axis=1) + random.normal(0, config.random_strength, (len(features), BINS))
+        feature, cut = divmod(int(gains.argmax()), BINS)
+        splits.append((EVERY_LEAF, int(features[feature]), cut))
+    return splits
+
+
+def _grow_by_leaves(
+    bins: np.ndarray, features: np.ndarray, pairs: np.ndarray, config: BoosterConfig, min_rows: int
+) -> Splits:
+    """Always split the leaf that gains most. The larger child's sums are its parent's less its sibling's."""
+    bins = bins[features]
+
+    def measure(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cells = bins.take(rows, axis=1)
+        return _sums_up_to_bin(cells, pairs[rows]), _sums_up_to_bin(cells, np.ones(len(rows), np.int32))
+
+    def assess(rows: np.ndarray, sums: np.ndarray, counts: np.ndarray) -> tuple:
+        gains = _gains(sums, config.l2) * ((counts >= min_rows) & (counts <= len(rows) - min_rows))
+        return gains.max(), int(gains.argmax()), rows, sums, counts
+
+    everyone = np.arange(bins.shape[1])
+    leaves, splits = [assess(everyone, *measure(everyone))], []
+    while len(leaves) < config.max_leaves:
+        leaf = max(range(len(leaves)), key=lambda index: leaves[index][0])
+        gain, best, rows, sums, counts = leaves[leaf]
+        if gain <= 0:
+            break
+        feature, cut = divmod(best, BINS)
+        moves = bins[feature, rows] > cut
+        fewer_move = 2 * moves.sum() < len(rows)
+        few, many = rows[moves == fewer_move], rows[moves != fewer_move]
+        few_sums, few_counts = measure(few)
+        smaller, larger = assess(few, few_sums, few_counts), assess(many, sums - few_sums, counts - few_counts)
+        leaves[leaf], new_leaf = (larger, smaller) if fewer_move else (smaller, larger)
+        leaves.append(new_leaf)
+        splits.append((leaf, int(features[feature]), cut))
+    return splits
+
+
+def _sums_up_to_bin(bins: np.ndarray, values: np.ndarray, groups: np.ndarray | int = 0, group_count: int = 1) -> np.ndarray:
+    """Per feature, group of rows and bin, the sum of ``values`` over the rows in that bin or below."""
+    sums = np.zeros((len(bins), group_count, BINS), values.dtype)
+    step = min(len(bins), math.ceil(_CELLS_PER_STEP / len(values)))
+    offsets = (np.arange(step)[:, None] * group_count + groups) * BINS
+    repeated = np.tile(values, step)
+    for start in range(0, len(bins), step):
+        cells = bins[start : start + step]
+        np.add.at(sums[start : start + step].reshape(-1), (cells + offsets[: len(cells)]).ravel(), repeated[: cells.size])
+    return sums.cumsum(axis=2, dtype=values.dtype)
+
+
+def _gains(below: np.ndarray, l2: float) -> np.ndarray:
+    """Twice the loss that each cut saves, to second order."""
+
+    def worth(sums: np.ndarray) -> np.ndarray:
+        return np.square(sums.real) / (sums.imag + l2)
+
+    total = below[..., -1:]
+    return worth(below) + worth(total - below) - worth(total)

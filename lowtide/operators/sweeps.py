@@ -1,0 +1,99 @@
+"""Exact AUC and log loss of many candidate scores for the same rows.
+
+A blend search judges dozens of weightings and early stopping hundreds of iterations. One shuffled
+row per candidate and input row would dominate either, so tasks tally each candidate's distinct scores
+and ship the tallies as packed arrays. Spark groups them by candidate and score range, with enough
+ranges to bound every group, and the ranges' pair counts are combined as for any other AUC.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lowtide.functions.constants import constant
+from lowtide.operators.metrics import combine_ranges
+from lowtide.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Turns a partition's batches into (candidate, labels, scores), for one chunk of rows after another.
+Scorer = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, np.ndarray, np.ndarray]]]
+
+ROWS_PER_RANGE = 1_000_000
+_SAMPLES_PER_RANGE = 100
+_PIECES = "candidate bigint, range_no bigint, tally binary"
+_RANGES = "candidate bigint, range_no bigint, positive_halves bigint, negatives bigint, pair_halves string, loss double"
+
+
+def sweep_metrics(df: DataFrame, scorer: Scorer, rows: int, margin: float) -> DataFrame:
+    """``auc`` and ``logloss`` of each ``candidate`` that ``scorer`` derives from ``df``.
+
+    ``rows`` is the number of scores per candidate, and ``margin`` clips them for the log loss.
+    """
+    cuts = _cut_points(df, scorer, rows)
+
+    def tally_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for candidate, labels, scores in scorer(batches):
+            tally = _tally(scores, labels == 1, labels != 1)
+            pieces = np.split(tally, np.searchsorted(tally[:, 0], cuts.get(candidate, ())))
+            yield pa.RecordBatch.from_pylist([
+                {"candidate": candidate, "range_no": range_no, "tally": piece.tobytes()}
+                for range_no, piece in enumerate(pieces)
+                if len(piece)
+            ])
+
+    def summarize_range(key: tuple, pieces: pa.Table) -> pa.Table:
+        tallies = np.frombuffer(b"".join(pieces["tally"].to_pylist())).reshape(-1, 3)
+        summary = _summarize(_tally(*tallies.T), margin)
+        return pa.Table.from_pylist([{"candidate": key[0].as_py(), "range_no": key[1].as_py(), **summary}])
+
+    pieces = df.mapInArrow(tally_ranges, _PIECES)
+    ranges = pieces.groupBy("candidate", "range_no").applyInArrow(summarize_range, _RANGES)
+    ranges = ranges.withColumn("pair_halves", F.col("pair_halves").cast("decimal(38,0)"))
+    return combine_ranges(ranges, ["candidate"]).select("candidate", "auc", "logloss")
+
+
+def _cut_points(df: DataFrame, scorer: Scorer, rows: int) -> dict[int, np.ndarray]:
+    """Scores that divide each candidate into ranges of similar size. They affect only the balance."""
+    ranges = math.ceil(rows / ROWS_PER_RANGE)
+    if ranges <= 1:
+        return {}
+    rate = _SAMPLES_PER_RANGE / ROWS_PER_RANGE
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng(0)
+        for candidate, _, scores in scorer(batches):
+            picked = random.choice(scores, math.ceil(rate * len(scores)))
+            yield pa.RecordBatch.from_pydict({"candidate": np.full(len(picked), candidate), "score": picked})
+
+    shares = constant([number / ranges for number in range(1, ranges)], "array<double>")
+    samples = df.mapInArrow(sample, "candidate bigint, score double")
+    quantiles = samples.groupBy("candidate").agg(F.percentile_approx("score", shares, 10 * ranges))
+    return {candidate: np.unique(scores) for candidate, scores in quantiles.collect()}
+
+
+def _tally(scores: np.ndarray, positives: np.ndarray, negatives: np.ndarray) -> np.ndarray:
+    """One line of (score, positives, negatives) per distinct score, ascending."""
+    distinct, line = np.unique(scores, return_inverse=True)
+    return np.column_stack([distinct, np.bincount(line, positives), np.bincount(line, negatives)])
+
+
+def _summarize(tally: np.ndarray, margin: float) -> dict:
+    probability = np.clip(tally[:, 0], margin, 1 - margin)
+    loss = -np.sum(tally[:, 1] * np.log(probability) + tally[:, 2] * np.log1p(-probability))
+    positives, negatives = tally[:, 1:].T.astype(np.int64)
+    negative_halves_below = 2 * np.cumsum(negatives) - negatives
+    # Billions of tied rows can share a range; their pairs are then counted in Python's long integers.
+    count_type = np.int64 if tally[:, 1:].sum() < 2**31 else object
+    return {
+        "positive_halves": 2 * int(positives.sum()),
+        "negatives": int(negatives.sum()),
+        "pair_halves": str(positives.astype(count_type) @ negative_halves_below.astype(count_type)),
+        "loss": float(loss),
+    }

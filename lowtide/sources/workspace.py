@@ -1,0 +1,45 @@
+"""Scratch space that every executor can reach and that outlives any of them."""
+
+from __future__ import annotations
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lowtide.sources.tables import write_table
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_setup = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    with _setup:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+            folder = tempfile.mkdtemp(prefix="lowtide-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder, keeping its partitions and cutting its lineage."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def as_columnar(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a Parquet table, for work that reads it a few columns at a time."""
+    return write_table(df, new_folder(df.sparkSession, "table"))
