@@ -70,18 +70,15 @@ def to_long(field: Column) -> Column:
     before_point = F.length(F.regexp_extract(field, r"\A *[+-]?([0-9]*)", 1))
     exponent = F.when(field.rlike("[eE]"), F.regexp_extract(field, "[eE](.*)", 1).try_cast("double"))
     is_whole = significant <= before_point + F.coalesce(exponent, F.lit(0.0))
+    # The size is checked first, so that an absurd exponent never reaches the decimal cast.
+    is_near_fitting = F.abs(to_double(field)) < 1e19
     return (
         F.when(field.rlike(_INTEGER), field.try_cast("bigint"))
-        .when(~is_number(field), F.lit(None))
-        .when(significant == 0, F.lit(0))
-        .when(is_whole & (F.abs(field.try_cast("double")) < 1e19), _exact_long(field))
+        .when(is_near_fitting & (significant == 0), F.lit(0))
+        .when(is_near_fitting & is_whole, field.try_cast("decimal(38,0)").try_cast("bigint"))
     )
 
 
-def _exact_long(field: Column) -> Column:
-    return field.try_cast("decimal(38,0)").try_cast("bigint")
-
-
 def to_label(field: Column) -> Column:
     """The field's number if it equals 0 or 1, else null."""
     value = to_long(field)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lowtide.operators.joins import latest_per_key, newer_than, overlay
 from lowtide.sources import files
 
-# After this many folders of changes the next upsert writes the whole table, which keeps reads cheap.
+# At this many folders of changes an upsert also writes the whole table, which keeps reads cheap.
 MAX_CHANGE_FOLDERS = 16
 
 
@@ -34,6 +34,10 @@ class VersionedTable:
         """Whether anything was written, up to ``version`` if one is given."""
         return bool(self._folders(version))
 
+    def newest_version(self) -> int:
+        """The last complete version; -1 before the first."""
+        return max((number for number, _ in self._folders()), default=-1)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table at ``version``, by default the newest. Later writes do not affect the result."""
         folders = self._folders(version)
@@ -56,13 +60,9 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, which hold each key at most once, in place of stored rows with their keys."""
-        stored_folders = len(self._folders())
-        if stored_folders == 0:
-            self.replace(rows, version)
-        elif stored_folders > MAX_CHANGE_FOLDERS:
-            self.replace(self._combine(self.read(), rows), version)
-        else:
-            self._write(rows, version, "changes")
+        self._write(rows, version, "changes" if self.exists() else "full")
+        if len(self._folders()) > MAX_CHANGE_FOLDERS:
+            self._write_folder(self.read(), self.newest_version(), "full")
 
     def upsert_newer(self, rows: DataFrame, order: Sequence[str], version: int | None = None) -> None:
         """Like ``upsert``, but a stored row gives way only to one that is greater in the ``order`` columns."""
@@ -72,10 +72,12 @@ class VersionedTable:
         return overlay(stored, changes, self.keys) if self.keys else stored.unionByName(changes)
 
     def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
-        newest = max((number for number, _ in self._folders()), default=-1)
-        version = newest + 1 if version is None else version
-        if version > newest:
-            rows.write.mode("overwrite").parquet(f"{self.path}/{version:010d}-{kind}")
+        newest = self.newest_version()
+        if version is None or version > newest:
+            self._write_folder(rows, newest + 1 if version is None else version, kind)
+
+    def _write_folder(self, rows: DataFrame, version: int, kind: str) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/{version:010d}-{kind}")
 
     def _folders(self, version: int | None = None) -> list[tuple[int, str]]:
         """The newest full folder up to ``version`` and the changes after it, oldest first."""

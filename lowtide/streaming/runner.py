@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from lowtide.session import cached
 from lowtide.sources import files
+from lowtide.sources.versioned import VersionedTable
 
 # Applied to a job unless the session has made its own choice.
 STATE_SETTINGS = {
@@ -37,22 +37,30 @@ def read_stream(spark: SparkSession, path: str, schema: StructType | str, files_
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
+def keep_current(changes: DataFrame, table: VersionedTable, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """Start upserting the rows that each batch of a streaming aggregate changes."""
+
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        if table.newest_version() < batch_id:
+            table.upsert(changed, batch_id)
+        else:
+            # Written just before a stop. The batch must still be computed, because that commits its state.
+            changed.write.format("noop").mode("append").save()
+
+    return for_each_batch(changes, apply, checkpoint, interval)
+
+
 def for_each_batch(
     changes: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
-    """Start calling ``apply`` with the rows that each batch changed and the batch's id.
+    """Start calling ``apply`` with the rows that each batch adds or changes, and the batch's id.
 
     After a stop the last batch may be given again, so ``apply`` must write under the id as a version.
+    It must compute a stateful batch exactly once and in full; a checkpoint of the batch does that.
     Without an ``interval`` such as "1 minute", the query works off what has arrived and ends.
     """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        # State is committed as the batch is computed, which must happen even if there is nothing left to write.
-        with cached(batch):
-            batch.count()
-            apply(batch, batch_id)
-
-    return _start(changes.sparkSession, changes.writeStream.outputMode("update").foreachBatch(run), checkpoint, interval)
+    writer = changes.writeStream.outputMode("update").foreachBatch(apply)
+    return _start(changes.sparkSession, writer, checkpoint, interval)
 
 
 def append_to_table(rows: DataFrame, path: str, checkpoint: str, interval: str | None) -> StreamingQuery:

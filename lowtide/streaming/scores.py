@@ -10,15 +10,16 @@ from lowtide.operators import score_log
 from lowtide.operators.metrics import CONFUSION_CELLS, in_confusion_cell
 from lowtide.schema import ID, LABEL
 from lowtide.sources.versioned import VersionedTable
+from lowtide.sources.workspace import checkpointed
 from lowtide.streaming.job import StreamingJob
-from lowtide.streaming.runner import for_each_batch
+from lowtide.streaming.runner import for_each_batch, keep_current
 
 
 def current_scores(log: DataFrame, output: str, interval: str | None = None) -> StreamingJob:
     """Keep each model's latest usable score per id in ``current_scores``. An older one never replaces it."""
     table = VersionedTable(log.sparkSession, f"{output}/current_scores", [ID, "model_name"])
     changes = score_log.current_scores(log)
-    return StreamingJob([for_each_batch(changes, table.upsert, f"{output}/checkpoint", interval)], table.read)
+    return StreamingJob([keep_current(changes, table, f"{output}/checkpoint", interval)], table.read)
 
 
 def outcome_metrics(log: DataFrame, outcomes: DataFrame, output: str, interval: str | None = None) -> StreamingJob:
@@ -38,7 +39,8 @@ def outcome_metrics(log: DataFrame, outcomes: DataFrame, output: str, interval:
         F.max(F.struct("scored_at", "score")).score.alias("score"), F.max(LABEL).alias(LABEL)
     )
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changed = checkpointed(batch)
         scores.upsert(changed.where("model_name IS NOT NULL").drop(LABEL), batch_id)
         labels.upsert(changed.where("model_name IS NULL").select(ID, LABEL), batch_id)
 

@@ -12,8 +12,7 @@ from lowtide.operators.columns import dictionary_schema
 from lowtide.operators.deliveries import LINE_KEY, NO_HEADER, VERSION_ORDER
 from lowtide.operators.features import build_features
 from lowtide.schema import ID
-from lowtide.session import run_together
-from lowtide.sources.tables import spread
+from lowtide.session import cached, run_together
 from lowtide.sources.versioned import VersionedTable
 from lowtide.streaming.job import StreamingJob
 from lowtide.streaming.runner import append_to_table, for_each_batch
@@ -34,8 +33,9 @@ def score_snapshots(snapshots: DataFrame, model: Scorecard, output: str, interva
     scores, alerts = VersionedTable(spark, f"{output}/scores"), VersionedTable(spark, f"{output}/alerts", [ID])
 
     def apply(scored: DataFrame, batch_id: int) -> None:
-        scores.upsert(scored.select(ID, "probability"), batch_id)
-        alerts.upsert(scored.where("predicted = 1").select(*ALERT_COLUMNS), batch_id)
+        with cached(scored):
+            scores.upsert(scored.select(ID, "probability"), batch_id)
+            alerts.upsert(scored.where("predicted = 1").select(*ALERT_COLUMNS), batch_id)
 
     scored = model.transform(snapshots).select(*ALERT_COLUMNS, "predicted")
     return StreamingJob([for_each_batch(scored, apply, f"{output}/checkpoint", interval)], alerts.read)

@@ -17,8 +17,9 @@ from lowtide.operators.ledger import MONTH_CELL
 from lowtide.operators.snapshots import ACTIVITY_DAYS
 from lowtide.schema import ACTIVITY_RATE
 from lowtide.sources.versioned import VersionedTable
+from lowtide.sources.workspace import checkpointed
 from lowtide.streaming.job import StreamingJob
-from lowtide.streaming.runner import append_to_table, for_each_batch
+from lowtide.streaming.runner import append_to_table, for_each_batch, keep_current
 
 ALLOWED_DELAY_HOURS = 72
 
@@ -36,7 +37,7 @@ def channel_rollup(transactions: DataFrame, output: str, interval: str | None =
     sightings = ledger.with_status(transactions.where(ledger.is_valid())).select(*MONTH_CELL, "counterparty_id").distinct()
     cells = amounts.unionByName(sightings, allowMissingColumns=True).groupBy(*MONTH_CELL)
     changes = cells.agg(*ledger.amount_measures(), F.count("counterparty_id").alias("counterparties"))
-    return StreamingJob([for_each_batch(changes, table.upsert, f"{output}/checkpoint", interval)], table.read)
+    return StreamingJob([keep_current(changes, table, f"{output}/checkpoint", interval)], table.read)
 
 
 def daily_cashflow(
@@ -51,7 +52,7 @@ def daily_cashflow(
     days = ledger.daily_cashflow(transactions.where(~is_late))
     late = ledger.valid_transactions(transactions.where(is_late)).dropDuplicates(["txn_id"])
     queries = [
-        for_each_batch(days, table.upsert, f"{output}/checkpoint/days", interval),
+        keep_current(days, table, f"{output}/checkpoint/days", interval),
         append_to_table(late, f"{output}/too_late", f"{output}/checkpoint/too_late", interval),
     ]
     return StreamingJob(queries, table.read)
@@ -66,7 +67,7 @@ def wallet_balance(transactions: DataFrame, profiles: DataFrame, output: str, in
     balance = (F.coalesce("opening_balance", F.lit(0)) + F.col("net")).cast("decimal(28,2)").alias("balance")
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        wallets = changed.join(profiles.select("customer_id", "opening_balance"), "customer_id")
+        wallets = checkpointed(changed).join(profiles.select("customer_id", "opening_balance"), "customer_id")
         table.upsert(wallets.select("customer_id", balance, "txn_count", "last_ts"), batch_id)
 
     return StreamingJob([for_each_batch(flows, apply, f"{output}/checkpoint", interval)], table.read)
@@ -93,7 +94,8 @@ def activity_rate(transactions: DataFrame, output: str, interval: str | None = N
     )
     changes = marks.groupBy("customer_id", "span").agg(F.bit_or("bit").alias("bits"), F.max("posted").alias("posted"))
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changed = checkpointed(batch)
         previous_end = clock.read(batch_id - 1).first().window_end if clock.exists(batch_id - 1) else None
         clock.replace(changed.agg(F.greatest(F.max("posted"), F.lit(previous_end)).alias("window_end")), batch_id)
         window_end = clock.read(batch_id).first().window_end
