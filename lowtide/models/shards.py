@@ -27,7 +27,7 @@ ROWS_PER_SHARD = 65_536
 MIN_SHARDS = 8
 
 # Tasks replay at most about this many trees before the log odds are stored again.
-_TREES_PER_CHECKPOINT = 384
+TREES_PER_CHECKPOINT = 384
 
 _SHARD_SCHEMA = "number bigint, labels binary, bins binary, log_odds binary"
 
@@ -73,7 +73,7 @@ class ShardTable:
 
     def caught_up(self, trees: list[Tree]) -> ShardTable:
         """This table or, once it lags far behind ``trees``, a new checkpoint that takes its place."""
-        if len(trees) - self.trees_applied < _TREES_PER_CHECKPOINT:
+        if len(trees) - self.trees_applied < TREES_PER_CHECKPOINT:
             return self
         read = self.reader(trees)
         stored = checkpointed(self.table.mapInArrow(lambda batches: map(_as_batch, read(batches)), _SHARD_SCHEMA))

@@ -127,4 +127,4 @@ def melt(
 
 def melt_finite(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The finite values of numeric columns, as ``position`` in ``columns`` and a double ``value``."""
-    return melt(df, [sql.as_double(name) for name in columns]).where(sql.is_finite("value"))
+    return melt(df, [sql.as_double(name) for name in columns] or [sql.number(None)]).where(sql.is_finite("value"))

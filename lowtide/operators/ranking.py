@@ -22,7 +22,9 @@ from lowtide.functions.constants import pick
 from lowtide.functions.scores import weighted_sum
 from lowtide.operators.columns import melt
 
-BUCKETS_PER_PARTITION = 4
+# Buckets and salts reach the partitions by hash, so it takes several of them each to even out the load.
+BUCKETS_PER_PARTITION = 8
+SALTS_PER_PARTITION = 256
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,7 @@ def rank_scores(df: DataFrame, scores: Sequence[str]) -> Ranking:
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     table = bucket_scores(df, scores, BUCKETS_PER_PARTITION * partitions)
     buckets, counts = _measure_buckets(table, scores)
-    salt = F.pmod(F.xxhash64(*map(sql.quoted, df.columns)), F.lit(BUCKETS_PER_PARTITION * partitions))
+    salt = F.pmod(F.xxhash64(*map(sql.quoted, df.columns)), F.lit(SALTS_PER_PARTITION * partitions))
     for score, bucket in buckets.items():
         in_order = Window.partitionBy(bucket_of(score), F.when(~bucket.single_value, 0).otherwise(salt)).orderBy(score)
         first_tie, last_tie = F.rank().over(in_order), F.count("*").over(in_order)

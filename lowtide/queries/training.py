@@ -85,8 +85,7 @@ def fit_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and holdout metrics after every iteration of the ensemble's third model."""
-    train = load(spark, data_dir, "train_snapshots")
-    return training.record_learning_curve(train, presets.ENSEMBLE["p3"], new_folder(spark, "curve"))
+    return training.record_learning_curve(load(spark, data_dir, "train_snapshots"), new_folder(spark, "curve"))
 
 
 def _recipe_inputs(data_dir: str) -> list[str]:

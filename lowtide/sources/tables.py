@@ -31,12 +31,6 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, column: str) -> DataFrame:
-    """Replace only the partitions of the table for which ``df`` has rows, and return the whole table."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few local rows. Going through Arrow lets the optimizer see its true size."""
     struct = StructType.fromDDL(schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +41,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def as_columnar(df: DataFrame) -> DataFrame:
+def as_columnar(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a Parquet table, for work that reads it a few columns at a time."""
-    return write_table(df, new_folder(df.sparkSession, "table"))
+    return write_table(df, new_folder(df.sparkSession, "table"), partition_by)

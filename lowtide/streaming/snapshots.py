@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.models.scorecard import Scorecard
@@ -68,3 +68,9 @@ def snapshot_deliveries(lines: DataFrame, dictionary: DataFrame, output: str, in
         )
 
     return StreamingJob([for_each_batch(lines, apply, f"{output}/checkpoint", interval)], snapshots.read)
+
+
+def set_aside_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The lines that ``snapshot_deliveries`` has not loaded, with the reason: bad ones and those still waiting."""
+    waiting = VersionedTable(spark, f"{output}/waiting").read().select(*LINE_KEY, "line_text", F.lit(NO_HEADER))
+    return VersionedTable(spark, f"{output}/quarantine", LINE_KEY).read().union(waiting)

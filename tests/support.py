@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,12 @@ def run_sql(statement: str, data_dir) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def read_frame(data_dir, name: str) -> pd.DataFrame:
+    """A table of a data folder in pandas, indexed by its first column."""
+    frame = pd.read_parquet(f"{data_dir}/{name}.parquet")
+    return frame.set_index(frame.columns[0])
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
     return sorted(map(tuple, df.collect()), key=_identity)
