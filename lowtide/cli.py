@@ -4,15 +4,24 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lowtide.models.scorecard import Scorecard
 from lowtide.plans import intake, publishing, recipes, training, wallets
-from lowtide.schema import DELIVERY_LINES_SCHEMA, LABEL, LEDGER_SCHEMA, OUTCOME_SCHEMA, SCORE_LOG_SCHEMA, snapshot_schema
+from lowtide.schema import (
+    DELIVERY_LINES_SCHEMA,
+    LABEL,
+    LEDGER_SCHEMA,
+    OUTCOME_SCHEMA,
+    SCORE_LOG_SCHEMA,
+    snapshot_schema,
+)
 from lowtide.session import build_session
 from lowtide.sources.inputs import read_dictionary, read_score_table, read_snapshots
 from lowtide.streaming import scores as score_streams
@@ -29,20 +38,29 @@ class Option(NamedTuple):
     load: Callable[[SparkSession, str, argparse.Namespace], Any] = lambda spark, text, args: text
 
 
-def _table(help: str) -> Option:
-    return Option(f"{help} (Parquet)", lambda spark, path, args: spark.read.parquet(path))
+def _table(what: str) -> Option:
+    return Option(f"{what} (Parquet)", lambda spark, path, args: spark.read.parquet(path))
 
 
-def _snapshots(help: str) -> Option:
-    return Option(f"{help} (Parquet or CSV)", lambda spark, path, args: read_snapshots(spark, path, args.label))
+def _snapshots(what: str) -> Option:
+    return Option(f"{what} (Parquet or CSV)", lambda spark, path, args: read_snapshots(spark, path, args.label))
 
 
-def _scores(help: str) -> Option:
-    return Option(f"{help} (Parquet or CSV)", lambda spark, path, args: read_score_table(spark, path))
+def _scores(what: str) -> Option:
+    return Option(f"{what} (Parquet or CSV)", lambda spark, path, args: read_score_table(spark, path))
 
 
-def _stream(help: str, schema) -> Option:
-    return Option(f"folder in which {help} arrive as Parquet files", lambda spark, path, args: read_stream(spark, path, schema))
+def _stream(what: str, schema: StructType | str) -> Option:
+    help_text = f"folder in which {what} arrive as Parquet files"
+    return Option(help_text, lambda spark, path, args: read_stream(spark, path, schema))
+
+
+def _load_dictionary(spark: SparkSession, path: str, args: argparse.Namespace) -> DataFrame:
+    return read_dictionary(spark, path, args.label)
+
+
+def _load_dates(spark: SparkSession, text: str, args: argparse.Namespace) -> list[date]:
+    return [date.fromisoformat(day) for day in text.split(",")]
 
 
 # The options of all jobs, by parameter name.
@@ -60,11 +78,11 @@ OPTIONS = {
     "increment": _table("newly posted transactions"),
     "profiles": _table("customer profiles"),
     "lines": _table("the lines of CSV deliveries"),
-    "dictionary": Option("the column dictionary (Parquet or CSV)", lambda spark, path, args: read_dictionary(spark, path, args.label)),
+    "dictionary": Option("the column dictionary (Parquet or CSV)", _load_dictionary),
     "scorecard": Option("a stored scorecard", lambda spark, path, args: Scorecard.from_table(spark.read.parquet(path))),
     "model": Option("the model folder that a boosted recipe wrote"),
     "as_of": Option("the as-of date, such as 2025-09-01", lambda spark, text, args: date.fromisoformat(text)),
-    "dates": Option("as-of dates, separated by commas", lambda spark, text, args: [*map(date.fromisoformat, text.split(","))]),
+    "dates": Option("as-of dates, separated by commas", _load_dates),
     "interval": Option("keep running, with a batch every so often, such as '1 minute'"),
     "output": Option("the folder to write into"),
 }
@@ -92,7 +110,9 @@ JOBS = {
     "publish-full": (publishing.publish_full_scores, OPTIONS),
     "publish-ensemble": (publishing.publish_ensemble_scores, OPTIONS),
     "publish-fast": (publishing.publish_fast_scores, OPTIONS),
-    "judge": (publishing.judge_published, OPTIONS),
+    "publish-default": (publishing.publish_default_scores, OPTIONS),
+    "metrics-report": (publishing.metrics_report, OPTIONS),
+    "evaluate": (publishing.evaluate_published, OPTIONS),
     "ingest-ledger": (wallets.ingest_ledger, OPTIONS),
     "merge-transactions": (wallets.merge_transactions, OPTIONS),
     "backfill": (wallets.backfill_rollups, OPTIONS),
@@ -134,6 +154,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("lowtide").setLevel(logging.INFO)
     spark = spark or build_session()
     job, options = JOBS[args.job]
     values = {"spark": spark, "label": args.label}

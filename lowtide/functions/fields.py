@@ -45,6 +45,13 @@ def is_number(field: Column) -> Column:
     return field.rlike(_NUMBER)
 
 
+def unify_infinity(field: Column) -> Column:
+    """Rewrite the other usual spellings of infinity, Spark's own among them, as ``inf``."""
+    words = ("Infinity", "infinity", "INFINITY", "Inf", "INF")
+    positive, negative = [*words, *(f"+{word}" for word in words)], [f"-{word}" for word in words]
+    return F.when(field.isin(positive), "inf").when(field.isin(negative), "-inf").otherwise(field)
+
+
 def is_long(field: Column) -> Column:
     """Whether the field is written as a plain integer that fits 64 bits."""
     return field.rlike(_INTEGER) & field.try_cast("bigint").isNotNull()

@@ -10,13 +10,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lowtide.functions import sql
 from lowtide.models.boosting import Booster, fit_booster, predict_proba
 from lowtide.models.presets import BoosterConfig
 from lowtide.models.shards import training_set
 from lowtide.models.trees import Tree
 from lowtide.operators.cleaning import coerce_numeric
-from lowtide.operators.columns import require_columns, select_features
-from lowtide.operators.encoding import Encoding, feature_array, ordinal_encoding, target_encoding
+from lowtide.operators.columns import require_columns
+from lowtide.operators.encoding import Encoding, ordinal_encoding, target_encoding
 from lowtide.operators.features import build_features, derived_columns
 from lowtide.operators.splitting import IN_HOLDOUT, holdout_rule
 from lowtide.schema import ID, LABEL, categorical_columns, numeric_columns
@@ -25,15 +26,17 @@ from lowtide.sources.reports import read_report, write_report
 from lowtide.sources.tables import collect_bounded, small_table, spread, write_table
 
 MAX_STORED_TREES = 100_000
-_TREE_SCHEMA = "model string, iteration int, splits array<struct<leaf:int,feature:int,cut:double>>, leaf_values array<float>"
+
+_SPLITS_TYPE = "array<struct<leaf:int,feature:int,cut:double>>"
+_TREE_SCHEMA = f"model string, iteration int, splits {_SPLITS_TYPE}, leaf_values array<float>"
 
 
 @dataclass(frozen=True)
 class Featurizer:
-    """Turns snapshots into the arrays that a set of models share.
+    """Turns snapshots into the feature arrays that a set of models share.
 
-    The array holds the numeric columns, the derived features, and the text columns once for each
-    of the ``treatments`` (see ``BoosterConfig.categories``).
+    An array holds the numeric columns, the derived features, and the text columns once for each of
+    the ``treatments`` (see ``BoosterConfig.categories``).
     """
 
     numeric: list[str]
@@ -42,6 +45,17 @@ class Featurizer:
     treatments: list[str]
     encodings: Mapping[str, Encoding]
 
+    @classmethod
+    def fit(cls, labelled: DataFrame, treatments: list[str], flow_trends: bool) -> Featurizer:
+        """Learn the encodings. Those that use labels see only the rows that are not ``in_holdout``."""
+        train = labelled.drop(IN_HOLDOUT)
+        categorical, encodings = categorical_columns(train), {}
+        if categorical and "code" in treatments:
+            encodings["code"] = ordinal_encoding(train, categorical)
+        if categorical and "rate" in treatments:
+            encodings["rate"] = target_encoding(labelled.where(~F.col(IN_HOLDOUT)), categorical)
+        return cls(numeric_columns(train), categorical, flow_trends, treatments, encodings)
+
     def names(self, *treatments: str) -> list[str]:
         """The features of a model that treats text in the given ways."""
         text = [f"{column}__{treatment}" for treatment in treatments for column in self.categorical]
@@ -52,22 +66,40 @@ class Featurizer:
         everything = {name: position for position, name in enumerate(self.names(*self.treatments))}
         return [everything[name] for name in self.names(treatment)]
 
-    def __call__(self, snapshots: DataFrame) -> DataFrame:
-        """The id, the label and ``in_holdout`` (null and false where absent), and ``features``."""
-        held_out = F.col(IN_HOLDOUT) if IN_HOLDOUT in snapshots.columns else F.lit(False)
-        rows = select_features(snapshots.withColumn(IN_HOLDOUT, held_out), [*self.numeric, *self.categorical, IN_HOLDOUT])
+    def transform(self, snapshots: DataFrame) -> DataFrame:
+        """The id, the label and ``in_holdout`` as far as the snapshots have them, and ``features``."""
+        require_columns(snapshots, [ID, *self.numeric, *self.categorical], "the snapshots to score")
+        kept = [column for column in (ID, LABEL, IN_HOLDOUT) if column in snapshots.columns]
+        rows = snapshots.selectExpr(*map(sql.quoted, [*kept, *self.numeric, *self.categorical]))
         for treatment in self.treatments:
             if treatment in self.encodings:
                 rows = self.encodings[treatment].apply(rows, f"__{treatment}")
             else:
                 rows = coerce_numeric(rows, self.categorical, f"__{treatment}")
-        features = feature_array(self.names(*self.treatments), "float")
-        return build_features(rows, self.flow_trends).select(ID, LABEL, IN_HOLDOUT, features.alias("features"))
+        features = sql.array(f"float({sql.quoted(name)})" for name in self.names(*self.treatments))
+        return build_features(rows, self.flow_trends).selectExpr(*kept, sql.named(features, "features"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the column lists and the encodings."""
+        for treatment, encoding in self.encodings.items():
+            write_table(encoding.levels, f"{folder}/{treatment}_levels")
+        unseen = {treatment: encoding.unseen for treatment, encoding in self.encodings.items()}
+        write_report(spark, {**vars(self), "encodings": unseen}, f"{folder}/columns")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Featurizer:
+        """Read back what ``save`` stored."""
+        stored = read_report(spark, f"{folder}/columns")
+        encodings = {
+            treatment: Encoding(spark.read.parquet(f"{folder}/{treatment}_levels"), unseen)
+            for treatment, unseen in stored.pop("encodings").items()
+        }
+        return cls(**stored, encodings=encodings)
 
 
 @dataclass(frozen=True)
 class Ensemble:
-    """Boosted models by the name of their score column, and their predictions for the holdout."""
+    """Boosted models by the name of their score column and, after a fit, their holdout predictions."""
 
     featurizer: Featurizer
     boosters: Mapping[str, Booster]
@@ -75,37 +107,28 @@ class Ensemble:
 
     def predict(self, snapshots: DataFrame) -> DataFrame:
         """Each snapshot's id and every model's probability of label 1."""
-        return predict_proba(self.boosters, self.featurizer(spread(snapshots, ID)).select(ID, "features"))
+        return predict_proba(self.boosters, self.featurizer.transform(spread(snapshots, ID)).select(ID, "features"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store everything that ``predict`` needs."""
         trees = [
-            (name, iteration, splits, values)
+            (name, iteration, *tree)
             for name, booster in self.boosters.items()
-            for iteration, (splits, values) in enumerate(booster.trees)
+            for iteration, tree in enumerate(booster.trees)
         ]
         write_table(small_table(spark, trees, _TREE_SCHEMA), f"{folder}/trees")
-        encodings = self.featurizer.encodings
-        for treatment, encoding in encodings.items():
-            write_table(encoding.levels, f"{folder}/{treatment}_levels")
-        manifest = {
-            "featurizer": {**vars(self.featurizer), "encodings": {name: found.unseen for name, found in encodings.items()}},
-            "base_log_odds": {name: booster.base_log_odds for name, booster in self.boosters.items()},
-        }
-        write_report(spark, manifest, f"{folder}/manifest")
+        bases = {name: booster.base_log_odds for name, booster in self.boosters.items()}
+        write_report(spark, bases, f"{folder}/base_log_odds")
+        self.featurizer.save(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Ensemble:
         """Read back what ``save`` stored."""
-        manifest = read_report(spark, f"{folder}/manifest")
-        encodings = {
-            treatment: Encoding(spark.read.parquet(f"{folder}/{treatment}_levels"), unseen)
-            for treatment, unseen in manifest["featurizer"]["encodings"].items()
-        }
-        boosters = {name: Booster(base, []) for name, base in manifest["base_log_odds"].items()}
-        for name, _, splits, values in sorted(collect_bounded(spark.read.parquet(f"{folder}/trees"), MAX_STORED_TREES, "trees")):
-            boosters[name].trees.append(Tree(list(map(tuple, splits)), np.array(values, np.float32)))
-        return cls(Featurizer(**{**manifest["featurizer"], "encodings": encodings}), boosters)
+        boosters = {name: Booster(base, []) for name, base in read_report(spark, f"{folder}/base_log_odds").items()}
+        stored = collect_bounded(spark.read.parquet(f"{folder}/trees"), MAX_STORED_TREES, "trees")
+        for name, _, splits, values in sorted(stored):
+            boosters[name].trees.append(Tree([tuple(split) for split in splits], np.array(values, np.float32)))
+        return cls(Featurizer.load(spark, folder), boosters)
 
 
 def fit_ensemble(
@@ -119,17 +142,12 @@ def fit_ensemble(
     require_columns(train, [ID, LABEL], "the training snapshots")
     stops_early = any(config.patience for config in configs.values())
     labelled = train.withColumn(IN_HOLDOUT, holdout_rule(train) if stops_early else F.lit(False))
-    categorical = categorical_columns(train)
-    treatments = sorted({config.categories for config in configs.values()})
-    encodings = {}
-    if categorical and "code" in treatments:
-        encodings["code"] = ordinal_encoding(train, categorical)
-    if categorical and "rate" in treatments:
-        encodings["rate"] = target_encoding(labelled.where(~F.col(IN_HOLDOUT)), categorical)
-    featurizer = Featurizer(numeric_columns(train), categorical, flow_trends, treatments, encodings)
-
-    with training_set(labelled, featurizer) as data:
-        fits = [partial(fit_booster, data, c, featurizer.positions(c.categories), log_training) for c in configs.values()]
+    featurizer = Featurizer.fit(labelled, sorted({config.categories for config in configs.values()}), flow_trends)
+    with training_set(labelled, featurizer.transform) as data:
+        fits = [
+            partial(fit_booster, data, config, featurizer.positions(config.categories), log_training)
+            for config in configs.values()
+        ]
         boosters = dict(zip(configs, run_together(train.sparkSession, *fits)))
     return Ensemble(featurizer, boosters, predict_proba(boosters, data.rows.where(IN_HOLDOUT).drop(IN_HOLDOUT)))
 

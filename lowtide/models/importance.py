@@ -14,10 +14,11 @@ from lowtide.models.scorecard import INTERCEPT, Scorecard
 from lowtide.operators.ordering import top_k
 from lowtide.operators.splitting import SEED
 from lowtide.schema import ID, LABEL
+from lowtide.session import shuffle_partitions
 
 REPEATS = 10
 LEADING_FEATURES = 25
-ROWS_PER_BLOCK = 8_192
+ROWS_PER_BLOCK = 2_048
 
 
 def permutation_importance(
@@ -32,7 +33,9 @@ def permutation_importance(
     rows = labelled.count()
     draw = F.xxhash64(ID, F.lit(seed))
     terms = F.array(*model.contributions(labelled))
-    dealt = labelled.withColumn("block", F.pmod(draw, F.lit(math.ceil(rows / ROWS_PER_BLOCK) or 1))).repartition("block")
+    block_count = math.ceil(rows / ROWS_PER_BLOCK) or 1
+    tasks = min(block_count, shuffle_partitions(labelled.sparkSession))
+    dealt = labelled.withColumn("block", F.pmod(draw, F.lit(block_count)).cast("int")).repartitionById(tasks, "block")
 
     def count_correct(key: tuple, block: pa.Table) -> pa.Table:
         block = block.sort_by("draw")
@@ -49,10 +52,11 @@ def permutation_importance(
 
     blocks = dealt.select("block", draw.alias("draw"), LABEL, terms.alias("terms")).groupBy("block")
     intact, shuffled = F.sum("intact"), F.sum("shuffled")
+    importance = (intact * repeats - shuffled) / (rows * repeats)
     features = (
         blocks.applyInArrow(count_correct, "term int, intact bigint, shuffled bigint")
         .groupBy(pick([term.feature for term in model.terms], "term").alias("feature"))
-        .agg((intact / rows).alias("base_accuracy"), ((intact * repeats - shuffled) / (rows * repeats)).alias("importance"))
+        .agg((intact / rows).alias("base_accuracy"), importance.alias("importance"))
         .where(F.col("feature") != INTERCEPT)
     )
     return top_k(features, [-F.col("importance"), F.col("feature")], k or len(model.terms))

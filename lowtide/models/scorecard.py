@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from lowtide.functions import sql
 from lowtide.functions.scores import add_all, predicted_label, sigmoid
 from lowtide.schema import categorical_columns, numeric_columns
-from lowtide.sources.tables import collect_bounded, small_table
+from lowtide.sources.tables import collect_bounded, small_table, write_table
 
 INTERCEPT = "intercept"
 MAX_TERMS = 5_000
 
+_SCHEMA = "feature string, fill_value double, center double, spread double, weight double"
+
 # Terms are added at this fraction of their size, so that huge values of opposite sign cancel
 # instead of overflowing into NaN. Being a power of two, it changes no other result.
 _HEADROOM = 2.0**-64
@@ -52,9 +54,9 @@ class Scorecard:
         rows = collect_bounded(table.select(*Term._fields), MAX_TERMS, "scorecard terms")
         return cls(tuple(sorted(Term(*row) for row in rows)))
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The scorecard with one row per term."""
-        return small_table(spark, self.terms, "feature string, fill_value double, center double, spread double, weight double")
+    def save(self, spark: SparkSession, path: str) -> DataFrame:
+        """Write the scorecard as a table with one row per term, and return that table."""
+        return write_table(small_table(spark, self.terms, _SCHEMA), path)
 
     def with_weights(self, weights: list[float]) -> Scorecard:
         """The same inputs under other weights."""
@@ -66,8 +68,9 @@ class Scorecard:
 
         def contribution(term: Term) -> Column:
             if term.feature in numeric:
-                x = sql.finite_or(sql.as_double(term.feature), sql.number(term.fill_value))
-                return F.expr(f"{sql.number(term.weight)} * ({x} - {sql.number(term.center)}) / {sql.number(term.spread)}")
+                fill_value, center, spread, weight = map(sql.number, term[1:])
+                x = sql.finite_or(sql.as_double(term.feature), fill_value)
+                return F.expr(f"{weight} * ({x} - {center}) / {spread}")
             column, has_level, level = term.feature.partition("=")
             if has_level and column in categorical:
                 return F.when(F.col(sql.quoted(column)) == level, term.at(1.0)).otherwise(term.at(0.0))

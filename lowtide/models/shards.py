@@ -42,8 +42,9 @@ class Shard(NamedTuple):
 
 
 def feature_lines(features: pa.ListArray) -> np.ndarray:
-    """A column of equally long arrays as a matrix with one contiguous line per feature."""
-    return np.ascontiguousarray(features.flatten().to_numpy().reshape(len(features), -1).T)
+    """A column of equally long arrays as one contiguous line per feature, with 0 for what is not finite."""
+    values = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+    return np.ascontiguousarray(np.where(np.isfinite(values), values, 0).T)
 
 
 def _as_batch(shard: Shard) -> pa.RecordBatch:
@@ -53,9 +54,10 @@ def _as_batch(shard: Shard) -> pa.RecordBatch:
 
 @dataclass(frozen=True)
 class ShardTable:
-    """A table with one row per shard, whose stored log odds include a model's first ``trees_applied``."""
+    """So many ``rows``, packed into one table row per shard, with the log odds of the first ``trees_applied``."""
 
     table: DataFrame
+    rows: int
     trees_applied: int = 0
 
     def reader(self, trees: list[Tree]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Shard]]:
@@ -67,7 +69,8 @@ class ShardTable:
                 for number, labels, bins, log_odds in zip(*batch.columns):
                     labels = np.frombuffer(labels.as_buffer(), np.uint8)
                     bins = np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, len(labels))
-                    yield Shard(number.as_py(), labels, bins, add_trees(np.frombuffer(log_odds.as_buffer()), missing, bins))
+                    log_odds = add_trees(np.frombuffer(log_odds.as_buffer()), missing, bins)
+                    yield Shard(number.as_py(), labels, bins, log_odds)
 
         return read
 
@@ -78,7 +81,7 @@ class ShardTable:
         read = self.reader(trees)
         stored = checkpointed(self.table.mapInArrow(lambda batches: map(_as_batch, read(batches)), _SHARD_SCHEMA))
         self.release()
-        return ShardTable(stored.persist(), len(trees))
+        return ShardTable(stored.persist(), self.rows, len(trees))
 
     def release(self) -> None:
         """Free the cache of a table that ``caught_up`` made. The first one belongs to the training set."""
@@ -100,8 +103,6 @@ class TrainingSet:
     learn: ShardTable
     holdout: ShardTable
     shards: int
-    learn_rows: int
-    holdout_rows: int
     edges: np.ndarray
     base_log_odds: float
 
@@ -110,9 +111,9 @@ class TrainingSet:
 def training_set(labelled: DataFrame, featurize: Callable[[DataFrame], DataFrame]) -> Iterator[TrainingSet]:
     """Prepare rows with an id, a label and ``in_holdout`` for boosting, for the length of a ``with`` block.
 
-    ``featurize`` must keep these three columns and add ``features``, an array of floats without
-    nulls. Rows go to shards by the hash of their id, which makes each shard a random sample of the
-    table. This is the only shuffle of rows that training needs.
+    ``featurize`` must keep these three columns and add ``features``, an array of floats.
+    Rows go to shards by the hash of their id, which makes each shard a random sample of the table.
+    This is the only shuffle of rows that training needs.
     """
     counts = class_counts(labelled.where(~F.col(IN_HOLDOUT)))
     learn_rows, holdout_rows = sum(counts.values()), labelled.where(IN_HOLDOUT).count()
@@ -126,8 +127,10 @@ def training_set(labelled: DataFrame, featurize: Callable[[DataFrame], DataFrame
     rows = checkpointed(featured.select(ID, LABEL, IN_HOLDOUT, "features").sortWithinPartitions(ID))
     to_learn, held_out = rows.where(~F.col(IN_HOLDOUT)), rows.where(IN_HOLDOUT)
     edges = _bin_edges(to_learn)
-    with cached(_pack(to_learn, edges, base_log_odds)) as learn, cached(_pack(held_out, edges, base_log_odds)) as holdout:
-        yield TrainingSet(rows, ShardTable(learn), ShardTable(holdout), shards, learn_rows, holdout_rows, edges, base_log_odds)
+    learn = ShardTable(_pack(to_learn, edges, base_log_odds), learn_rows)
+    holdout = ShardTable(_pack(held_out, edges, base_log_odds), holdout_rows)
+    with cached(learn.table), cached(holdout.table):
+        yield TrainingSet(rows, learn, holdout, shards, edges, base_log_odds)
 
 
 def _bin_edges(rows: DataFrame) -> np.ndarray:
@@ -137,7 +140,7 @@ def _bin_edges(rows: DataFrame) -> np.ndarray:
         if parts := [feature_lines(batch["features"]) for batch in batches]:
             values = np.concatenate(parts, axis=1)
             values.sort(axis=1)
-            edges = np.nan_to_num(values[:, np.arange(1, BINS) * values.shape[1] // BINS]).ravel()
+            edges = values[:, np.arange(1, BINS) * values.shape[1] // BINS].ravel()
             yield pa.RecordBatch.from_pydict({"slot": np.arange(len(edges)), "edge": edges})
 
     per_shard = rows.select("features").mapInArrow(quantiles, "slot bigint, edge float")

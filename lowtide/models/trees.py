@@ -1,4 +1,4 @@
-"""What a boosting task does with its own shard of the rows.
+"""The arithmetic of single trees, which boosting tasks apply to their own shard of the rows.
 
 Features lie in an array with one line per feature. During training they are bin numbers.
 """
@@ -21,6 +21,7 @@ EVERY_LEAF = -1
 # A split is (leaf, feature, cut): the leaf's rows above the cut move to a new leaf.
 Splits = list[tuple[int, int, float]]
 
+# Features are tallied a few at a time, in pieces that fit the processor's cache.
 _CELLS_PER_STEP = 1 << 15
 
 
@@ -72,14 +73,14 @@ def choose_splits(
     # As one complex number, gradient and Hessian are summed in a single sweep.
     pairs = ((slopes[0] + 1j * slopes[1]) * weight).astype(np.complex64)
 
-    def draw() -> np.ndarray:
+    def draw_features() -> np.ndarray:
         return random.choice(offered, math.ceil(config.feature_share * len(offered)), replace=False)
 
     if config.max_leaves:
-        return _grow_by_leaves(bins, draw(), pairs, config, min_rows)
+        return _grow_by_leaves(bins, draw_features(), pairs, config, min_rows)
     splits: Splits = []
     for _ in range(config.depth):
-        features, leaves = draw(), leaves_of(splits, bins)
+        features, leaves = draw_features(), leaves_of(splits, bins)
         occupied = np.cumsum(np.bincount(leaves) > 0)
         sums = _sums_up_to_bin(bins[features], pairs, occupied.take(leaves) - 1, occupied[-1])
         gains = _gains(sums, config.l2).sum(axis=1) + random.normal(0, config.random_strength, (len(features), BINS))
@@ -88,48 +89,86 @@ def choose_splits(
     return splits
 
 
+def leaf_values(splits: Splits, sums: np.ndarray, config: BoosterConfig) -> np.ndarray:
+    """Penalized Newton steps, from each leaf's gradient, Hessian and row count over all shards.
+
+    Single precision drops the last bits, which depend on the order in which shards were added.
+    """
+    gradient, hessian, rows = sums.T
+    if config.max_leaves:
+        pool = _pool_small_leaves(splits, rows, config.min_leaf_rows)
+        gradient, hessian = (np.bincount(pool, values).take(pool) for values in (gradient, hessian))
+    shrunk = gradient - np.clip(gradient, -config.l1, config.l1)
+    return (-config.learning_rate * shrunk / (hessian + config.l2)).astype(np.float32)
+
+
+class _Leaf(NamedTuple):
+    """A leaf's rows, their running sums and counts per feature and bin, and its best split."""
+
+    rows: np.ndarray
+    sums: np.ndarray
+    counts: np.ndarray
+    gain: float = 0.0
+    feature: int = 0
+    cut: int = 0
+
+
 def _grow_by_leaves(
     bins: np.ndarray, features: np.ndarray, pairs: np.ndarray, config: BoosterConfig, min_rows: int
 ) -> Splits:
     """Always split the leaf that gains most. The larger child's sums are its parent's less its sibling's."""
     bins = bins[features]
 
-    def measure(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = bins.take(rows, axis=1)
-        return _sums_up_to_bin(cells, pairs[rows]), _sums_up_to_bin(cells, np.ones(len(rows), np.int32))
-
-    def assess(rows: np.ndarray, sums: np.ndarray, counts: np.ndarray) -> tuple:
+    def assessed(rows: np.ndarray, sums: np.ndarray, counts: np.ndarray) -> _Leaf:
+        if len(rows) < 2 * min_rows:
+            return _Leaf(rows, sums, counts)
         gains = _gains(sums, config.l2) * ((counts >= min_rows) & (counts <= len(rows) - min_rows))
-        return gains.max(), int(gains.argmax()), rows, sums, counts
+        return _Leaf(rows, sums, counts, float(gains.max()), *divmod(int(gains.argmax()), BINS))
+
+    def measured(rows: np.ndarray) -> _Leaf:
+        cells = bins.take(rows, axis=1)
+        return assessed(rows, _sums_up_to_bin(cells, pairs[rows]), _sums_up_to_bin(cells, np.ones(len(rows), np.int32)))
 
-    everyone = np.arange(bins.shape[1])
-    leaves, splits = [assess(everyone, *measure(everyone))], []
+    leaves, splits = [measured(np.arange(bins.shape[1]))], []
     while len(leaves) < config.max_leaves:
-        leaf = max(range(len(leaves)), key=lambda index: leaves[index][0])
-        gain, best, rows, sums, counts = leaves[leaf]
-        if gain <= 0:
+        number, leaf = max(enumerate(leaves), key=lambda entry: entry[1].gain)
+        if leaf.gain <= 0:
             break
-        feature, cut = divmod(best, BINS)
-        moves = bins[feature, rows] > cut
-        fewer_move = 2 * moves.sum() < len(rows)
-        few, many = rows[moves == fewer_move], rows[moves != fewer_move]
-        few_sums, few_counts = measure(few)
-        smaller, larger = assess(few, few_sums, few_counts), assess(many, sums - few_sums, counts - few_counts)
-        leaves[leaf], new_leaf = (larger, smaller) if fewer_move else (smaller, larger)
+        moves = bins[leaf.feature, leaf.rows] > leaf.cut
+        fewer_move = 2 * moves.sum() < len(moves)
+        smaller = measured(leaf.rows[moves == fewer_move])
+        larger = assessed(leaf.rows[moves != fewer_move], leaf.sums - smaller.sums, leaf.counts - smaller.counts)
+        leaves[number], new_leaf = (larger, smaller) if fewer_move else (smaller, larger)
         leaves.append(new_leaf)
-        splits.append((leaf, int(features[feature]), cut))
+        splits.append((number, int(features[leaf.feature]), leaf.cut))
     return splits
 
 
-def _sums_up_to_bin(bins: np.ndarray, values: np.ndarray, groups: np.ndarray | int = 0, group_count: int = 1) -> np.ndarray:
+def _pool_small_leaves(splits: Splits, rows: np.ndarray, min_rows: int) -> np.ndarray:
+    """Undo splits that leave too few rows on a side: maps each leaf to the one whose value it shares."""
+    sizes, too_small = rows.copy(), set()
+    for new_leaf, (leaf, _, _) in reversed(list(enumerate(splits, 1))):
+        if min(sizes[leaf], sizes[new_leaf]) < min_rows:
+            too_small.add(new_leaf)
+        sizes[leaf] += sizes[new_leaf]
+    pool, undone = np.arange(len(rows)), set()
+    for new_leaf, (leaf, _, _) in enumerate(splits, 1):
+        if new_leaf in too_small or leaf in undone:
+            undone |= {leaf, new_leaf}
+            pool[new_leaf] = pool[leaf]
+    return pool
+
+
+def _sums_up_to_bin(bins: np.ndarray, values: np.ndarray, group: np.ndarray | int = 0, groups: int = 1) -> np.ndarray:
     """Per feature, group of rows and bin, the sum of ``values`` over the rows in that bin or below."""
-    sums = np.zeros((len(bins), group_count, BINS), values.dtype)
+    sums = np.zeros((len(bins), groups, BINS), values.dtype)
     step = min(len(bins), math.ceil(_CELLS_PER_STEP / len(values)))
-    offsets = (np.arange(step)[:, None] * group_count + groups) * BINS
+    offsets = (np.arange(step)[:, None] * groups + group) * BINS
     repeated = np.tile(values, step)
     for start in range(0, len(bins), step):
         cells = bins[start : start + step]
-        np.add.at(sums[start : start + step].reshape(-1), (cells + offsets[: len(cells)]).ravel(), repeated[: cells.size])
+        slots = (cells + offsets[: len(cells)]).ravel()
+        np.add.at(sums[start : start + step].reshape(-1), slots, repeated[: len(slots)])
     return sums.cumsum(axis=2, dtype=values.dtype)
 
 

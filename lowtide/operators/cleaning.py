@@ -26,15 +26,16 @@ def scrub_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     types = dict(df.dtypes)
 
     def scrubbed(column: str) -> str:
-        value = sql.quoted(column)
-        return sql.finite_or(value, f"{types[column]}(0)") if types[column] in ("double", "float") else f"coalesce({value}, 0Y)"
+        value, zero = sql.quoted(column), f"CAST(0 AS {types[column]})"
+        return sql.finite_or(value, zero) if types[column] in ("double", "float") else f"coalesce({value}, {zero})"
 
     return replace_columns(df, {column: scrubbed(column) for column in columns})
 
 
-def clean_features(df: DataFrame) -> DataFrame:
-    """Fill every categorical feature and scrub every numeric one. Also works on a stream."""
-    return scrub_numeric(fill_categories(df, categorical_columns(df)), numeric_columns(df))
+def clean_features(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Fill the categorical features and scrub the numeric ones, among ``columns`` if they are given."""
+    chosen = df if columns is None else df.selectExpr(*map(sql.quoted, columns))
+    return scrub_numeric(fill_categories(df, categorical_columns(chosen)), numeric_columns(chosen))
 
 
 def number_or_zero(text: Column) -> Column:

@@ -109,20 +109,19 @@ def parse_fields(df: DataFrame, schema: StructType, keep: Sequence[str] = ()) ->
     return df.select(*kept, *map(parsed, dict.fromkeys(types))).selectExpr(*kept, *columns)
 
 
-def melt(
-    df: DataFrame, values: Sequence[str], keep: Sequence[str] = (), per_scan: int = COLUMNS_PER_SCAN
-) -> DataFrame:
+def melt(df: DataFrame, values: Sequence[str], keep: Sequence[str] = (), per_scan: int = COLUMNS_PER_SCAN) -> DataFrame:
     """One row per input row and SQL expression in ``values``: ``keep``, ``position`` and ``value``.
 
-    The expressions are spread over several narrow scans. Over a columnar source these read no more
+    The expressions are divided among several narrow scans. Over a columnar source these read no more
     than one wide scan would, but stay vectorized and in generated code, which is several times faster.
     """
-    scans = [
-        df.selectExpr(*keep, f"posexplode({sql.array(values[start : start + per_scan])}) AS (position, value)")
-        .selectExpr(*keep, f"position + {start} AS position", "value")
-        for start in range(0, len(values), per_scan)
-    ]
-    return reduce(DataFrame.union, scans)
+
+    def scan(start: int) -> DataFrame:
+        group = sql.array(values[start : start + per_scan])
+        cells = df.selectExpr(*keep, f"posexplode({group}) AS (position, value)")
+        return cells.selectExpr(*keep, f"position + {start} AS position", "value")
+
+    return reduce(DataFrame.union, map(scan, range(0, len(values), per_scan)))
 
 
 def melt_finite(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.functions import sql
@@ -44,8 +44,8 @@ class Encoding:
                 value = F.try_element_at(constant(values, f"map<string,{value_type}>"), level)
             else:
                 key, found = f"_level{number}", f"_value{number}"
-                lookup = self.levels.where(F.col("column_name") == column).select("level_name", "value").toDF(key, found)
-                df = join_lookup(df.withColumn(key, level), lookup, [key], spread_by=ID)
+                lookup = self.levels.where(F.col("column_name") == column).select("level_name", "value")
+                df = join_lookup(df.withColumn(key, level), lookup.toDF(key, found), [key], spread_by=ID)
                 helpers += [key, found]
                 value = F.col(found)
             encoded[column + suffix] = F.coalesce(value, F.lit(unseen).cast(value_type))
@@ -110,12 +110,6 @@ def one_hot_encode(train: DataFrame, df: DataFrame, columns: Sequence[str], keep
     )
 
 
-def feature_array(columns: Sequence[str], element_type: str = "double") -> Column:
-    """Numeric columns as one array, with 0 for whatever is missing or infinite."""
-    values = F.expr(sql.array(map(sql.as_double, columns)))
-    return F.transform(values, lambda x: F.when(F.abs(x) < float("inf"), x).otherwise(0.0).cast(element_type))
-
-
 def assemble_features(train: DataFrame, df: DataFrame) -> DataFrame:
     """Pack the training features of each row into ``features``, with categories as ordinal codes.
 
@@ -125,4 +119,5 @@ def assemble_features(train: DataFrame, df: DataFrame) -> DataFrame:
     metadata = {"feature_names": names, "categorical_positions": [names.index(column) for column in categorical]}
     others = [sql.quoted(column) for column in df.columns if column not in names]
     coded = ordinal_encoding(train, categorical).apply(df)
-    return coded.select(*others, feature_array(names).alias("features", metadata=metadata))
+    features = F.expr(sql.array(sql.finite_or(sql.as_double(name), sql.number(0)) for name in names))
+    return coded.select(*others, features.alias("features", metadata=metadata))

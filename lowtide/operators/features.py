@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import product, zip_longest
 
 from pyspark.sql import DataFrame
 
@@ -54,14 +55,13 @@ def flow_columns(columns: Iterable[str]) -> dict[str, str]:
     """SQL for the monthly net flows and ratios, by name. A month needs a column for every channel."""
     present = set(columns)
     flows = {}
-    for month in MONTHS:
-        for measure, (net, ratio) in FLOWS.items():
-            inputs = {f"m{month}_{channel.name}_{measure}": channel.inflow for channel in CHANNELS}
-            if present.issuperset(inputs):
-                money_in = sql.row_sum([_cell(column) for column, inflow in inputs.items() if inflow])
-                money_out = sql.row_sum([_cell(column) for column, inflow in inputs.items() if not inflow])
-                flows[f"m{month}_{net}"] = f"({money_in} - {money_out})"
-                flows[f"m{month}_{ratio}"] = sql.safe_divide(money_in, money_out)
+    for month, (measure, (net, ratio)) in product(MONTHS, FLOWS.items()):
+        inputs = {f"m{month}_{channel.name}_{measure}": channel.inflow for channel in CHANNELS}
+        if present.issuperset(inputs):
+            money_in = sql.row_sum([_cell(column) for column, inflow in inputs.items() if inflow])
+            money_out = sql.row_sum([_cell(column) for column, inflow in inputs.items() if not inflow])
+            flows[f"m{month}_{net}"] = f"({money_in} - {money_out})"
+            flows[f"m{month}_{ratio}"] = sql.safe_divide(money_in, money_out)
     return flows
 
 
@@ -71,11 +71,11 @@ def derived_columns(numeric: Sequence[str], flow_trends: bool = True) -> list[st
     return [*flows, *statistic_columns(_all_families(numeric, flows if flow_trends else ()))]
 
 
-def build_features(snapshots: DataFrame, flow_trends: bool = True) -> DataFrame:
+def build_features(snapshots: DataFrame, flow_trends: bool = True, fill: float | None = None) -> DataFrame:
     """The input columns, the monthly flows, and nine statistics of every family.
 
     With ``flow_trends`` the flows count as four more families. A standard snapshot's 182 features
-    become 503 that way, and 467 without.
+    become 503 that way, and 467 without. ``fill`` stands in for derived values that are not finite.
     """
     numeric = numeric_columns(snapshots)
     flows = flow_columns(numeric)
@@ -85,9 +85,9 @@ def build_features(snapshots: DataFrame, flow_trends: bool = True) -> DataFrame:
     handles = {column: f"_cell{number}" for number, column in enumerate(cells)}
     prepared = snapshots.selectExpr("*", *(sql.named(value, handles[column]) for column, value in cells.items()))
     keep = [sql.quoted(column) for column in snapshots.columns if column not in flows]
-    keep += [sql.named(sql.finite_or(handles[column]), column) for column in flows]
+    keep += [sql.named(sql.finite_or(handles[column], sql.number(fill)), column) for column in flows]
     series = {f"{name}__": [handles[column] for column in months.values()] for name, months in families.items()}
-    return _summarize(prepared, keep, {prefix: (values, values[-1]) for prefix, values in series.items()})
+    return _summarize(prepared, keep, {prefix: (values, values[-1]) for prefix, values in series.items()}, fill)
 
 
 def monthly_series(snapshots: DataFrame) -> DataFrame:
@@ -97,15 +97,13 @@ def monthly_series(snapshots: DataFrame) -> DataFrame:
         sql.struct(**{f"m{m}": _cell(months[m]) if m in months else sql.number(None) for m in MONTHS})
         for months in families.values()
     ]
-    long = _by_family(snapshots, list(families), rows, COLUMNS_PER_SCAN // len(MONTHS))
+    long = _by_family(snapshots, list(families), rows)
     return long.selectExpr("*", f"int({sql.row_count(MONTH_COLUMNS)}) AS months_present")
 
 
 def monthwise_stats(snapshots: DataFrame) -> DataFrame:
     """The nine statistics in long form: one row per id and family."""
-    families = find_families(numeric_columns(snapshots))
-    rows = [_packed([_cell(column) for column in months.values()]) for months in families.values()]
-    return series_stats(_by_family(snapshots, list(families), rows, COLUMNS_PER_SCAN // len(MONTHS)), [ID, "family"])
+    return _long_stats(snapshots, find_families(numeric_columns(snapshots)))
 
 
 def monthly_cashflow(snapshots: DataFrame) -> DataFrame:
@@ -120,9 +118,8 @@ def monthly_cashflow(snapshots: DataFrame) -> DataFrame:
 def cashflow_trends(snapshots: DataFrame) -> DataFrame:
     """The nine statistics of each id's net flows and ratios, in long form."""
     flows = flow_columns(numeric_columns(snapshots))
-    families = _flow_families(flows)
-    rows = [_packed([sql.nan_as_null(flows[column]) for column in months.values()]) for months in families.values()]
-    return series_stats(_by_family(snapshots, list(families), rows, per_scan=1), [ID, "family"])
+    monthly = snapshots.selectExpr(ID, *(sql.named(value, column) for column, value in flows.items()))
+    return _long_stats(monthly, _flow_families(flows))
 
 
 def series_stats(series: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -147,18 +144,25 @@ def _all_families(numeric: Iterable[str], flows: Iterable[str]) -> dict[str, dic
     return find_families(numeric) | _flow_families(flows)
 
 
-def _packed(values: Sequence[str]) -> str:
-    padded = [*values, *[sql.number(None)] * len(MONTHS)]
-    return sql.struct(**dict(zip(MONTH_COLUMNS, padded)), oldest=values[-1])
+def _long_stats(df: DataFrame, families: Mapping[str, Mapping[int, str]]) -> DataFrame:
+    rows = []
+    for months in families.values():
+        values = [_cell(column) for column in months.values()]
+        padded = zip_longest(MONTH_COLUMNS, values, fillvalue=sql.number(None))
+        rows.append(sql.struct(**dict(padded), oldest=values[-1]))
+    return series_stats(_by_family(df, list(families), rows), [ID, "family"])
 
 
-def _by_family(snapshots: DataFrame, names: Sequence[str], rows: Sequence[str], per_scan: int) -> DataFrame:
+def _by_family(df: DataFrame, names: Sequence[str], rows: Sequence[str]) -> DataFrame:
     if not names:
         raise ValueError(f"The table has no family of at least {MIN_MONTHS} monthly columns.")
-    return melt(snapshots, rows, [ID], per_scan).select(ID, pick(names, "position").alias("family"), "value.*")
+    long = melt(df, rows, [ID], COLUMNS_PER_SCAN // len(MONTHS))
+    return long.select(ID, pick(names, "position").alias("family"), "value.*")
 
 
-def _summarize(df: DataFrame, keep: Sequence[str], series: Mapping[str, tuple[Sequence[str], str]]) -> DataFrame:
+def _summarize(
+    df: DataFrame, keep: Sequence[str], series: Mapping[str, tuple[Sequence[str], str]], fill: float | None = None
+) -> DataFrame:
     """Select ``keep`` and, under each prefix, the statistics of (values from newest on, oldest value).
 
     The means are needed several times each, so they get a projection of their own.
@@ -183,5 +187,6 @@ def _summarize(df: DataFrame, keep: Sequence[str], series: Mapping[str, tuple[Se
             f"({recent} - {old})",
             sql.safe_divide(recent, old),
         )
-        results += [sql.named(sql.finite_or(value), prefix + name) for name, value in zip(STATISTICS, formulas)]
+        for name, value in zip(STATISTICS, formulas, strict=True):
+            results.append(sql.named(sql.finite_or(value, sql.number(fill)), prefix + name))
     return df.selectExpr("*", *shared).selectExpr(*keep, *results)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lowtide.functions import sql
 from lowtide.schema import ID
 from lowtide.sources.workspace import checkpointed
 
@@ -18,7 +21,9 @@ ROWS_PER_TASK = 250_000
 MAX_SALTED_KEYS = 10_000
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
     """Join many rows to a lookup table whose size is not known in advance.
 
     The lookup is measured first and broadcast if it is small. Otherwise both sides are shuffled, and
@@ -42,6 +47,23 @@ def attach_features(df: DataFrame, *blocks: DataFrame) -> DataFrame:
     return reduce(lambda joined, block: joined.join(block, ID, "left"), blocks, df)
 
 
+def drop_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, of a table or a stream.
+
+    On a table Spark thins repeats out before its shuffle. On a stream it does not, and all copies of a
+    busy key would meet in one task, so there they are first dropped within each Arrow batch.
+    """
+    keys = list(keys)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"]
+            yield batch.take(firsts.combine_chunks())
+
+    return (df.mapInArrow(thin, df.schema) if df.isStreaming else df).dropDuplicates(keys)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key the whole row that is greatest in the ``order`` columns.
 
@@ -60,4 +82,5 @@ def newer_than(rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: S
 
 def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with ``changes`` put in place of its rows with the same keys, and new keys added."""
-    return stored.join(changes.select(*keys), list(keys), "left_anti").unionByName(changes)
+    untouched = stored.join(changes.select(*keys), list(keys), "left_anti")
+    return untouched.selectExpr(*map(sql.quoted, stored.columns)).unionByName(changes)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lowtide.functions.constants import constant, pick
 from lowtide.functions.periods import Periods, midnight
+from lowtide.operators.joins import drop_repeats
 from lowtide.operators.ordering import top_k
 from lowtide.schema import CHANNELS
 
@@ -86,13 +87,17 @@ def counted_transactions(ledger: DataFrame) -> DataFrame:
     """
     channel_no = (F.array_position(constant(CHANNEL_NAMES, "array<string>"), F.col("channel")) - 1).cast("int")
     compact = valid_transactions(ledger).drop("memo").withColumn("channel", channel_no)
-    once = compact.dropDuplicates(["txn_id"]).withColumn("channel", pick(CHANNEL_NAMES, "channel"))
+    once = drop_repeats(compact, ["txn_id"]).withColumn("channel", pick(CHANNEL_NAMES, "channel"))
     return once.withColumns({"signed_amount": _signed_amount(), "txn_month": _calendar_month()})
 
 
 def amount_measures() -> list[Column]:
     """Aggregates of counted transactions: their number, exact total and largest amount."""
-    return [F.count("amount").alias("volume"), F.sum("amount").alias("total_value"), F.max("amount").alias("highest_amount")]
+    return [
+        F.count("amount").alias("volume"),
+        F.sum("amount").alias("total_value"),
+        F.max("amount").alias("highest_amount"),
+    ]
 
 
 def cell_measures() -> list[Column]:

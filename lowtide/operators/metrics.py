@@ -12,7 +12,7 @@ from lowtide.functions.scores import NARROW_CLIP, RISK_THRESHOLD, predicted_labe
 from lowtide.operators.ordering import sort_into_ranges
 from lowtide.operators.ranking import bucket_of, bucket_scores
 from lowtide.schema import ID, LABEL, UNKNOWN_LEVEL
-from lowtide.sources.tables import small_table
+from lowtide.sources.tables import small_table, spread
 
 # The cells of a confusion matrix as (true label, predicted label).
 CONFUSION_CELLS = {"true_pos": (1, 1), "false_pos": (0, 1), "false_neg": (1, 0), "true_neg": (0, 0)}
@@ -83,7 +83,7 @@ def metrics_by_level(
     predictions: DataFrame, models: Sequence[str], snapshots: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
     """``score_metrics`` for each model within every level of the snapshots' text ``columns``."""
-    matched = predictions.join(snapshots.select(ID, *columns).fillna(UNKNOWN_LEVEL, list(columns)), ID)
+    matched = spread(predictions, ID).join(snapshots.select(ID, *columns).fillna(UNKNOWN_LEVEL, list(columns)), ID)
     levels = matched.unpivot([ID, LABEL, *models], list(columns), "column_name", "level_name")
     scored = _by_model(levels, models, [ID, "column_name", "level_name"])
     return score_metrics(scored, ["level_name", "model_name", "column_name"])

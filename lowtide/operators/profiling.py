@@ -5,15 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.functions import sql
-from lowtide.operators.columns import melt, melt_finite, stack_tables
+from lowtide.functions.constants import pick
+from lowtide.operators.columns import melt_finite, stack_tables
 from lowtide.operators.encoding import by_level
 from lowtide.operators.ordering import top_k
 from lowtide.operators.statistics import Moments, column_moments, exact_quantiles
-from lowtide.schema import ID, LABEL, feature_columns, role_of
+from lowtide.schema import ID, LABEL, numeric_columns, role_of
 from lowtide.sources.tables import small_table
 
 # The features whose distributions are worth a look in every new training table.
@@ -26,68 +27,69 @@ KEY_FEATURES = (
 _KERNEL_REACH = 39
 
 _LARGEST_BIN_COUNT = 1 << 62
+_GLANCE_ROWS = 20
 
 
 def preview(df: DataFrame, rows: int = 5) -> DataFrame:
-    """The rows with the lowest ids, which stand in for the head of a table without row order."""
-    return df.orderBy(ID).limit(rows)
+    """The rows with the lowest ids, which stand in for the head of a table without row order.
 
-
-def profile_table(df: DataFrame) -> DataFrame:
-    """Per column: its position, type and role, the row count, and its filled and its finite cells.
-
-    A cell is filled unless it is null or NaN.
+    The ids are found first, so the wide scan can skip every row group that does not hold one.
     """
-    empty, infinite, finite = range(3)
-    states = [
-        f"CASE WHEN {sql.is_finite(value)} THEN {finite} WHEN {sql.nan_as_null(value)} IS NULL THEN {empty} ELSE {infinite} END"
-        if data_type in ("double", "float")
-        else f"if({value} IS NULL, {empty}, {finite})"
-        for value, data_type in ((sql.quoted(name), data_type) for name, data_type in df.dtypes)
-    ]
-    counts = melt(df, states).groupBy("position").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("value") != empty).alias("filled_count"),
-        F.count_if(F.col("value") == finite).alias("finite_count"),
-    )
-    described = [
-        (position, field.name, position + 1, field.dataType.simpleString(), role_of(field.name, field.dataType))
-        for position, field in enumerate(df.schema)
-    ]
-    schema = "position int, column_name string, column_no int, data_type string, column_role string"
-    return small_table(df.sparkSession, described, schema).join(counts, "position", "left").drop("position").fillna(0)
+    return df.where(F.col(ID).isin([row[0] for row in df.select(ID).orderBy(ID).take(rows)]))
 
 
-def missing_counts(df: DataFrame) -> DataFrame:
-    """The columns that have null or NaN cells, with their number."""
-    missing = (F.col("row_count") - F.col("filled_count")).alias("missing_count")
-    return profile_table(df).select("column_name", missing).where("missing_count > 0")
+def profile_table(df: DataFrame) -> DataFrame:
+    """Per column: its position, type and role, the row count, and its cells that are neither null nor NaN."""
+    filled = sql.array(
+        f"count({sql.nan_as_null(sql.quoted(name)) if data_type in ('double', 'float') else sql.quoted(name)})"
+        for name, data_type in df.dtypes
+    )
+    counts = df.selectExpr("count(*) AS row_count", f"posexplode({filled}) AS (position, filled_count)")
+    return counts.select(
+        pick(df.columns, "position").alias("column_name"),
+        (F.col("position") + 1).alias("column_no"),
+        pick([data_type for _, data_type in df.dtypes], "position").alias("data_type"),
+        pick([role_of(field.name, field.dataType) for field in df.schema], "position").alias("column_role"),
+        "row_count",
+        "filled_count",
+    )
 
 
 def missing_report(df: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` columns with the most missing cells."""
-    return top_k(missing_counts(df), [-F.col("missing_count"), F.col("column_name")], k)
+    """The ``k`` columns with the most null or NaN cells, leaving out complete ones."""
+    counts = profile_table(df).selectExpr("column_name", "row_count - filled_count AS missing_count")
+    return top_k(counts.where("missing_count > 0"), [-F.col("missing_count"), F.col("column_name")], k)
 
 
 def missing_total(train: DataFrame, test: DataFrame) -> DataFrame:
     """Per table its feature cells, the missing ones, and those for which training has no median."""
-    profiles = stack_tables(
-        train=profile_table(train.select(*map(sql.quoted, feature_columns(train)))),
-        test=profile_table(test.select(*map(sql.quoted, feature_columns(test)))),
-    )
-    training_values = F.sum(F.when(F.col("source_table") == "train", F.col("finite_count")).otherwise(0))
-    has_no_median = (F.col("column_role") == "numeric") & (training_values.over(Window.partitionBy("column_name")) == 0)
+    profiles = stack_tables(train=profile_table(train), test=profile_table(test))
     missing = F.col("row_count") - F.col("filled_count")
-    return profiles.withColumn("unfillable", F.when(has_no_median, missing).otherwise(0)).groupBy("source_table").agg(
+    has_no_median = F.col("column_name").isin(_columns_without_values(train))
+    return profiles.where("column_role IN ('numeric', 'categorical')").groupBy("source_table").agg(
         F.sum("row_count").alias("cell_count"),
         F.sum(missing).alias("missing_cells"),
-        F.sum("unfillable").alias("missing_after_fill"),
+        F.sum(F.when(has_no_median, missing).otherwise(0)).alias("missing_after_fill"),
     )
 
 
+def _columns_without_values(df: DataFrame) -> list[str]:
+    """The numeric columns without any finite value.
+
+    One value clears a column, so a glance at a few rows clears most. The rest are scanned in full.
+    """
+    columns = numeric_columns(df)
+    glance = df.selectExpr(*(sql.is_finite(sql.as_double(column)) for column in columns)).take(_GLANCE_ROWS)
+    doubtful = [column for position, column in enumerate(columns) if not any(row[position] for row in glance)]
+    cleared = column_moments(df, doubtful) if doubtful else {}
+    return [column for column in doubtful if column not in cleared]
+
+
 def class_distribution(df: DataFrame) -> DataFrame:
     """The number and the share of rows with each label that occurs."""
-    classes = [F.struct(F.lit(label).alias(LABEL), F.count_if(F.col(LABEL) == label).alias("row_count")) for label in (0, 1)]
+    classes = [
+        F.struct(F.lit(label).alias(LABEL), F.count_if(F.col(LABEL) == label).alias("row_count")) for label in (0, 1)
+    ]
     counts = df.agg(F.array(*classes).alias("classes"), F.count("*").alias("rows")).select(F.inline("classes"), "rows")
     return counts.where("row_count > 0").selectExpr(LABEL, "row_count", "row_count / rows AS row_share")
 

@@ -21,6 +21,7 @@ from lowtide.functions import sql
 from lowtide.functions.constants import pick
 from lowtide.functions.scores import weighted_sum
 from lowtide.operators.columns import melt
+from lowtide.session import shuffle_partitions
 
 # Buckets and salts reach the partitions by hash, so it takes several of them each to even out the load.
 BUCKETS_PER_PARTITION = 8
@@ -117,7 +118,7 @@ def rank_scores(df: DataFrame, scores: Sequence[str]) -> Ranking:
     ``df`` is read three times, so store it first if it is expensive. It should have an id column:
     rows with the same busy score are dealt out over the tasks by the hash of the whole row.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(df.sparkSession)
     table = bucket_scores(df, scores, BUCKETS_PER_PARTITION * partitions)
     buckets, counts = _measure_buckets(table, scores)
     salt = F.pmod(F.xxhash64(*map(sql.quoted, df.columns)), F.lit(SALTS_PER_PARTITION * partitions))

@@ -2,57 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lowtide.functions import sql
 from lowtide.functions.constants import pick
-from lowtide.operators.columns import melt
+from lowtide.operators.columns import COLUMNS_PER_SCAN, melt
 from lowtide.schema import ACTIVITY_RATE, CHANNELS, ID, MONTHS, numeric_columns
 
-_RULES_PER_SCAN = 30
+_MEASURES = ("volume", "total", "highest", "parties")
 
+# Rules as (name, the value on which a breach is reported, the condition that is a breach).
+_CHANNEL_RULES = (
+    *(("negative", measure, f"{measure} < 0") for measure in _MEASURES),
+    ("highest_above_total", "highest", "highest > total"),
+    ("parties_above_volume", "parties", "parties > volume"),
+    ("value_without_volume", "total", "total > 0 AND volume = 0"),
+)
+_PROFILE_RULES = (("negative", "age", "age < 0"), ("rate_range", "rate", "rate < 0 OR rate > 1"))
 
-class _Rule(NamedTuple):
-    """A rule is broken where ``condition`` holds of ``columns``; it is reported on the first of them."""
-
-    name: str
-    columns: tuple[str, ...]
-    condition: str
-
-
-def _rule(name: str, condition: str, *columns: str) -> _Rule:
-    """A rule about finite values only, which ``condition`` calls {0} and {1}."""
-    values = [sql.as_double(column) for column in columns]
-    return _Rule(name, columns, " AND ".join([f"({condition.format(*values)})", *map(sql.is_finite, values)]))
 
+def find_violations(snapshots: DataFrame) -> DataFrame:
+    """One row per id, ``column_name`` and broken ``rule_name``.
 
-def _rules(snapshots: DataFrame) -> Iterator[_Rule]:
-    for column, data_type in snapshots.dtypes:
-        if data_type in ("double", "float"):
-            yield _Rule("not_finite", (column,), f"NOT {sql.is_finite(sql.quoted(column))}")
-    yield _rule("negative", "{0} < 0", "age")
-    yield _rule("rate_range", "{0} < 0 OR {0} > 1", ACTIVITY_RATE)
-    for channel in CHANNELS:
-        for month in MONTHS:
-            volume, total, highest, parties = channel.columns(month)
-            yield from (_rule("negative", "{0} < 0", column) for column in (volume, total, highest, parties))
-            yield _rule("highest_above_total", "{0} > {1}", highest, total)
-            yield _rule("parties_above_volume", "{0} > {1}", parties, volume)
-            yield _rule("value_without_volume", "{0} > 0 AND {1} = 0", total, volume)
+    NaN and infinities break ``not_finite`` and no other rule. Null and absent columns break none.
+    """
+    channel_months = [channel.columns(month) for channel in CHANNELS for month in MONTHS]
+    profile = ["age", ACTIVITY_RATE]
+    covered = {column for columns in [profile, *channel_months] for column in columns}
+    others = [[column] for column in numeric_columns(snapshots) if column not in covered]
+    found = _check(snapshots, _MEASURES, channel_months, _CHANNEL_RULES)
+    found = found.union(_check(snapshots, ["age", "rate"], [profile], _PROFILE_RULES))
+    return found.union(_check(snapshots, ["number"], others, ())) if others else found
 
 
-def find_violations(snapshots: DataFrame) -> DataFrame:
-    """One row per id, ``column_name`` and broken ``rule_name``. Rules about absent columns are skipped."""
-    position = {column: number for number, column in enumerate(numeric_columns(snapshots))}
-    rules = [rule for rule in _rules(snapshots) if position.keys() >= set(rule.columns)]
-    # In table order, neighbouring rules share their columns and hence their scan.
-    rules.sort(key=lambda rule: position[rule.columns[0]])
-    broken = melt(snapshots, [rule.condition for rule in rules], [ID], _RULES_PER_SCAN).where("value")
+def _check(
+    snapshots: DataFrame, roles: Sequence[str], groups: Sequence[Sequence[str]], rules: Sequence[tuple]
+) -> DataFrame:
+    """Apply the same rules to each group of columns, whose members play the ``roles`` in order."""
+    present = set(snapshots.columns)
+    values = [
+        sql.struct(**{role: sql.as_double(c) if c in present else sql.number(None) for role, c in zip(roles, group)})
+        for group in groups
+    ]
+    rules = [*rules, *(("not_finite", role, f"NOT {sql.is_finite(f'value.{role}')}") for role in roles)]
+    breaches = [breach for _, _, breach in rules]
+    broken = (
+        melt(snapshots, values, [ID], COLUMNS_PER_SCAN // len(roles))
+        .selectExpr("*", *(sql.named(sql.finite_or(f"value.{role}"), role) for role in roles))
+        .where(" OR ".join(breaches))
+        .selectExpr(ID, "position", f"posexplode({sql.array(breaches)}) AS (rule, is_broken)")
+        .where("is_broken")
+    )
+    reported_on = [group[roles.index(role)] for group in groups for _, role, _ in rules]
     return broken.select(
         ID,
-        pick([rule.columns[0] for rule in rules], "position").alias("column_name"),
-        pick([rule.name for rule in rules], "position").alias("rule_name"),
+        pick(reported_on, F.col("position") * len(rules) + F.col("rule")).alias("column_name"),
+        pick([name for name, _, _ in rules], "rule").alias("rule_name"),
     )

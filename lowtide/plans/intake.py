@@ -1,25 +1,30 @@
-"""Jobs that take snapshots in: load deliveries, merge corrections, and check and profile the result."""
+"""Jobs that take snapshots in: load deliveries, merge corrections, and check and profile the result.
+
+Loading and merging add versions to tables (see ``sources.versioned``). The other jobs replace their
+outputs whole (see ``sources.runs``).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lowtide.operators import deliveries
 from lowtide.operators.cleaning import fill_numbers
 from lowtide.operators.columns import dictionary_schema, melt_finite, stack_tables
 from lowtide.operators.deliveries import LINE_KEY, VERSION_ORDER
 from lowtide.operators.features import build_features
-from lowtide.operators.joins import overlay
+from lowtide.operators.joins import join_lookup, overlay
 from lowtide.operators.profiling import preview, profile_table
 from lowtide.operators.statistics import exact_medians
 from lowtide.operators.validation import find_violations
 from lowtide.schema import ID, numeric_columns
 from lowtide.session import run_together
 from lowtide.sources.reports import write_report
+from lowtide.sources.runs import new_run
 from lowtide.sources.tables import spread, write_table
 from lowtide.sources.versioned import VersionedTable
+from lowtide.sources.workspace import checkpointed
 
 
 def quarantine(spark: SparkSession, output: str) -> VersionedTable:
@@ -33,27 +38,31 @@ def ingest_deliveries(lines: DataFrame, dictionary: DataFrame, output: str) -> D
     Both are keyed by delivery and line, so loading a delivery again adds nothing. Returns all records.
     """
     spark, schema = lines.sparkSession, dictionary_schema(dictionary)
-    classified = _classify(lines, schema)
-    records = VersionedTable(spark, f"{output}/records", LINE_KEY)
-    run_together(
-        spark,
-        lambda: records.upsert(deliveries.typed_records(classified, schema).drop("delivered_at")),
-        lambda: quarantine(spark, output).upsert(deliveries.rejected_lines(classified)),
-    )
+    records, headers = VersionedTable(spark, f"{output}/records", LINE_KEY), deliveries.headers(lines)
+
+    def load() -> None:
+        classified = deliveries.classify_lines(lines.distinct(), headers, deliveries.layout_of(schema.names))
+        records.upsert(deliveries.typed_records(classified, schema).drop("delivered_at"))
+
+    def set_aside() -> None:
+        quarantine(spark, output).upsert(deliveries.rejected_lines(deliveries.classify_lines(lines, headers)))
+
+    run_together(spark, load, set_aside)
     return records.read()
 
 
 def merge_deliveries(train: DataFrame, lines: DataFrame, dictionary: DataFrame, output: str) -> DataFrame:
     """Write a new version of ``training``: ``train`` with the newest labelled record of each id merged in.
 
-    The winners of all runs so far are kept in ``corrections``, so deliveries may be merged in any
-    order and batches, and again. ``train`` itself is only read. Records without a usable label go to
+    The winners of all merges so far are kept in ``corrections``, so deliveries may come in any order
+    and batches, and again. ``train`` itself is only read. Records without a usable label go to
     ``quarantine``. Returns the merged table with each row's ``merge_action``.
     """
     spark, schema = lines.sparkSession, dictionary_schema(dictionary)
-    classified = deliveries.require_label(_classify(lines, schema), schema)
     corrections = VersionedTable(spark, f"{output}/corrections", [ID])
     training = VersionedTable(spark, f"{output}/training", [ID])
+    classified = deliveries.classify_lines(lines, deliveries.headers(lines), deliveries.layout_of(schema.names))
+    classified = deliveries.require_label(classified, schema)
     winners = deliveries.typed_records(deliveries.newest_versions(classified), schema)
     run_together(
         spark,
@@ -61,24 +70,31 @@ def merge_deliveries(train: DataFrame, lines: DataFrame, dictionary: DataFrame,
         lambda: quarantine(spark, output).upsert(deliveries.rejected_lines(classified)),
     )
     corrected = corrections.read().drop(*VERSION_ORDER)
-    training.replace(overlay(train, corrected, [ID]))
-    actions = corrected.select(ID).join(train.select(ID, F.lit("updated").alias("merge_action")), ID, "left")
-    return training.read().join(actions.fillna({"merge_action": "inserted"}), ID, "left").fillna({"merge_action": "kept"})
+    training.replace(overlay(spread(train, ID), corrected, [ID]))
+
+    action = F.when(F.col("existed"), "updated").otherwise("inserted").alias("merge_action")
+    actions = corrected.join(train.select(ID, F.lit(True).alias("existed")), ID, "left").select(ID, action)
+    merged = join_lookup(training.read(), checkpointed(actions), [ID], spread_by=ID)
+    return merged.withColumn("merge_action", F.coalesce("merge_action", F.lit("kept")))
 
 
 def validate_snapshots(train: DataFrame, test: DataFrame, output: str) -> DataFrame:
     """Write the ``violations`` of both tables: cells that contradict what their columns mean."""
-    return write_table(stack_tables(train=find_violations(train), test=find_violations(test)), f"{output}/violations")
+    violations = stack_tables(train=find_violations(train), test=find_violations(test))
+    with new_run(train.sparkSession, output) as folder:
+        return write_table(violations, f"{folder}/violations")
 
 
 def profile_snapshots(train: DataFrame, test: DataFrame, output: str) -> DataFrame:
     """Write a ``profile`` of both tables' columns and a ``preview`` of their first rows; returns the profile."""
-    profile, _ = run_together(
-        train.sparkSession,
-        lambda: write_table(stack_tables(train=profile_table(train), test=profile_table(test)), f"{output}/profile"),
-        lambda: write_table(stack_tables(train=preview(train), test=preview(test)), f"{output}/preview"),
-    )
-    return profile
+    profiles = stack_tables(train=profile_table(train), test=profile_table(test))
+    with new_run(train.sparkSession, output) as folder:
+        stored, _ = run_together(
+            train.sparkSession,
+            lambda: write_table(profiles, f"{folder}/profile"),
+            lambda: write_table(stack_tables(train=preview(train), test=preview(test)), f"{folder}/preview"),
+        )
+    return stored
 
 
 def fill_snapshots(train: DataFrame, test: DataFrame, output: str) -> DataFrame:
@@ -89,18 +105,17 @@ def fill_snapshots(train: DataFrame, test: DataFrame, output: str) -> DataFrame:
     columns = numeric_columns(train)
     medians = exact_medians(train, columns)
     unfilled = [column for column in columns if column not in medians]
-    still_missing = {
-        name: table.count() * len(unfilled) - melt_finite(table, unfilled).count() if unfilled else 0
-        for name, table in (("train", train), ("test", test))
-    }
-    write_report(train.sparkSession, {"still_missing": still_missing, "medians": medians}, f"{output}/report")
+
+    def still_missing(table: DataFrame) -> int:
+        return table.count() * len(unfilled) - melt_finite(table, unfilled).count() if unfilled else 0
+
+    report = {"still_missing": {"train": still_missing(train), "test": still_missing(test)}, "medians": medians}
+    with new_run(train.sparkSession, output) as folder:
+        write_report(train.sparkSession, report, f"{folder}/report")
     return fill_numbers(stack_tables(train=train, test=test), {column: medians.get(column) for column in columns})
 
 
 def store_features(snapshots: DataFrame, output: str) -> DataFrame:
     """Write the ``features`` table, with one column per raw or derived feature."""
-    return write_table(build_features(spread(snapshots, ID)), f"{output}/features")
-
-
-def _classify(lines: DataFrame, schema: StructType) -> DataFrame:
-    return deliveries.classify_lines(lines, deliveries.headers(lines), deliveries.layout_of(schema.names))
+    with new_run(snapshots.sparkSession, output) as folder:
+        return write_table(build_features(spread(snapshots, ID)), f"{folder}/features")

@@ -10,7 +10,8 @@ _NUMBER = r" *[+-]?(inf|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?) *"
 WITH_RECORDS = f"""
     WITH lines AS MATERIALIZED (
         SELECT *, CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN
-            [if(f[1] = '"', replace(f[2:-2], '""', '"'), f) FOR f IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)]
+            [if(f[1] = '"', replace(f[2:-2], '""', '"'), f)
+                FOR f IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)]
             END AS fields
         FROM (SELECT DISTINCT * FROM snapshot_lines)),
     headers AS MATERIALIZED (SELECT delivery_id, [lower(f) FOR f IN fields] AS header FROM lines WHERE line_no = 1),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lowtide.models import logistic
+from lowtide.models.blends import PAIR
 from lowtide.operators import blending, metrics, ranking
 from lowtide.plans import publishing
 from lowtide.queries.common import MODELS, load
@@ -58,12 +59,12 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_probability_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """81 weightings of the first two models' probabilities, with the best ones flagged."""
-    return blending.search_probability_blend(_holdout(spark, data_dir), *publishing.PAIR)
+    return blending.search_probability_blend(_holdout(spark, data_dir), *PAIR)
 
 
 def search_rank_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """81 weightings of the first two models' ranks, with the best ones flagged."""
-    return blending.search_rank_blend(_holdout(spark, data_dir), *publishing.PAIR)
+    return blending.search_rank_blend(_holdout(spark, data_dir), *PAIR)
 
 
 def search_rank_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,17 @@
 """The feature queries in DuckDB's SQL."""
 
 from lowtide.operators.features import STATISTICS
-from lowtide.queries.common_sql import INFLOWS, NUMERIC, OUTFLOWS, TEXTS, each, feature_lists, finite, present, series_statistics
+from lowtide.queries.common_sql import (
+    INFLOWS,
+    NUMERIC,
+    OUTFLOWS,
+    TEXTS,
+    each,
+    feature_lists,
+    finite,
+    present,
+    series_statistics,
+)
 from lowtide.schema import MONTHS
 
 _FAMILIES = [name.removeprefix("m1_") for name in NUMERIC if name.startswith("m1_")]
@@ -13,7 +23,8 @@ def series(table: str, families: list[str] = _FAMILIES) -> str:
     """One row per id and family, with ``family_no`` and the list ``months``."""
     lists = ", ".join("[" + each(present("m{0}_" + family), MONTHS) + "]" for family in families)
     return f"""(
-        SELECT id, unnest({families}) AS family, unnest(range({len(families)})) AS family_no, unnest([{lists}]) AS months
+        SELECT id, unnest({families}) AS family, unnest(range({len(families)})) AS family_no,
+            unnest([{lists}]) AS months
         FROM {table})"""
 
 

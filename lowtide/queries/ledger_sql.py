@@ -1,6 +1,15 @@
 """The ledger queries in DuckDB's SQL."""
 
-from lowtide.queries.common_sql import INFLOWS, OUTFLOWS, TEXTS, clipped, each, feature_lists, rank, scorecard_probability
+from lowtide.queries.common_sql import (
+    INFLOWS,
+    OUTFLOWS,
+    TEXTS,
+    clipped,
+    each,
+    feature_lists,
+    rank,
+    scorecard_probability,
+)
 from lowtide.schema import CHANNELS, MONTHS
 
 INGEST_LEDGER = f"""

@@ -1,6 +1,15 @@
 """The splitting, cleaning and encoding queries in DuckDB's SQL."""
 
-from lowtide.queries.common_sql import BOTH_TABLES, FEATURES, NUMERIC, cells, each, feature_lists, finite, finite_or_zero
+from lowtide.queries.common_sql import (
+    BOTH_TABLES,
+    FEATURES,
+    NUMERIC,
+    cells,
+    each,
+    feature_lists,
+    finite,
+    finite_or_zero,
+)
 from lowtide.schema import TEXT_COLUMNS
 
 FILLED_TEXTS = each("coalesce({0}, 'Unknown') AS {0}", TEXT_COLUMNS)
@@ -15,7 +24,8 @@ STRATIFIED_SPLIT = """
     claims AS (SELECT *, (n + 4) // 5 AS h, h * c // n AS whole, h * c % n AS remainder FROM classes),
     quotas AS (
         SELECT stress_next_30d,
-            whole + (row_number() OVER (ORDER BY remainder DESC, stress_next_30d) <= h - sum(whole) OVER ())::INT AS quota
+            whole + (row_number() OVER (ORDER BY remainder DESC, stress_next_30d) <= h - sum(whole) OVER ())::INT
+                AS quota
         FROM claims)
     SELECT id, stress_next_30d,
         row_number() OVER (PARTITION BY stress_next_30d ORDER BY md5('42:' || id), id) <= quota AS in_holdout
@@ -42,7 +52,8 @@ ONE_HOT_ENCODE = f"""
     WITH flags AS (
         SELECT column_name, unnest(list(DISTINCT value ORDER BY value)[2:]) AS flagged
         FROM {_LEVELS} WHERE source_table = 'train' AND value IS NOT NULL GROUP BY column_name)
-    SELECT source_table, id, column_name || '_' || flagged AS flag_name, (value IS NOT DISTINCT FROM flagged)::INT AS flag
+    SELECT source_table, id, column_name || '_' || flagged AS flag_name,
+        (value IS NOT DISTINCT FROM flagged)::INT AS flag
     FROM {_LEVELS} JOIN flags USING (column_name)"""
 
 TARGET_ENCODE = f"""

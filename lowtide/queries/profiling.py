@@ -5,15 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lowtide.operators import profiling, statistics
+from lowtide.operators.columns import stack_tables
 from lowtide.plans import intake
-from lowtide.queries.common import load, train_and_test
-from lowtide.schema import TEXT_COLUMNS, numeric_columns
+from lowtide.queries.common import compact_features, load, train_and_test
+from lowtide.schema import ID, LABEL, TEXT_COLUMNS, numeric_columns
 from lowtide.sources.workspace import new_folder
 
 
 def profile_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, role and filled cells of every column of both tables; a preview is stored beside it."""
-    return intake.profile_snapshots(*train_and_test(spark, data_dir), new_folder(spark, "profile")).drop("finite_count")
+    return intake.profile_snapshots(*train_and_test(spark, data_dir), new_folder(spark, "profile"))
+
+
+def preview_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five snapshots with the lowest ids of each table."""
+    train, test = train_and_test(spark, data_dir)
+    heads = stack_tables(train=profiling.preview(train), test=profiling.preview(test))
+    return heads.select("source_table", ID, *compact_features(train.schema), LABEL)
 
 
 def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The profiling and validation queries in DuckDB's SQL."""
 
 from lowtide.operators.profiling import KEY_FEATURES
-from lowtide.queries.common_sql import BOTH_TABLES, NUMERIC, TYPES, cells
+from lowtide.queries.common_sql import BOTH_TABLES, NUMERIC, TEXTS, TYPES, cells, feature_lists
 from lowtide.schema import CHANNELS, ID, LABEL, TEXT_COLUMNS
 
 _COLUMN_COUNTS = f"""(
@@ -21,6 +21,10 @@ PROFILE_SNAPSHOTS = f"""
         row_count, filled_count
     FROM {_COLUMN_COUNTS}"""
 
+PREVIEW_SNAPSHOTS = f"""
+    SELECT source_table, id, {TEXTS}, {feature_lists()}, stress_next_30d
+    FROM {BOTH_TABLES} QUALIFY row_number() OVER (PARTITION BY source_table ORDER BY id) <= 5"""
+
 MISSING_REPORT = f"""
     SELECT column_name, row_count - filled_count AS missing_count,
         row_number() OVER (ORDER BY missing_count DESC, column_name)::INT AS place
@@ -58,7 +62,8 @@ VALIDATE_SNAPSHOTS = f"""
             CASE WHEN (column_name = 'age' OR prefix <> '') AND value < 0 THEN 'negative' END,
             CASE WHEN column_name = 'x_90_d_activity_rate' AND value NOT BETWEEN 0 AND 1 THEN 'rate_range' END,
             CASE WHEN measure = 'highest_amount' AND value > total THEN 'highest_above_total' END,
-            CASE WHEN measure NOT IN ('total_value', 'highest_amount') AND value > volume THEN 'parties_above_volume' END,
+            CASE WHEN measure NOT IN ('total_value', 'highest_amount') AND value > volume
+                THEN 'parties_above_volume' END,
             CASE WHEN measure = 'total_value' AND value > 0 AND volume = 0 THEN 'value_without_volume' END
         ])) AS rule_name
         FROM numbers LEFT JOIN siblings USING (source_table, id, prefix))

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lowtide.functions.scores import mean_score
+from lowtide.models.blends import ALTERNATES, PAIR, TARGETS
 from lowtide.models.scorecard import Scorecard
 from lowtide.operators import score_log
 from lowtide.operators.ranking import rank_normalize
 from lowtide.plans import publishing
-from lowtide.plans.publishing import ALTERNATES, PAIR, TARGETS
 from lowtide.queries.common import MODELS, load, load_all
 from lowtide.schema import ID
-from lowtide.sources.csv import write_scores
 from lowtide.sources.workspace import checkpointed, new_folder
 
 
@@ -24,9 +23,7 @@ def score_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the starting score file, with both scores of every test id at 0.5."""
-    scores = score_log.score_template(load(spark, data_dir, "test_snapshots"))
-    write_scores(scores, new_folder(spark, "default-scores"))
-    return scores
+    return publishing.publish_default_scores(load(spark, data_dir, "test_snapshots"), new_folder(spark, "scores"))
 
 
 def stack_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +48,12 @@ def score_against_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_log.score_against_truth(score_log.current_scores(log), outcomes)
 
 
+def scorecard_against_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the stored scorecard, which shows whether it still holds on new customers."""
+    scores = score_snapshots(spark, data_dir).selectExpr(ID, "'scorecard' AS model_name", "probability AS score")
+    return score_log.score_against_truth(scores, load(spark, data_dir, "test_outcomes"))
+
+
 def mean_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain mean of the three models' current scores, and its rank."""
     predictions = score_log.complete_predictions(load(spark, data_dir, "model_scores"), MODELS)

@@ -23,18 +23,29 @@ RECONCILE_SCORE_IDS = f"""
         {each("SELECT id FROM {0}", ["test_snapshots", "score_template", "model_scores", "test_outcomes"], " UNION ")}),
     scored AS (SELECT id, count(*) AS models FROM {CURRENT_SCORES} WHERE model_name IN ('p1', 'p2', 'p3') GROUP BY id),
     checked AS (
-        SELECT id, id IN (SELECT id FROM test_snapshots) AS in_test, id IN (SELECT id FROM score_template) AS in_template,
+        SELECT id, id IN (SELECT id FROM test_snapshots) AS in_test,
+            id IN (SELECT id FROM score_template) AS in_template,
             coalesce(models, 0)::INT AS models_scored, id IN (SELECT id FROM {KNOWN_OUTCOMES}) AS has_outcome
         FROM ids LEFT JOIN scored USING (id))
     SELECT * FROM checked WHERE NOT (in_test AND in_template AND has_outcome AND models_scored = 3)"""
 
-SCORE_AGAINST_TRUTH = f"""
-    WITH paired AS (FROM {CURRENT_SCORES} LEFT JOIN {KNOWN_OUTCOMES} USING (id)),
-    coverage AS (
-        SELECT model_name, count(y) AS "matched", count(*) - count(y) AS unmatched, count(*) FILTER (y = 1) AS positives
-        FROM paired GROUP BY model_name)
-    SELECT coverage.*, auc, logloss
-    FROM coverage LEFT JOIN {metrics("(FROM paired WHERE y IS NOT NULL)", "model_name", "1e-7")} USING (model_name)"""
+
+def _against_truth(scores: str) -> str:
+    return f"""
+        WITH paired AS (FROM {scores} LEFT JOIN {KNOWN_OUTCOMES} USING (id)),
+        coverage AS (
+            SELECT model_name, count(y) AS "matched", count(*) - count(y) AS unmatched,
+                count(*) FILTER (y = 1) AS positives
+            FROM paired GROUP BY model_name)
+        SELECT coverage.*, auc, logloss FROM coverage
+        LEFT JOIN {metrics("(FROM paired WHERE y IS NOT NULL)", "model_name", "1e-7")} USING (model_name)"""
+
+
+SCORE_AGAINST_TRUTH = _against_truth(CURRENT_SCORES)
+
+SCORECARD_AGAINST_TRUTH = _against_truth(
+    f"(SELECT id, 'scorecard' AS model_name, probability AS score FROM ({SCORE_SNAPSHOTS}))"
+)
 
 MEAN_BLEND = f"""
     SELECT id, mean_score, {rank("mean_score")} AS mean_rank

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lowtide.models import ensemble, importance, presets
+from lowtide.models import ensemble, importance, logistic, presets
 from lowtide.models.presets import BoosterConfig
 from lowtide.models.scorecard import Scorecard
 from lowtide.operators.columns import stack_tables
@@ -38,13 +38,13 @@ def recipe_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout's predictions from a logistic model fitted on the other rows."""
-    model, holdout = training.validate_logistic(load(spark, data_dir, "train_snapshots"))
+    model, holdout = logistic.validate_logistic(load(spark, data_dir, "train_snapshots"))
     return model.transform(holdout).select(ID, LABEL, "probability", "predicted")
 
 
 def baseline_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 features on which that model's holdout accuracy depends most."""
-    model, holdout = training.validate_logistic(load(spark, data_dir, "train_snapshots"))
+    model, holdout = logistic.validate_logistic(load(spark, data_dir, "train_snapshots"))
     return importance.permutation_importance(model, holdout, k=importance.LEADING_FEATURES)
 
 
@@ -79,7 +79,7 @@ def fit_boosted_subsampled(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three early-stopping models' probabilities for the holdout and for the test snapshots."""
     train, test = train_and_test(spark, data_dir)
-    models = training.validate_boosters(train, presets.ENSEMBLE, new_folder(spark, "boosters"), flow_trends=False)
+    models = training.validate_boosters(train, presets.ENSEMBLE, new_folder(spark, "boosters"))
     return stack_tables(holdout=models.holdout, test=models.predict(test))
 
 

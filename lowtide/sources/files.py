@@ -1,15 +1,10 @@
-"""Questions about paths on whichever file system Spark is configured for."""
+"""Paths on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 
-def _statuses(spark: SparkSession, pattern: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path) or []
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
     return [status.getPath().toString() for status in _statuses(spark, pattern)]
@@ -24,3 +19,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names one file rather than a folder."""
     statuses = _statuses(spark, path)
     return len(statuses) == 1 and statuses[0].isFile()
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file and the folders above it. It is an error if the file exists."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def _statuses(spark: SparkSession, pattern: str):
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or []

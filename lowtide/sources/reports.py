@@ -21,9 +21,9 @@ def as_records(summary: DataFrame) -> list[dict[str, Any]]:
 
 
 def write_report(spark: SparkSession, report: Mapping[str, Any], path: str) -> None:
-    """Replace the folder at ``path`` with one file that holds the report as a JSON document."""
+    """Write a new folder with one file that holds the report as a JSON document."""
     document = small_table(spark, [(json.dumps(report, indent=2, ensure_ascii=False),)], "document string")
-    document.write.mode("overwrite").text(path)
+    document.write.text(path)
 
 
 def read_report(spark: SparkSession, path: str) -> dict[str, Any]:

@@ -11,23 +11,30 @@ from pyspark.sql.types import StructType
 
 # Between these sizes an input is worth dealing out, yet may be too small for Spark to split by itself.
 _SPREAD_FROM_BYTES = 512 << 10
-_SPREAD_UP_TO_BYTES_PER_CORE = 32 << 20
+_SPREAD_UP_TO_BYTES_PER_CORE = 16 << 20
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Deal a small input out over all cores ahead of heavy work per row.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small input out over all cores, by its ``keys`` or in turn, ahead of heavy work per row.
 
-    A Parquet row group is read by one task, and a table of a few hundred megabytes may be a single
-    one. Larger inputs are split by their scan and are returned as they are, without a shuffle.
+    A Parquet row group is read by one task, and a table of a hundred megabytes may be a single one.
+    Larger inputs are split by their scan and are returned as they are, without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return df.repartition(cores, key) if _SPREAD_FROM_BYTES <= size <= cores * _SPREAD_UP_TO_BYTES_PER_CORE else df
+    return df.repartition(cores, *keys) if _SPREAD_FROM_BYTES <= size <= cores * _SPREAD_UP_TO_BYTES_PER_CORE else df
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as stored, so that it is computed once."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    """Write a new Parquet table and return it as stored, so that it is computed only once."""
+    df.write.partitionBy(*partition_by).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns) if partition_by else stored
+
+
+def append_to_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add rows to a Parquet table, which need not exist yet, and return the whole table."""
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

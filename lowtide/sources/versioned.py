@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -14,15 +15,18 @@ from lowtide.sources import files
 # At this many folders of changes an upsert also writes the whole table, which keeps reads cheap.
 MAX_CHANGE_FOLDERS = 16
 
+# The keys are stored in the metadata of the first column, so that a reader need not know them.
+_KEYS = "table_keys"
+
 
 class VersionedTable:
     """A keyed table stored as numbered Parquet folders.
 
-    ``N-full`` holds the whole table at version N and ``N-changes`` only the rows that version N
-    inserts or replaces. A folder counts once Spark has marked it with ``_SUCCESS`` and is never
-    touched again, so readers always see a complete version. Writing a version that exists does
-    nothing; a stream that uses its batch id as the version therefore applies each batch once.
-    Without ``keys`` an upsert only ever appends. There must be one writer at a time.
+    A ``full`` folder holds the whole table at its version, and a ``changes`` folder only the rows
+    that its version inserts or replaces. A folder counts once Spark has marked it with ``_SUCCESS``
+    and is never touched again, so readers always see a complete version. Writing a version that
+    exists does nothing; a stream that uses its batch id as the version thus applies each batch once.
+    Without ``keys`` an upsert only appends. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
@@ -36,58 +40,57 @@ class VersionedTable:
 
     def newest_version(self) -> int:
         """The last complete version; -1 before the first."""
-        return max((number for number, _ in self._folders()), default=-1)
+        return max(self._folders(), default=-1)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table at ``version``, by default the newest. Later writes do not affect the result."""
         folders = self._folders(version)
         if not folders:
             raise FileNotFoundError(f"No complete version of the table at {self.path}.")
-        (_, full_path), *later = folders
-        full = self.spark.read.parquet(full_path)
-        if not later:
+        full = self.spark.read.parquet(folders.pop(min(folders)))
+        if not folders:
             return full
-        reader = self.spark.read.schema(full.schema)
-        changes = [reader.parquet(path).withColumn("_version", F.lit(number)) for number, path in later]
-        newest = reduce(DataFrame.union, changes)
-        if self.keys and len(changes) > 1:
-            newest = latest_per_key(newest, self.keys, ["_version"])
-        return self._combine(full, newest.drop("_version"))
+        keys, reader = full.schema[0].metadata[_KEYS], self.spark.read.schema(full.schema)
+        if not keys:
+            return full.union(reader.parquet(*folders.values()))
+        changes = [reader.parquet(path).withColumn("_version", F.lit(number)) for number, path in folders.items()]
+        newest = latest_per_key(reduce(DataFrame.union, changes), keys, ["_version"]) if changes[1:] else changes[0]
+        return overlay(full, newest.drop("_version"), keys)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, version, "full")
+        self._commit(rows, version, "full")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, which hold each key at most once, in place of stored rows with their keys."""
-        self._write(rows, version, "changes" if self.exists() else "full")
-        if len(self._folders()) > MAX_CHANGE_FOLDERS:
-            self._write_folder(self.read(), self.newest_version(), "full")
+        self._commit(rows, version, "changes" if self.exists() else "full")
+        if self.keys and len(self._folders()) > MAX_CHANGE_FOLDERS:
+            self._write(self.read(), self.newest_version(), "full")
 
     def upsert_newer(self, rows: DataFrame, order: Sequence[str], version: int | None = None) -> None:
         """Like ``upsert``, but a stored row gives way only to one that is greater in the ``order`` columns."""
         self.upsert(newer_than(rows, self.read(), self.keys, order) if self.exists() else rows, version)
 
-    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return overlay(stored, changes, self.keys) if self.keys else stored.unionByName(changes)
-
-    def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
+    def _commit(self, rows: DataFrame, version: int | None, kind: str) -> None:
         newest = self.newest_version()
         if version is None or version > newest:
-            self._write_folder(rows, newest + 1 if version is None else version, kind)
-
-    def _write_folder(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{version:010d}-{kind}")
-
-    def _folders(self, version: int | None = None) -> list[tuple[int, str]]:
-        """The newest full folder up to ``version`` and the changes after it, oldest first."""
-        needed: list[tuple[int, str]] = []
-        for marker in sorted(files.matching(self.spark, f"{self.path}/*-{{full,changes}}/_SUCCESS")):
-            folder = marker.rpartition("/")[0]
-            number, kind = folder.rpartition("/")[2].split("-")
+            self._write(rows, newest + 1 if version is None else version, kind)
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        first = rows.schema[0]
+        labelled = rows.withMetadata(first.name, {**first.metadata, _KEYS: self.keys})
+        # The random part keeps a retry clear of what a failed attempt left behind.
+        labelled.write.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
+
+    def _folders(self, version: int | None = None) -> dict[int, str]:
+        """By version: the newest full folder up to ``version``, and the changes after it."""
+        needed: dict[int, str] = {}
+        for marker in sorted(files.matching(self.spark, f"{self.path}/*-{{full,changes}}-*/_SUCCESS")):
+            folder = marker.removesuffix("/_SUCCESS")
+            number, kind, _ = folder.rpartition("/")[2].split("-")
             if version is not None and int(number) > version:
                 break
             if kind == "full":
                 needed.clear()
-            needed.append((int(number), folder))
+            needed[int(number)] = folder
         return needed

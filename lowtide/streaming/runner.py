@@ -27,7 +27,9 @@ STATE_SETTINGS = {
 }
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that appear in a folder, or a single Parquet file, as a stream."""
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, but not a plain file name.
@@ -63,7 +65,7 @@ def for_each_batch(
     return _start(changes.sparkSession, writer, checkpoint, interval)
 
 
-def append_to_table(rows: DataFrame, path: str, checkpoint: str, interval: str | None) -> StreamingQuery:
+def keep_appending(rows: DataFrame, path: str, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start appending to a Parquet table, whose commit log shows every row to Spark exactly once."""
     return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), checkpoint, interval)
 

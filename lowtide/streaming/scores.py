@@ -34,27 +34,28 @@ def outcome_metrics(log: DataFrame, outcomes: DataFrame, output: str, interval:
     metrics = VersionedTable(spark, f"{output}/metrics")
 
     # An outcome travels as a row without a model, so one query and one checkpoint cover both sources.
-    events = log.where(is_probability(F.col("score"))).unionByName(score_log.known_outcomes(outcomes), allowMissingColumns=True)
+    usable = log.where(is_probability(F.col("score")))
+    events = usable.unionByName(score_log.known_outcomes(outcomes), allowMissingColumns=True)
     changes = events.groupBy(ID, "model_name").agg(
         F.max(F.struct("scored_at", "score")).score.alias("score"), F.max(LABEL).alias(LABEL)
     )
 
+    def pairs(ids: DataFrame, version: int) -> DataFrame:
+        their_scores, their_labels = (table.read(version).join(ids, ID, "left_semi") for table in (scores, labels))
+        return their_scores.join(their_labels, ID)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         changed = checkpointed(batch)
         scores.upsert(changed.where("model_name IS NOT NULL").drop(LABEL), batch_id)
         labels.upsert(changed.where("model_name IS NULL").select(ID, LABEL), batch_id)
-
-        def contribution(version: int, sign: int) -> DataFrame:
-            touched = changed.select(ID).distinct()
-            pairs = scores.read(version).join(touched, ID, "left_semi").join(labels.read(version).join(touched, ID, "left_semi"), ID)
-            return _tallies(pairs, sign)
-
-        parts = contribution(batch_id, 1)
+        touched = changed.select(ID).distinct()
+        parts = _tallies(pairs(touched, batch_id), sign=1)
         if metrics.exists(batch_id - 1):
-            parts = parts.unionByName(contribution(batch_id - 1, -1)).unionByName(metrics.read(batch_id - 1).drop("logloss"))
+            parts = parts.unionByName(_tallies(pairs(touched, batch_id - 1), sign=-1))
+            parts = parts.unionByName(metrics.read(batch_id - 1).drop("logloss"))
         totals = parts.groupBy("model_name").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
         logloss = F.col("loss").cast("double") / F.col("matched")
-        metrics.replace(totals.where("matched > 0").withColumn("logloss", logloss), batch_id)
+        metrics.replace(totals.withColumn("logloss", logloss), batch_id)
 
     query = for_each_batch(changes, apply, f"{output}/checkpoint", interval)
     return StreamingJob([query], lambda: metrics.read().select("model_name", "matched", "logloss", *CONFUSION_CELLS))

@@ -13,21 +13,29 @@ from lowtide.operators.deliveries import LINE_KEY, NO_HEADER, VERSION_ORDER
 from lowtide.operators.features import build_features
 from lowtide.schema import ID
 from lowtide.session import cached, run_together
+from lowtide.sources.tables import spread
 from lowtide.sources.versioned import VersionedTable
 from lowtide.streaming.job import StreamingJob
-from lowtide.streaming.runner import append_to_table, for_each_batch
+from lowtide.streaming.runner import for_each_batch
 
 ALERT_COLUMNS = (ID, "probability", "region", "segment")
 
 
 def snapshot_features(snapshots: DataFrame, output: str, interval: str | None = None) -> StreamingJob:
     """Append the 467 cleaned features of every arriving snapshot to ``features``."""
-    features, path = clean_features(build_features(snapshots, flow_trends=False)), f"{output}/features"
-    query = append_to_table(features, path, f"{output}/checkpoint", interval)
-    return StreamingJob([query], lambda: snapshots.sparkSession.read.schema(features.schema).parquet(path))
+    table = VersionedTable(snapshots.sparkSession, f"{output}/features")
+
+    def apply(arrived: DataFrame, batch_id: int) -> None:
+        # Deriving comes before cleaning, so that statistics skip a missing month instead of counting a zero.
+        derived = build_features(spread(arrived, ID), flow_trends=False, fill=0.0)
+        table.upsert(clean_features(derived, arrived.columns), batch_id)
+
+    return StreamingJob([for_each_batch(snapshots, apply, f"{output}/checkpoint", interval)], table.read)
 
 
-def score_snapshots(snapshots: DataFrame, model: Scorecard, output: str, interval: str | None = None) -> StreamingJob:
+def score_snapshots(
+    snapshots: DataFrame, scorecard: Scorecard, output: str, interval: str | None = None
+) -> StreamingJob:
     """Append every arriving snapshot's probability to ``scores``, and those at risk to ``alerts``."""
     spark = snapshots.sparkSession
     scores, alerts = VersionedTable(spark, f"{output}/scores"), VersionedTable(spark, f"{output}/alerts", [ID])
@@ -37,11 +45,13 @@ def score_snapshots(snapshots: DataFrame, model: Scorecard, output: str, interva
             scores.upsert(scored.select(ID, "probability"), batch_id)
             alerts.upsert(scored.where("predicted = 1").select(*ALERT_COLUMNS), batch_id)
 
-    scored = model.transform(snapshots).select(*ALERT_COLUMNS, "predicted")
+    scored = scorecard.transform(snapshots).select(*ALERT_COLUMNS, "predicted")
     return StreamingJob([for_each_batch(scored, apply, f"{output}/checkpoint", interval)], alerts.read)
 
 
-def snapshot_deliveries(lines: DataFrame, dictionary: DataFrame, output: str, interval: str | None = None) -> StreamingJob:
+def snapshot_deliveries(
+    lines: DataFrame, dictionary: DataFrame, output: str, interval: str | None = None
+) -> StreamingJob:
     """Keep the newest delivered version of every snapshot in ``snapshots``, and bad lines in ``quarantine``.
 
     A line that arrives before line 1 of its delivery cannot be judged yet. It is held in ``waiting``

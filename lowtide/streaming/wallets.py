@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from lowtide.functions.constants import pick
 from lowtide.operators import ledger
+from lowtide.operators.joins import drop_repeats
 from lowtide.operators.ledger import MONTH_CELL
 from lowtide.operators.snapshots import ACTIVITY_DAYS
 from lowtide.schema import ACTIVITY_RATE
 from lowtide.sources.versioned import VersionedTable
 from lowtide.sources.workspace import checkpointed
 from lowtide.streaming.job import StreamingJob
-from lowtide.streaming.runner import append_to_table, for_each_batch, keep_current
+from lowtide.streaming.runner import for_each_batch, keep_appending, keep_current
 
 ALLOWED_DELAY_HOURS = 72
 
@@ -34,7 +35,8 @@ def channel_rollup(transactions: DataFrame, output: str, interval: str | None =
     """
     table = VersionedTable(transactions.sparkSession, f"{output}/monthly_rollup", MONTH_CELL)
     amounts = ledger.counted_transactions(transactions).select(*MONTH_CELL, "amount")
-    sightings = ledger.with_status(transactions.where(ledger.is_valid())).select(*MONTH_CELL, "counterparty_id").distinct()
+    valid = ledger.with_status(transactions.where(ledger.is_valid())).select(*MONTH_CELL, "counterparty_id")
+    sightings = drop_repeats(valid, valid.columns)
     cells = amounts.unionByName(sightings, allowMissingColumns=True).groupBy(*MONTH_CELL)
     changes = cells.agg(*ledger.amount_measures(), F.count("counterparty_id").alias("counterparties"))
     return StreamingJob([keep_current(changes, table, f"{output}/checkpoint", interval)], table.read)
@@ -50,15 +52,17 @@ def daily_cashflow(
     table = VersionedTable(transactions.sparkSession, f"{output}/daily_cashflow", ["customer_id", "txn_date"])
     is_late = F.col("posted_at") > F.col("ts") + F.make_dt_interval(hours=F.lit(allowed_hours))
     days = ledger.daily_cashflow(transactions.where(~is_late))
-    late = ledger.valid_transactions(transactions.where(is_late)).dropDuplicates(["txn_id"])
+    late = drop_repeats(ledger.valid_transactions(transactions.where(is_late)), ["txn_id"])
     queries = [
         keep_current(days, table, f"{output}/checkpoint/days", interval),
-        append_to_table(late, f"{output}/too_late", f"{output}/checkpoint/too_late", interval),
+        keep_appending(late, f"{output}/too_late", f"{output}/checkpoint/too_late", interval),
     ]
     return StreamingJob(queries, table.read)
 
 
-def wallet_balance(transactions: DataFrame, profiles: DataFrame, output: str, interval: str | None = None) -> StreamingJob:
+def wallet_balance(
+    transactions: DataFrame, profiles: DataFrame, output: str, interval: str | None = None
+) -> StreamingJob:
     """Keep ``balances`` current for every customer with a profile and a transaction."""
     table = VersionedTable(transactions.sparkSession, f"{output}/balances", ["customer_id"])
     flows = ledger.counted_transactions(transactions).groupBy("customer_id").agg(
@@ -73,7 +77,9 @@ def wallet_balance(transactions: DataFrame, profiles: DataFrame, output: str, in
     return StreamingJob([for_each_batch(flows, apply, f"{output}/checkpoint", interval)], table.read)
 
 
-def activity_rate(transactions: DataFrame, output: str, interval: str | None = None, days: int = ACTIVITY_DAYS) -> StreamingJob:
+def activity_rate(
+    transactions: DataFrame, output: str, interval: str | None = None, days: int = ACTIVITY_DAYS
+) -> StreamingJob:
     """Keep ``activity`` current for a window of ``days`` that ends with the latest posting.
 
     A customer's active days are bits in spans of 32 days. While the window stands still, only the
@@ -118,5 +124,5 @@ def _rates(spans: DataFrame, window_end: date, days: int) -> DataFrame:
     in_window = F.col("bits").bitwiseAND(pick(window, (F.col("span") - first_span).cast("int"), "bigint"))
     recent = spans.where(F.col("span").between(first_span, last_span))
     active = recent.groupBy("customer_id").agg(F.sum(F.bit_count(in_window)).cast("int").alias("active_days"))
-    rate = (F.col("active_days") / days).alias(ACTIVITY_RATE)
-    return active.where("active_days > 0").select("customer_id", F.lit(window_end).alias("window_end"), "active_days", rate)
+    end, rate = F.lit(window_end).alias("window_end"), (F.col("active_days") / days).alias(ACTIVITY_RATE)
+    return active.where("active_days > 0").select("customer_id", end, "active_days", rate)

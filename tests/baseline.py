@@ -20,14 +20,18 @@ def raw_input(snapshots: pd.DataFrame, feature: str, fill_value: float) -> np.nd
 
 def scaled_inputs(snapshots: pd.DataFrame, terms: pd.DataFrame) -> np.ndarray:
     """One column per term of a scorecard that is indexed by feature."""
-    return np.column_stack([(raw_input(snapshots, t.Index, t.fill_value) - t.center) / t.spread for t in terms.itertuples()])
+    return np.column_stack(
+        [(raw_input(snapshots, t.Index, t.fill_value) - t.center) / t.spread for t in terms.itertuples()]
+    )
 
 
 class ExactBaseline:
     def __init__(self, train: pd.DataFrame):
         numbers = train.drop(columns=[LABEL, *TEXT_COLUMNS]).astype(float)
         fills = {name: np.median(x[np.isfinite(x)]) if np.isfinite(x).any() else 0.0 for name, x in numbers.items()}
-        fills |= {f"{name}={level}": 0.0 for name in TEXT_COLUMNS for level in sorted(train[name].dropna().unique())[1:]}
+        fills |= {
+            f"{name}={level}": 0.0 for name in TEXT_COLUMNS for level in sorted(train[name].dropna().unique())[1:]
+        }
         inputs = {feature: raw_input(train, feature, fill) for feature, fill in fills.items()}
         scaling = [(fills[feature], x.mean(), x.std() if np.ptp(x) else 1.0) for feature, x in inputs.items()]
         self.terms = pd.DataFrame(scaling, index=list(fills), columns=["fill_value", "center", "spread"])

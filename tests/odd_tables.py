@@ -35,7 +35,9 @@ def _snapshots(ids, labelled: bool, pick: random.Random) -> pa.Table:
             return pick.choice(LEVELS if labelled else [*LEVELS[:6], "unseen"])
         if TYPES[name] == "bigint":
             return pick.choice([None, 0, 0, -1, 1, 2, 3, 40])
-        return pick.choice([None, NAN, 0.0, -0.0, INF, -INF, 1e-9] + [round(pick.uniform(-5, 90), 2) for _ in range(25)])
+        return pick.choice(
+            [None, NAN, 0.0, -0.0, INF, -INF, 1e-9] + [round(pick.uniform(-5, 90), 2) for _ in range(25)]
+        )
 
     schema = snapshot_schema(labelled)
     rows = [{**{name: cell(name) for name in schema.names}, ID: key, LABEL: int(pick.random() < 0.3)} for key in ids]
@@ -43,21 +45,30 @@ def _snapshots(ids, labelled: bool, pick: random.Random) -> pa.Table:
     rows[1] = {**rows[2], ID: ids[1]}
     if labelled:
         for row in rows:
-            row.update(m3_daily_avg_bal=pick.choice([None, NAN, INF]), m2_deposit_agents=0.1, age=pick.choice([30, None]))
+            row.update(
+                m3_daily_avg_bal=pick.choice([None, NAN, INF]), m2_deposit_agents=0.1, age=pick.choice([30, None])
+            )
     return pa.Table.from_pylist(rows, to_arrow_schema(schema))
 
 
 def _dictionary() -> pa.Table:
     kinds = {"string": "object", "bigint": "int64", "double": "float64", "int": "binary"}
     groups = {ID: "identifier", LABEL: "target"}
-    rows = [(name, number, kinds[kind], groups.get(name, "behaviour"), "") for number, (name, kind) in enumerate(TYPES.items(), 1)]
+    rows = [
+        (name, number, kinds[kind], groups.get(name, "behaviour"), "")
+        for number, (name, kind) in enumerate(TYPES.items(), 1)
+    ]
     text = pa.string()
-    return _table(rows[::-1], column_name=text, column_no=pa.int32(), data_type=text, feature_group=text, description=text)
+    return _table(
+        rows[::-1], column_name=text, column_no=pa.int32(), data_type=text, feature_group=text, description=text
+    )
 
 
 def _lines() -> pa.Table:
     numbers = ["3.0", "1e3", "12.5", " +40 ", ".5", "3.", "2.5E-1", "1d", "0x1F", '"1,250.00"', "inf", "-inf", "Inf"]
-    numbers += ["NA", '"NA"', " NA", "", '""', "9007199254740993", "9223372036854775808", "1e999", "-0", "\t1", "1e", "."]
+    numbers += [
+        "NA", '"NA"', " NA", "", '""', "9007199254740993", "9223372036854775808", "1e999", "-0", "\t1", "1e", "."
+    ]
     families = "id,m6_x,m1_x,m3_x,m1_y,m2_y,m1_z,m2_z,m4_z,m5_z,M1_Z,m7_x,m1_,m2_,m3_"
     deliveries = {
         1: ["ID,Age,arpu,region,stress_next_30d"] + [f"N{n},{x},{x},{x},{n % 2}" for n, x in enumerate(numbers)],
@@ -96,14 +107,18 @@ def _lines() -> pa.Table:
 
 def _ledger(pick: random.Random) -> pa.Table:
     tick = timedelta(microseconds=1)
-    edges = [datetime(2025, month, day) for month, day in [(3, 1), (4, 6), (6, 1), (6, 3), (8, 1), (8, 4), (9, 1), (9, 7)]]
+    edges = [
+        datetime(2025, month, day) for month, day in [(3, 1), (4, 6), (6, 1), (6, 3), (8, 1), (8, 4), (9, 1), (9, 7)]
+    ]
     times = [None, datetime(2000, 1, 1), datetime(1969, 12, 31, 5), *edges, *(edge - tick for edge in edges)]
     channels = [channel.name for channel in CHANNELS] * 3 + [None, "", " Deposit ", "PAYBILL", "pay bill", "\tdeposit"]
     delays = [timedelta(0), timedelta(hours=-5), timedelta(hours=72), timedelta(hours=72) + tick, timedelta(days=40)]
     rows = []
     for number in range(700):
         time = pick.choice([pick.choice(times), datetime(2025, 1, 1) + timedelta(hours=pick.randrange(6000))])
-        amount = pick.choice([None, "0", "-3.50", "0.01", "9999999999.99", *(f"{pick.uniform(1, 900):.2f}" for _ in range(15))])
+        amount = pick.choice(
+            [None, "0", "-3.50", "0.01", "9999999999.99", *(f"{pick.uniform(1, 900):.2f}" for _ in range(15))]
+        )
         rows.append((
             number,
             pick.choice([1, 1, 1, 2, 3, 77, 12345678901, None]),
@@ -116,7 +131,17 @@ def _ledger(pick: random.Random) -> pa.Table:
         ))
     rows += rows[::7] + [rows[3]] * 200
     whole, text = pa.int64(), pa.string()
-    return _table(rows, txn_id=whole, customer_id=whole, ts=TIME, posted_at=TIME, channel=text, counterparty_id=whole, amount=MONEY, memo=text)
+    return _table(
+        rows,
+        txn_id=whole,
+        customer_id=whole,
+        ts=TIME,
+        posted_at=TIME,
+        channel=text,
+        counterparty_id=whole,
+        amount=MONEY,
+        memo=text,
+    )
 
 
 def _profiles(pick: random.Random) -> pa.Table:
@@ -134,39 +159,84 @@ def _holdout(pick: random.Random) -> pa.Table:
     for key in TRAIN_IDS[5:] + [f"H{number}" for number in range(150)]:
         label = int(pick.random() < 0.3)
         informed = round(pick.random() * 0.7 + 0.3 * label, 2)
-        rows.append((key, label, informed, pick.choice([0.0, -0.0, 1.0, 1e-9, 0.5, informed]), pick.choice([0.1, 0.1, 0.1, 0.3])))
+        rows.append(
+            (
+                key,
+                label,
+                informed,
+                pick.choice([0.0, -0.0, 1.0, 1e-9, 0.5, informed]),
+                pick.choice([0.1, 0.1, 0.1, 0.3]),
+            )
+        )
     return _table(rows, id=pa.string(), stress_next_30d=pa.int32(), p1=pa.float64(), p2=pa.float64(), p3=pa.float64())
 
 
 def _score_log(pick: random.Random) -> pa.Table:
     scores = [None, NAN, -1.0, 1.5, INF, 0.0, 1.0, 0.1, 0.2, 0.3, 0.5, 0.7]
     rows = [
-        (pick.choice([*TEST_IDS, "stray"]), pick.choice(["p1", "p2", "p3", "P1"]), pick.choice(scores), datetime(2025, 1, pick.randint(1, 3)))
+        (
+            pick.choice([*TEST_IDS, "stray"]),
+            pick.choice(["p1", "p2", "p3", "P1"]),
+            pick.choice(scores),
+            datetime(2025, 1, pick.randint(1, 3)),
+        )
         for _ in range(450)
     ]
-    rows += rows[::5] + [("failed", "broken", None, datetime(2025, 1, 1)), ("stray", "lonely", 0.4, datetime(2025, 1, 1))]
+    rows += rows[::5] + [
+        ("failed", "broken", None, datetime(2025, 1, 1)), ("stray", "lonely", 0.4, datetime(2025, 1, 1))
+    ]
     return _table(rows, id=pa.string(), model_name=pa.string(), score=pa.float64(), scored_at=TIME)
 
 
 def _training_logs(pick: random.Random) -> pa.Table:
     rows = [
-        (run, split, step, 900 + step, pick.choice([None, NAN, INF, 0.0, 0.5, round(pick.random(), 1)]), round(pick.random(), 2))
+        (
+            run,
+            split,
+            step,
+            900 + step,
+            pick.choice([None, NAN, INF, 0.0, 0.5, round(pick.random(), 1)]),
+            round(pick.random(), 2),
+        )
         for run in range(25)
         for split in ("valid", "learn", "Valid")
         for step in pick.sample(range(600), pick.choice([1, 5, 20, 80]))
     ]
-    rows += [(30, "valid", step, 700, value, None) for step, value in [(0, 0.5), (120, 0.6), (239, 0.6), (240, 0.6), (241, 0.9)]]
+    rows += [
+        (30, "valid", step, 700, value, None)
+        for step, value in [(0, 0.5), (120, 0.6), (239, 0.6), (240, 0.6), (241, 0.9)]
+    ]
     rows += [(31, "valid", step, 100, 0.5, 0.5) for step in (0, 119)]
     whole, real = pa.int32(), pa.float64()
-    return _table(rows + rows[::4], run_id=pa.int64(), split_name=pa.string(), iter=whole, round_limit=whole, auc=real, logloss=real)
+    return _table(
+        rows + rows[::4],
+        run_id=pa.int64(),
+        split_name=pa.string(),
+        iter=whole,
+        round_limit=whole,
+        auc=real,
+        logloss=real,
+    )
 
 
 def _scorecard(pick: random.Random) -> pa.Table:
-    features = ["intercept", "no such column", "arpu", "age", "m1_daily_avg_bal", "m2_deposit_volume", "x_90_d_activity_rate"]
+    features = [
+        "intercept", "no such column", "arpu", "age", "m1_daily_avg_bal", "m2_deposit_volume", "x_90_d_activity_rate"
+    ]
     features += [f"region={level}" for level in LEVELS[1:]] + ["gender=a", "colour=red", "gender"]
-    rows = [(name, 1.0, pick.random(), 1e9 if "bal" in name else pick.uniform(1, 30), pick.uniform(-2, 2)) for name in features]
+    rows = [
+        (name, 1.0, pick.random(), 1e9 if "bal" in name else pick.uniform(1, 30), pick.uniform(-2, 2))
+        for name in features
+    ]
     real = pa.float64()
-    return _table([*rows, ("m1_paybill_volume", 0.0, 1.0, 1.0, 0.0)], feature=pa.string(), fill_value=real, center=real, spread=real, weight=real)
+    return _table(
+        [*rows, ("m1_paybill_volume", 0.0, 1.0, 1.0, 0.0)],
+        feature=pa.string(),
+        fill_value=real,
+        center=real,
+        spread=real,
+        weight=real,
+    )
 
 
 def build_all(seed: int = 7) -> dict[str, pa.Table]:

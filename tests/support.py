@@ -50,7 +50,9 @@ def _identity(row: tuple) -> list:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    keys = [field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    keys = [
+        field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))
+    ]
     return list(zip(*(column.to_pylist() for column in table.sort_by([(key, "ascending") for key in keys]))))
 
 
@@ -79,7 +81,9 @@ def mean_log_loss(labels, scores, margin: float = 1e-7) -> float:
 def logistic_objective(inputs, labels, row_weights, coefficients) -> float:
     """Summed weighted log loss plus half the squared weights; the intercept comes first and is free."""
     log_odds = coefficients[0] + inputs @ coefficients[1:]
-    return float(row_weights @ (np.logaddexp(0, log_odds) - labels * log_odds) + coefficients[1:] @ coefficients[1:] / 2)
+    return float(
+        row_weights @ (np.logaddexp(0, log_odds) - labels * log_odds) + coefficients[1:] @ coefficients[1:] / 2
+    )
 
 
 def newton_logistic(inputs, labels, row_weights) -> np.ndarray:

@@ -153,11 +153,16 @@ def test_more_shards_than_trees_and_a_subset_of_features(spark, monkeypatch):
 
 
 def test_categories_are_learned_and_a_stored_ensemble_predicts_the_same(spark, tmp_path):
-    train = spark.range(600).selectExpr("string(id) AS id", "concat('level', id % 6) AS c", "rand(1) AS x", f"int(id % 2) AS {LABEL}")
+    train = spark.range(600).selectExpr(
+        "string(id) AS id", "concat('level', id % 6) AS c", "rand(1) AS x", f"int(id % 2) AS {LABEL}"
+    )
     configs = {kind: replace(SYMMETRIC, iterations=20, categories=kind) for kind in ("rate", "code", "number")}
     fitted = fit_ensemble(train, configs)
     fitted.save(spark, str(tmp_path))
-    test = spark.createDataFrame([("a", "level2", 0.5), ("b", "level3", 0.5), ("c", "new", None), ("d", None, None)], "id string, c string, x double")
+    test = spark.createDataFrame(
+        [("a", "level2", 0.5), ("b", "level3", 0.5), ("c", "new", None), ("d", None, None)],
+        "id string, c string, x double",
+    )
 
     even, odd, *_ = predictions = rows(fitted.predict(test))
     assert max(even[1:3]) < 0.2 and min(odd[1:3]) > 0.8 and even[3] == odd[3]

@@ -66,9 +66,9 @@ def test_extreme_inputs_give_a_bound_and_never_nan(spark):
     assert rows(scored.drop("x", "y")) == [("both", 1.0, 1), ("down", 0.0, 0), ("missing", 0.5, 1)]
 
 
-def test_scorecard_survives_its_table(spark):
+def test_scorecard_survives_its_table(spark, tmp_path):
     model = Scorecard((Term("age", 1.5, 2.0, 3.0, 0.1), Term("region=a=b", 0.0, 0.25, 0.5, -1 / 3)))
-    assert Scorecard.from_table(model.to_table(spark)) == model
+    assert Scorecard.from_table(model.save(spark, f"{tmp_path}/scorecard")) == model
 
 
 def test_importance_is_close_to_trying_every_lender(spark, data_dir, monkeypatch):

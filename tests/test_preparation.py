@@ -36,7 +36,9 @@ def test_statistics_of_worked_series_in_wide_and_long_form(spark):
 
 
 def test_short_families_are_sliced_by_position_or_skipped(spark):
-    table = spark.createDataFrame([("a", 3, 1, 2, 7, 7, 7)], ["id", "m6_a.b", "m1_a.b", "m4_a.b", "m1_y", "m2_y", "m7_y"])
+    table = spark.createDataFrame(
+        [("a", 3, 1, 2, 7, 7, 7)], ["id", "m6_a.b", "m1_a.b", "m4_a.b", "m1_y", "m2_y", "m7_y"]
+    )
     wide = features.build_features(table)
     assert wide.columns == [*table.columns, *features.statistic_columns(["a.b"])]
     assert rows(wide)[0][-9:] == rows(features.monthwise_stats(table))[0][-9:] == (2, 1, 1, 3, -2, 2, None, None, None)
@@ -48,7 +50,8 @@ def test_feature_counts_and_flows_that_lack_an_input(spark):
     assert (len(categorical_columns(snapshots)), len(numeric_columns(snapshots))) == (5, 177)
     assert len(feature_columns(features.build_features(snapshots, flow_trends=False))) == 467
     assert len(feature_columns(features.build_features(snapshots))) == 503
-    lost = set(features.derived_columns(snapshots.columns)) - set(features.derived_columns(snapshots.drop("m2_deposit_volume").columns))
+    remaining = features.derived_columns(snapshots.drop("m2_deposit_volume").columns)
+    lost = set(features.derived_columns(snapshots.columns)) - set(remaining)
     assert lost == {"m2_net_volume", "m2_inflow_to_outflow_volume_ratio"}
 
 
@@ -73,7 +76,9 @@ def test_exact_quantiles_of_difficult_columns(spark, many_tasks):
     found = statistics.exact_quantiles(spark.createDataFrame(frame), list(frame), shares)
     assert list(found) == list(frame)[:-1]
     for name, quantiles in found.items():
-        np.testing.assert_allclose(quantiles, np.quantile(frame[name][np.isfinite(frame[name])], shares), rtol=1e-14, err_msg=name)
+        np.testing.assert_allclose(
+            quantiles, np.quantile(frame[name][np.isfinite(frame[name])], shares), rtol=1e-14, err_msg=name
+        )
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
@@ -98,7 +103,9 @@ def test_filling_and_scaling_learn_from_training_only(spark):
 
 
 def test_cleaning_keeps_types_and_changes_nothing_the_second_time(spark):
-    table = spark.createDataFrame([("a", None, None, -INF), ("b", "", -2**63, NAN)], "id string, c string, n bigint, x double")
+    table = spark.createDataFrame(
+        [("a", None, None, -INF), ("b", "", -2**63, NAN)], "id string, c string, n bigint, x double"
+    )
     cleaned = cleaning.clean_features(table)
     assert cleaned.dtypes == table.dtypes
     assert rows(cleaned) == rows(cleaning.clean_features(cleaned)) == [("a", "Unknown", 0, 0), ("b", "", -2**63, 0)]
@@ -120,9 +127,12 @@ def test_encodings_are_the_same_however_many_levels_there_are(spark, many_tasks,
     train = spark.createDataFrame([("1", "b", 1), ("2", "b", 1), ("3", "a", 0), ("4", None, 0)], ["id", "c", LABEL])
     test = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", "b"), ("4", None), ("5", "z")], ["id", "c"])
 
-    assert [row[1] for row in rows(encoding.ordinal_encoding(train, ["c"]).apply(test))] == [1, 2, 2, 0, 3]
-    assert [row[1] for row in rows(encoding.target_encoding(train, ["c"]).apply(test))] == [0.25, 2.5 / 3, 2.5 / 3, 0.25, 0.5]
-    assert [row[1:] for row in rows(encoding.one_hot_encode(train, test, ["c"]))] == [("c_b", flag) for flag in (0, 1, 1, 0, 0)]
+    codes = rows(encoding.ordinal_encoding(train, ["c"]).apply(test))
+    rates = rows(encoding.target_encoding(train, ["c"]).apply(test))
+    flags = rows(encoding.one_hot_encode(train, test, ["c"]))
+    assert [code for _, code in codes] == [1, 2, 2, 0, 3]
+    assert [rate for _, rate in rates] == [0.25, 2.5 / 3, 2.5 / 3, 0.25, 0.5]
+    assert [row[1:] for row in flags] == [("c_b", flag) for flag in (0, 1, 1, 0, 0)]
 
 
 def test_assembled_features_carry_their_names(spark):
@@ -144,13 +154,16 @@ def test_aligning_comparing_and_attaching_columns(spark):
 
 
 def test_conforming_to_the_dictionary(spark):
-    entries = [(4, "absent", "float64", "b"), (3, "x", "float64", "b"), (1, "id", "string", "key"), (2, "n", "int64", "b")]
+    entries = [
+        (4, "absent", "float64", "b"), (3, "x", "float64", "b"), (1, "id", "string", "key"), (2, "n", "int64", "b")
+    ]
     dictionary = spark.createDataFrame(entries, ["column_no", "column_name", "data_type", "feature_group"])
     table = spark.createDataFrame([("1d", 3.0, "NA", 0), ("2.5", 3.5, "b", 0)], ["x", "n", "id", "extra"])
     conformed = columns.conform_to_dictionary(table, dictionary)
     assert conformed.dtypes == [("id", "string"), ("n", "bigint"), ("x", "double"), ("absent", "double")]
     assert conformed.schema["id"].metadata == {"feature_group": "key"}
-    assert rows(conformed) == rows(columns.conform_to_dictionary(conformed, dictionary)) == [("NA", 3, None, None), ("b", None, 2.5, None)]
+    assert rows(conformed) == rows(columns.conform_to_dictionary(conformed, dictionary))
+    assert rows(conformed) == [("NA", 3, None, None), ("b", None, 2.5, None)]
 
 
 def test_histograms_with_fixed_bins_and_constant_or_absent_columns(spark):
@@ -160,14 +173,18 @@ def test_histograms_with_fixed_bins_and_constant_or_absent_columns(spark):
     assert rows(profiling.densities(table, ["flat"])) == rows(profiling.histograms(table, ["absent"])) == []
 
 
-@pytest.mark.parametrize(("negatives", "positives", "quotas"), [(9000, 1001, (1801, 200)), (1, 1, (1, 0)), (0, 6, (0, 2)), (0, 0, (0, 0))])
+@pytest.mark.parametrize(
+    ("negatives", "positives", "quotas"), [(9000, 1001, (1801, 200)), (1, 1, (1, 0)), (0, 6, (0, 2)), (0, 0, (0, 0))]
+)
 def test_the_holdout_takes_the_lowest_tickets_of_each_class(spark, negatives, positives, quotas):
     table = spark.range(negatives + positives).selectExpr("concat('é', id) AS id", f"int(id >= {negatives}) AS {LABEL}")
     classes = [range(negatives), range(negatives, negatives + positives)]
     expected = [
         key
         for numbers, quota in zip(classes, quotas)
-        for key in sorted((f"é{n}" for n in numbers), key=lambda key: hashlib.md5(f"42:{key}".encode()).hexdigest())[:quota]
+        for key in sorted(
+            (f"é{n}" for n in numbers), key=lambda key: hashlib.md5(f"42:{key}".encode()).hexdigest()
+        )[:quota]
     ]
     held_out = splitting.stratified_split(table.repartition(3)).where("in_holdout")
     assert sorted(row.id for row in held_out.collect()) == sorted(expected)

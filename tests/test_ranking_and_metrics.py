@@ -20,7 +20,9 @@ MODELS = ["p1", "p2", "p3"]
 
 def holdout_of(spark, labels, **scores):
     frame = pd.DataFrame({ID: [f"r{number}" for number in range(len(labels))], LABEL: labels, **scores})
-    return spark.createDataFrame(frame, ", ".join([f"{ID} string", f"{LABEL} int", *(f"{name} double" for name in scores)]))
+    return spark.createDataFrame(
+        frame, ", ".join([f"{ID} string", f"{LABEL} int", *(f"{name} double" for name in scores)])
+    )
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +67,9 @@ def test_metrics_of_a_worked_example(spark):
     holdout = holdout_of(spark, [0, 0, 1, 0, 1, 1], p=[0.1, 0.4, 0.4, 0.5, 0.8, 0.9])
     result = metrics.model_metrics(holdout, ["p"]).first()
     assert (result.auc, result.logloss) == pytest.approx((0.833333, 0.425688), abs=1e-6)
-    assert rows(metrics.confusion_matrix(holdout, ["p"])) == [("p", 0, 0, 2), ("p", 0, 1, 1), ("p", 1, 0, 1), ("p", 1, 1, 2)]
+    assert rows(metrics.confusion_matrix(holdout, ["p"])) == [
+        ("p", 0, 0, 2), ("p", 0, 1, 1), ("p", 1, 0, 1), ("p", 1, 1, 2)
+    ]
 
 
 def test_auc_of_awkward_scores(spark, many_tasks, awkward):
@@ -94,7 +98,9 @@ def test_pair_counts_beyond_64_bits(spark):
 @pytest.mark.parametrize("labels", [[], [1, 1]])
 def test_without_both_classes_there_is_no_auc_and_no_winner(spark, labels):
     holdout = holdout_of(spark, labels, **{model: [0.2, 0.7][: len(labels)] for model in MODELS})
-    assert [row[1:5] for row in rows(metrics.model_metrics(holdout, MODELS))] == [(len(labels), len(labels), 0, None)] * 3
+    assert [
+        row[1:5] for row in rows(metrics.model_metrics(holdout, MODELS))
+    ] == [(len(labels), len(labels), 0, None)] * 3
     assert [row[3] for row in rows(metrics.estimate_auc(holdout, MODELS))] == [None] * 3
     assert metrics.confusion_matrix(holdout, MODELS).count() == 12
     assert rows(metrics.classification_report(holdout, ["p1"]))[0] == ("p1", "0", 0, 0, 0, 0)

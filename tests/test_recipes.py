@@ -10,11 +10,21 @@ from lowtide import cli
 from lowtide.models import presets
 from lowtide.plans import publishing, recipes
 from lowtide.plans.training import record_learning_curve
-from lowtide.queries import evaluation, evaluation_sql, ledger, ledger_sql, preparation_sql, scoring, scoring_sql, training
+from lowtide.queries import (
+    evaluation,
+    evaluation_sql,
+    ledger,
+    ledger_sql,
+    preparation_sql,
+    scoring,
+    scoring_sql,
+    training,
+)
 from lowtide.queries.common import load, load_all
 from lowtide.schema import ID, LABEL
 from lowtide.sources.csv import read_scores
 from lowtide.sources.reports import read_report
+from lowtide.sources.runs import latest_run
 from tests.baseline import ExactBaseline
 from tests.support import expit, mean_log_loss, newton_logistic, pairwise_auc, read_frame, rows, run_sql
 
@@ -26,12 +36,18 @@ def by_id(df):
     return df.toPandas().set_index(df.columns[0]).sort_index()
 
 
+def current(spark, output, name: str) -> str:
+    """The path of one of a job's current outputs."""
+    return f"{latest_run(spark, str(output))}/{name}"
+
+
 def inputs(data_dir):
     return [f"{data_dir}/{name}.parquet" for name in ("train_snapshots", "test_snapshots", "score_template")]
 
 
 def auc_on_outcomes(scores: pd.Series, data_dir) -> float:
-    known = read_frame(data_dir, "test_outcomes").query("target_rauc in (0, 1)").join(scores.rename("score"), how="inner")
+    outcomes = read_frame(data_dir, "test_outcomes").query("target_rauc in (0, 1)")
+    known = outcomes.join(scores.rename("score"), how="inner")
     return pairwise_auc(known.target_rauc, known.score)
 
 
@@ -42,8 +58,10 @@ def assert_blend(actual, expected, margin=1e-7, tolerance=1e-12):
 def assert_published(spark, result, data_dir, output):
     template, test = (set(read_frame(data_dir, name).index) for name in ("score_template", "test_snapshots"))
     assert set(result.index) == template & test and not result.isna().any(axis=None)
-    pd.testing.assert_frame_equal(by_id(read_scores(spark, f"{output}/scores")), result[list(publishing.TARGETS)], check_exact=True)
-    assert {row.ID for row in spark.read.csv(f"{output}/unscored_ids", header=True).collect()} == template - test
+    written = by_id(read_scores(spark, current(spark, output, "scores")))
+    pd.testing.assert_frame_equal(written, result[["target_logloss", "target_rauc"]], check_exact=True)
+    unscored = spark.read.csv(current(spark, output, "unscored_ids"), header=True)
+    assert {row.ID for row in unscored.collect()} == template - test
     assert all(auc_on_outcomes(result[name], data_dir) > GOOD_AUC for name in result if not name.startswith("w"))
 
 
@@ -61,7 +79,7 @@ def requested_predictions(data_dir, models):
 
 def test_full_recipe(spark, sample_dir, tmp_path):
     result = by_id(recipes.run_full(spark, *inputs(sample_dir), str(tmp_path)))
-    report, ranks = read_report(spark, f"{tmp_path}/report"), result.rank(pct=True)
+    report, ranks = read_report(spark, current(spark, tmp_path, "report")), result.rank(pct=True)
 
     assert_published(spark, result, sample_dir, tmp_path)
     assert set(result.w) == {report["blend_rank"]["best_auc"]["w"]}
@@ -80,7 +98,7 @@ def test_ensemble_recipe(spark, sample_dir, tmp_path):
     assert_blend(result.target_rauc, models.rank(pct=True) @ weights)
     assert_blend(result.alt_logloss, 0.6 * result.target_logloss + 0.4 * models.mean(axis=1))
     assert_blend(result.alt_rauc, 0.5 * result.target_rauc + 0.5 * models.mean(axis=1).rank(pct=True))
-    assert by_id(read_scores(spark, f"{tmp_path}/alternate_scores")).target_rauc.equals(result.alt_rauc)
+    assert by_id(read_scores(spark, current(spark, tmp_path, "alternate_scores"))).target_rauc.equals(result.alt_rauc)
 
 
 def test_fast_recipe_then_judging_and_reusing_it(spark, sample_dir, tmp_path):
@@ -88,14 +106,16 @@ def test_fast_recipe_then_judging_and_reusing_it(spark, sample_dir, tmp_path):
     assert_published(spark, result, sample_dir, tmp_path)
     assert_blend(result.target_logloss, 0.7 * result.p1 + 0.3 * result.p2)
     assert_blend(result.target_rauc, result[["p1", "p2"]].rank(pct=True).mean(axis=1))
-    assert read_report(spark, f"{tmp_path}/report")["score_ranges"] == result.agg(["min", "max"]).to_dict()
-    assert rows(spark.read.parquet(f"{tmp_path}/model/trees").groupBy("model").count()) == [("p1", 900), ("p2", 1100)]
+    scores, model, report = (current(spark, tmp_path, name) for name in ("scores", "model", "report"))
+    assert read_report(spark, report)["score_ranges"] == result.agg(["min", "max"]).to_dict()
+    assert rows(spark.read.parquet(f"{model}/trees").groupBy("model").count()) == [("p1", 900), ("p2", 1100)]
 
-    later = f"{tmp_path}/later"
-    cli.main(["judge", "--scores", f"{tmp_path}/scores", "--outcomes", f"{sample_dir}/test_outcomes.parquet", "--output", later], spark)
-    assert read_report(spark, f"{later}/report")["target_rauc"]["auc"] == pytest.approx(auc_on_outcomes(result.target_rauc, sample_dir))
-    cli.main(["predict", "--model", f"{tmp_path}/model", "--snapshots", inputs(sample_dir)[1], "--output", later], spark)
-    assert by_id(spark.read.parquet(f"{later}/predictions")).p2[result.index].equals(result.p2)
+    later, outcomes = f"{tmp_path}/later", f"{sample_dir}/test_outcomes.parquet"
+    cli.main(["evaluate", "--scores", scores, "--outcomes", outcomes, "--output", later], spark)
+    figures = read_report(spark, current(spark, later, "report"))
+    assert figures["target_rauc"]["auc"] == pytest.approx(auc_on_outcomes(result.target_rauc, sample_dir))
+    cli.main(["predict", "--model", model, "--snapshots", inputs(sample_dir)[1], "--output", later], spark)
+    assert by_id(spark.read.parquet(current(spark, later, "predictions"))).p2[result.index].equals(result.p2)
 
 
 def test_baseline_recipe_from_csv_files_on_the_command_line(spark, sample_dir, tmp_path):
@@ -103,8 +123,9 @@ def test_baseline_recipe_from_csv_files_on_the_command_line(spark, sample_dir, t
     train.rename(columns={LABEL: "ran_short"}).to_csv(tmp_path / "Train.csv", index_label="ID")
     test[test.columns[::-1]].to_csv(tmp_path / "Test.csv", index_label="ID")
     files = ["--train", f"{tmp_path}/Train.csv", "--test", f"{tmp_path}/Test.csv"]
-    cli.main(["baseline", *files, "--label", "ran_short", "--output", f"{tmp_path}/out"], spark)
-    result, report = by_id(read_scores(spark, f"{tmp_path}/out/scores")), read_report(spark, f"{tmp_path}/out/report")
+    cli.main(["baseline", *files, "--label", "ran_short", "--output", str(tmp_path)], spark)
+    result = by_id(read_scores(spark, current(spark, tmp_path, "scores")))
+    report = read_report(spark, current(spark, tmp_path, "report"))
 
     assert result.index.equals(test.index) and result.target_logloss.equals(result.target_rauc)
     assert np.abs(result.target_logloss - ExactBaseline(train.replace("", None)).predict(test)).mean() < 0.005
@@ -117,9 +138,9 @@ def test_recipes_refuse_inputs_whose_columns_differ(spark, odd_dir, tmp_path):
     train, test, template = inputs(odd_dir)
     spark.read.parquet(test).withColumnRenamed("age", "years").write.parquet(f"{tmp_path}/test")
     with pytest.raises(ValueError, match="missing from .*: age"):
-        recipes.run_fast(spark, train, f"{tmp_path}/test", template, f"{tmp_path}/out")
+        recipes.run_fast(spark, train, f"{tmp_path}/test", template, str(tmp_path))
     with pytest.raises(ValueError, match=r"\['age'\].*\['years'\]"):
-        recipes.run_baseline(spark, train, f"{tmp_path}/test", f"{tmp_path}/out")
+        recipes.run_baseline(spark, train, f"{tmp_path}/test", str(tmp_path))
 
 
 def test_odd_rows_get_scores_and_equal_rows_equal_ones(spark, odd_dir, tmp_path):
@@ -156,14 +177,18 @@ def test_learning_curve_ends_when_patience_does(spark, sample_dir, tmp_path):
     curve = by_id(record_learning_curve(load(spark, sample_dir, "train_snapshots"), str(tmp_path)))
     assert list(curve.index) == list(range(min(curve.valid_auc.idxmax() + 121, 900)))
     assert curve.learn_logloss.iloc[-1] < curve.learn_logloss.iloc[0] and curve.valid_auc.max() > GOOD_AUC
-    logs = {name: pd.read_csv(*(tmp_path / name).glob("*.csv"), sep="\t") for name in ("training_log", "holdout_log")}
+    logs = {
+        name: pd.read_csv(*tmp_path.glob(f"run-*/{name}/*.csv"), sep="\t") for name in ("training_log", "holdout_log")
+    }
     assert [list(log) for log in logs.values()] == [["iter", "Logloss"], ["iter", "AUC", "Logloss"]]
     np.testing.assert_allclose(logs["holdout_log"].AUC, curve.valid_auc)
 
 
 def test_customers_with_low_balances_score_higher_straight_from_the_ledger(spark, sample_dir):
     result = by_id(ledger.ledger_to_scores(spark, sample_dir))
-    by_balance = run_sql(f"FROM ({ledger_sql.DAILY_AVG_BALANCE}) WHERE month_index = 1 ORDER BY daily_avg_bal", sample_dir)
+    by_balance = run_sql(
+        f"FROM ({ledger_sql.DAILY_AVG_BALANCE}) WHERE month_index = 1 ORDER BY daily_avg_bal", sample_dir
+    )
     risk, fifth = result.target_logloss[by_balance["customer_id"].to_pylist()].to_numpy(), len(result) // 5
     assert len(risk) == len(result) and 0.05 < risk.mean() < 0.3
     assert risk[:fifth].mean() > 1.5 * risk[-fifth:].mean()
@@ -173,7 +198,8 @@ def test_customers_with_low_balances_score_higher_straight_from_the_ledger(spark
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_publishing_two_models_from_stored_predictions(spark, request, folder):
     data_dir, models = request.getfixturevalue(folder), ["p1", "p2"]
-    predictions, result = requested_predictions(data_dir, models), by_id(scoring.publish_full_scores(spark, data_dir))
+    predictions = requested_predictions(data_dir, models)
+    result = by_id(scoring.publish_full_scores(spark, data_dir))
     w = run_sql(evaluation_sql.SEARCH_RANK_BLEND, data_dir).to_pandas().query("best_auc").w.item()
     assert result.index.equals(predictions.index) and set(result.w) == {w}
     assert_blend(result.target_logloss, exact_stacker(data_dir, models)(predictions), 1e-6, tolerance=1e-6)
@@ -183,8 +209,10 @@ def test_publishing_two_models_from_stored_predictions(spark, request, folder):
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_publishing_three_models_from_stored_predictions(spark, request, folder):
     data_dir, models = request.getfixturevalue(folder), ["p1", "p2", "p3"]
-    predictions, result = requested_predictions(data_dir, models), by_id(scoring.publish_ensemble_scores(spark, data_dir))
-    tenths = run_sql(evaluation_sql.SEARCH_RANK_WEIGHTS, data_dir).to_pandas().query("chosen").iloc[0, :3].to_numpy(float)
+    predictions = requested_predictions(data_dir, models)
+    result = by_id(scoring.publish_ensemble_scores(spark, data_dir))
+    chosen = run_sql(evaluation_sql.SEARCH_RANK_WEIGHTS, data_dir).to_pandas().query("chosen")
+    tenths = chosen.iloc[0, :3].to_numpy(float)
     mean = predictions.mean(axis=1).round(12)
     assert result.index.equals(predictions.index)
     assert_blend(result.target_logloss, exact_stacker(data_dir, models)(predictions), tolerance=1e-6)
@@ -196,10 +224,17 @@ def test_publishing_three_models_from_stored_predictions(spark, request, folder)
 def test_metrics_report(spark, odd_dir):
     holdout, report = read_frame(odd_dir, "holdout_scores"), by_id(evaluation.metrics_report(spark, odd_dir))
     scores = {"p1": holdout.p1, "p2": holdout.p2, "stacked": exact_stacker(odd_dir, ["p1", "p2"])(holdout)}
-    expected = {name: [np.nan, pairwise_auc(holdout[LABEL], p), mean_log_loss(holdout[LABEL], p, 1e-6)] for name, p in scores.items()}
-    for kind, statement in [("linear", evaluation_sql.SEARCH_PROBABILITY_BLEND), ("rank", evaluation_sql.SEARCH_RANK_BLEND)]:
+    expected = {
+        name: [np.nan, pairwise_auc(holdout[LABEL], p), mean_log_loss(holdout[LABEL], p, 1e-6)]
+        for name, p in scores.items()
+    }
+    for kind, statement in [
+        ("linear", evaluation_sql.SEARCH_PROBABILITY_BLEND), ("rank", evaluation_sql.SEARCH_RANK_BLEND)
+    ]:
         search = run_sql(statement, odd_dir).to_pandas()
-        expected |= {f"{kind}_{goal}": search.query(goal)[list(report)].iloc[0].tolist() for goal in ("best_auc", "best_logloss")}
+        expected |= {
+            f"{kind}_{goal}": search.query(goal)[list(report)].iloc[0].tolist() for goal in ("best_auc", "best_logloss")
+        }
     assert list(report.index) == sorted(expected)
     np.testing.assert_allclose(report, [expected[entry] for entry in report.index], atol=1e-7)
 
@@ -211,5 +246,5 @@ def test_a_holdout_with_one_label_publishes_nothing_and_says_so(spark, odd_dir,
     publishing.publish_fast_scores(predictions, template, str(tmp_path))
 
     assert publish(holdout.where(f"{LABEL} = 0"), predictions, template, str(tmp_path)).count() == 0
-    assert read_scores(spark, f"{tmp_path}/scores").count() == 0
-    assert "lacks one of the labels" in read_report(spark, f"{tmp_path}/report")["problem"]
+    assert read_scores(spark, current(spark, tmp_path, "scores")).count() == 0
+    assert "lacks one of the labels" in read_report(spark, current(spark, tmp_path, "report"))["problem"]

@@ -36,7 +36,9 @@ def feed(spark, odd_dir, tmp_path):
                 pq.write_table(table.take(part), tmp_path / name / f"{arrival}.parquet")
             if arrival == ARRIVALS - 1:
                 forget_last_commits(tmp_path / "out")
-            streams = [runner.read_stream(spark, str(tmp_path / name), SCHEMAS[name], files_per_batch=1) for name in tables]
+            streams = [
+                runner.read_stream(spark, str(tmp_path / name), SCHEMAS[name], files_per_batch=1) for name in tables
+            ]
             result = job(*streams, str(tmp_path / "out")).finish()
         return result
 
@@ -74,7 +76,10 @@ def test_activity_rate(feed, odd_dir):
 
 def test_idle_customers_fade_as_the_window_moves(spark, tmp_path):
     def post(*transactions):
-        data = [(0, customer, datetime(2025, 1, day), datetime(2025, 1, posted), "deposit", 1, Decimal(1), None) for customer, day, posted in transactions]
+        data = [
+            (0, customer, datetime(2025, 1, day), datetime(2025, 1, posted), "deposit", 1, Decimal(1), None)
+            for customer, day, posted in transactions
+        ]
         spark.createDataFrame(data, LEDGER_SCHEMA).write.mode("append").parquet(str(tmp_path / "in"))
         stream = runner.read_stream(spark, str(tmp_path / "in"), LEDGER_SCHEMA)
         return [row[:3] for row in rows(wallets.activity_rate(stream, str(tmp_path / "out"), days=3).finish())]
@@ -98,7 +103,9 @@ def test_deliveries_whose_header_comes_late(spark, feed, odd_dir, tmp_path):
 
 def test_features(feed, odd_dir):
     schema = snapshot_schema(labelled=False)
-    result = feed(snapshots.snapshot_features, "test_snapshots").select(ID, *compact_features(schema), *compact_derived(schema.names))
+    result = feed(snapshots.snapshot_features, "test_snapshots").select(
+        ID, *compact_features(schema), *compact_derived(schema.names)
+    )
     assert_same_table(result, run_sql(streams_sql.STREAM_SNAPSHOT_FEATURES, odd_dir))
 
 
