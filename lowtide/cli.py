@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from lowtide.models.scorecard import Scorecard
 from lowtide.plans import intake, publishing, recipes, training, wallets
+from lowtide.runtime.session import build_session
 from lowtide.schema import (
     DELIVERY_LINES_SCHEMA,
     LABEL,
@@ -22,7 +23,6 @@ from lowtide.schema import (
     SCORE_LOG_SCHEMA,
     snapshot_schema,
 )
-from lowtide.session import build_session
 from lowtide.sources.inputs import read_dictionary, read_score_table, read_snapshots
 from lowtide.streaming import scores as score_streams
 from lowtide.streaming import snapshots as snapshot_streams

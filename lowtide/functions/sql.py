@@ -53,6 +53,15 @@ def finite_or(value: str, fallback: str = "NULL") -> str:
     return f"if({is_finite(value)}, {value}, {fallback})"
 
 
+def finite_result(formula: str, fill: float | None = None) -> str:
+    """Like ``finite_or``, but names the formula only once, which halves the generated code.
+
+    The remainder by infinity leaves a finite number as it is and makes any other NaN.
+    """
+    result = nan_as_null(f"({formula}) % double('inf')")
+    return result if fill is None else f"coalesce({result}, {number(fill)})"
+
+
 def nan_as_null(value: str) -> str:
     """``value`` with NaN read as missing; Spark itself treats NaN as an ordinary value."""
     return f"nanvl({value}, double(NULL))"
@@ -80,5 +89,5 @@ def row_mean(values: Sequence[str]) -> str:
 
 def row_deviation(values: Sequence[str], mean: str, count: str) -> str:
     """Sample standard deviation of ``count`` values around their ``mean``; null under two values."""
-    squares = row_sum([f"({value} - {mean}) * ({value} - {mean})" for value in values])
+    squares = row_sum([f"pow({value} - {mean}, 2D)" for value in values])
     return f"sqrt({squares} / if({count} > 1D, {count} - 1D, double(NULL)))"

@@ -20,10 +20,11 @@ from lowtide.operators.columns import require_columns
 from lowtide.operators.encoding import Encoding, ordinal_encoding, target_encoding
 from lowtide.operators.features import build_features, derived_columns
 from lowtide.operators.splitting import IN_HOLDOUT, holdout_rule
+from lowtide.runtime.session import run_together
+from lowtide.runtime.sizing import collect_bounded, small_table, spread
 from lowtide.schema import ID, LABEL, categorical_columns, numeric_columns
-from lowtide.session import run_together
 from lowtide.sources.reports import read_report, write_report
-from lowtide.sources.tables import collect_bounded, small_table, spread, write_table
+from lowtide.sources.tables import write_table
 
 MAX_STORED_TREES = 100_000
 

@@ -13,8 +13,8 @@ from lowtide.functions.constants import pick
 from lowtide.models.scorecard import INTERCEPT, Scorecard
 from lowtide.operators.ordering import top_k
 from lowtide.operators.splitting import SEED
+from lowtide.runtime.session import shuffle_partitions
 from lowtide.schema import ID, LABEL
-from lowtide.session import shuffle_partitions
 
 REPEATS = 10
 LEADING_FEATURES = 25

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from lowtide.functions import sql
 from lowtide.functions.scores import add_all, predicted_label, sigmoid
+from lowtide.runtime.sizing import collect_bounded, small_table
 from lowtide.schema import categorical_columns, numeric_columns
-from lowtide.sources.tables import collect_bounded, small_table, write_table
+from lowtide.sources.tables import write_table
 
 INTERCEPT = "intercept"
 MAX_TERMS = 5_000
@@ -39,7 +40,7 @@ class Term(NamedTuple):
 
     def at(self, x: float) -> float:
         """What the term adds for one value."""
-        return self.weight * (x - self.center) / self.spread
+        return (x - self.center) * (self.weight / self.spread)
 
 
 @dataclass(frozen=True)
@@ -68,9 +69,9 @@ class Scorecard:
 
         def contribution(term: Term) -> Column:
             if term.feature in numeric:
-                fill_value, center, spread, weight = map(sql.number, term[1:])
-                x = sql.finite_or(sql.as_double(term.feature), fill_value)
-                return F.expr(f"{weight} * ({x} - {center}) / {spread}")
+                x = sql.as_double(term.feature)
+                scaled = f"({x} - {sql.number(term.center)}) * {sql.number(term.weight / term.spread)}"
+                return F.expr(f"if({sql.is_finite(x)}, {scaled}, {sql.number(term.at(term.fill_value))})")
             column, has_level, level = term.feature.partition("=")
             if has_level and column in categorical:
                 return F.when(F.col(sql.quoted(column)) == level, term.at(1.0)).otherwise(term.at(0.0))

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from lowtide.models.trees import BINS, Tree, add_trees
 from lowtide.operators.splitting import IN_HOLDOUT, class_counts
+from lowtide.runtime.session import cached, run_together, ship_with_tasks
+from lowtide.runtime.workspace import checkpointed
 from lowtide.schema import ID, LABEL
-from lowtide.session import cached, ship_with_tasks
-from lowtide.sources.workspace import checkpointed
 
 ship_with_tasks(__name__)
 
@@ -130,6 +130,8 @@ def training_set(labelled: DataFrame, featurize: Callable[[DataFrame], DataFrame
     learn = ShardTable(_pack(to_learn, edges, base_log_odds), learn_rows)
     holdout = ShardTable(_pack(held_out, edges, base_log_odds), holdout_rows)
     with cached(learn.table), cached(holdout.table):
+        # Filled now, so that models which train side by side do not each start packing the same shards.
+        run_together(labelled.sparkSession, learn.table.count, holdout.table.count)
         yield TrainingSet(rows, learn, holdout, shards, edges, base_log_odds)
 
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 from lowtide.models.presets import BoosterConfig
-from lowtide.session import ship_with_tasks
+from lowtide.runtime.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -11,8 +11,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from lowtide.functions import fields, sql
 from lowtide.functions.constants import pick
+from lowtide.runtime.sizing import collect_bounded
 from lowtide.schema import DICTIONARY_TYPES, ID, LABEL, feature_columns
-from lowtide.sources.tables import collect_bounded
 
 MAX_COLUMNS = 10_000
 

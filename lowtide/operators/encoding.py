@@ -19,8 +19,8 @@ from lowtide.functions.constants import constant
 from lowtide.operators.cleaning import fill_categories
 from lowtide.operators.joins import join_lookup
 from lowtide.operators.ordering import number_rows
+from lowtide.runtime.sizing import collect_if_small, small_table
 from lowtide.schema import ID, LABEL, UNKNOWN_LEVEL, categorical_columns, feature_columns
-from lowtide.sources.tables import collect_if_small, small_table
 
 MAX_INLINE_LEVELS = 500
 

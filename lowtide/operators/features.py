@@ -85,7 +85,7 @@ def build_features(snapshots: DataFrame, flow_trends: bool = True, fill: float |
     handles = {column: f"_cell{number}" for number, column in enumerate(cells)}
     prepared = snapshots.selectExpr("*", *(sql.named(value, handles[column]) for column, value in cells.items()))
     keep = [sql.quoted(column) for column in snapshots.columns if column not in flows]
-    keep += [sql.named(sql.finite_or(handles[column], sql.number(fill)), column) for column in flows]
+    keep += [sql.named(sql.finite_result(handles[column], fill), column) for column in flows]
     series = {f"{name}__": [handles[column] for column in months.values()] for name, months in families.items()}
     return _summarize(prepared, keep, {prefix: (values, values[-1]) for prefix, values in series.items()}, fill)
 
@@ -181,12 +181,12 @@ def _summarize(
             sql.row_deviation(values, mean, count),
             f"least({', '.join(values)})",
             f"greatest({', '.join(values)})",
-            f"({values[0]} - {oldest})",
+            f"{values[0]} - {oldest}",
             recent,
             old,
-            f"({recent} - {old})",
+            f"{recent} - {old}",
             sql.safe_divide(recent, old),
         )
         for name, value in zip(STATISTICS, formulas, strict=True):
-            results.append(sql.named(sql.finite_or(value, sql.number(fill)), prefix + name))
+            results.append(sql.named(sql.finite_result(value, fill), prefix + name))
     return df.selectExpr("*", *shared).selectExpr(*keep, *results)

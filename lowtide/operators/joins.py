@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.functions import sql
+from lowtide.runtime.workspace import checkpointed
 from lowtide.schema import ID
-from lowtide.sources.workspace import checkpointed
 
 MAX_BROADCAST_BYTES = 32 << 20
 ROWS_PER_TASK = 250_000

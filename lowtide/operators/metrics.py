@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from lowtide.functions.scores import NARROW_CLIP, RISK_THRESHOLD, predicted_label, row_log_loss
 from lowtide.operators.ordering import sort_into_ranges
 from lowtide.operators.ranking import bucket_of, bucket_scores
+from lowtide.runtime.sizing import small_table, spread
 from lowtide.schema import ID, LABEL, UNKNOWN_LEVEL
-from lowtide.sources.tables import small_table, spread
 
 # The cells of a confusion matrix as (true label, predicted label).
 CONFUSION_CELLS = {"true_pos": (1, 1), "false_pos": (0, 1), "false_neg": (1, 0), "true_neg": (0, 0)}

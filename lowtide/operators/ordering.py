@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lowtide.sources.workspace import checkpointed
+from lowtide.runtime.workspace import checkpointed
 
 # Spark documents that the low 33 bits of a monotonically increasing id count the rows of a partition.
 _ROW_IN_PARTITION = (1 << 33) - 1

@@ -14,8 +14,8 @@ from lowtide.operators.columns import melt_finite, stack_tables
 from lowtide.operators.encoding import by_level
 from lowtide.operators.ordering import top_k
 from lowtide.operators.statistics import Moments, column_moments, exact_quantiles
+from lowtide.runtime.sizing import small_table
 from lowtide.schema import ID, LABEL, numeric_columns, role_of
-from lowtide.sources.tables import small_table
 
 # The features whose distributions are worth a look in every new training table.
 KEY_FEATURES = (
@@ -153,8 +153,8 @@ def densities(df: DataFrame, columns: Sequence[str] = KEY_FEATURES, points: int
     curves = small_table(df.sparkSession, layouts, schema)
     last = points - 1
     x = f"(low + point_no * span / {last})"
-    first_reached = f"greatest(int((value - {_KERNEL_REACH} * bandwidth - low) / span * {last}), 0)"
-    last_reached = f"least(int((value + {_KERNEL_REACH} * bandwidth - low) / span * {last}) + 1, {last})"
+    first_reached = f"int(greatest(floor((value - {_KERNEL_REACH} * bandwidth - low) / span * {last}), 0))"
+    last_reached = f"int(least(ceil((value + {_KERNEL_REACH} * bandwidth - low) / span * {last}), {last}))"
     sums = (
         melt_finite(df, columns)
         .groupBy("position", "value")

@@ -21,7 +21,7 @@ from lowtide.functions import sql
 from lowtide.functions.constants import pick
 from lowtide.functions.scores import weighted_sum
 from lowtide.operators.columns import melt
-from lowtide.session import shuffle_partitions
+from lowtide.runtime.session import shuffle_partitions
 
 # Buckets and salts reach the partitions by hash, so it takes several of them each to even out the load.
 BUCKETS_PER_PARTITION = 8

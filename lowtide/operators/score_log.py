@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from lowtide.functions import sql
 from lowtide.functions.scores import add_all, is_probability
 from lowtide.operators.metrics import score_metrics
+from lowtide.runtime.workspace import checkpointed
 from lowtide.schema import ID, LABEL
-from lowtide.sources.workspace import checkpointed
 
 NEUTRAL_SCORE = 0.5
 

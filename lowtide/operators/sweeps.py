@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lowtide.functions.constants import constant
 from lowtide.operators.metrics import combine_ranges
-from lowtide.session import ship_with_tasks
+from lowtide.runtime.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 

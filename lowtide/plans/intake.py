@@ -18,13 +18,14 @@ from lowtide.operators.joins import join_lookup, overlay
 from lowtide.operators.profiling import preview, profile_table
 from lowtide.operators.statistics import exact_medians
 from lowtide.operators.validation import find_violations
+from lowtide.runtime.session import run_together
+from lowtide.runtime.sizing import spread
+from lowtide.runtime.workspace import checkpointed
 from lowtide.schema import ID, numeric_columns
-from lowtide.session import run_together
 from lowtide.sources.reports import write_report
 from lowtide.sources.runs import new_run
-from lowtide.sources.tables import spread, write_table
+from lowtide.sources.tables import write_table
 from lowtide.sources.versioned import VersionedTable
-from lowtide.sources.workspace import checkpointed
 
 
 def quarantine(spark: SparkSession, output: str) -> VersionedTable:

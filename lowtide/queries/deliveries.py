@@ -9,8 +9,8 @@ from lowtide.operators.columns import dictionary_schema
 from lowtide.operators.deliveries import LINE_KEY
 from lowtide.plans import intake
 from lowtide.queries.common import compact_features, load, load_all
+from lowtide.runtime.workspace import new_folder
 from lowtide.schema import ID, LABEL
-from lowtide.sources.workspace import new_folder
 
 
 def _lines_and_dictionary(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -9,9 +9,9 @@ from lowtide.models.blends import PAIR
 from lowtide.operators import blending, metrics, ranking
 from lowtide.plans import publishing
 from lowtide.queries.common import MODELS, load
+from lowtide.runtime.sizing import small_table
+from lowtide.runtime.workspace import new_folder
 from lowtide.schema import ID, TEXT_COLUMNS
-from lowtide.sources.tables import small_table
-from lowtide.sources.workspace import new_folder
 
 RANK_NAMES = {model: f"rank{number}" for number, model in enumerate(MODELS, 1)}
 

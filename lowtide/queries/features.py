@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from lowtide.operators import features
 from lowtide.plans import intake
 from lowtide.queries.common import compact_features, listed, load
+from lowtide.runtime.workspace import new_folder
 from lowtide.schema import ID, LABEL
-from lowtide.sources.workspace import new_folder
 
 
 def compact_derived(snapshot_columns: list[str]) -> list[Column]:

@@ -8,8 +8,8 @@ from lowtide.operators import cleaning, encoding, splitting
 from lowtide.operators.columns import stack_tables
 from lowtide.plans import intake
 from lowtide.queries.common import compact_features, listed, load, train_and_test
+from lowtide.runtime.workspace import new_folder
 from lowtide.schema import ID, LABEL, TEXT_COLUMNS, numeric_columns
-from lowtide.sources.workspace import new_folder
 
 ROW_KEY = ("source_table", ID)
 

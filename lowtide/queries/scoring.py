@@ -11,8 +11,8 @@ from lowtide.operators import score_log
 from lowtide.operators.ranking import rank_normalize
 from lowtide.plans import publishing
 from lowtide.queries.common import MODELS, load, load_all
+from lowtide.runtime.workspace import checkpointed, new_folder
 from lowtide.schema import ID
-from lowtide.sources.workspace import checkpointed, new_folder
 
 
 def score_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from lowtide.models.scorecard import Scorecard
 from lowtide.operators.deliveries import VERSION_ORDER
 from lowtide.queries.common import compact_features, load, table_path
 from lowtide.queries.features import compact_derived
+from lowtide.runtime.workspace import new_folder
 from lowtide.schema import (
     DELIVERY_LINES_SCHEMA,
     ID,
@@ -17,7 +18,6 @@ from lowtide.schema import (
     SCORE_LOG_SCHEMA,
     snapshot_schema,
 )
-from lowtide.sources.workspace import new_folder
 from lowtide.streaming import scores, snapshots, wallets
 from lowtide.streaming.runner import read_stream
 

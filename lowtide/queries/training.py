@@ -11,8 +11,8 @@ from lowtide.models.scorecard import Scorecard
 from lowtide.operators.columns import stack_tables
 from lowtide.plans import recipes, training
 from lowtide.queries.common import load, load_all, table_path, train_and_test
+from lowtide.runtime.workspace import new_folder
 from lowtide.schema import ID, LABEL
-from lowtide.sources.workspace import new_folder
 
 
 def recipe_full(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lowtide.sources.tables import write_table
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
@@ -42,5 +40,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def as_columnar(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``df`` once into a Parquet table, for work that reads it a few columns at a time."""
-    return write_table(df, new_folder(df.sparkSession, "table"), partition_by)
+    """Compute ``df`` once into a Parquet table, for work that reads a few columns or partitions at a time.
+
+    Partition columns come last in the result.
+    """
+    path = new_folder(df.sparkSession, "table")
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1 +1 @@
-"""Reading and writing: Parquet, CSV, reports, versioned tables and scratch space."""
+"""Reading and writing: Parquet, CSV, reports, runs and versioned tables."""

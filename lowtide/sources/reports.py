@@ -9,8 +9,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lowtide.runtime.sizing import collect_bounded, small_table
 from lowtide.sources.csv import write_csv
-from lowtide.sources.tables import collect_bounded, small_table
 
 MAX_REPORT_ROWS = 10_000
 

@@ -1,28 +1,10 @@
-"""Parquet tables, and the small tables that hold fitted state."""
+"""Plain Parquet tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-# Between these sizes an input is worth dealing out, yet may be too small for Spark to split by itself.
-_SPREAD_FROM_BYTES = 512 << 10
-_SPREAD_UP_TO_BYTES_PER_CORE = 16 << 20
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out over all cores, by its ``keys`` or in turn, ahead of heavy work per row.
-
-    A Parquet row group is read by one task, and a table of a hundred megabytes may be a single one.
-    Larger inputs are split by their scan and are returned as they are, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return df.repartition(cores, *keys) if _SPREAD_FROM_BYTES <= size <= cores * _SPREAD_UP_TO_BYTES_PER_CORE else df
+from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -36,24 +18,3 @@ def append_to_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     """Add rows to a Parquet table, which need not exist yet, and return the whole table."""
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few local rows. Going through Arrow lets the optimizer see its true size."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def collect_if_small(df: DataFrame, max_rows: int) -> list[Row] | None:
-    """All rows if there are at most ``max_rows``, else None. Never fetches more than one extra."""
-    rows = df.take(max_rows + 1)
-    return rows if len(rows) <= max_rows else None
-
-
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
-    """All rows of a table that describes columns or a model; an error if it is implausibly large."""
-    rows = collect_if_small(df, max_rows)
-    if rows is None:
-        raise ValueError(f"Expected at most {max_rows} {what}.")
-    return rows

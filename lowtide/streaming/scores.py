@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lowtide.functions.scores import is_probability, row_log_loss
 from lowtide.operators import score_log
 from lowtide.operators.metrics import CONFUSION_CELLS, in_confusion_cell
+from lowtide.runtime.workspace import checkpointed
 from lowtide.schema import ID, LABEL
 from lowtide.sources.versioned import VersionedTable
-from lowtide.sources.workspace import checkpointed
 from lowtide.streaming.job import StreamingJob
 from lowtide.streaming.runner import for_each_batch, keep_current
 

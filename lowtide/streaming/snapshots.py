@@ -11,9 +11,9 @@ from lowtide.operators.cleaning import clean_features
 from lowtide.operators.columns import dictionary_schema
 from lowtide.operators.deliveries import LINE_KEY, NO_HEADER, VERSION_ORDER
 from lowtide.operators.features import build_features
+from lowtide.runtime.session import cached, run_together
+from lowtide.runtime.sizing import spread
 from lowtide.schema import ID
-from lowtide.session import cached, run_together
-from lowtide.sources.tables import spread
 from lowtide.sources.versioned import VersionedTable
 from lowtide.streaming.job import StreamingJob
 from lowtide.streaming.runner import for_each_batch
@@ -74,7 +74,7 @@ def snapshot_deliveries(
             spark,
             lambda: snapshots.upsert_newer(newest, VERSION_ORDER, batch_id),
             lambda: quarantine.upsert(deliveries.rejected_lines(classified.where(~is_early)), batch_id),
-            lambda: waiting.replace(classified.where(is_early).select(*arrived.columns), batch_id),
+            lambda: waiting.replace(classified.where(is_early).select(*arrived.columns).distinct(), batch_id),
         )
 
     return StreamingJob([for_each_batch(lines, apply, f"{output}/checkpoint", interval)], snapshots.read)

@@ -16,9 +16,9 @@ from lowtide.operators import ledger
 from lowtide.operators.joins import drop_repeats
 from lowtide.operators.ledger import MONTH_CELL
 from lowtide.operators.snapshots import ACTIVITY_DAYS
+from lowtide.runtime.workspace import checkpointed
 from lowtide.schema import ACTIVITY_RATE
 from lowtide.sources.versioned import VersionedTable
-from lowtide.sources.workspace import checkpointed
 from lowtide.streaming.job import StreamingJob
 from lowtide.streaming.runner import for_each_batch, keep_appending, keep_current
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from lowtide.session import build_session
+from lowtide.runtime.session import build_session
 from tests import odd_tables
 
 
