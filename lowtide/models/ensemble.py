@@ -22,12 +22,16 @@ from lowtide.operators.features import build_features, derived_columns
 from lowtide.operators.splitting import IN_HOLDOUT, holdout_rule
 from lowtide.runtime.session import run_together
 from lowtide.runtime.sizing import collect_bounded, small_table, spread
+from lowtide.runtime.workspace import checkpointed
 from lowtide.schema import ID, LABEL, categorical_columns, numeric_columns
 from lowtide.sources.reports import read_report, write_report
 from lowtide.sources.tables import write_table
 
 MAX_STORED_TREES = 100_000
 
+# The stress rate of a rarer level mostly repeats the labels of its own rows, which a tree would memorize.
+MIN_LEVEL_ROWS = 20
+
 _SPLITS_TYPE = "array<struct<leaf:int,feature:int,cut:double>>"
 _TREE_SCHEMA = f"model string, iteration int, splits {_SPLITS_TYPE}, leaf_values array<float>"
 
@@ -54,7 +58,8 @@ class Featurizer:
         if categorical and "code" in treatments:
             encodings["code"] = ordinal_encoding(train, categorical)
         if categorical and "rate" in treatments:
-            encodings["rate"] = target_encoding(labelled.where(~F.col(IN_HOLDOUT)), categorical)
+            to_learn = labelled.where(~F.col(IN_HOLDOUT))
+            encodings["rate"] = target_encoding(to_learn, categorical, min_rows=MIN_LEVEL_ROWS)
         return cls(numeric_columns(train), categorical, flow_trends, treatments, encodings)
 
     def names(self, *treatments: str) -> list[str]:
@@ -100,7 +105,7 @@ class Featurizer:
 
 @dataclass(frozen=True)
 class Ensemble:
-    """Boosted models by the name of their score column and, after a fit, their holdout predictions."""
+    """Boosted models by the name of their score column and, after early stopping, their holdout predictions."""
 
     featurizer: Featurizer
     boosters: Mapping[str, Booster]
@@ -150,7 +155,8 @@ def fit_ensemble(
             for config in configs.values()
         ]
         boosters = dict(zip(configs, run_together(train.sparkSession, *fits)))
-    return Ensemble(featurizer, boosters, predict_proba(boosters, data.rows.where(IN_HOLDOUT).drop(IN_HOLDOUT)))
+        held_out = data.rows.where(IN_HOLDOUT).drop(IN_HOLDOUT)
+        return Ensemble(featurizer, boosters, checkpointed(predict_proba(boosters, held_out)) if stops_early else None)
 
 
 def learning_curve(spark: SparkSession, booster: Booster) -> DataFrame:

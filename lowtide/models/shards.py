@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lowtide.models.trees import BINS, Tree, add_trees
 from lowtide.operators.splitting import IN_HOLDOUT, class_counts
 from lowtide.runtime.session import cached, run_together, ship_with_tasks
-from lowtide.runtime.workspace import checkpointed
+from lowtide.runtime.workspace import TemporaryCheckpoint
 from lowtide.schema import ID, LABEL
 
 ship_with_tasks(__name__)
@@ -54,11 +54,13 @@ def _as_batch(shard: Shard) -> pa.RecordBatch:
 
 @dataclass(frozen=True)
 class ShardTable:
-    """So many ``rows``, packed into one table row per shard, with the log odds of the first ``trees_applied``."""
+    """A table with one row per shard, whose stored log odds include a model's first ``trees_applied``."""
 
     table: DataFrame
     rows: int
+    shards: int
     trees_applied: int = 0
+    checkpoint: TemporaryCheckpoint | None = None
 
     def reader(self, trees: list[Tree]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Shard]]:
         """A function with which tasks decode the table, bringing the log odds up to date with ``trees``."""
@@ -79,14 +81,15 @@ class ShardTable:
         if len(trees) - self.trees_applied < TREES_PER_CHECKPOINT:
             return self
         read = self.reader(trees)
-        stored = checkpointed(self.table.mapInArrow(lambda batches: map(_as_batch, read(batches)), _SHARD_SCHEMA))
+        updated = self.table.mapInArrow(lambda batches: map(_as_batch, read(batches)), _SHARD_SCHEMA)
+        checkpoint = TemporaryCheckpoint(updated)
         self.release()
-        return ShardTable(stored.persist(), self.rows, len(trees))
+        return replace(self, table=checkpoint.table.persist(), trees_applied=len(trees), checkpoint=checkpoint)
 
     def release(self) -> None:
-        """Free the cache of a table that ``caught_up`` made. The first one belongs to the training set."""
-        if self.trees_applied:
-            self.table.unpersist()
+        """Give up a table that ``caught_up`` made. The first one belongs to the training set and stays."""
+        if self.checkpoint:
+            self.checkpoint.remove()
 
 
 @dataclass(frozen=True)
@@ -102,7 +105,6 @@ class TrainingSet:
     rows: DataFrame
     learn: ShardTable
     holdout: ShardTable
-    shards: int
     edges: np.ndarray
     base_log_odds: float
 
@@ -124,15 +126,15 @@ def training_set(labelled: DataFrame, featurize: Callable[[DataFrame], DataFrame
 
     # The second repartition costs nothing unless featurizing has moved rows.
     featured = featurize(labelled.repartition(shards, ID)).repartition(shards, ID)
-    rows = checkpointed(featured.select(ID, LABEL, IN_HOLDOUT, "features").sortWithinPartitions(ID))
-    to_learn, held_out = rows.where(~F.col(IN_HOLDOUT)), rows.where(IN_HOLDOUT)
-    edges = _bin_edges(to_learn)
-    learn = ShardTable(_pack(to_learn, edges, base_log_odds), learn_rows)
-    holdout = ShardTable(_pack(held_out, edges, base_log_odds), holdout_rows)
-    with cached(learn.table), cached(holdout.table):
-        # Filled now, so that models which train side by side do not each start packing the same shards.
-        run_together(labelled.sparkSession, learn.table.count, holdout.table.count)
-        yield TrainingSet(rows, learn, holdout, shards, edges, base_log_odds)
+    with TemporaryCheckpoint(featured.select(ID, LABEL, IN_HOLDOUT, "features").sortWithinPartitions(ID)) as rows:
+        to_learn, held_out = rows.where(~F.col(IN_HOLDOUT)), rows.where(IN_HOLDOUT)
+        edges = _bin_edges(to_learn)
+        learn = ShardTable(_pack(to_learn, edges, base_log_odds), learn_rows, shards)
+        holdout = ShardTable(_pack(held_out, edges, base_log_odds), holdout_rows, shards)
+        with cached(learn.table), cached(holdout.table):
+            # Filled now, so that models which train side by side do not each start packing the same shards.
+            run_together(labelled.sparkSession, *(part.table.count for part in (learn, holdout) if part.rows))
+            yield TrainingSet(rows, learn, holdout, edges, base_log_odds)
 
 
 def _bin_edges(rows: DataFrame) -> np.ndarray:

@@ -20,6 +20,7 @@ from lowtide.operators.cleaning import fill_categories
 from lowtide.operators.joins import join_lookup
 from lowtide.operators.ordering import number_rows
 from lowtide.runtime.sizing import collect_if_small, small_table
+from lowtide.runtime.workspace import checkpointed
 from lowtide.schema import ID, LABEL, UNKNOWN_LEVEL, categorical_columns, feature_columns
 
 MAX_INLINE_LEVELS = 500
@@ -79,18 +80,20 @@ def ordinal_encoding(train: DataFrame, columns: Sequence[str]) -> Encoding:
     return Encoding(levels, {column: counts[column] for column in columns})
 
 
-def target_encoding(train: DataFrame, columns: Sequence[str], smoothing: float = 1.0) -> Encoding:
+def target_encoding(train: DataFrame, columns: Sequence[str], smoothing: float = 1.0, min_rows: int = 1) -> Encoding:
     """Each level's stress rate in training, pulled towards the overall rate by ``smoothing`` rows.
 
     Sorting levels by this rate lets a tree treat them as unordered: any good grouping is one cut.
+    A level with fewer than ``min_rows`` counts as unseen and gets the overall rate.
     """
     prior = train.agg(F.avg(LABEL)).first()[0]
     rate = (F.sum(LABEL) + smoothing * F.lit(prior)) / (F.count("*") + smoothing)
     rows = by_level(fill_categories(train, columns), columns, [LABEL])
-    levels = rows.groupBy("column_name", "level_name").agg(rate.alias("value"))
+    rates = rows.groupBy("column_name", "level_name").agg(rate.alias("value"), F.count("*").alias("rows"))
+    levels = rates.where(F.col("rows") >= min_rows).drop("rows")
     few = collect_if_small(levels, MAX_INLINE_LEVELS)
-    if few is not None:
-        levels = small_table(train.sparkSession, few, "column_name string, level_name string, value double")
+    schema = "column_name string, level_name string, value double"
+    levels = checkpointed(levels) if few is None else small_table(train.sparkSession, few, schema)
     return Encoding(levels, dict.fromkeys(columns, prior))
 
 

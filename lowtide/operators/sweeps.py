@@ -1,6 +1,6 @@
 """Exact AUC and log loss of many candidate scores for the same rows.
 
-A blend search judges dozens of weightings and early stopping hundreds of iterations. One shuffled
+A blend search evaluates dozens of weightings and early stopping hundreds of iterations. One shuffled
 row per candidate and input row would dominate either, so tasks tally each candidate's distinct scores
 and ship the tallies as packed arrays. Spark groups them by candidate and score range, with enough
 ranges to bound every group, and the ranges' pair counts are combined as for any other AUC.

@@ -1,4 +1,4 @@
-"""Queries that rank, judge and blend the stored holdout scores of three models."""
+"""Queries that rank, evaluate and blend the stored holdout scores of three models."""
 
 from __future__ import annotations
 

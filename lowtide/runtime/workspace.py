@@ -9,6 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lowtide.runtime.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
@@ -20,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not is_local(spark):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="lowtide-")
         if not context.getCheckpointDir():
@@ -39,6 +41,26 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class TemporaryCheckpoint:
+    """A large checkpoint that is needed only for a while. As a context manager it gives its ``table``."""
+
+    def __init__(self, df: DataFrame):
+        self.table = checkpointed(df)
+        self._own_folder = self.table._jdf.logicalPlan().rdd().getCheckpointFile().get()
+
+    def remove(self) -> None:
+        """Remove the folder that this object has written, after which ``table`` cannot be read."""
+        spark = self.table.unpersist().sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(self._own_folder)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def __enter__(self) -> DataFrame:
+        return self.table
+
+    def __exit__(self, *exception) -> None:
+        self.remove()
+
+
 def as_columnar(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a Parquet table, for work that reads a few columns or partitions at a time.
 

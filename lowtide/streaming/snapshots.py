@@ -54,7 +54,7 @@ def snapshot_deliveries(
 ) -> StreamingJob:
     """Keep the newest delivered version of every snapshot in ``snapshots``, and bad lines in ``quarantine``.
 
-    A line that arrives before line 1 of its delivery cannot be judged yet. It is held in ``waiting``
+    A line that arrives before line 1 of its delivery cannot be parsed yet. It is held in ``waiting``
     and taken up again with each batch.
     """
     spark, schema = lines.sparkSession, dictionary_schema(dictionary)

@@ -147,7 +147,7 @@ def test_more_shards_than_trees_and_a_subset_of_features(spark, monkeypatch):
     monkeypatch.setattr(shards, "ROWS_PER_SHARD", 300)
     with shards.training_set(problem(spark), lambda df: df) as data:
         booster = fit_booster(data, replace(SYMMETRIC, iterations=10), features=[2, 3])
-    assert data.shards == 20
+    assert data.learn.shards == 20
     assert {feature for tree in booster.trees for _, feature, _ in tree.splits} <= {2, 3}
     assert pairwise_auc(LABELS[HELD_OUT], probabilities(booster)[HELD_OUT]) > 0.7
 
@@ -169,6 +169,13 @@ def test_categories_are_learned_and_a_stored_ensemble_predicts_the_same(spark, t
     assert rows(Ensemble.load(spark, str(tmp_path)).predict(test)) == predictions
 
 
+def test_a_text_column_that_is_unique_per_row_does_not_leak_the_label(spark):
+    noisy_label = f"int(id % 10 + 4 * rand(2) > 7) AS {LABEL}"
+    train = spark.range(2000).selectExpr("string(id) AS id", "string(id) AS note", "id % 10 AS x", noisy_label)
+    booster = fit_ensemble(train, {"p": replace(SYMMETRIC, iterations=30, patience=30)}).boosters["p"]
+    assert booster.curve[-1].auc > 0.9 and booster.curve[-1].logloss < 0.3
+
+
 def test_fewer_rows_than_shards(spark):
     train = spark.createDataFrame([("a", 1.0, 0), ("b", 2.0, 1), ("c", None, 0)], f"id string, x double, {LABEL} int")
     fitted = fit_ensemble(train, {"p1": replace(SYMMETRIC, patience=3), "p2": replace(BY_LEAVES, patience=3)})

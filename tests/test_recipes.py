@@ -101,7 +101,7 @@ def test_ensemble_recipe(spark, sample_dir, tmp_path):
     assert by_id(read_scores(spark, current(spark, tmp_path, "alternate_scores"))).target_rauc.equals(result.alt_rauc)
 
 
-def test_fast_recipe_then_judging_and_reusing_it(spark, sample_dir, tmp_path):
+def test_fast_recipe_then_evaluating_and_reusing_it(spark, sample_dir, tmp_path):
     result = by_id(recipes.run_fast(spark, *inputs(sample_dir), str(tmp_path)))
     assert_published(spark, result, sample_dir, tmp_path)
     assert_blend(result.target_logloss, 0.7 * result.p1 + 0.3 * result.p2)
