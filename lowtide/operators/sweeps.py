@@ -28,7 +28,10 @@ Scorer = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, np.ndarray, np
 ROWS_PER_RANGE = 1_000_000
 _SAMPLES_PER_RANGE = 100
 _PIECES = "candidate bigint, range_no bigint, tally binary"
-_RANGES = "candidate bigint, range_no bigint, positive_halves bigint, negatives bigint, pair_halves string, loss double"
+_RANGES = (
+    "candidate bigint, range_no bigint, "
+    "positive_halves bigint, negatives bigint, pair_halves decimal(38,0), loss double"
+)
 
 
 def sweep_metrics(df: DataFrame, scorer: Scorer, rows: int, margin: float) -> DataFrame:
@@ -55,7 +58,6 @@ def sweep_metrics(df: DataFrame, scorer: Scorer, rows: int, margin: float) -> Da
 
     pieces = df.mapInArrow(tally_ranges, _PIECES)
     ranges = pieces.groupBy("candidate", "range_no").applyInArrow(summarize_range, _RANGES)
-    ranges = ranges.withColumn("pair_halves", F.col("pair_halves").cast("decimal(38,0)"))
     return combine_ranges(ranges, ["candidate"]).select("candidate", "auc", "logloss")
 
 
@@ -91,9 +93,10 @@ def _summarize(tally: np.ndarray, margin: float) -> dict:
     negative_halves_below = 2 * np.cumsum(negatives) - negatives
     # Billions of tied rows can share a range; their pairs are then counted in Python's long integers.
     count_type = np.int64 if tally[:, 1:].sum() < 2**31 else object
+    pair_halves = int(positives.astype(count_type) @ negative_halves_below.astype(count_type))
     return {
         "positive_halves": 2 * int(positives.sum()),
         "negatives": int(negatives.sum()),
-        "pair_halves": str(positives.astype(count_type) @ negative_halves_below.astype(count_type)),
+        "pair_halves": pa.scalar(pair_halves, pa.decimal128(38, 0)),
         "loss": float(loss),
     }

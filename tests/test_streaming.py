@@ -124,3 +124,21 @@ def test_current_scores(feed, odd_dir):
 def test_outcome_metrics(feed, odd_dir):
     result = feed(scores.outcome_metrics, "model_scores", "test_outcomes")
     assert_same_table(result, run_sql(streams_sql.STREAM_OUTCOME_METRICS, odd_dir))
+
+
+def test_with_an_interval_a_job_keeps_running_until_it_is_stopped(spark, tmp_path):
+    def post(score: float, day: int) -> None:
+        entry = spark.createDataFrame([("a", "p1", score, datetime(2025, 1, day))], SCHEMAS["model_scores"])
+        entry.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+
+    post(0.1, day=1)
+    stream = runner.read_stream(spark, str(tmp_path / "in"), SCHEMAS["model_scores"])
+    job = scores.current_scores(stream, str(tmp_path / "out"), interval="1 second")
+    try:
+        for score, day, current in [(0.3, 3, 0.3), (0.2, 2, 0.3)]:
+            post(score, day)
+            job.queries[0].processAllAvailable()
+            assert job.result().first().score == current
+    finally:
+        job.stop()
+    assert job.finish().count() == 1
