@@ -178,14 +178,10 @@ def test_histograms_with_fixed_bins_and_constant_or_absent_columns(spark):
 )
 def test_the_holdout_takes_the_lowest_tickets_of_each_class(spark, negatives, positives, quotas):
     table = spark.range(negatives + positives).selectExpr("concat('é', id) AS id", f"int(id >= {negatives}) AS {LABEL}")
-    classes = [range(negatives), range(negatives, negatives + positives)]
-    expected = [
-        key
-        for numbers, quota in zip(classes, quotas)
-        for key in sorted(
-            (f"é{n}" for n in numbers), key=lambda key: hashlib.md5(f"42:{key}".encode()).hexdigest()
-        )[:quota]
-    ]
+    expected = []
+    for numbers, quota in zip([range(negatives), range(negatives, negatives + positives)], quotas):
+        tickets = sorted((hashlib.md5(f"42:é{number}".encode()).hexdigest(), f"é{number}") for number in numbers)
+        expected += [key for _, key in tickets[:quota]]
     held_out = splitting.stratified_split(table.repartition(3)).where("in_holdout")
     assert sorted(row.id for row in held_out.collect()) == sorted(expected)
 

@@ -98,9 +98,8 @@ def test_pair_counts_beyond_64_bits(spark):
 @pytest.mark.parametrize("labels", [[], [1, 1]])
 def test_without_both_classes_there_is_no_auc_and_no_winner(spark, labels):
     holdout = holdout_of(spark, labels, **{model: [0.2, 0.7][: len(labels)] for model in MODELS})
-    assert [
-        row[1:5] for row in rows(metrics.model_metrics(holdout, MODELS))
-    ] == [(len(labels), len(labels), 0, None)] * 3
+    figures = rows(metrics.model_metrics(holdout, MODELS))
+    assert [row[1:5] for row in figures] == [(len(labels), len(labels), 0, None)] * 3
     assert [row[3] for row in rows(metrics.estimate_auc(holdout, MODELS))] == [None] * 3
     assert metrics.confusion_matrix(holdout, MODELS).count() == 12
     assert rows(metrics.classification_report(holdout, ["p1"]))[0] == ("p1", "0", 0, 0, 0, 0)
