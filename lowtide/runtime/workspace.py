@@ -50,9 +50,7 @@ class TemporaryCheckpoint:
 
     def remove(self) -> None:
         """Remove the folder that this object has written, after which ``table`` cannot be read."""
-        spark = self.table.unpersist().sparkSession
-        folder = spark._jvm.org.apache.hadoop.fs.Path(self._own_folder)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _remove(self.table.unpersist().sparkSession, self._own_folder)
 
     def __enter__(self) -> DataFrame:
         return self.table
@@ -66,6 +64,35 @@ def as_columnar(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
     Partition columns come last in the result.
     """
-    path = new_folder(df.sparkSession, "table")
+    return _store(df, new_folder(df.sparkSession, "table"), partition_by)
+
+
+class Scratch:
+    """A new folder for the intermediate tables of one piece of work, removed when its ``with`` block ends.
+
+    Whatever is to outlive the block must be written or checkpointed inside it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._own_folder = new_folder(spark, "scratch")
+
+    def table(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Compute ``df`` once into a Parquet table. Partition columns come last in the result."""
+        return _store(df, f"{self._own_folder}/{uuid.uuid4().hex}", partition_by)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *exception) -> None:
+        _remove(self._spark, self._own_folder)
+
+
+def _store(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
