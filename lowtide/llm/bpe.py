@@ -31,7 +31,12 @@ ship_with_tasks(__name__)
 TOKEN_IDS = "token_ids"
 
 # Larger pieces hold more repeats of each word, which is merged only once.
-_PIECE_BYTES = 4 << 20
+_PIECE_BYTES = 6 << 20
+
+_SINGLE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+
+# Among the words of a text, an added token stands behind this prefix, with which no word can begin.
+_ADDED = "\nadded "
 
 # How a byte-level pre-tokenizer splits text when its file names no pattern.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -45,7 +50,8 @@ class Tokenizer:
     """A byte-level BPE tokenizer, with or without word-end marks, from the contents of a ``tokenizer.json``.
 
     Added tokens are recognised in the raw text. Nothing is truncated, padded or put around a text.
-    A file that asks for any step not implemented here raises ``ValueError``.
+    A file that asks for any step not implemented here raises ``ValueError``. Letters, case and normal forms
+    follow Python's Unicode tables, which other implementations may not share for very recent characters.
     """
 
     def __init__(self, settings: dict):
@@ -53,9 +59,13 @@ class Tokenizer:
         unusual = [option for option in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(option)]
         unusual += [option for token in added for option in ("single_word", "lstrip", "rstrip") if token[option]]
         _require(model["type"] == "BPE" and not unusual, unusual or model["type"])
-        self._normalizers = [_normalizer(step) for step in _steps(settings["normalizer"], "normalizers")]
-        self._word = regex.compile(_word_pattern(_steps(settings["pre_tokenizer"], "pretokenizers")))
-        self._drops_spaces = not re.search(r"\s", "".join(self._word.findall(" a a 1 1 . .\n")))
+        pattern = _word_pattern(_steps(settings["pre_tokenizer"], "pretokenizers"))
+        normalizers = _steps(settings["normalizer"], "normalizers")
+        self._drops_spaces = not re.search(r"\s", "".join(regex.findall(pattern, " a a 1 1 . .\n")))
+        if self._drops_spaces:
+            # Line feeds are then free to separate the distinct stretches between spaces, which are split in one go.
+            pattern, normalizers = rf"\n|{pattern}", [step for step in normalizers if step != _SINGLE_SPACES]
+        self._word, self._normalizers = regex.compile(pattern), list(map(_normalizer, normalizers))
 
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
@@ -83,12 +93,18 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        if self._drops_spaces:
-            words = Words(texts)
-            segments, bounds = words.strings().dictionary_encode(), words.bounds
-        else:
-            segments, bounds = texts.dictionary_encode(), np.arange(len(texts) + 1)
-        return _concatenated(self._encode_segments(segments.dictionary.to_pylist()).take(segments.indices), bounds)
+        if not self._drops_spaces:
+            split = [self._split(text) for text in texts.to_pylist()]
+            by_word = self._encode_words(pa.array(split, pa.list_(pa.string())).flatten())
+            return _concatenated(by_word, bounds_of([len(words) for words in split]))
+
+        spaced = Words(texts)
+        distinct = spaced.strings().dictionary_encode()
+        lines = pc.binary_join(as_lists(distinct.dictionary, [0, len(distinct.dictionary)]), "\n")[0].as_py()
+        words = pa.array(self._split(f"\n{lines}\n"), pa.string())
+        is_word = pc.not_equal(words, "\n").to_numpy(zero_copy_only=False)
+        by_line = _concatenated(self._encode_words(words.filter(is_word)), np.cumsum(is_word)[~is_word])
+        return _concatenated(by_line.take(distinct.indices), spaced.bounds)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, passing over those that are null or not in the vocabulary.
@@ -103,31 +119,29 @@ class Tokenizer:
         joined = pc.binary_join(as_lists(spellings.drop_null(), bounds), self._separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _encode_segments(self, segments: list[str]) -> pa.ListArray:
-        words, added, bounds = [], {}, [0]
-        for segment in segments:
-            for position, part in enumerate(self._added_pattern.split(segment)):
-                if position % 2:
-                    added[len(words)] = self._added[part]
-                    words.append(None)
-                else:
-                    for normalize in self._normalizers:
-                        part = normalize(part)
-                    words += self._word.findall(part)
-            bounds.append(len(words))
-
-        words = pa.array(words, pa.string()).dictionary_encode()
-        data, byte_bounds = flat_bytes(words.dictionary)
-        symbols, last = self._inner_bytes.take(data), byte_bounds[1:] - 1
+    def _split(self, text: str) -> list[str]:
+        words = []
+        for position, part in enumerate(self._added_pattern.split(text)):
+            if position % 2:
+                words.append(_ADDED + part)
+            else:
+                for normalize in self._normalizers:
+                    part = normalize(part)
+                words += self._word.findall(part)
+        return words
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        distinct = words.dictionary_encode()
+        data, bounds = flat_bytes(distinct.dictionary)
+        symbols, last = self._inner_bytes.take(data), bounds[1:] - 1
         symbols[last] = self._last_bytes.take(data[last])
-        tokens, counts = self._merges.apply(symbols, np.diff(byte_bounds))
+        tokens, counts = self._merges.apply(symbols, np.diff(bounds))
 
-        # Each added token follows the distinct words as a word of one token.
-        entries = words.indices.fill_null(0).to_numpy().copy()
-        entries[list(added)] = len(counts) + np.arange(len(added))
-        tokens = np.concatenate([tokens, np.array(list(added.values()), np.int32)])
-        by_word = as_lists(tokens, bounds_of(np.concatenate([counts, np.ones(len(added), int)])))
-        return _concatenated(by_word.take(entries), np.array(bounds))
+        added = pa.array([[id_] for id_ in self._added.values()], pa.list_(pa.int32()))
+        by_entry = pa.concat_arrays([added, as_lists(tokens, bounds_of(counts))])
+        place_if_added = pc.index_in(distinct.dictionary, pa.array([_ADDED + name for name in self._added], pa.string()))
+        entries = pc.coalesce(place_if_added, np.arange(len(added), len(by_entry), dtype=np.int32))
+        return by_entry.take(entries.take(distinct.indices))
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, with_decoded: bool = False) -> DataFrame:
@@ -179,7 +193,7 @@ def _normalizer(step: dict) -> Callable[[str], str]:
     if step["type"] == "Lowercase":
         # The format lowers one character at a time, so a capital sigma never becomes the final form.
         return lambda text: text.replace("Σ", "σ").lower()
-    _require(step == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, step)
+    _require(step == _SINGLE_SPACES, step)
     return partial(re.compile(r"[^\S\x1c-\x1f]+").sub, " ")
 
 
