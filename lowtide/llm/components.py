@@ -2,37 +2,39 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lowtide.llm.groups import with_group_totals
-from lowtide.runtime.workspace import Scratch
+from lowtide.llm.groups import busy_keys, with_group_totals
+from lowtide.llm.scratch import CorpusScratch
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(links: DataFrame, scratch: CorpusScratch) -> DataFrame:
     """Each ``id`` that reaches a smaller one, with the smallest it reaches as its ``component``.
 
     ``links`` has two columns of ids in any order; loops, repeats and nulls are ignored. Ids that the
     result leaves out are the smallest of their component. The steps go on until every component is a
-    star, and each is stored, so a lost executor repeats only a part of one step.
+    star, and each pair of them is stored, so a lost executor repeats only a part of one pair.
     """
     pairs = links.toDF("a", "b").where("a <> b")
-    downward = scratch.table(pairs.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("other")))
+    downward = scratch.shuffled(pairs.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("other")))
     while True:
-        both_ways = downward.union(downward.select("other", "id"))
-        around = scratch.table(with_group_totals(both_ways, "id", lowest=F.min("other"), highest=F.max("other")))
-        # In a star, whoever has a smaller neighbour has no other.
-        if around.where("lowest < id AND highest <> lowest").isEmpty():
-            return scratch.table(downward.distinct().toDF("id", "component"))
-        downward = scratch.table(_small_star(scratch.table(_large_star(around))))
+        # A large-star step leaves every id with as many smaller neighbours as it had.
+        downward = scratch.shuffled(_small_star(_large_star(downward), busy_keys(downward, "id")).distinct())
+        if downward.where("NOT was_in_star").isEmpty():
+            return downward.select("id", F.col("other").alias("component"))
 
 
-def _large_star(around: DataFrame) -> DataFrame:
+def _large_star(downward: DataFrame) -> DataFrame:
     """Every id hands its larger neighbours over to the smallest of its neighbourhood."""
-    return around.where("other > id").select("other", F.least("id", "lowest")).toDF("id", "other")
+    both_ways = downward.select("id", "other").union(downward.select("other", "id"))
+    upward = with_group_totals(both_ways, "id", lowest=F.min("other")).where("other > id")
+    return upward.select("other", F.least("id", "lowest"), F.expr("id < lowest")).toDF("id", "other", "was_in_star")
 
 
-def _small_star(downward: DataFrame) -> DataFrame:
+def _small_star(downward: DataFrame, busy: pa.Table) -> DataFrame:
     """Every id hands itself and its smaller neighbours over to the smallest of them."""
-    below = with_group_totals(downward, "id", lowest=F.min("other"))
-    return below.selectExpr("if(other = lowest, id, other) AS id", "lowest AS other").distinct()
+    return with_group_totals(downward, "id", busy, lowest=F.min("other")).selectExpr(
+        "if(other = lowest, id, other) AS id", "lowest AS other", "was_in_star AND other = lowest AS was_in_star"
+    )

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from lowtide.llm.documents import DOC_ID, TEXT, WHITE_SPACE, edition, keep_chosen, whole_text
 from lowtide.llm.groups import with_group_totals
+from lowtide.llm.scratch import CorpusScratch
 from lowtide.operators.joins import join_lookup
-from lowtide.runtime.workspace import Scratch, checkpointed
+from lowtide.runtime.workspace import checkpointed
 
 SALTS = 64
 
@@ -49,12 +50,12 @@ def _digest(content: Column) -> Column:
 
 
 def _verdicts(docs: DataFrame, salts: int) -> DataFrame:
-    with Scratch(docs.sparkSession) as scratch:
+    with CorpusScratch(docs) as scratch:
         digests = scratch.table(docs.select(edition().alias("key"), _digest(_content(whole_text())).alias("digest")))
-        counted = scratch.table(with_group_totals(digests, "digest", group_size=F.count("*")))
+        counted = scratch.shuffled(with_group_totals(digests, "digest", group_size=F.count("*")))
         alone = counted.where("group_size = 1").withColumns({"keep_id": F.col("key.id"), "kept": F.lit(True)})
 
-        suspects = scratch.table(counted.where("group_size > 1").select("key", "digest").distinct())
+        suspects = scratch.shuffled(counted.where("group_size > 1").select("key", "digest").distinct())
         copies = join_lookup(docs.select(edition().alias("key"), TEXT), suspects, ["key"], TEXT, "inner")
         local = scratch.table(_local_groups(copies))
         return checkpointed(alone.unionByName(_members(local, _winners(local, salts))))

@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key beyond the busiest 100,000 holds under a hundred-thousandth of the rows.
-MAX_BUSY_KEYS = 100_000
-_PROBE_SHARE = 0.02
-_MIN_PROBE_ROWS = 3
+from lowtide.runtime.session import shuffle_partitions
 
+# A key is busy from about half the rows of an average task, so there are at most twice as many as tasks.
+_PROBE_ROWS_PER_TASK = 40
+_MIN_BUSY_ROWS = 100
 
-def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+
+def busy_keys(rows: DataFrame, key: str) -> pa.Table:
+    """The keys that would overload a task, judged by a sample whose size depends only on the number of tasks."""
+    total = rows.count()
+    share = min(_PROBE_ROWS_PER_TASK * shuffle_partitions(rows.sparkSession) / max(total, 1), 1.0)
+    keys, counts = pc.value_counts(rows.select(key).sample(share, seed=0).toArrow()[key]).flatten()
+    return pa.table({key: keys.filter(counts.to_numpy() >= max(_PROBE_ROWS_PER_TASK / 2, _MIN_BUSY_ROWS * share))})
+
+
+def with_group_totals(rows: DataFrame, key: str, busy: pa.Table | None = None, **totals: Column) -> DataFrame:
     """Add aggregates over all rows with the same ``key``, which must be short and never null.
 
-    Small groups take one shuffle and a window. Busy keys never meet in a task: their totals come from
-    partial aggregates and are broadcast. A sample decides which keys are busy, which changes only the
-    plan, never the result. ``rows`` is read several times, so it should come straight from a stored table.
+    Small groups take one shuffle and a window. The ``busy`` keys never meet in a task: their totals come
+    from partial aggregates and are broadcast. Which keys count as busy changes only the plan, never the
+    result. Unless it is known that none are, ``rows`` is read several times and should be a stored table.
     """
-    probed = rows.select(key).sample(_PROBE_SHARE, seed=0).groupBy(key).count()
-    busiest = probed.where(F.col("count") >= _MIN_PROBE_ROWS).orderBy(F.desc("count")).limit(MAX_BUSY_KEYS)
-    busy_keys = busiest.toArrow().select([key])
+    busy = busy_keys(rows, key) if busy is None else busy
     over_group = {name: total.over(Window.partitionBy(key)) for name, total in totals.items()}
-    if not busy_keys.num_rows:
+    if not busy.num_rows:
         return rows.withColumns(over_group)
 
-    busy = F.broadcast(rows.sparkSession.createDataFrame(busy_keys))
-    crowd = rows.join(busy, key, "left_semi")
+    listed = F.broadcast(rows.sparkSession.createDataFrame(busy))
+    crowd, rest = rows.join(listed, key, "left_semi"), rows.join(listed, key, "left_anti")
     of_crowd = crowd.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
-    return rows.join(busy, key, "left_anti").withColumns(over_group).unionByName(rows.join(F.broadcast(of_crowd), key))
+    return rest.withColumns(over_group).unionByName(rows.join(F.broadcast(of_crowd), key))

@@ -27,10 +27,11 @@ from lowtide.llm.components import connected_components
 from lowtide.llm.documents import DOC_ID, TEXT, keep_chosen, whole_text
 from lowtide.llm.groups import with_group_totals
 from lowtide.llm.minhash import MinHash, set_digests
+from lowtide.llm.scratch import CorpusScratch
 from lowtide.llm.words import as_lists
 from lowtide.operators.joins import join_lookup
 from lowtide.runtime.session import ship_with_tasks, shuffle_partitions
-from lowtide.runtime.workspace import Scratch, checkpointed
+from lowtide.runtime.workspace import checkpointed
 
 ship_with_tasks(__name__)
 
@@ -51,7 +52,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_te
     which is kept with a null component. Rows that share an id are one document and share its verdict.
     Texts of any length are compared whole, and other columns are ignored.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with CorpusScratch(docs) as scratch:
         groups = similar_groups(docs.select(F.col(DOC_ID).cast("long").alias("id"), TEXT), minhash, scratch, block_texts)
         report = groups.withColumn("kept", F.col("id").eqNullSafe(F.col("component")))
         return checkpointed(report.toDF(DOC_ID, "n_shingles", "component_id", "kept"))
@@ -63,11 +64,11 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return keep_chosen(docs, verdicts, F.col(DOC_ID).cast("long"))
 
 
-def similar_groups(texts: DataFrame, minhash: MinHash, scratch: Scratch, block_texts: int = BLOCK_TEXTS) -> DataFrame:
+def similar_groups(texts: DataFrame, minhash: MinHash, scratch: CorpusScratch, block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """``id``, ``n_shingles`` and ``component`` for each row of a table of ``id`` and ``text``."""
     sketches = scratch.table(_sketches(texts, minhash))
     usable = sketches.where("id IS NOT NULL AND n_shingles > 0")
-    by_set = scratch.table(with_group_totals(usable, "digest", first_id=F.min("id")).drop("digest"))
+    by_set = scratch.shuffled(with_group_totals(usable, "digest", first_id=F.min("id")).drop("digest"))
     members = _circles(by_set.where("id = first_id"), scratch)
 
     found = _links_within_cells(_overlapping_cells(members, block_texts), texts, minhash, scratch)
@@ -75,8 +76,8 @@ def similar_groups(texts: DataFrame, minhash: MinHash, scratch: Scratch, block_t
 
     crowded = members.where(F.col("circle_places") > block_texts)
     if not crowded.isEmpty():
-        cells = _outsider_cells(scratch.table(_with_component(crowded, components)), block_texts, scratch)
-        missed = scratch.table(_links_within_cells(cells, texts, minhash, scratch))
+        cells = _outsider_cells(scratch.shuffled(_with_component(crowded, components)), block_texts, scratch)
+        missed = scratch.shuffled(_links_within_cells(cells, texts, minhash, scratch))
         if not missed.isEmpty():
             components = connected_components(components.union(missed), scratch)
     return _with_component(sketches.select("id", "n_shingles"), components)
@@ -92,13 +93,13 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return map_texts(texts, ["id"], sketch, "n_shingles bigint, digest binary, buckets array<bigint>")
 
 
-def _circles(sketches: DataFrame, scratch: Scratch) -> DataFrame:
+def _circles(sketches: DataFrame, scratch: CorpusScratch) -> DataFrame:
     """``circle`` and ``id`` of all colliding texts, with the ``places`` each takes and their sum ``circle_places``."""
     places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
     filed = sketches.select("id", places, F.explode("buckets").alias("bucket"))
     colliding = with_group_totals(filed, "bucket", circle=F.min("id"), last=F.max("id")).where("circle < last")
-    members = scratch.table(colliding.select("circle", "id", "places").distinct())
-    return scratch.table(with_group_totals(members, "circle", circle_places=F.sum("places")))
+    members = scratch.shuffled(colliding.select("circle", "id", "places").distinct())
+    return scratch.shuffled(with_group_totals(members, "circle", circle_places=F.sum("places")))
 
 
 def _overlapping_cells(members: DataFrame, block_texts: int) -> DataFrame:
@@ -110,7 +111,7 @@ def _overlapping_cells(members: DataFrame, block_texts: int) -> DataFrame:
     return cells.withColumn("partner_block", F.col("block"))
 
 
-def _outsider_cells(members: DataFrame, block_texts: int, scratch: Scratch) -> DataFrame:
+def _outsider_cells(members: DataFrame, block_texts: int, scratch: CorpusScratch) -> DataFrame:
     """Cells in which each text outside its circle's largest component meets every text of the circle.
 
     The outsiders fill the first blocks and the largest component the rest. A cell is a block of outsiders
@@ -122,7 +123,7 @@ def _outsider_cells(members: DataFrame, block_texts: int, scratch: Scratch) -> D
         F.ceil((F.sum("places") - F.max("places")) / block_texts).alias("outer_blocks"),
         F.ceil(F.max("places") / block_texts).alias("core_blocks"),
     )
-    laid_out = join_lookup(members, scratch.table(layouts.where("outer_blocks > 0")), ["circle"], "id", "inner")
+    laid_out = join_lookup(members, scratch.shuffled(layouts.where("outer_blocks > 0")), ["circle"], "id", "inner")
     outer, core, in_core = F.col("outer_blocks"), F.col("core_blocks"), F.col("component") == F.col("core")
     own = F.when(in_core, outer + _random_block(core, 3)).otherwise(_random_block(outer, 3))
     met = F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1))
@@ -136,7 +137,7 @@ def _random_block(blocks: Column, draw: int) -> Column:
     return F.pmod(F.xxhash64("id", "circle", F.lit(draw)), blocks)
 
 
-def _links_within_cells(cells: DataFrame, texts: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
+def _links_within_cells(cells: DataFrame, texts: DataFrame, minhash: MinHash, scratch: CorpusScratch) -> DataFrame:
     """Send each text to its cells, and link the components that turn out similar there."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

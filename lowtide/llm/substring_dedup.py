@@ -30,10 +30,11 @@ from lowtide.llm.documents import DOC_ID, TEXT, edition, whole_text
 from lowtide.llm.groups import with_group_totals
 from lowtide.llm.minhash import MinHash
 from lowtide.llm.near_dedup import similar_groups
+from lowtide.llm.scratch import CorpusScratch
 from lowtide.llm.words import Words, slide, sums
 from lowtide.operators.joins import join_lookup
 from lowtide.runtime.session import ship_with_tasks
-from lowtide.runtime.workspace import Scratch, checkpointed
+from lowtide.runtime.workspace import checkpointed
 
 ship_with_tasks(__name__)
 
@@ -68,7 +69,7 @@ def remove_repeated_passages(
     texts = docs.select(F.col(DOC_ID).cast("long"), TEXT).select(edition().alias("key"), whole_text().alias(TEXT))
     named = texts.where("key.id IS NOT NULL")
     paragraphs = _later_paragraphs(named, min_words, minhash).withColumn("is_paragraph", F.lit(True))
-    with Scratch(docs.sparkSession) as scratch:
+    with CorpusScratch(docs) as scratch:
         spans = paragraphs.union(_later_windows(named, min_words, scratch).withColumn("is_paragraph", F.lit(False)))
         lists = [F.collect_list(column).alias(f"{column}s") for column in ("start", "end")]
         removals = checkpointed(spans.groupBy("key").agg(*lists, F.count_if("is_paragraph").alias("paragraphs")))
@@ -78,12 +79,12 @@ def remove_repeated_passages(
 
 def _later_paragraphs(texts: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
     """``key`` and the bytes from ``start`` to ``end`` of each paragraph that is not the first of its component."""
-    with Scratch(texts.sparkSession) as scratch:
+    with CorpusScratch(texts) as scratch:
         found = explode_texts(texts, ["key"], partial(_paragraphs, min_words), "start int, end int, paragraph string")
         numbered = found.withColumnRenamed("paragraph", TEXT).withColumn("id", F.monotonically_increasing_id())
         paragraphs = scratch.table(numbered)
         groups = similar_groups(paragraphs.select("id", TEXT), minhash, scratch)
-        grouped = scratch.table(paragraphs.join(groups, "id").select("component", "key", "start", "end"))
+        grouped = scratch.shuffled(paragraphs.join(groups, "id").select("component", "key", "start", "end"))
         place = F.struct("key.id", "start")
         later = with_group_totals(grouped, "component", origin=F.min(place)).where(place > F.col("origin"))
         return checkpointed(later.select("key", "start", "end"))
@@ -99,15 +100,15 @@ def _paragraphs(min_words: int, texts: pa.Array) -> Columns:
     return origins, starts - words.text_bounds[origins], ends - words.text_bounds[origins], paragraphs
 
 
-def _later_windows(texts: DataFrame, width: int, scratch: Scratch) -> DataFrame:
+def _later_windows(texts: DataFrame, width: int, scratch: CorpusScratch) -> DataFrame:
     """``key``, ``start`` and ``end`` of spans that together cover the windows which an earlier document holds."""
     schema = "anchor bigint, digest bigint, start int, end int"
     runs = scratch.table(explode_texts(texts, ["key"], partial(_anchored_runs, width), schema))
     totals = {"origin": F.min("key.id"), "last": F.max("key.id"), "low": F.min("digest"), "high": F.max("digest")}
     shared = with_group_totals(runs, "anchor", **totals).where("origin < last")
-    shared = scratch.table(shared.selectExpr("key", "anchor", "start", "end", "origin", "low = high AS alike"))
+    shared = scratch.shuffled(shared.selectExpr("key", "anchor", "start", "end", "origin", "low = high AS alike"))
 
-    unclear = scratch.table(shared.where("NOT alike").groupBy("key").agg(F.collect_set("anchor").alias("anchors")))
+    unclear = scratch.shuffled(shared.where("NOT alike").groupBy("key").agg(F.collect_set("anchor").alias("anchors")))
     reread = join_lookup(texts, unclear, ["key"], TEXT, "inner")
     singles = reread.mapInArrow(partial(_single_windows, width), f"{_KEY}, digest bigint, start bigint, end bigint")
     windows = with_group_totals(scratch.table(singles), "digest", origin=F.min("key.id"))

@@ -9,8 +9,8 @@ from lowtide.llm import queries
 from lowtide.llm.components import connected_components
 from lowtide.llm.groups import with_group_totals
 from lowtide.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from lowtide.llm.scratch import CorpusScratch
 from lowtide.runtime.sizing import small_table
-from lowtide.runtime.workspace import Scratch
 from tests.llm.corpus import (
     ODD_ROWS,
     by_id,
@@ -71,8 +71,9 @@ def test_empty_table(spark):
 def test_components_of_a_long_path_and_a_large_star(spark):
     path = random.Random(0).sample(range(-20, 20), 40)
     links = [*zip(path, path[1:]), *((900, leaf) for leaf in range(100, 700)), (50, 50), (61, 60), (60, 61)]
-    with Scratch(spark) as scratch:
-        found = by_id(connected_components(small_table(spark, links, "a long, b long"), scratch), "component")
+    edges = small_table(spark, links, "a long, b long")
+    with CorpusScratch(edges) as scratch:
+        found = by_id(connected_components(edges, scratch), "component")
     expected = smallest_reachable({node for link in links for node in link}, links)
     assert found == {node: smallest for node, smallest in expected.items() if node != smallest}
 
