@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lowtide.llm.batches import Columns, map_texts, stretches
 from lowtide.llm.documents import DOC_ID, TEXT
 from lowtide.llm.merges import MergeTable
-from lowtide.llm.words import Words, as_lists, bounds_of, flat_bytes, ranges
+from lowtide.llm.words import Words, as_lists, bounds_of, flat_bytes
 from lowtide.runtime.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -81,7 +81,9 @@ class Tokenizer:
         decoders = [step["type"] for step in _steps(settings["decoder"], "decoders")]
         _require(decoders in ([], ["ByteLevel"]), decoders)
         byte_of = {letter: byte for byte, letter in enumerate(_BYTE_LETTERS)}
-        spelled = {id_: bytes(map(byte_of.get, name)) if decoders else name.encode() for name, id_ in vocabulary.items()}
+        spelled = {
+            id_: bytes(map(byte_of.get, name)) if decoders else name.encode() for name, id_ in vocabulary.items()
+        }
         spelled |= {id_: name.encode() for name, id_ in self._added.items()}
         self._spellings = pa.array([spelled.get(id_) for id_ in range(max(spelled) + 2)], pa.binary())
         self._separator = b"" if decoders else b" "
@@ -139,7 +141,8 @@ class Tokenizer:
 
         added = pa.array([[id_] for id_ in self._added.values()], pa.list_(pa.int32()))
         by_entry = pa.concat_arrays([added, as_lists(tokens, bounds_of(counts))])
-        place_if_added = pc.index_in(distinct.dictionary, pa.array([_ADDED + name for name in self._added], pa.string()))
+        added_names = pa.array([_ADDED + name for name in self._added], pa.string())
+        place_if_added = pc.index_in(distinct.dictionary, added_names)
         entries = pc.coalesce(place_if_added, np.arange(len(added), len(by_entry), dtype=np.int32))
         return by_entry.take(entries.take(distinct.indices))
 

@@ -64,9 +64,7 @@ def _verdicts(docs: DataFrame, salts: int) -> DataFrame:
 def _local_groups(copies: DataFrame) -> DataFrame:
     """One numbered row per partition and content, with its ``members`` from best to worst."""
     standing = F.struct((-F.length(whole_text())).alias("brevity"), F.isnull("key.id").alias("nameless"), "key")
-    rows = copies.select(
-        F.spark_partition_id().alias("part"), "digest", _content(whole_text()).alias("content"), standing.alias("member")
-    )
+    rows = copies.withColumns({"part": F.spark_partition_id(), "content": _content(whole_text()), "member": standing})
     groups = rows.groupBy("digest", "part", "content").agg(F.sort_array(F.collect_list("member")).alias("members"))
     return groups.withColumn("group_no", F.monotonically_increasing_id())
 

@@ -31,6 +31,7 @@ ship_with_tasks(__name__)
 
 # The host and the path of an address, with or without its scheme.
 _ADDRESS = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)"
+_COUNTS = ("n_chars", "n_template_lines", "n_marked_lines")
 _PAGES_AT_ONCE = 500
 # Article elements that hold less of what is left are teasers, not the page's article.
 _MIN_ARTICLE_SHARE = 0.25
@@ -48,15 +49,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     length are read whole, and other columns are ignored.
     """
     key = F.struct(edition("page_id", "html").alias("page"), F.xxhash64("url").alias("url_hash")).alias("key")
-    rows = pages.select(key, "url", whole_text("html").alias(TEXT))
+    rows = pages.select(key, "page_id", "url", whole_text("html").alias(TEXT))
     with Scratch(pages.sparkSession) as scratch:
         paired = _with_neighbours(scratch.table(_outlines(rows)), scratch)
         schema = paired.select("key", F.array().cast("array<int>").alias("shared")).schema
         differences = paired.mapInArrow(_difference, schema).where(F.size("shared") > 0)
         templates = checkpointed(differences.groupBy("key").agg(F.max("shared").alias("shared")))
 
-    joined = join_lookup(rows, templates, ["key"], TEXT).select(F.col("key.page.id").alias("page_id"), "url", TEXT, "shared")
-    counts = dict.fromkeys(("n_chars", "n_template_lines", "n_marked_lines"), F.lit(0).cast("long"))
+    joined = join_lookup(rows, templates, ["key"], TEXT).select("page_id", "url", TEXT, "shared")
+    counts = dict.fromkeys(_COUNTS, F.lit(0).cast("long"))
     return joined.mapInArrow(_assemble, joined.drop("shared").withColumns(counts).schema)
 
 
@@ -91,8 +92,8 @@ def _with_neighbours(outlines: DataFrame, scratch: Scratch) -> DataFrame:
     looks = {"before": F.lag("outline"), "after": F.lead("outline")}
     paired = ranged.withColumns({side: look.over(in_range) for side, look in looks.items()})
     at_end = F.isnull("before") | F.isnull("after")
-    ends = paired.where(at_end).withColumns({side: F.coalesce(side, look.over(in_host)) for side, look in looks.items()})
-    return paired.where(~at_end).union(ends).select("key", "outline", *looks)
+    beyond = {side: F.coalesce(side, look.over(in_host)) for side, look in looks.items()}
+    return paired.where(~at_end).union(paired.where(at_end).withColumns(beyond)).select("key", "outline", *looks)
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +110,7 @@ def _template_lines(own: dict, *neighbours: dict | None) -> list[int]:
     def fitness(other: dict) -> tuple[bool, int]:
         return own["longest"] not in other["lines"], len(commonprefix([own["path"], other["path"]]))
 
-    others = [other for other in neighbours if other and other["path"] != own["path"] and other["lines"] != own["lines"]]
+    others = [other for other in neighbours if other and all(other[part] != own[part] for part in ("path", "lines"))]
     return common_positions(own["lines"], max(others, key=fitness)["lines"]) if others else []
 
 
@@ -123,7 +124,7 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = " ".join(line.text for line in article)
             results.append((text, len(text), len(lines) - len(own), len(own) - len(article)))
         columns = [piece["page_id"], piece["url"], *map(pa.array, zip(*results))]
-        yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", TEXT, "n_chars", "n_template_lines", "n_marked_lines"])
+        yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", TEXT, *_COUNTS])
 
 
 def _without_template(lines: list[Line], shared: set[int]) -> list[Line]:

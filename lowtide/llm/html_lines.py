@@ -124,8 +124,8 @@ class _Reader:
             return
         if text := " ".join("".join(self._parts).split()):
             inner, is_links = self._open[-1], self._has_link and not self._has_plain_word
-            is_furniture = inner.is_furniture or inner.in_form
-            self.lines.append(Line(text, is_furniture, inner.in_article, is_links, self._depths["p"] > 0, inner.container))
+            is_furniture, is_paragraph = inner.is_furniture or inner.in_form, self._depths["p"] > 0
+            self.lines.append(Line(text, is_furniture, inner.in_article, is_links, is_paragraph, inner.container))
         self._parts, self._has_link, self._has_plain_word = [], False, False
 
     def open(self, name: str, attributes: str, number: int) -> None:

@@ -153,7 +153,8 @@ class _Head:
         masses[0] = totals[0] + SMOOTHING
         masses[1 : 1 + config.classes] += SMOOTHING
         own = counts[: config.own_symbols] + SMOOTHING
-        masses = np.concatenate([(masses - np.bincount(symbols[: len(own)], own, len(masses)))[: 1 + config.classes], own])
+        masses -= np.bincount(symbols[: len(own)], own, len(masses))
+        masses = np.concatenate([masses[: 1 + config.classes], own])
         symbols[: len(own)] = 1 + config.classes + np.arange(len(own))
         return cls(
             pa.array([_END, *top["token"].to_pylist()]),

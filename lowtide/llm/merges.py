@@ -54,7 +54,8 @@ class MergeTable:
             stale[at] = True
             lengths = lengths - np.bincount(owners(lengths)[at], minlength=len(lengths))
             kept = np.flatnonzero(stays)
-            symbols, ranks, stale, words, lengths = symbols[kept], ranks[kept], stale[kept], words[~done], lengths[~done]
+            symbols, ranks, stale = symbols[kept], ranks[kept], stale[kept]
+            words, lengths = words[~done], lengths[~done]
             stale[:-1] |= stale[1:].copy()
         return tokens[ranges(homes, token_counts)], token_counts
 

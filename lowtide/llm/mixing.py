@@ -55,7 +55,8 @@ def mix_sources(
     """Each row of ``docs``, with all its columns, as many times as ``plan_mix`` takes it."""
     with Scratch(docs.sparkSession) as scratch:
         quotas = _quotas(scratch.table(_sized(docs, seed)), weights, budget_share, max_copies, scratch)
-    rows = join_lookup(docs.select(_group(), _position(seed), F.struct("*").alias("row")), quotas, ["group"], "position")
+    placed = docs.select(_group(), _position(seed), F.struct("*").alias("row"))
+    rows = join_lookup(placed, quotas, ["group"], "position")
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))).select("row.*")
 
 

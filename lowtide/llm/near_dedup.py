@@ -53,7 +53,8 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_te
     Texts of any length are compared whole, and other columns are ignored.
     """
     with CorpusScratch(docs) as scratch:
-        groups = similar_groups(docs.select(F.col(DOC_ID).cast("long").alias("id"), TEXT), minhash, scratch, block_texts)
+        texts = docs.select(F.col(DOC_ID).cast("long").alias("id"), TEXT)
+        groups = similar_groups(texts, minhash, scratch, block_texts)
         report = groups.withColumn("kept", F.col("id").eqNullSafe(F.col("component")))
         return checkpointed(report.toDF(DOC_ID, "n_shingles", "component_id", "kept"))
 
@@ -64,7 +65,9 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return keep_chosen(docs, verdicts, F.col(DOC_ID).cast("long"))
 
 
-def similar_groups(texts: DataFrame, minhash: MinHash, scratch: CorpusScratch, block_texts: int = BLOCK_TEXTS) -> DataFrame:
+def similar_groups(
+    texts: DataFrame, minhash: MinHash, scratch: CorpusScratch, block_texts: int = BLOCK_TEXTS
+) -> DataFrame:
     """``id``, ``n_shingles`` and ``component`` for each row of a table of ``id`` and ``text``."""
     sketches = scratch.table(_sketches(texts, minhash))
     usable = sketches.where("id IS NOT NULL AND n_shingles > 0")

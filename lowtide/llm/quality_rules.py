@@ -150,7 +150,8 @@ class _Lines:
 
         hashes = words.hashes() + owners(words.counts).astype(np.uint64)
         self.doubled_words = sums(np.diff(hashes, prepend=~hashes[:1]) == 0, word_bounds)
-        self.repeated_words = sums(_in_repeated_window(hashes, words.window_starts(REPEAT_WINDOW_WORDS)[1]), word_bounds)
+        _, window_starts = words.window_starts(REPEAT_WINDOW_WORDS)
+        self.repeated_words = sums(_in_repeated_window(hashes, window_starts), word_bounds)
 
     def features(self) -> np.ndarray:
         """A line for each line, in the order of ``RULE_WEIGHTS``."""
@@ -174,7 +175,8 @@ def _in_repeated_window(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _numbered_features(texts: pa.Array) -> Columns:
     lines = _Lines(texts)
     counts, features = np.diff(lines.bounds), lines.features()
-    return owners(counts), ranges(0, counts), as_lists(features.ravel(), np.arange(len(features) + 1) * len(RULE_WEIGHTS))
+    vectors = as_lists(features.ravel(), np.arange(len(features) + 1) * len(RULE_WEIGHTS))
+    return owners(counts), ranges(0, counts), vectors
 
 
 def _report(rules: QualityRules, texts: pa.Array) -> Columns:

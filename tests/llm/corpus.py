@@ -64,7 +64,8 @@ ODD_ROWS = [(number - 3, text, [None, "a", "b"][number % 3]) for number, text in
 def table(spark, rows, schema: str = SCHEMA):
     """Rows over three partitions, with extra columns whose names clash. A missing source is filled in."""
     rows = [(*row, "web") if len(row) == 2 else row for row in rows]
-    return small_table(spark, rows, schema).repartition(3).selectExpr("*", *(f"'extra' AS {n}" for n in CLASHING_COLUMNS))
+    extras = [f"'extra' AS {name}" for name in CLASHING_COLUMNS]
+    return small_table(spark, rows, schema).repartition(3).selectExpr("*", *extras)
 
 
 def sample_rows(data_dir: str, name: str = "documents", columns=("doc_id", "text", "source")) -> list[tuple]:

@@ -13,7 +13,8 @@ def ids(df) -> Counter:
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     clean = [(100 + number, prose(number, 120, 20), "abc"[number % 3]) for number in range(30)]
     # Made-up junk, a copy with more white space, and a near copy.
-    planted = [(200, prose("junk", 90).replace(" ", "### ")), (201, clean[0][1] + " "), (202, edited(clean[1][1], 0, 1))]
+    junk = prose("junk", 90).replace(" ", "### ")
+    planted = [(200, junk), (201, clean[0][1] + " "), (202, edited(clean[1][1], 0, 1))]
     table(spark, clean + planted + ODD_ROWS[:11]).write.parquet(str(tmp_path / "documents.parquet"))
 
     outputs = [spark.read.parquet(str(tmp_path / "documents.parquet"))]

@@ -1,17 +1,7 @@
 """Removal of repeated passages against a single pass in Python."""
 
 from lowtide.llm.substring_dedup import remove_repeated_passages
-from tests.llm.corpus import (
-    ODD_ROWS,
-    by_id,
-    edited,
-    lower_words,
-    prose,
-    sample_rows,
-    similar_components,
-    table,
-    words_of,
-)
+from tests.llm.corpus import ODD_ROWS, by_id, lower_words, prose, sample_rows, similar_components, table, words_of
 from tests.support import rows
 
 
