@@ -38,7 +38,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     Labels other than 0 and 1 are ignored, and of a document's conflicting labels the lower counts.
     """
     known = labels.select(DOC_ID, F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
-    drawn = known.groupBy(DOC_ID).agg(F.min("label").alias("label")).orderBy(F.xxhash64(DOC_ID)).limit(max_rows)
+    # Few more than are needed pass the first cut, so the final choice is not made among all labels in one task.
+    draw = F.xxhash64(DOC_ID) / 2.0**64 + 0.5
+    entrants = known.where(draw <= (2 * max_rows + 100) / max(known.count(), 1))
+    drawn = entrants.groupBy(DOC_ID).agg(F.min("label").alias("label")).orderBy(draw, DOC_ID).limit(max_rows)
     return docs.select(DOC_ID, TEXT).join(F.broadcast(drawn), DOC_ID).select(DOC_ID, "label", whole_text().alias(TEXT))
 
 
