@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from lowtide.models.scorecard import Scorecard
 from lowtide.plans import intake, publishing, recipes, training, wallets
 from lowtide.runtime.session import build_session
+from lowtide.runtime.workspace import Scratch
 from lowtide.schema import (
     DELIVERY_LINES_SCHEMA,
     LABEL,
@@ -43,7 +44,8 @@ def _table(what: str) -> Option:
 
 
 def _snapshots(what: str) -> Option:
-    return Option(f"{what} (Parquet or CSV)", lambda spark, path, args: read_snapshots(spark, path, args.label))
+    help_text = f"{what} (Parquet or CSV)"
+    return Option(help_text, lambda spark, path, args: read_snapshots(spark, path, args.label, args.scratch))
 
 
 def _scores(what: str) -> Option:
@@ -52,7 +54,11 @@ def _scores(what: str) -> Option:
 
 def _stream(what: str, schema: StructType | str) -> Option:
     help_text = f"folder in which {what} arrive as Parquet files"
-    return Option(help_text, lambda spark, path, args: read_stream(spark, path, schema))
+    return Option(help_text, lambda spark, path, args: read_stream(spark, path, schema, args.files_per_batch))
+
+
+def _date(help_text: str) -> Option:
+    return Option(help_text, lambda spark, text, args: date.fromisoformat(text))
 
 
 def _load_dictionary(spark: SparkSession, path: str, args: argparse.Namespace) -> DataFrame:
@@ -80,10 +86,12 @@ OPTIONS = {
     "lines": _table("the lines of CSV deliveries"),
     "dictionary": Option("the column dictionary (Parquet or CSV)", _load_dictionary),
     "scorecard": Option("a stored scorecard", lambda spark, path, args: Scorecard.from_table(spark.read.parquet(path))),
-    "model": Option("the model folder that a boosted recipe wrote"),
-    "as_of": Option("the as-of date, such as 2025-09-01", lambda spark, text, args: date.fromisoformat(text)),
+    "model": Option("the output folder of a job that stored boosted models, or one run's model folder"),
+    "as_of": _date("the as-of date, such as 2025-09-01"),
+    "cutoff": _date("count only what was posted before this date"),
     "dates": Option("as-of dates, separated by commas", _load_dates),
     "interval": Option("keep running, with a batch every so often, such as '1 minute'"),
+    "keep_versions": Option("remove this run's table versions but the last few", lambda spark, text, args: int(text)),
     "output": Option("the folder to write into"),
 }
 
@@ -104,6 +112,9 @@ JOBS = {
     "fast": (recipes.run_fast, RECIPE_OPTIONS),
     "baseline": (recipes.run_baseline, RECIPE_OPTIONS),
     "predict": (training.predict_with_stored, OPTIONS),
+    "train": (training.train_and_store, OPTIONS),
+    "score-deliveries": (training.score_deliveries, OPTIONS),
+    "tune-baseline": (training.tune_baseline, OPTIONS),
     "refit": (training.refit_full, OPTIONS),
     "explain": (training.explain_scorecard, OPTIONS),
     "learning-curve": (training.record_learning_curve, OPTIONS),
@@ -112,6 +123,7 @@ JOBS = {
     "publish-fast": (publishing.publish_fast_scores, OPTIONS),
     "publish-default": (publishing.publish_default_scores, OPTIONS),
     "metrics-report": (publishing.metrics_report, OPTIONS),
+    "calibration": (publishing.report_calibration, OPTIONS),
     "evaluate": (publishing.evaluate_published, OPTIONS),
     "ingest-ledger": (wallets.ingest_ledger, OPTIONS),
     "merge-transactions": (wallets.merge_transactions, OPTIONS),
@@ -123,6 +135,7 @@ JOBS = {
     "merge-deliveries": (intake.merge_deliveries, OPTIONS),
     "validate": (intake.validate_snapshots, OPTIONS),
     "profile": (intake.profile_snapshots, OPTIONS),
+    "drift": (intake.report_drift, OPTIONS),
     "features": (intake.store_features, OPTIONS),
     "stream-rollup": (wallet_streams.channel_rollup, STREAM_OPTIONS),
     "stream-cashflow": (wallet_streams.daily_cashflow, STREAM_OPTIONS),
@@ -148,6 +161,8 @@ def build_parser() -> argparse.ArgumentParser:
                 flag, required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
                 command.add_argument(flag, required=required, help=options[parameter.name].help)
         command.add_argument("--label", default=LABEL, help="name of the label column in labelled inputs")
+        if options is STREAM_OPTIONS:
+            command.add_argument("--files-per-batch", type=int, help="the most files of a source in one batch")
     return parser
 
 
@@ -158,8 +173,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("lowtide").setLevel(logging.INFO)
     spark = spark or build_session()
     job, options = JOBS[args.job]
-    values = {"spark": spark, "label": args.label}
-    values |= {name: options[name].load(spark, text, args) for name, text in vars(args).items() if name in options}
-    outcome = job(**{name: value for name, value in values.items() if name in inspect.signature(job).parameters})
-    if isinstance(outcome, StreamingJob):
-        outcome.finish()
+    given = {name: text for name, text in vars(args).items() if name in options and text is not None}
+    with Scratch(spark) as args.scratch:
+        values = {"spark": spark, "label": args.label}
+        values |= {name: options[name].load(spark, text, args) for name, text in given.items()}
+        outcome = job(**{name: value for name, value in values.items() if name in inspect.signature(job).parameters})
+        if isinstance(outcome, StreamingJob):
+            outcome.finish()

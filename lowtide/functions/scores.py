@@ -57,7 +57,10 @@ def weighted_sum(columns: Sequence[str], weights: Sequence[float]) -> Column:
     return add_all([F.col(column) * weight for column, weight in zip(columns, weights, strict=True)])
 
 
-def mean_score(columns: Sequence[str]) -> Column:
-    """Unweighted mean of the scores, added in ascending order so that column order cannot matter."""
+def mean_score(columns: Sequence[str], rounded: bool = True) -> Column:
+    """Unweighted mean of the scores, added in ascending order so that column order cannot matter.
+
+    Stored scores have few decimals, and their means are ``rounded`` so that equal ones tie.
+    """
     total = F.aggregate(F.sort_array(F.array(*columns)), F.lit(0.0), lambda so_far, score: so_far + score)
-    return F.round(total / len(columns), TIE_DECIMALS)
+    return F.round(total / len(columns), TIE_DECIMALS) if rounded else total / len(columns)

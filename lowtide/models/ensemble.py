@@ -2,46 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
-import numpy as np
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.functions import sql
-from lowtide.models.boosting import Booster, fit_booster, predict_proba
+from lowtide.models.boosting import Booster, fit_booster, training_losses
 from lowtide.models.presets import BoosterConfig
-from lowtide.models.shards import training_set
-from lowtide.models.trees import Tree
 from lowtide.operators.cleaning import coerce_numeric
 from lowtide.operators.columns import require_columns
-from lowtide.operators.encoding import Encoding, ordinal_encoding, target_encoding
+from lowtide.operators.encoding import Encoding, ordinal_encoding, out_of_fold_rates, target_encoding
 from lowtide.operators.features import build_features, derived_columns
 from lowtide.operators.splitting import IN_HOLDOUT, holdout_rule
 from lowtide.runtime.session import run_together
-from lowtide.runtime.sizing import collect_bounded, small_table, spread
-from lowtide.runtime.workspace import checkpointed
+from lowtide.runtime.sizing import small_table, spread
+from lowtide.runtime.workspace import TemporaryCheckpoint, checkpointed
 from lowtide.schema import ID, LABEL, categorical_columns, numeric_columns
 from lowtide.sources.reports import read_report, write_report
 from lowtide.sources.tables import write_table
 
-MAX_STORED_TREES = 100_000
-
-# The stress rate of a rarer level mostly repeats the labels of its own rows, which a tree would memorize.
-MIN_LEVEL_ROWS = 20
-
-_SPLITS_TYPE = "array<struct<leaf:int,feature:int,cut:double>>"
-_TREE_SCHEMA = f"model string, iteration int, splits {_SPLITS_TYPE}, leaf_values array<float>"
-
 
 @dataclass(frozen=True)
 class Featurizer:
-    """Turns snapshots into the feature arrays that a set of models share.
+    """Turns snapshots into the feature vectors of a set of models.
 
-    An array holds the numeric columns, the derived features, and the text columns once for each of
-    the ``treatments`` (see ``BoosterConfig.categories``).
+    There is one vector for each of the ``treatments`` of text (see ``BoosterConfig.categories``). It holds
+    the numeric columns, the derived features and the text columns as doubles, with 0 for what is not finite.
     """
 
     numeric: list[str]
@@ -58,32 +49,24 @@ class Featurizer:
         if categorical and "code" in treatments:
             encodings["code"] = ordinal_encoding(train, categorical)
         if categorical and "rate" in treatments:
-            to_learn = labelled.where(~F.col(IN_HOLDOUT))
-            encodings["rate"] = target_encoding(to_learn, categorical, min_rows=MIN_LEVEL_ROWS)
+            encodings["rate"] = target_encoding(labelled.where(~F.col(IN_HOLDOUT)), categorical)
         return cls(numeric_columns(train), categorical, flow_trends, treatments, encodings)
 
-    def names(self, *treatments: str) -> list[str]:
-        """The features of a model that treats text in the given ways."""
-        text = [f"{column}__{treatment}" for treatment in treatments for column in self.categorical]
-        return [*self.numeric, *derived_columns(self.numeric, self.flow_trends), *text]
-
-    def positions(self, treatment: str) -> list[int]:
-        """Where one model's features stand in the array."""
-        everything = {name: position for position, name in enumerate(self.names(*self.treatments))}
-        return [everything[name] for name in self.names(treatment)]
+    @staticmethod
+    def column(treatment: str) -> str:
+        """The name of the vector of a model that treats text in the given way."""
+        return f"features_{treatment}"
 
     def transform(self, snapshots: DataFrame) -> DataFrame:
-        """The id, the label and ``in_holdout`` as far as the snapshots have them, and ``features``."""
-        require_columns(snapshots, [ID, *self.numeric, *self.categorical], "the snapshots to score")
-        kept = [column for column in (ID, LABEL, IN_HOLDOUT) if column in snapshots.columns]
-        rows = snapshots.selectExpr(*map(sql.quoted, [*kept, *self.numeric, *self.categorical]))
-        for treatment in self.treatments:
-            if treatment in self.encodings:
-                rows = self.encodings[treatment].apply(rows, f"__{treatment}")
-            else:
-                rows = coerce_numeric(rows, self.categorical, f"__{treatment}")
-        features = sql.array(f"float({sql.quoted(name)})" for name in self.names(*self.treatments))
-        return build_features(rows, self.flow_trends).selectExpr(*kept, sql.named(features, "features"))
+        """The id, the label and ``in_holdout`` as far as the snapshots have them, and the vectors."""
+        return self._vectors(self._encoded(snapshots))
+
+    def transform_training(self, labelled: DataFrame) -> DataFrame:
+        """Like ``transform``, but rows to learn from get stress rates that their own labels have no part in."""
+        if "rate" not in self.encodings:
+            return self.transform(spread(labelled, ID))
+        to_learn = self._encoded(labelled.where(~F.col(IN_HOLDOUT)), out_of_fold=True)
+        return self._vectors(spread(to_learn.unionByName(self._encoded(labelled.where(IN_HOLDOUT))), ID))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the column lists and the encodings."""
@@ -102,38 +85,65 @@ class Featurizer:
         }
         return cls(**stored, encodings=encodings)
 
+    def _encoded(self, snapshots: DataFrame, out_of_fold: bool = False) -> DataFrame:
+        require_columns(snapshots, [ID, *self.numeric, *self.categorical], "the snapshots to score")
+        rows = snapshots.selectExpr(*map(sql.quoted, [*_carried(snapshots), *self.numeric, *self.categorical]))
+        for treatment in self.treatments:
+            if treatment == "rate" and out_of_fold:
+                rows = out_of_fold_rates(rows, self.categorical, f"__{treatment}")
+            elif treatment in self.encodings:
+                rows = self.encodings[treatment].apply(rows, f"__{treatment}")
+            else:
+                rows = coerce_numeric(rows, self.categorical, f"__{treatment}")
+        return rows
+
+    def _vectors(self, encoded: DataFrame) -> DataFrame:
+        raw = [sql.finite_result(sql.as_double(name), fill=0.0) for name in self.numeric]
+        numbers = [*raw, *map(sql.as_double, derived_columns(self.numeric, self.flow_trends))]
+        vectors = []
+        for treatment in self.treatments:
+            texts = [sql.as_double(f"{column}__{treatment}") for column in self.categorical]
+            vectors.append(array_to_vector(F.expr(sql.array(numbers + texts))).alias(self.column(treatment)))
+        return build_features(encoded, self.flow_trends, fill=0.0).select(*_carried(encoded), *vectors)
+
 
 @dataclass(frozen=True)
 class Ensemble:
-    """Boosted models by the name of their score column and, after early stopping, their holdout predictions."""
+    """Boosted models by the name of their score column.
+
+    After early stopping there are their ``holdout`` predictions and, on request, their ``training_losses``.
+    """
 
     featurizer: Featurizer
     boosters: Mapping[str, Booster]
     holdout: DataFrame | None = None
+    training_losses: Mapping[str, Sequence[float]] = field(default_factory=dict)
 
     def predict(self, snapshots: DataFrame) -> DataFrame:
         """Each snapshot's id and every model's probability of label 1."""
-        return predict_proba(self.boosters, self.featurizer.transform(spread(snapshots, ID)).select(ID, "features"))
+        return _predictions(self.boosters, self.featurizer.transform(spread(snapshots, ID)), [ID])
+
+    def learning_curve(self, spark: SparkSession, name: str) -> DataFrame:
+        """Training and holdout metrics per iteration of a model that was fitted with ``log_training``."""
+        figures = zip(self.training_losses[name], self.boosters[name].curve, strict=True)
+        points = [(iteration, loss, holdout.logloss, holdout.auc) for iteration, (loss, holdout) in enumerate(figures)]
+        return small_table(spark, points, "iter int, learn_logloss double, valid_logloss double, valid_auc double")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store everything that ``predict`` needs."""
-        trees = [
-            (name, iteration, *tree)
-            for name, booster in self.boosters.items()
-            for iteration, tree in enumerate(booster.trees)
-        ]
-        write_table(small_table(spark, trees, _TREE_SCHEMA), f"{folder}/trees")
-        bases = {name: booster.base_log_odds for name, booster in self.boosters.items()}
-        write_report(spark, bases, f"{folder}/base_log_odds")
+        for name, booster in self.boosters.items():
+            booster.model.save(f"{folder}/trees/{name}")
+        kept = {name: booster.best_iteration for name, booster in self.boosters.items()}
+        write_report(spark, kept, f"{folder}/best_iterations")
         self.featurizer.save(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Ensemble:
         """Read back what ``save`` stored."""
-        boosters = {name: Booster(base, []) for name, base in read_report(spark, f"{folder}/base_log_odds").items()}
-        stored = collect_bounded(spark.read.parquet(f"{folder}/trees"), MAX_STORED_TREES, "trees")
-        for name, _, splits, values in sorted(stored):
-            boosters[name].trees.append(Tree([tuple(split) for split in splits], np.array(values, np.float32)))
+        boosters = {
+            name: Booster(GBTClassificationModel.load(f"{folder}/trees/{name}"), best_iteration)
+            for name, best_iteration in read_report(spark, f"{folder}/best_iterations").items()
+        }
         return cls(Featurizer.load(spark, folder), boosters)
 
 
@@ -149,20 +159,23 @@ def fit_ensemble(
     stops_early = any(config.patience for config in configs.values())
     labelled = train.withColumn(IN_HOLDOUT, holdout_rule(train) if stops_early else F.lit(False))
     featurizer = Featurizer.fit(labelled, sorted({config.categories for config in configs.values()}), flow_trends)
-    with training_set(labelled, featurizer.transform) as data:
+    with TemporaryCheckpoint(featurizer.transform_training(labelled)) as rows:
+        learn, held_out = rows.where(~F.col(IN_HOLDOUT)), rows.where(IN_HOLDOUT)
         fits = [
-            partial(fit_booster, data, config, featurizer.positions(config.categories), log_training)
+            partial(fit_booster, learn, config, held_out, featurizer.column(config.categories))
             for config in configs.values()
         ]
         boosters = dict(zip(configs, run_together(train.sparkSession, *fits)))
-        held_out = data.rows.where(IN_HOLDOUT).drop(IN_HOLDOUT)
-        return Ensemble(featurizer, boosters, checkpointed(predict_proba(boosters, held_out)) if stops_early else None)
+        holdout = checkpointed(_predictions(boosters, held_out, [ID, LABEL])) if stops_early else None
+        losses = {name: training_losses(booster, learn) for name, booster in boosters.items() if log_training}
+        return Ensemble(featurizer, boosters, holdout, losses)
+
+
+def _carried(rows: DataFrame) -> list[str]:
+    return [column for column in (ID, LABEL, IN_HOLDOUT) if column in rows.columns]
 
 
-def learning_curve(spark: SparkSession, booster: Booster) -> DataFrame:
-    """Training and holdout metrics per iteration of a model that was fitted with ``log_training``."""
-    points = [
-        (iteration, loss, holdout.logloss, holdout.auc)
-        for iteration, (loss, holdout) in enumerate(zip(booster.training_losses, booster.curve, strict=True))
-    ]
-    return small_table(spark, points, "iter int, learn_logloss double, valid_logloss double, valid_auc double")
+def _predictions(boosters: Mapping[str, Booster], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    for name, booster in boosters.items():
+        rows = booster.transform(rows, name)
+    return rows.select(*keep, *boosters)

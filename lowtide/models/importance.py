@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lowtide.functions import sql
 from lowtide.functions.constants import pick
 from lowtide.models.scorecard import INTERCEPT, Scorecard
-from lowtide.operators.ordering import top_k
+from lowtide.operators.ordering import number_rows, top_k
 from lowtide.operators.splitting import SEED
-from lowtide.runtime.session import shuffle_partitions
+from lowtide.runtime.sizing import spread
+from lowtide.runtime.workspace import Scratch, checkpointed
 from lowtide.schema import ID, LABEL
 
 REPEATS = 10
 LEADING_FEATURES = 25
-ROWS_PER_BLOCK = 2_048
 
 
 def permutation_importance(
@@ -26,37 +23,65 @@ def permutation_importance(
 ) -> DataFrame:
     """Each ``feature`` with ``base_accuracy``, its mean loss of accuracy, and its ``place``; or the first ``k``.
 
-    One shuffle deals the rows out at random into blocks of bounded size. In each repeat a block's rows
-    form a random circle and borrow from their neighbour, who is thus equally likely to be any other
-    row of the table. The log odds are a sum, so borrowing a feature swaps one term and needs no rescoring.
+    The rows are numbered in one random order, and in another for each repeat, in which a row borrows from
+    the one that first had its number. That is a permutation of the whole table. The log odds are a sum, so
+    borrowing a feature swaps one term and needs no rescoring.
     """
-    rows = labelled.count()
-    draw = F.xxhash64(ID, F.lit(seed))
-    terms = F.array(*model.contributions(labelled))
-    block_count = math.ceil(rows / ROWS_PER_BLOCK) or 1
-    tasks = min(block_count, shuffle_partitions(labelled.sparkSession))
-    dealt = labelled.withColumn("block", F.pmod(draw, F.lit(block_count)).cast("int")).repartitionById(tasks, "block")
-
-    def count_correct(key: tuple, block: pa.Table) -> pa.Table:
-        block = block.sort_by("draw")
-        own = block["terms"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
-        log_odds, is_positive = own.sum(axis=1, keepdims=True), block[LABEL].to_numpy()[:, None] == 1
-        random = np.random.default_rng([seed, key[0].as_py()])
-        lender, shuffled = np.empty(len(block), int), 0
-        for _ in range(repeats):
-            circle = random.permutation(len(block))
-            lender[circle] = np.roll(circle, 1)
-            shuffled += ((own[lender] - own >= -log_odds) == is_positive).sum(axis=0)
-        intact = np.full(len(shuffled), ((log_odds >= 0) == is_positive).sum())
-        return pa.table({"term": np.arange(len(shuffled), dtype=np.int32), "intact": intact, "shuffled": shuffled})
-
-    blocks = dealt.select("block", draw.alias("draw"), LABEL, terms.alias("terms")).groupBy("block")
-    intact, shuffled = F.sum("intact"), F.sum("shuffled")
-    importance = (intact * repeats - shuffled) / (rows * repeats)
-    features = (
-        blocks.applyInArrow(count_correct, "term int, intact bigint, shuffled bigint")
-        .groupBy(pick([term.feature for term in model.terms], "term").alias("feature"))
-        .agg((intact / rows).alias("base_accuracy"), importance.alias("importance"))
-        .where(F.col("feature") != INTERCEPT)
+    spark = labelled.sparkSession
+    orders = labelled.select(ID, F.explode(F.sequence(F.lit(0), F.lit(repeats))).alias("repeat"))
+    drawn = orders.withColumn("draw", F.xxhash64(F.lit(seed), "repeat", ID))
+    seats = number_rows(drawn, "repeat", "draw", "seat").drop("draw")
+    with Scratch(spark) as scratch:
+        rows = scratch.table(_terms(model, spread(labelled, ID)).join(seats.where("repeat = 0").drop("repeat"), ID))
+        count, correct = rows.agg(F.count("*"), F.count_if(_is_correct(F.lit(0.0)))).first()
+        lenders = rows.select("seat", F.col("terms").alias("lent_terms"), F.col("flags").alias("lent_flags"))
+        pairs = seats.where("repeat > 0").join(rows.drop("seat"), ID).join(lenders, "seat")
+        lost = _is_correct(F.lit(0.0)).cast("int") - _is_correct(F.col("change")).cast("int")
+        swaps = _term_swaps(model, pairs, lost)
+        if model.levels is not None:
+            swaps = swaps.union(_flag_swaps(pairs, lost))
+        losses = checkpointed(swaps)
+
+    features = model.table(spark).where((F.col("feature") != INTERCEPT) & F.lit(count > 0))
+    figures = features.join(losses, "feature", "left").select(
+        "feature",
+        F.lit(correct / max(count, 1)).alias("base_accuracy"),
+        F.try_divide(F.coalesce("lost", F.lit(0)), F.lit(count * repeats)).alias("importance"),
+    )
+    return top_k(figures, [-F.col("importance"), F.col("feature")], k or features.count())
+
+
+def _terms(model: Scorecard, labelled: DataFrame) -> DataFrame:
+    """Each row's ``log_odds``, its ``terms``, and for levels that are kept in a table the ``flags`` that it sets."""
+    rows, unset, effects = model.level_effects(labelled)
+    flags = [
+        F.struct(F.concat(F.lit(f"{column}="), F.col(sql.quoted(column))).alias("feature"), effect.alias("effect"))
+        for column, effect in effects.items()
+    ]
+    rows = rows.select(
+        ID,
+        LABEL,
+        F.array(*model.contributions(labelled)).cast("array<double>").alias("terms"),
+        F.array(*flags).cast("array<struct<feature:string,effect:double>>").alias("flags"),
+    )
+    return rows.withColumn("log_odds", F.aggregate(F.concat("terms", "flags.effect"), F.lit(unset), lambda a, b: a + b))
+
+
+def _is_correct(change: Column) -> Column:
+    return (change >= -F.col("log_odds")) == (F.col(LABEL) == 1)
+
+
+def _term_swaps(model: Scorecard, pairs: DataFrame, lost: Column) -> DataFrame:
+    swaps = pairs.select(LABEL, "log_odds", "terms", F.posexplode("lent_terms").alias("term", "lent"))
+    flipped = swaps.withColumn("change", F.col("lent") - F.get("terms", "term")).where(lost != 0)
+    return flipped.groupBy(pick([term.feature for term in model.terms], "term").alias("feature")).agg(
+        F.sum(lost).alias("lost")
     )
-    return top_k(features, [-F.col("importance"), F.col("feature")], k or len(model.terms))
+
+
+def _flag_swaps(pairs: DataFrame, lost: Column) -> DataFrame:
+    """Where two rows differ in a text column, one flag would be cleared and one set; all others stay."""
+    cells = pairs.select(LABEL, "log_odds", F.inline(F.arrays_zip("flags", "lent_flags")))
+    differing = cells.where("NOT flags.feature <=> lent_flags.feature")
+    changes = "stack(2, flags.feature, -flags.effect, lent_flags.feature, lent_flags.effect) AS (feature, change)"
+    return differing.selectExpr(LABEL, "log_odds", changes).groupBy("feature").agg(F.sum(lost).alias("lost"))

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from lowtide.functions import sql
 from lowtide.functions.scores import add_all, predicted_label, sigmoid
-from lowtide.runtime.sizing import collect_bounded, small_table
+from lowtide.operators.columns import MAX_COLUMNS
+from lowtide.operators.encoding import MAX_INLINE_LEVELS, Encoding
+from lowtide.runtime.sizing import collect_bounded, collect_if_small, small_table
 from lowtide.schema import categorical_columns, numeric_columns
 from lowtide.sources.tables import write_table
 
 INTERCEPT = "intercept"
-MAX_TERMS = 5_000
 
 _SCHEMA = "feature string, fill_value double, center double, spread double, weight double"
+_EFFECT = "__effect"
 
 # Terms are added at this fraction of their size, so that huge values of opposite sign cancel
 # instead of overflowing into NaN. Being a power of two, it changes no other result.
@@ -45,26 +47,39 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True)
 class Scorecard:
-    """A logistic model together with the filling, encoding and scaling of its inputs."""
+    """A logistic model together with the filling, encoding and scaling of its inputs.
+
+    Each of the ``terms`` becomes an expression. The terms of category levels grow with the data, so when
+    there are many they stay in the table ``levels`` and are looked up instead.
+    """
 
     terms: tuple[Term, ...]
+    levels: DataFrame | None = None
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Scorecard:
         """Load a scorecard. Its terms are sorted, so the table's row order cannot affect a score."""
-        rows = collect_bounded(table.select(*Term._fields), MAX_TERMS, "scorecard terms")
-        return cls(tuple(sorted(Term(*row) for row in rows)))
+        table, is_level, levels = table.select(*Term._fields), F.col("feature").contains("="), None
+        rows = collect_if_small(table, MAX_INLINE_LEVELS)
+        if rows is None:
+            rows, levels = collect_bounded(table.where(~is_level), MAX_COLUMNS, "numeric terms"), table.where(is_level)
+        return cls(tuple(sorted(Term(*row) for row in rows)), levels)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The scorecard with one row per term."""
+        terms = small_table(spark, self.terms, _SCHEMA)
+        return terms if self.levels is None else terms.union(self.levels)
 
     def save(self, spark: SparkSession, path: str) -> DataFrame:
-        """Write the scorecard as a table with one row per term, and return that table."""
-        return write_table(small_table(spark, self.terms, _SCHEMA), path)
+        """Write the scorecard's table, and return it as stored."""
+        return write_table(self.table(spark), path)
 
     def with_weights(self, weights: list[float]) -> Scorecard:
-        """The same inputs under other weights."""
+        """The same ``terms`` under other weights."""
         return Scorecard(tuple(term._replace(weight=float(w)) for term, w in zip(self.terms, weights, strict=True)))
 
     def contributions(self, snapshots: DataFrame) -> list[Column]:
-        """What each term adds to the log odds of a row of ``snapshots``."""
+        """What each of the ``terms`` adds to the log odds of a row of ``snapshots``."""
         numeric, categorical = set(numeric_columns(snapshots)), set(categorical_columns(snapshots))
 
         def contribution(term: Term) -> Column:
@@ -79,12 +94,27 @@ class Scorecard:
 
         return [contribution(term) for term in self.terms]
 
-    def probability(self, snapshots: DataFrame) -> Column:
-        """The probability of label 1 for a row of ``snapshots``."""
-        reduced = self.with_weights([term.weight * _HEADROOM for term in self.terms])
-        return sigmoid(add_all(reduced.contributions(snapshots)) / _HEADROOM)
+    def level_effects(self, snapshots: DataFrame) -> tuple[DataFrame, float, dict[str, Column]]:
+        """Look the table ``levels`` up.
+
+        Returns the snapshots with helper columns, what the table adds to the log odds of a row that sets
+        no flag, and for each text column what the row's own level adds to that.
+        """
+        if self.levels is None:
+            return snapshots, 0.0, {}
+        categorical, column = categorical_columns(snapshots), F.substring_index("feature", "=", 1)
+        slope = F.col("weight") / F.col("spread")
+        x = F.when(column.isin(categorical), 0.0).otherwise(F.col("fill_value"))
+        unset = self.levels.agg(F.sum((x - F.col("center")) * slope)).first()[0] or 0.0
+        level = F.substr("feature", F.length(column) + 2)
+        effects = self.levels.select(column.alias("column_name"), level.alias("level_name"), slope.alias("value"))
+        rows = Encoding(effects, dict.fromkeys(categorical, 0.0), missing=None).apply(snapshots, _EFFECT)
+        return rows, unset, {name: F.col(sql.quoted(name + _EFFECT)) for name in categorical}
 
     def transform(self, snapshots: DataFrame) -> DataFrame:
-        """Add ``probability`` and the 0/1 flag ``predicted``. Also works on a stream."""
-        scored = snapshots.withColumn("probability", self.probability(snapshots))
+        """Add the ``probability`` of label 1 and the 0/1 flag ``predicted``."""
+        rows, unset, effects = self.level_effects(snapshots)
+        reduced = self.with_weights([term.weight * _HEADROOM for term in self.terms])
+        log_odds = add_all([add_all(reduced.contributions(snapshots)) / _HEADROOM + unset, *effects.values()])
+        scored = rows.withColumn("probability", sigmoid(log_odds)).drop(*(name + _EFFECT for name in effects))
         return scored.withColumn("predicted", predicted_label(F.col("probability")))

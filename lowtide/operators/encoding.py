@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lowtide.functions import sql
@@ -24,22 +24,27 @@ from lowtide.runtime.workspace import checkpointed
 from lowtide.schema import ID, LABEL, UNKNOWN_LEVEL, categorical_columns, feature_columns
 
 MAX_INLINE_LEVELS = 500
+RATE_FOLDS = 5
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """A ``value`` per ``column_name`` and ``level_name``, and per column the value of unseen levels."""
+    """A ``value`` per ``column_name`` and ``level_name``, and per column the value of ``unseen`` levels.
+
+    Null reads as the level ``missing``, or as an unseen one if that is None.
+    """
 
     levels: DataFrame
     unseen: Mapping[str, float]
+    missing: str | None = UNKNOWN_LEVEL
 
     def apply(self, df: DataFrame, suffix: str = "") -> DataFrame:
-        """Encode the columns in place or, given a suffix, beside them. Null reads as ``Unknown``."""
+        """Encode the columns in place or, given a suffix, beside them."""
         value_type = self.levels.schema["value"].dataType.simpleString()
         few = collect_if_small(self.levels, MAX_INLINE_LEVELS)
         helpers, encoded = [], {}
         for number, (column, unseen) in enumerate(self.unseen.items()):
-            level = F.coalesce(F.col(sql.quoted(column)), F.lit(UNKNOWN_LEVEL))
+            level = F.coalesce(F.col(sql.quoted(column)), F.lit(self.missing))
             if few is not None:
                 values = {row.level_name: row.value for row in few if row.column_name == column}
                 value = F.try_element_at(constant(values, f"map<string,{value_type}>"), level)
@@ -80,23 +85,39 @@ def ordinal_encoding(train: DataFrame, columns: Sequence[str]) -> Encoding:
     return Encoding(levels, {column: counts[column] for column in columns})
 
 
-def target_encoding(train: DataFrame, columns: Sequence[str], smoothing: float = 1.0, min_rows: int = 1) -> Encoding:
+def target_encoding(train: DataFrame, columns: Sequence[str], smoothing: float = 1.0) -> Encoding:
     """Each level's stress rate in training, pulled towards the overall rate by ``smoothing`` rows.
 
     Sorting levels by this rate lets a tree treat them as unordered: any good grouping is one cut.
-    A level with fewer than ``min_rows`` counts as unseen and gets the overall rate.
     """
     prior = train.agg(F.avg(LABEL)).first()[0]
     rate = (F.sum(LABEL) + smoothing * F.lit(prior)) / (F.count("*") + smoothing)
     rows = by_level(fill_categories(train, columns), columns, [LABEL])
-    rates = rows.groupBy("column_name", "level_name").agg(rate.alias("value"), F.count("*").alias("rows"))
-    levels = rates.where(F.col("rows") >= min_rows).drop("rows")
+    levels = rows.groupBy("column_name", "level_name").agg(rate.alias("value"))
     few = collect_if_small(levels, MAX_INLINE_LEVELS)
     schema = "column_name string, level_name string, value double"
     levels = checkpointed(levels) if few is None else small_table(train.sparkSession, few, schema)
     return Encoding(levels, dict.fromkeys(columns, prior))
 
 
+def out_of_fold_rates(train: DataFrame, columns: Sequence[str], suffix: str, smoothing: float = 1.0) -> DataFrame:
+    """Add the rates of ``target_encoding`` to the training rows, each from the folds that its row is not in.
+
+    The plain rate of a rare level mostly repeats the labels of its own rows, which a tree would memorize.
+    """
+    prior = train.agg(F.avg(LABEL)).first()[0]
+    fold = F.pmod(F.xxhash64(ID), F.lit(RATE_FOLDS))
+    tagged = {c + suffix: F.concat(fold, F.coalesce(F.col(sql.quoted(c)), F.lit(UNKNOWN_LEVEL))) for c in columns}
+    rows = train.withColumns(tagged)
+    cells = by_level(rows, list(tagged), [LABEL]).groupBy("column_name", "level_name")
+    counts = cells.agg(F.sum(LABEL).alias("positives"), F.count("*").alias("rows"))
+    all_folds = Window.partitionBy("column_name", F.substr("level_name", F.lit(2)))
+    positives, others = (F.sum(name).over(all_folds) - F.col(name) for name in ("positives", "rows"))
+    rate = (positives + smoothing * F.lit(prior)) / (others + smoothing)
+    levels = checkpointed(counts.select("column_name", "level_name", rate.alias("value")))
+    return Encoding(levels, dict.fromkeys(tagged, prior)).apply(rows)
+
+
 def one_hot_encode(train: DataFrame, df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (ID,)) -> DataFrame:
     """A 0/1 ``flag`` per row and ``flag_name``, for every training level but each column's first.
 

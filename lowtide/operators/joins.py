@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ def join_lookup(
     """Join many rows to a lookup table whose size is not known in advance.
 
     The lookup is measured first and broadcast if it is small. Otherwise both sides are shuffled, and
-    the rows of busy keys are dealt out over several tasks by the hash of ``spread_by``.
+    the rows of busy keys, and those with a null key, are dealt out over several tasks by the hash of
+    ``spread_by``. The lookup is read twice, so store it first if it is expensive.
     """
     keys = list(keys)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
@@ -37,7 +39,8 @@ def join_lookup(
     tasks_per_key = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_tasks"))
     busy = F.broadcast(checkpointed(tasks_per_key.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(MAX_SALTED_KEYS)))
     tasks = F.coalesce("_tasks", F.lit(1))
-    salted = rows.join(busy, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), tasks))
+    lacks_key, draw = reduce(or_, map(F.isnull, keys)), F.xxhash64(spread_by)
+    salted = rows.join(busy, keys, "left").withColumn("_salt", F.when(lacks_key, draw).otherwise(F.pmod(draw, tasks)))
     copies = lookup.join(busy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return salted.drop("_tasks").join(copies.drop("_tasks"), [*keys, "_salt"], how).drop("_salt")
 

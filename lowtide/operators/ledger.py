@@ -26,6 +26,7 @@ INFLOW_NAMES = [channel.name for channel in CHANNELS if channel.inflow]
 # The keys of a roll-up by period before an as-of date, and of one by calendar month.
 PERIOD_CELL = ("customer_id", "channel", "month_index")
 MONTH_CELL = ("customer_id", "channel", "txn_month")
+BY_MONTH = ("year(txn_month)", "month(txn_month)")
 
 # 2^14 registers give a standard error under 1%; small sets stay nearly exact and take little room.
 _SKETCH_BITS = 14

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lowtide.functions.scores import NARROW_CLIP, RISK_THRESHOLD, predicted_label, row_log_loss
-from lowtide.operators.ordering import sort_into_ranges
+from lowtide.operators.ordering import running_total, sort_into_ranges
 from lowtide.operators.ranking import bucket_of, bucket_scores
 from lowtide.runtime.sizing import small_table, spread
 from lowtide.schema import ID, LABEL, UNKNOWN_LEVEL
@@ -107,6 +107,29 @@ def estimate_auc(predictions: DataFrame, models: Sequence[str], error: float = 0
     return estimates.select("model_name", "positives", "negatives", F.col("auc").alias("auc_estimate"))
 
 
+def calibration_report(predictions: DataFrame, models: Sequence[str], bands: int = 10) -> DataFrame:
+    """Each model's predicted and observed stress rate by ``band`` of risk, and the stress ``captured`` so far.
+
+    Band 1 holds the highest scores. Equal scores share a band, so bands may be uneven, and empty ones
+    are left out. ``captured`` is the share of all stressed rows in this band and those before it.
+    """
+    rows, positives = F.sum("rows"), F.sum("positives")
+    scores = _by_model(predictions, models).groupBy("model_name", "score")
+    tallies = scores.agg(F.count("*").alias("rows"), F.count_if(F.col(LABEL) == 1).alias("positives"))
+    ranked = running_total(tallies.withColumn("safety", -F.col("score")), "model_name", "safety", "rows", "higher")
+    band = F.expr(f"int({bands:d} * higher div {max(predictions.count(), 1)}) + 1").alias("band")
+    report = ranked.groupBy("model_name", band).agg(
+        rows.alias("row_count"),
+        positives.alias("positives"),
+        F.min("score").alias("min_score"),
+        (F.sum(F.col("score") * F.col("rows")) / rows).alias("mean_score"),
+        (positives / rows).alias("stress_rate"),
+    )
+    of_model = Window.partitionBy("model_name")
+    so_far = positives.over(of_model.orderBy("band"))
+    return report.withColumn("captured", F.try_divide(so_far, positives.over(of_model)))
+
+
 def in_confusion_cell(cell: str, threshold: float = RISK_THRESHOLD) -> Column:
     """Whether a row's label and ``score`` put it in the named cell of the confusion matrix."""
     actual, predicted = CONFUSION_CELLS[cell]

@@ -30,6 +30,19 @@ def number_rows(df: DataFrame, by: str, order: str, name: str) -> DataFrame:
     return numbered.select(*df.columns, (F.col("offset") + F.col("row_no")).alias(name))
 
 
+def running_total(df: DataFrame, by: str, order: str, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of each group, also for groups far too large for one task.
+
+    No two rows of a group may tie in ``order``.
+    """
+    ordered = checkpointed(sort_into_ranges(df, [by, order]))
+    ranges = ordered.groupBy(by, "range_no").agg(F.sum(value).alias("total"))
+    before_range = F.sum("total").over(Window.partitionBy(by).orderBy("range_no")) - F.col("total")
+    within_range = F.sum(value).over(Window.partitionBy(by, "range_no").orderBy(order)) - F.col(value)
+    placed = ordered.join(ranges.select(by, "range_no", before_range.alias("offset")), [by, "range_no"])
+    return placed.select(*df.columns, (F.col("offset") + within_range).alias(name))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ascending ``order``, with their ``place`` counted from 1.
 

@@ -26,7 +26,6 @@ KEY_FEATURES = (
 # So many bandwidths away the Gaussian kernel is exactly 0 in double precision.
 _KERNEL_REACH = 39
 
-_LARGEST_BIN_COUNT = 1 << 62
 _GLANCE_ROWS = 20
 
 
@@ -135,7 +134,9 @@ def _automatic_bins(moments: Moments, first_quartile: float, third_quartile: flo
     if third_quartile > first_quartile:
         span = moments.maximum - moments.minimum
         count = max(count, span * moments.count ** (1 / 3) / (2 * (third_quartile - first_quartile)))
-    return math.ceil(min(count, _LARGEST_BIN_COUNT))
+    if count >= 1 << 63:
+        raise ValueError(f"The data call for {count:.3g} bins, which no bigint can number. Give a number of bins.")
+    return math.ceil(count)
 
 
 def densities(df: DataFrame, columns: Sequence[str] = KEY_FEATURES, points: int = 200) -> DataFrame:

@@ -9,10 +9,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lowtide.operators.ordering import number_rows
 from lowtide.schema import ID, LABEL
 
 IN_HOLDOUT = "in_holdout"
 HOLDOUT_SHARE = Fraction(1, 5)
+FOLD = "fold"
+FOLDS = 5
 SEED = 42
 
 _DIGITS_PER_PASS = 3
@@ -51,7 +54,7 @@ def holdout_rule(df: DataFrame, share: Fraction = HOLDOUT_SHARE, seed: int = SEE
     at a time by counting tickets per prefix. No rows are sorted or shuffled, and applying the
     split is a plain filter.
     """
-    ticket = F.concat(F.md5(F.concat(F.lit(f"{seed}:"), F.col(ID))), F.hex(F.col(ID).cast("string")))
+    ticket = _ticket(seed)
     places = {label: quota for label, quota in _quotas(class_counts(df), share).items() if quota}
     last_prefix = dict.fromkeys(places, "")
     digits = 0
@@ -71,6 +74,17 @@ def holdout_rule(df: DataFrame, share: Fraction = HOLDOUT_SHARE, seed: int = SEE
     return F.coalesce(F.left(ticket, F.length(limit)) <= limit, F.lit(False))
 
 
+def stratified_folds(df: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Each id with its ``fold``. Rows are dealt out in turn by label and ticket, so classes are shared evenly."""
+    numbered = number_rows(df.select(ID, LABEL, _ticket(seed).alias("ticket")), LABEL, "ticket", "number")
+    position = F.col("number") + _per_label({0: 0, 1: class_counts(df)[0]})
+    return numbered.select(ID, (position % folds).cast("int").alias(FOLD))
+
+
+def _ticket(seed: int) -> Column:
+    return F.concat(F.md5(F.concat(F.lit(f"{seed}:"), F.col(ID))), F.hex(F.col(ID).cast("string")))
+
+
 def _quotas(counts: Mapping[int, int], share: Fraction) -> dict[int, int]:
     """Divide the holdout's places between the classes by largest remainder, the lower label on a tie."""
     rows = sum(counts.values())

@@ -13,6 +13,7 @@ from lowtide.operators import deliveries
 from lowtide.operators.cleaning import fill_numbers
 from lowtide.operators.columns import dictionary_schema, melt_finite, stack_tables
 from lowtide.operators.deliveries import LINE_KEY, VERSION_ORDER
+from lowtide.operators.drift import feature_drift
 from lowtide.operators.features import build_features
 from lowtide.operators.joins import join_lookup, overlay
 from lowtide.operators.profiling import preview, profile_table
@@ -39,16 +40,13 @@ def ingest_deliveries(lines: DataFrame, dictionary: DataFrame, output: str) -> D
     Both are keyed by delivery and line, so loading a delivery again adds nothing. Returns all records.
     """
     spark, schema = lines.sparkSession, dictionary_schema(dictionary)
-    records, headers = VersionedTable(spark, f"{output}/records", LINE_KEY), deliveries.headers(lines)
-
-    def load() -> None:
-        classified = deliveries.classify_lines(lines.distinct(), headers, deliveries.layout_of(schema.names))
-        records.upsert(deliveries.typed_records(classified, schema).drop("delivered_at"))
-
-    def set_aside() -> None:
-        quarantine(spark, output).upsert(deliveries.rejected_lines(deliveries.classify_lines(lines, headers)))
-
-    run_together(spark, load, set_aside)
+    records = VersionedTable(spark, f"{output}/records", LINE_KEY)
+    with deliveries.classify_once(lines.distinct(), schema) as classified:
+        run_together(
+            spark,
+            lambda: records.upsert(deliveries.typed_records(classified, schema).drop("delivered_at")),
+            lambda: quarantine(spark, output).upsert(deliveries.rejected_lines(classified)),
+        )
     return records.read()
 
 
@@ -62,14 +60,14 @@ def merge_deliveries(train: DataFrame, lines: DataFrame, dictionary: DataFrame,
     spark, schema = lines.sparkSession, dictionary_schema(dictionary)
     corrections = VersionedTable(spark, f"{output}/corrections", [ID])
     training = VersionedTable(spark, f"{output}/training", [ID])
-    classified = deliveries.classify_lines(lines, deliveries.headers(lines), deliveries.layout_of(schema.names))
-    classified = deliveries.require_label(classified, schema)
-    winners = deliveries.typed_records(deliveries.newest_versions(classified), schema)
-    run_together(
-        spark,
-        lambda: corrections.upsert_newer(winners, VERSION_ORDER),
-        lambda: quarantine(spark, output).upsert(deliveries.rejected_lines(classified)),
-    )
+    with deliveries.classify_once(lines, schema) as parsed:
+        classified = deliveries.require_label(parsed, schema)
+        winners = deliveries.typed_records(deliveries.newest_versions(classified), schema)
+        run_together(
+            spark,
+            lambda: corrections.upsert_newer(winners, VERSION_ORDER),
+            lambda: quarantine(spark, output).upsert(deliveries.rejected_lines(classified)),
+        )
     corrected = corrections.read().drop(*VERSION_ORDER)
     training.replace(overlay(spread(train, ID), corrected, [ID]))
 
@@ -98,6 +96,12 @@ def profile_snapshots(train: DataFrame, test: DataFrame, output: str) -> DataFra
     return stored
 
 
+def report_drift(train: DataFrame, test: DataFrame, output: str) -> DataFrame:
+    """Write the ``drift`` of every feature between the training snapshots and those to score."""
+    with new_run(train.sparkSession, output) as folder:
+        return write_table(feature_drift(train, test), f"{folder}/drift")
+
+
 def fill_snapshots(train: DataFrame, test: DataFrame, output: str) -> DataFrame:
     """Both tables with their numbers filled by training medians, and a ``report`` of the cells left missing.
 

@@ -47,6 +47,11 @@ def metrics_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("model_name", "column_name", "level_name", "row_count", "positives", "auc", "logloss")
 
 
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's predicted and observed stress rate in every tenth of its scores, riskiest first."""
+    return metrics.calibration_report(_holdout(spark, data_dir), MODELS)
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's rows by true and predicted label."""
     return metrics.confusion_matrix(_holdout(spark, data_dir), MODELS)

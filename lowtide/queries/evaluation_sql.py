@@ -22,6 +22,17 @@ METRICS_BY_GROUP = f"""
         FROM {_BY_MODEL} JOIN {cells("train_snapshots", "id", TEXT_COLUMNS, "VARCHAR")} USING (id))
     SELECT * FROM {metrics("scored", "model_name, column_name, level_name", "1e-7")}"""
 
+CALIBRATION_REPORT = f"""
+    WITH banded AS (
+        SELECT *, (10 * (rank() OVER (PARTITION BY model_name ORDER BY score DESC) - 1)
+            // count(*) OVER (PARTITION BY model_name) + 1)::INT AS band
+        FROM {_BY_MODEL})
+    SELECT model_name, band, count(*) AS row_count, sum(y)::BIGINT AS positives, min(score) AS min_score,
+        avg(score) AS mean_score, avg(y) AS stress_rate,
+        sum(sum(y)) OVER (PARTITION BY model_name ORDER BY band)
+            / nullif(sum(sum(y)) OVER (PARTITION BY model_name), 0) AS captured
+    FROM banded GROUP BY model_name, band"""
+
 CONFUSION_MATRIX = f"""
     SELECT model_name, actual, predicted, count(*) FILTER (y = actual AND (score >= 0.5)::INT = predicted) AS row_count
     FROM (SELECT *, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted FROM {_BY_MODEL})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lowtide.operators import profiling, statistics
+from lowtide.operators import drift, profiling, statistics
 from lowtide.operators.columns import stack_tables
 from lowtide.plans import intake
 from lowtide.queries.common import compact_features, load, train_and_test
@@ -59,6 +59,11 @@ def feature_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.densities(load(spark, data_dir, "train_snapshots"))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution in the test snapshots is from that in training."""
+    return drift.feature_drift(*train_and_test(spark, data_dir))
+
+
 def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-scan estimate of every numeric training column's median."""
     train = load(spark, data_dir, "train_snapshots")

@@ -93,3 +93,23 @@ FEATURE_DENSITIES = f"""
         FROM (SELECT *, unnest(range(200))::INT AS point_no FROM layouts))
     SELECT column_name, point_no, x, avg(exp(-pow((x - value) / h, 2) / 2)) / (h * sqrt(2 * pi())) AS density
     FROM points JOIN {_KEY_VALUES} USING (column_name) GROUP BY column_name, point_no, x, h"""
+
+FEATURE_DRIFT = f"""
+    WITH numbers AS (FROM {cells(BOTH_TABLES, "source_table", NUMERIC)}),
+    deciles AS (
+        SELECT column_name, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS edges
+        FROM (
+            SELECT column_name, list(value ORDER BY value) AS sorted
+            FROM numbers WHERE source_table = 'train' AND isfinite(value) GROUP BY ALL)),
+    binned AS (
+        SELECT source_table, column_name,
+            CASE WHEN isfinite(value) THEN coalesce(len([1 FOR edge IN edges IF edge < value]), 0)::VARCHAR END AS bin
+        FROM numbers LEFT JOIN deciles USING (column_name)
+        UNION ALL
+        SELECT source_table, column_name, value FROM {cells(BOTH_TABLES, "source_table", TEXT_COLUMNS, "VARCHAR")}),
+    shares AS (
+        SELECT column_name,
+            greatest(count(*) FILTER (source_table = 'train') / (SELECT count(*) FROM train_snapshots), 1e-6) AS a,
+            greatest(count(*) FILTER (source_table = 'test') / (SELECT count(*) FROM test_snapshots), 1e-6) AS b
+        FROM binned GROUP BY column_name, bin)
+    SELECT column_name, count(*) AS bin_count, sum((b - a) * ln(b / a)) AS psi FROM shares GROUP BY ALL"""

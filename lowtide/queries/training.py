@@ -48,6 +48,11 @@ def baseline_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.permutation_importance(model, holdout, k=importance.LEADING_FEATURES)
 
 
+def cross_validate_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic model's AUC and log loss in five folds under four penalties; the best is refitted and stored."""
+    return training.tune_baseline(load(spark, data_dir, "train_snapshots"), new_folder(spark, "tuning"))
+
+
 def refit_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new scorecard from every row whose label is known by now."""
     outcomes = load(spark, data_dir, "test_outcomes")
@@ -67,12 +72,12 @@ def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_boosted_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holdout's probabilities from symmetric trees, cut off at the best holdout AUC."""
+    """The holdout's probabilities from trees of depth 8, cut off at the best holdout AUC."""
     return _holdout_predictions(spark, data_dir, presets.FULL["p1"])
 
 
 def fit_boosted_subsampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same from trees that grow by large leaves, on sampled columns and ordinal codes."""
+    """The same from trees of up to 64 large leaves, on sampled columns and ordinal codes."""
     return _holdout_predictions(spark, data_dir, presets.FULL["p2"])
 
 
@@ -88,6 +93,14 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.record_learning_curve(load(spark, data_dir, "train_snapshots"), new_folder(spark, "curve"))
 
 
+def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ensemble's third model, then load it to score the newest record of every delivered id."""
+    model = new_folder(spark, "model")
+    training.train_and_store(load(spark, data_dir, "train_snapshots"), model)
+    lines, dictionary = load_all(spark, data_dir, "snapshot_lines", "column_dictionary")
+    return training.score_deliveries(model, lines, dictionary, new_folder(spark, "delivery-scores"))
+
+
 def _recipe_inputs(data_dir: str) -> list[str]:
     return [table_path(data_dir, name) for name in ("train_snapshots", "test_snapshots", "score_template")]
 

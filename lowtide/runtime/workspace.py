@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lowtide.runtime.session import is_local
+from lowtide.sources.files import remove_own_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -50,7 +51,7 @@ class TemporaryCheckpoint:
 
     def remove(self) -> None:
         """Remove the folder that this object has written, after which ``table`` cannot be read."""
-        _remove(self.table.unpersist().sparkSession, self._own_folder)
+        remove_own_folder(self.table.unpersist().sparkSession, self._own_folder)
 
     def __enter__(self) -> DataFrame:
         return self.table
@@ -85,14 +86,9 @@ class Scratch:
         return self
 
     def __exit__(self, *exception) -> None:
-        _remove(self._spark, self._own_folder)
+        remove_own_folder(self._spark, self._own_folder)
 
 
 def _store(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def _remove(spark: SparkSession, own_folder: str) -> None:
-    folder = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

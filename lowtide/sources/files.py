@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,45 @@ def create_empty(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def folder_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes in each folder that matches a glob pattern."""
+    file_system, _ = _locate(spark, pattern)
+    folders = [status.getPath() for status in _statuses(spark, pattern)]
+    return {folder.toString(): file_system.getContentSummary(folder).getLength() for folder in folders}
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small text file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str, renew: bool = False) -> None:
+    """Make a small text file appear whole. It is an error if it exists, unless it is a pointer to ``renew``."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE if renew else hadoop.Options.Rename.NONE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(file_system.makeQualified(draft), file_system.makeQualified(location), options)
+
+
+def remove_own_folder(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the caller has named and written itself."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -2,41 +2,87 @@
 
 Each run writes into a new numbered folder inside the job's output folder and marks it complete at the
 very end. The job's outputs are those of its newest complete run. A rerun thus replaces them whole and
-together, a run that stops midway changes nothing, and no file is ever overwritten or removed.
+together, a run that stops midway changes nothing, and no result is ever overwritten or removed.
+
+Jobs for an as-of date keep their runs under ``as_of=YYYY-MM-DD`` and number them across all dates. For
+readers without this library, the text file ``_CURRENT`` in the output folder names the current runs.
 """
 
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lowtide.sources import files
 
+POINTER = "_CURRENT"
+
 _DIGITS = 6
 _RUN_PATTERN = "run-" + "[0-9]" * _DIGITS
+_DATED_RUN_PATTERN = f"as_of=*/{_RUN_PATTERN}"
 _MARKER = "_COMPLETE"
 
 logger = logging.getLogger(__name__)
+_bookkeeping = threading.Lock()
+
+
+def dated(output: str, as_of: date) -> str:
+    """The part of an output folder that belongs to one as-of date."""
+    return f"{output}/as_of={as_of}"
 
 
 @contextmanager
-def new_run(spark: SparkSession, output: str) -> Iterator[str]:
-    """An empty folder whose contents become the job's outputs if the ``with`` block succeeds."""
-    earlier = [int(path[-_DIGITS:]) for path in files.matching(spark, f"{output}/{_RUN_PATTERN}")]
-    folder = f"{output}/run-{max(earlier, default=0) + 1:0{_DIGITS}d}"
-    # Claims the number, so that a second job on the same output takes the next one or fails.
-    files.create_empty(spark, f"{folder}/_STARTED")
+def new_run(spark: SparkSession, output: str, as_of: date | None = None) -> Iterator[str]:
+    """An empty folder whose contents become the job's outputs, or the date's, if the ``with`` block succeeds."""
+    pattern = _DATED_RUN_PATTERN if as_of else _RUN_PATTERN
+    with _bookkeeping:
+        earlier = [int(path[-_DIGITS:]) for path in files.matching(spark, f"{output}/{pattern}")]
+        folder = f"{dated(output, as_of) if as_of else output}/run-{max(earlier, default=0) + 1:0{_DIGITS}d}"
+        # Claims the number, so that a second job on the same output takes the next one or fails.
+        files.create_empty(spark, f"{folder}/_STARTED")
     yield folder
-    files.create_empty(spark, f"{folder}/{_MARKER}")
+    with _bookkeeping:
+        files.create_empty(spark, f"{folder}/{_MARKER}")
+        lines = "".join(f"{run}\n" for run in _newest_complete(spark, output, pattern))
+        files.publish_text(spark, f"{output}/{POINTER}", lines, renew=True)
     logger.info("Published %s", folder)
 
 
 def latest_run(spark: SparkSession, output: str) -> str:
     """The folder that holds the job's current outputs."""
-    markers = files.matching(spark, f"{output}/{_RUN_PATTERN}/{_MARKER}")
-    if not markers:
+    runs = _newest_complete(spark, output, _RUN_PATTERN)
+    if not runs:
+        raise FileNotFoundError(f"No complete run in {output}.")
+    return f"{output}/{runs[0]}"
+
+
+def current_runs(spark: SparkSession, output: str) -> list[str]:
+    """The current run of every as-of date, oldest date first, as paths within the output folder."""
+    return _newest_complete(spark, output, _DATED_RUN_PATTERN)
+
+
+def read_current(spark: SparkSession, output: str, table: str) -> DataFrame:
+    """One table of a dated job, such as ``scores`` or ``rollup``, from the current run of every date.
+
+    Rows come with their ``as_of`` and ``run_no``, and ``is_latest`` marks those of the greatest date.
+    """
+    runs = current_runs(spark, output)
+    if not runs:
         raise FileNotFoundError(f"No complete run in {output}.")
-    return max(markers).removesuffix(f"/{_MARKER}")
+    rows = spark.read.parquet(*(f"{output}/{run}/{table}" for run in runs))
+    as_of, run_no = (F.regexp_extract("_metadata.file_path", r".*/as_of=([0-9-]+)/run-([0-9]+)/", n) for n in (1, 2))
+    is_latest = as_of == runs[-1].removeprefix("as_of=").partition("/")[0]
+    origin = as_of.cast("date").alias("as_of"), run_no.cast("int").alias("run_no"), is_latest.alias("is_latest")
+    return rows.select(*origin, *(rows[column] for column in rows.columns if column != "as_of"))
+
+
+def _newest_complete(spark: SparkSession, output: str, pattern: str) -> list[str]:
+    depth = pattern.count("/") + 1
+    runs = [marker.split("/")[-depth - 1 : -1] for marker in files.matching(spark, f"{output}/{pattern}/{_MARKER}")]
+    return list({tuple(run[:-1]): "/".join(run) for run in sorted(runs)}.values())

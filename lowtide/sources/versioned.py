@@ -2,95 +2,217 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
-from functools import reduce
+from collections import deque
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from lowtide.operators.joins import latest_per_key, newer_than, overlay
+from lowtide.runtime.session import shuffle_partitions
+from lowtide.runtime.workspace import TemporaryCheckpoint
 from lowtide.sources import files
 
-# At this many folders of changes an upsert also writes the whole table, which keeps reads cheap.
-MAX_CHANGE_FOLDERS = 16
+# A partition with more layers than this has some of them merged, which keeps reads cheap.
+MAX_LAYERS = 16
 
-# The keys are stored in the metadata of the first column, so that a reader need not know them.
-_KEYS = "table_keys"
+_VERSION = "_version"
+_PARTITION = "_partition"
 
+Partition = tuple[int, ...]
+
+
+def hash_bucket(spark: SparkSession, column: str) -> str:
+    """A ``partition_by`` expression that deals a column's values into as many buckets as a shuffle has tasks."""
+    return f"pmod(hash({column}), {shuffle_partitions(spark)})"
+
+
+class _Layer(NamedTuple):
+    """One write's rows of one partition."""
+
+    folder: str
+    size: int
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """What the table consists of at one version. ``number`` is its place in the log."""
+
+    number: int
+    version: int
+    schema: dict
+    keys: list[str]
+    partition_by: list[str]
+    layers: dict[str, list[_Layer]]
 
-class VersionedTable:
-    """A keyed table stored as numbered Parquet folders.
 
-    A ``full`` folder holds the whole table at its version, and a ``changes`` folder only the rows
-    that its version inserts or replaces. A folder counts once Spark has marked it with ``_SUCCESS``
-    and is never touched again, so readers always see a complete version. Writing a version that
-    exists does nothing; a stream that uses its batch id as the version thus applies each batch once.
-    Without ``keys`` an upsert only appends. There must be one writer at a time.
+class VersionedTable:
+    """A keyed table in partitions, each a stack of Parquet layers in which later rows replace earlier ones.
+
+    A write adds a layer to the partitions that its rows fall in and leaves all others alone. It counts once
+    its manifest is in the folder ``_log``, and no file is ever changed, so readers always see a complete
+    version. Writing a version that exists does nothing; a stream that uses its batch id as the version
+    thus applies each batch once. There must be one writer at a time.
+
+    Args:
+        keys: Without them an upsert only appends.
+        partition_by: SQL expressions with whole numbers as values; a key must not be in two partitions at
+            once. Like the keys they are fixed by the first write, and a reader need not know them.
+        keep_versions: If set, this object removes the folders that it wrote itself once none of its last so
+            many versions needs them. A stream needs at least two. By default nothing is ever removed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        keep_versions: int | None = None,
+    ):
+        if keep_versions is not None and keep_versions < 2:
+            raise ValueError("Keep at least two versions, so that a stopped batch can be repeated.")
         self.spark = spark
         self.path = path
-        self.keys = list(keys)
+        self._blank = _Manifest(-1, -1, {}, list(keys), list(partition_by), {})
+        self._newest: _Manifest | None = None
+        self._retained: deque[set[str]] = deque(maxlen=keep_versions or 0)
+        self._own_folders: set[str] = set()
 
     def exists(self, version: int | None = None) -> bool:
         """Whether anything was written, up to ``version`` if one is given."""
-        return bool(self._folders(version))
+        return self._manifest(version) is not self._blank
 
     def newest_version(self) -> int:
         """The last complete version; -1 before the first."""
-        return max(self._folders(), default=-1)
+        return self._manifest().version
+
+    def partitions(self, version: int | None = None) -> set[Partition]:
+        """The partitions that hold rows."""
+        return set(map(_partition_named, self._manifest(version).layers))
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions in which ``rows`` belong."""
+        names = rows.select(_partition_name(self._manifest())).distinct().collect()
+        return {_partition_named(name) for (name,) in names}
+
+    def read(self, version: int | None = None, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The table, or some ``partitions`` of it, at ``version``, by default the newest.
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table at ``version``, by default the newest. Later writes do not affect the result."""
-        folders = self._folders(version)
-        if not folders:
+        Later writes do not affect the result.
+        """
+        manifest = self._manifest(version)
+        if manifest is self._blank:
             raise FileNotFoundError(f"No complete version of the table at {self.path}.")
-        full = self.spark.read.parquet(folders.pop(min(folders)))
-        if not folders:
-            return full
-        keys, reader = full.schema[0].metadata[_KEYS], self.spark.read.schema(full.schema)
-        if not keys:
-            return full.union(reader.parquet(*folders.values()))
-        changes = [reader.parquet(path).withColumn("_version", F.lit(number)) for number, path in folders.items()]
-        newest = latest_per_key(reduce(DataFrame.union, changes), keys, ["_version"]) if changes[1:] else changes[0]
-        return overlay(full, newest.drop("_version"), keys)
+        wanted = [name for name in manifest.layers if partitions is None or _partition_named(name) in partitions]
+        return self._merged(manifest, {name: manifest.layers[name] for name in wanted})
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, version, "full")
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert ``rows``, which hold each key at most once, in place of stored rows with their keys."""
-        self._commit(rows, version, "changes" if self.exists() else "full")
-        if self.keys and len(self._folders()) > MAX_CHANGE_FOLDERS:
-            self._write(self.read(), self.newest_version(), "full")
+        self.upsert(rows, version, clearing=self.partitions())
+
+    def upsert(self, rows: DataFrame, version: int | None = None, clearing: Collection[Partition] = ()) -> None:
+        """Empty the partitions in ``clearing``, and put ``rows`` in place of stored rows with their keys.
+
+        ``rows`` must hold each key at most once.
+        """
+        last = self._manifest()
+        version = last.version + 1 if version is None else version
+        if version <= last.version:
+            return
+        layers = {name: stack for name, stack in last.layers.items() if _partition_named(name) not in clearing}
+        manifest = replace(last, number=last.number + 1, version=version, schema=rows.schema.jsonValue(), layers=layers)
+        for name, layer in self._write(manifest, rows).items():
+            layers[name] = [*layers.get(name, []), layer]
+
+        tops = {name: _similar_top(stack) for name, stack in layers.items() if len(stack) > MAX_LAYERS}
+        if tops:
+            for name, layer in self._write(manifest, self._merged(manifest, tops)).items():
+                layers[name] = [*layers[name][: -len(tops[name])], layer]
+        files.publish_text(self.spark, self._log_entry(manifest.number), json.dumps(vars(manifest)))
+        self._newest = manifest
+        self._expire(manifest)
 
     def upsert_newer(self, rows: DataFrame, order: Sequence[str], version: int | None = None) -> None:
         """Like ``upsert``, but a stored row gives way only to one that is greater in the ``order`` columns."""
-        self.upsert(newer_than(rows, self.read(), self.keys, order) if self.exists() else rows, version)
-
-    def _commit(self, rows: DataFrame, version: int | None, kind: str) -> None:
-        newest = self.newest_version()
-        if version is None or version > newest:
-            self._write(rows, newest + 1 if version is None else version, kind)
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        first = rows.schema[0]
-        labelled = rows.withMetadata(first.name, {**first.metadata, _KEYS: self.keys})
+        if not self.exists():
+            self.upsert(rows, version)
+            return
+        with TemporaryCheckpoint(rows) as arrived:
+            rivals = self.read(partitions=self.partitions_of(arrived))
+            self.upsert(newer_than(arrived, rivals, self._manifest().keys, order).select(*rows.columns), version)
+
+    def _write(self, manifest: _Manifest, rows: DataFrame) -> dict[str, _Layer]:
         # The random part keeps a retry clear of what a failed attempt left behind.
-        labelled.write.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
-
-    def _folders(self, version: int | None = None) -> dict[int, str]:
-        """By version: the newest full folder up to ``version``, and the changes after it."""
-        needed: dict[int, str] = {}
-        for marker in sorted(files.matching(self.spark, f"{self.path}/*-{{full,changes}}-*/_SUCCESS")):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            if version is not None and int(number) > version:
-                break
-            if kind == "full":
-                needed.clear()
-            needed[int(number)] = folder
-        return needed
+        folder = f"{manifest.version:010d}-{uuid.uuid4().hex[:8]}"
+        version = F.lit(manifest.version).cast("long")
+        labelled = rows.withColumns({_VERSION: version, _PARTITION: _partition_name(manifest)})
+        if manifest.partition_by:
+            labelled = labelled.hint("rebalance", _PARTITION)
+        labelled.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+        if self._retained.maxlen:
+            self._own_folders.add(folder)
+        sizes = files.folder_sizes(self.spark, f"{self.path}/{folder}/{_PARTITION}=*")
+        return {path.rpartition("=")[2]: _Layer(folder, size) for path, size in sizes.items()}
+
+    def _merged(self, manifest: _Manifest, stacks: dict[str, list[_Layer]]) -> DataFrame:
+        """The newest row of every key in the stacks. Only the layers above the bottom ones are aggregated."""
+        reader = self.spark.read.schema(StructType.fromJson(manifest.schema).add(_VERSION, LongType()))
+        paths = [[f"{self.path}/{folder}/{_PARTITION}={name}" for folder, _ in stack] for name, stack in stacks.items()]
+        bottom, upper = [stack[0] for stack in paths], [path for stack in paths for path in stack[1:]]
+        if not (manifest.keys and upper):
+            return reader.parquet(*bottom, *upper).drop(_VERSION)
+        newest = latest_per_key(reader.parquet(*upper), manifest.keys, [_VERSION])
+        return overlay(reader.parquet(*bottom), newest, manifest.keys).drop(_VERSION)
+
+    def _expire(self, manifest: _Manifest) -> None:
+        self._retained.append({layer.folder for stack in manifest.layers.values() for layer in stack})
+        for folder in self._own_folders.difference(*self._retained):
+            files.remove_own_folder(self.spark, f"{self.path}/{folder}")
+            self._own_folders.remove(folder)
+
+    def _manifest(self, version: int | None = None) -> _Manifest:
+        """The newest manifest up to ``version``. The log is listed once and then followed entry by entry."""
+        if self._newest is None:
+            entries = files.matching(self.spark, f"{self.path}/_log/*.json")
+            self._newest = self._load(int(max(entries, default="/-1.json").rpartition("/")[2].removesuffix(".json")))
+        while files.any_match(self.spark, self._log_entry(self._newest.number + 1)):
+            self._newest = self._load(self._newest.number + 1)
+        manifest = self._newest
+        while version is not None and manifest.version > max(version, -1):
+            manifest = self._load(manifest.number - 1)
+        return manifest
+
+    def _load(self, number: int) -> _Manifest:
+        if number < 0:
+            return self._blank
+        fields = json.loads(files.read_text(self.spark, self._log_entry(number)))
+        layers = {name: [_Layer(*layer) for layer in stack] for name, stack in fields.pop("layers").items()}
+        return _Manifest(**fields, layers=layers)
+
+    def _log_entry(self, number: int) -> str:
+        return f"{self.path}/_log/{number:010d}.json"
+
+
+def _partition_name(manifest: _Manifest) -> Column:
+    return F.concat_ws("_", F.lit("p"), *(F.expr(f"string({value})") for value in manifest.partition_by))
+
+
+def _partition_named(name: str) -> Partition:
+    return tuple(map(int, name.split("_")[1:]))
+
+
+def _similar_top(stack: list[_Layer]) -> list[_Layer]:
+    """The layers to merge: the top ones, down to where one is much larger than all above it together.
+
+    A row is thus rewritten only when its layer is about to grow by half, not at every compaction.
+    """
+    count = 2
+    while count < len(stack) and stack[-count - 1].size <= 2 * sum(layer.size for layer in stack[-count:]):
+        count += 1
+    return stack[-count:]

@@ -7,31 +7,38 @@ from pyspark.sql import functions as F
 
 from lowtide.functions.scores import is_probability, row_log_loss
 from lowtide.operators import score_log
+from lowtide.operators.joins import join_lookup, overlay
 from lowtide.operators.metrics import CONFUSION_CELLS, in_confusion_cell
-from lowtide.runtime.workspace import checkpointed
+from lowtide.runtime.workspace import Scratch
 from lowtide.schema import ID, LABEL
-from lowtide.sources.versioned import VersionedTable
+from lowtide.sources.versioned import VersionedTable, hash_bucket
 from lowtide.streaming.job import StreamingJob
 from lowtide.streaming.runner import for_each_batch, keep_current
 
 
-def current_scores(log: DataFrame, output: str, interval: str | None = None) -> StreamingJob:
+def current_scores(
+    log: DataFrame, output: str, interval: str | None = None, keep_versions: int | None = None
+) -> StreamingJob:
     """Keep each model's latest usable score per id in ``current_scores``. An older one never replaces it."""
-    table = VersionedTable(log.sparkSession, f"{output}/current_scores", [ID, "model_name"])
+    by_id = [hash_bucket(log.sparkSession, ID)]
+    table = VersionedTable(log.sparkSession, f"{output}/current_scores", [ID, "model_name"], by_id, keep_versions)
     changes = score_log.current_scores(log)
     return StreamingJob([keep_current(changes, table, f"{output}/checkpoint", interval)], table.read)
 
 
-def outcome_metrics(log: DataFrame, outcomes: DataFrame, output: str, interval: str | None = None) -> StreamingJob:
+def outcome_metrics(
+    log: DataFrame, outcomes: DataFrame, output: str, interval: str | None = None, keep_versions: int | None = None
+) -> StreamingJob:
     """Keep each model's log loss and confusion counts in ``metrics``, whichever side arrives first.
 
     For the ids in a batch, what they contributed before is taken out of the totals and what they
     contribute now is put in. Losses are summed as decimals, so taking out leaves no residue.
+    What is ``known`` of each id is read once per batch, and only in the buckets that the batch touches.
     """
     spark = log.sparkSession
-    scores = VersionedTable(spark, f"{output}/current_scores", [ID, "model_name"])
-    labels = VersionedTable(spark, f"{output}/outcomes", [ID])
-    metrics = VersionedTable(spark, f"{output}/metrics")
+    keys = [ID, "is_outcome", "model_name"]
+    known = VersionedTable(spark, f"{output}/known", keys, [hash_bucket(spark, ID)], keep_versions)
+    metrics = VersionedTable(spark, f"{output}/metrics", keep_versions=keep_versions)
 
     # An outcome travels as a row without a model, so one query and one checkpoint cover both sources.
     usable = log.where(is_probability(F.col("score")))
@@ -40,28 +47,26 @@ def outcome_metrics(log: DataFrame, outcomes: DataFrame, output: str, interval:
         F.max(F.struct("scored_at", "score")).score.alias("score"), F.max(LABEL).alias(LABEL)
     )
 
-    def pairs(ids: DataFrame, version: int) -> DataFrame:
-        their_scores, their_labels = (table.read(version).join(ids, ID, "left_semi") for table in (scores, labels))
-        return their_scores.join(their_labels, ID)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = checkpointed(batch)
-        scores.upsert(changed.where("model_name IS NOT NULL").drop(LABEL), batch_id)
-        labels.upsert(changed.where("model_name IS NULL").select(ID, LABEL), batch_id)
-        touched = changed.select(ID).distinct()
-        parts = _tallies(pairs(touched, batch_id), sign=1)
-        if metrics.exists(batch_id - 1):
-            parts = parts.unionByName(_tallies(pairs(touched, batch_id - 1), sign=-1))
-            parts = parts.unionByName(metrics.read(batch_id - 1).drop("logloss"))
-        totals = parts.groupBy("model_name").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
-        logloss = F.col("loss").cast("double") / F.col("matched")
-        metrics.replace(totals.withColumn("logloss", logloss), batch_id)
+        with Scratch(spark) as scratch:
+            changed = scratch.table(batch.withColumn("is_outcome", F.isnull("model_name")).fillna({"model_name": ""}))
+            if metrics.exists(batch_id - 1):
+                nearby = known.read(batch_id - 1, known.partitions_of(changed))
+                before = scratch.table(join_lookup(nearby, changed.select(ID), [ID], "model_name", "left_semi"))
+                parts = _tallies(overlay(before, changed, keys), sign=1).unionByName(_tallies(before, sign=-1))
+                parts = parts.unionByName(metrics.read(batch_id - 1).drop("logloss"))
+            else:
+                parts = _tallies(changed, sign=1)
+            totals = parts.groupBy("model_name").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+            known.upsert(changed, batch_id)
+            metrics.replace(totals.withColumn("logloss", F.col("loss").cast("double") / F.col("matched")), batch_id)
 
     query = for_each_batch(changes, apply, f"{output}/checkpoint", interval)
     return StreamingJob([query], lambda: metrics.read().select("model_name", "matched", "logloss", *CONFUSION_CELLS))
 
 
-def _tallies(pairs: DataFrame, sign: int) -> DataFrame:
+def _tallies(known: DataFrame, sign: int) -> DataFrame:
+    pairs = known.where("NOT is_outcome").drop(LABEL).join(known.where("is_outcome").select(ID, LABEL), ID)
     return pairs.select(
         "model_name",
         F.lit(sign).alias("matched"),

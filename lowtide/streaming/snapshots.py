@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.models.scorecard import Scorecard
@@ -14,16 +14,18 @@ from lowtide.operators.features import build_features
 from lowtide.runtime.session import cached, run_together
 from lowtide.runtime.sizing import spread
 from lowtide.schema import ID
-from lowtide.sources.versioned import VersionedTable
+from lowtide.sources.versioned import VersionedTable, hash_bucket
 from lowtide.streaming.job import StreamingJob
 from lowtide.streaming.runner import for_each_batch
 
 ALERT_COLUMNS = (ID, "probability", "region", "segment")
 
 
-def snapshot_features(snapshots: DataFrame, output: str, interval: str | None = None) -> StreamingJob:
+def snapshot_features(
+    snapshots: DataFrame, output: str, interval: str | None = None, keep_versions: int | None = None
+) -> StreamingJob:
     """Append the 467 cleaned features of every arriving snapshot to ``features``."""
-    table = VersionedTable(snapshots.sparkSession, f"{output}/features")
+    table = VersionedTable(snapshots.sparkSession, f"{output}/features", keep_versions=keep_versions)
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
         # Deriving comes before cleaning, so that statistics skip a missing month instead of counting a zero.
@@ -34,53 +36,55 @@ def snapshot_features(snapshots: DataFrame, output: str, interval: str | None =
 
 
 def score_snapshots(
-    snapshots: DataFrame, scorecard: Scorecard, output: str, interval: str | None = None
+    snapshots: DataFrame,
+    scorecard: Scorecard,
+    output: str,
+    interval: str | None = None,
+    keep_versions: int | None = None,
 ) -> StreamingJob:
     """Append every arriving snapshot's probability to ``scores``, and those at risk to ``alerts``."""
     spark = snapshots.sparkSession
-    scores, alerts = VersionedTable(spark, f"{output}/scores"), VersionedTable(spark, f"{output}/alerts", [ID])
+    scores = VersionedTable(spark, f"{output}/scores", keep_versions=keep_versions)
+    alerts = VersionedTable(spark, f"{output}/alerts", [ID], keep_versions=keep_versions)
 
-    def apply(scored: DataFrame, batch_id: int) -> None:
-        with cached(scored):
+    def apply(arrived: DataFrame, batch_id: int) -> None:
+        with cached(scorecard.transform(arrived).select(*ALERT_COLUMNS, "predicted")) as scored:
             scores.upsert(scored.select(ID, "probability"), batch_id)
             alerts.upsert(scored.where("predicted = 1").select(*ALERT_COLUMNS), batch_id)
 
-    scored = scorecard.transform(snapshots).select(*ALERT_COLUMNS, "predicted")
-    return StreamingJob([for_each_batch(scored, apply, f"{output}/checkpoint", interval)], alerts.read)
+    return StreamingJob([for_each_batch(snapshots, apply, f"{output}/checkpoint", interval)], alerts.read)
 
 
 def snapshot_deliveries(
-    lines: DataFrame, dictionary: DataFrame, output: str, interval: str | None = None
+    lines: DataFrame, dictionary: DataFrame, output: str, interval: str | None = None, keep_versions: int | None = None
 ) -> StreamingJob:
     """Keep the newest delivered version of every snapshot in ``snapshots``, and bad lines in ``quarantine``.
 
-    A line that arrives before line 1 of its delivery cannot be parsed yet. It is held in ``waiting``
-    and taken up again with each batch.
+    A line that arrives before line 1 of its delivery cannot be parsed yet. It is quarantined as having no
+    header, and taken up again when a header arrives in its bucket of deliveries. A batch reads and writes
+    only the buckets of its own deliveries and ids.
     """
     spark, schema = lines.sparkSession, dictionary_schema(dictionary)
-    first_lines = VersionedTable(spark, f"{output}/first_lines", ["delivery_id"])
-    waiting = VersionedTable(spark, f"{output}/waiting")
-    quarantine = VersionedTable(spark, f"{output}/quarantine", LINE_KEY)
-    snapshots = VersionedTable(spark, f"{output}/snapshots", [ID])
+    by_delivery, waits = hash_bucket(spark, "delivery_id"), f"int(reason = '{NO_HEADER}')"
+    first_lines = VersionedTable(spark, f"{output}/first_lines", ["delivery_id"], [by_delivery], keep_versions)
+    quarantine = VersionedTable(spark, f"{output}/quarantine", LINE_KEY, [waits, by_delivery], keep_versions)
+    snapshots = VersionedTable(spark, f"{output}/snapshots", [ID], [hash_bucket(spark, ID)], keep_versions)
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
-        first_lines.upsert(arrived.where("line_no = 1").distinct(), batch_id)
-        pending = arrived.unionByName(waiting.read(batch_id - 1)) if waiting.exists(batch_id - 1) else arrived
-        begun = first_lines.read(batch_id).join(pending.select("delivery_id").distinct(), "delivery_id", "left_semi")
-        classified = deliveries.classify_lines(pending, deliveries.headers(begun), deliveries.layout_of(schema.names))
-        is_early = (F.col("status") == NO_HEADER) & F.col("begun").isNull()
-        newest = deliveries.typed_records(deliveries.newest_versions(classified), schema)
-        run_together(
-            spark,
-            lambda: snapshots.upsert_newer(newest, VERSION_ORDER, batch_id),
-            lambda: quarantine.upsert(deliveries.rejected_lines(classified.where(~is_early)), batch_id),
-            lambda: waiting.replace(classified.where(is_early).select(*arrived.columns).distinct(), batch_id),
-        )
+        new_headers = arrived.where("line_no = 1").distinct()
+        first_lines.upsert(new_headers, batch_id)
+        pending, woken = arrived, set()
+        if quarantine.exists(batch_id - 1):
+            woken = quarantine.partitions_of(new_headers.withColumn("reason", F.lit(NO_HEADER)))
+            pending = arrived.unionByName(quarantine.read(batch_id - 1, woken).drop("reason"))
+        nearby = first_lines.read(batch_id, first_lines.partitions_of(pending))
+        begun = nearby.join(pending.select("delivery_id").distinct(), "delivery_id", "left_semi")
+        with deliveries.classify_once(pending, schema, begun) as classified:
+            newest = deliveries.typed_records(deliveries.newest_versions(classified), schema)
+            run_together(
+                spark,
+                lambda: snapshots.upsert_newer(newest, VERSION_ORDER, batch_id),
+                lambda: quarantine.upsert(deliveries.rejected_lines(classified, ["delivered_at"]), batch_id, woken),
+            )
 
     return StreamingJob([for_each_batch(lines, apply, f"{output}/checkpoint", interval)], snapshots.read)
-
-
-def set_aside_lines(spark: SparkSession, output: str) -> DataFrame:
-    """The lines that ``snapshot_deliveries`` has not loaded, with the reason: bad ones and those still waiting."""
-    waiting = VersionedTable(spark, f"{output}/waiting").read().select(*LINE_KEY, "line_text", F.lit(NO_HEADER))
-    return VersionedTable(spark, f"{output}/quarantine", LINE_KEY).read().union(waiting)

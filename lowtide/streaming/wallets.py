@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from lowtide.functions.constants import pick
 from lowtide.operators import ledger
 from lowtide.operators.joins import drop_repeats
-from lowtide.operators.ledger import MONTH_CELL
+from lowtide.operators.ledger import BY_MONTH, MONTH_CELL
 from lowtide.operators.snapshots import ACTIVITY_DAYS
-from lowtide.runtime.workspace import checkpointed
+from lowtide.runtime.workspace import TemporaryCheckpoint
 from lowtide.schema import ACTIVITY_RATE
-from lowtide.sources.versioned import VersionedTable
+from lowtide.sources.versioned import VersionedTable, hash_bucket
 from lowtide.streaming.job import StreamingJob
 from lowtide.streaming.runner import for_each_batch, keep_appending, keep_current
 
@@ -28,12 +28,14 @@ _DAYS_PER_SPAN = 32
 _FIRST_DAY = date(1970, 1, 1)
 
 
-def channel_rollup(transactions: DataFrame, output: str, interval: str | None = None) -> StreamingJob:
+def channel_rollup(
+    transactions: DataFrame, output: str, interval: str | None = None, keep_versions: int | None = None
+) -> StreamingJob:
     """Keep ``monthly_rollup`` current: figures per customer, channel and calendar month.
 
     A counterparty's first sighting in a cell is an event of its own, which makes the distinct count a plain count.
     """
-    table = VersionedTable(transactions.sparkSession, f"{output}/monthly_rollup", MONTH_CELL)
+    table = VersionedTable(transactions.sparkSession, f"{output}/monthly_rollup", MONTH_CELL, BY_MONTH, keep_versions)
     amounts = ledger.counted_transactions(transactions).select(*MONTH_CELL, "amount")
     valid = ledger.with_status(transactions.where(ledger.is_valid())).select(*MONTH_CELL, "counterparty_id")
     sightings = drop_repeats(valid, valid.columns)
@@ -43,13 +45,18 @@ def channel_rollup(transactions: DataFrame, output: str, interval: str | None =
 
 
 def daily_cashflow(
-    transactions: DataFrame, output: str, interval: str | None = None, allowed_hours: int = ALLOWED_DELAY_HOURS
+    transactions: DataFrame,
+    output: str,
+    interval: str | None = None,
+    allowed_hours: int = ALLOWED_DELAY_HOURS,
+    keep_versions: int | None = None,
 ) -> StreamingJob:
     """Keep ``daily_cashflow`` current, and set transactions that were posted too late aside in ``too_late``.
 
     Lateness compares a row's own two times, so it does not depend on when the job sees the row.
     """
-    table = VersionedTable(transactions.sparkSession, f"{output}/daily_cashflow", ["customer_id", "txn_date"])
+    keys, by_month = ["customer_id", "txn_date"], ["year(txn_date)", "month(txn_date)"]
+    table = VersionedTable(transactions.sparkSession, f"{output}/daily_cashflow", keys, by_month, keep_versions)
     is_late = F.col("posted_at") > F.col("ts") + F.make_dt_interval(hours=F.lit(allowed_hours))
     days = ledger.daily_cashflow(transactions.where(~is_late))
     late = drop_repeats(ledger.valid_transactions(transactions.where(is_late)), ["txn_id"])
@@ -61,34 +68,46 @@ def daily_cashflow(
 
 
 def wallet_balance(
-    transactions: DataFrame, profiles: DataFrame, output: str, interval: str | None = None
+    transactions: DataFrame,
+    profiles: DataFrame,
+    output: str,
+    interval: str | None = None,
+    keep_versions: int | None = None,
 ) -> StreamingJob:
     """Keep ``balances`` current for every customer with a profile and a transaction."""
-    table = VersionedTable(transactions.sparkSession, f"{output}/balances", ["customer_id"])
+    spark = transactions.sparkSession
+    table = VersionedTable(spark, f"{output}/balances", ["customer_id"], keep_versions=keep_versions)
     flows = ledger.counted_transactions(transactions).groupBy("customer_id").agg(
         F.sum("signed_amount").alias("net"), F.count("*").alias("txn_count"), F.max("ts").alias("last_ts")
     )
     balance = (F.coalesce("opening_balance", F.lit(0)) + F.col("net")).cast("decimal(28,2)").alias("balance")
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        wallets = checkpointed(changed).join(profiles.select("customer_id", "opening_balance"), "customer_id")
-        table.upsert(wallets.select("customer_id", balance, "txn_count", "last_ts"), batch_id)
+        with TemporaryCheckpoint(changed) as stored:
+            wallets = stored.join(profiles.select("customer_id", "opening_balance"), "customer_id")
+            table.upsert(wallets.select("customer_id", balance, "txn_count", "last_ts"), batch_id)
 
     return StreamingJob([for_each_batch(flows, apply, f"{output}/checkpoint", interval)], table.read)
 
 
 def activity_rate(
-    transactions: DataFrame, output: str, interval: str | None = None, days: int = ACTIVITY_DAYS
+    transactions: DataFrame,
+    output: str,
+    interval: str | None = None,
+    days: int = ACTIVITY_DAYS,
+    keep_versions: int | None = None,
 ) -> StreamingJob:
     """Keep ``activity`` current for a window of ``days`` that ends with the latest posting.
 
     A customer's active days are bits in spans of 32 days. While the window stands still, only the
-    customers of a batch are updated; when it moves on, all are, so idle customers fade out too.
+    customers of a batch are updated, from their own buckets; when it moves on, all are, so idle customers
+    fade out too. Spans that the window has left behind are dropped.
     """
     spark = transactions.sparkSession
-    spans = VersionedTable(spark, f"{output}/active_days", ["customer_id", "span"])
-    clock = VersionedTable(spark, f"{output}/clock")
-    table = VersionedTable(spark, f"{output}/activity", ["customer_id"])
+    by_span_and_bucket = ["span", hash_bucket(spark, "customer_id")]
+    spans = VersionedTable(spark, f"{output}/active_days", ["customer_id", "span"], by_span_and_bucket, keep_versions)
+    clock = VersionedTable(spark, f"{output}/clock", keep_versions=keep_versions)
+    table = VersionedTable(spark, f"{output}/activity", ["customer_id"], keep_versions=keep_versions)
 
     # Invalid rows gather in a group without a customer: they mark no day, but they do move the clock.
     day = F.when(ledger.is_valid(), F.datediff(F.col("ts").cast("date"), F.lit(_FIRST_DAY)))
@@ -100,24 +119,34 @@ def activity_rate(
     )
     changes = marks.groupBy("customer_id", "span").agg(F.bit_or("bit").alias("bits"), F.max("posted").alias("posted"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = checkpointed(batch)
+    def advance(changed: DataFrame, batch_id: int) -> None:
         previous_end = clock.read(batch_id - 1).first().window_end if clock.exists(batch_id - 1) else None
         clock.replace(changed.agg(F.greatest(F.max("posted"), F.lit(previous_end)).alias("window_end")), batch_id)
-        window_end = clock.read(batch_id).first().window_end
-        spans.upsert(changed.dropna(subset=["customer_id"]).drop("posted"), batch_id)
+        window_end = clock.read(batch_id).first().window_end or _FIRST_DAY
+        first_span = _first_span(window_end, days)
+        current = changed.where(F.col("span") >= first_span).drop("posted")
+        spans.upsert(current, batch_id, clearing={part for part in spans.partitions() if part[0] < first_span})
         if window_end != previous_end:
             table.replace(_rates(spans.read(batch_id), window_end, days), batch_id)
         else:
-            touched = spans.read(batch_id).join(changed, "customer_id", "left_semi")
-            table.upsert(_rates(touched, window_end or _FIRST_DAY, days), batch_id)
+            buckets = {bucket for _, bucket in spans.partitions_of(current)}
+            nearby = spans.read(batch_id, {part for part in spans.partitions(batch_id) if part[1] in buckets})
+            table.upsert(_rates(nearby.join(current, "customer_id", "left_semi"), window_end, days), batch_id)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with TemporaryCheckpoint(batch) as changed:
+            advance(changed, batch_id)
 
     return StreamingJob([for_each_batch(changes, apply, f"{output}/checkpoint", interval)], table.read)
 
 
+def _first_span(window_end: date, days: int) -> int:
+    return ((window_end - _FIRST_DAY).days - days + 1) // _DAYS_PER_SPAN
+
+
 def _rates(spans: DataFrame, window_end: date, days: int) -> DataFrame:
     last = (window_end - _FIRST_DAY).days
-    first_span, last_span = (last - days + 1) // _DAYS_PER_SPAN, last // _DAYS_PER_SPAN
+    first_span, last_span = _first_span(window_end, days), last // _DAYS_PER_SPAN
     window = [0] * (last_span - first_span + 1)
     for day in range(last - days + 1, last + 1):
         window[day // _DAYS_PER_SPAN - first_span] |= 1 << day % _DAYS_PER_SPAN

@@ -26,7 +26,7 @@ def scaled_inputs(snapshots: pd.DataFrame, terms: pd.DataFrame) -> np.ndarray:
 
 
 class ExactBaseline:
-    def __init__(self, train: pd.DataFrame):
+    def __init__(self, train: pd.DataFrame, penalty: float = 1.0):
         numbers = train.drop(columns=[LABEL, *TEXT_COLUMNS]).astype(float)
         fills = {name: np.median(x[np.isfinite(x)]) if np.isfinite(x).any() else 0.0 for name, x in numbers.items()}
         fills |= {
@@ -37,7 +37,7 @@ class ExactBaseline:
         self.terms = pd.DataFrame(scaling, index=list(fills), columns=["fill_value", "center", "spread"])
         labels = train[LABEL].to_numpy(int)
         self.problem = scaled_inputs(train, self.terms), labels, len(labels) / (2 * np.bincount(labels)[labels])
-        self.coefficients = newton_logistic(*self.problem)
+        self.coefficients = newton_logistic(*self.problem, penalty)
 
     def predict(self, snapshots: pd.DataFrame) -> np.ndarray:
         return expit(self.coefficients[0] + scaled_inputs(snapshots, self.terms) @ self.coefficients[1:])

@@ -1,31 +1,31 @@
-"""A small training and ranking job, and a way to run it in which a third of the Python tasks fail once."""
+"""Running a job so that a third of the tasks that write a checkpoint or compute in Python fail once."""
 
 import json
+import subprocess
+import sys
+from collections.abc import Callable
 from pathlib import Path
 from unittest.mock import patch
 
 from pyspark import TaskContext
 
-from lowtide.models.blends import fixed_pair
-from lowtide.models.ensemble import fit_ensemble
-from lowtide.models.presets import BoosterConfig
-from lowtide.queries.common import load
 from lowtide.runtime.session import build_session
 
-CONFIGS = {
-    "p1": BoosterConfig(learning_rate=0.2, iterations=16, depth=2, patience=8),
-    "p2": BoosterConfig(learning_rate=0.2, iterations=16, max_leaves=4, patience=8),
-}
 
+def run_with_failures(job: Callable, data_dir: str, folder: Path) -> tuple[list, int]:
+    """What ``job(spark, data_dir)`` returns, and how many tasks failed on the way.
 
-def compute(spark, data_dir: str) -> list[float]:
-    """All scores of two blended boosters, in the order of their ids."""
-    train = load(spark, data_dir, "holdout_scores")
-    scores = fixed_pair(fit_ensemble(train, CONFIGS).predict(train)).scores
-    return [score for row in sorted(scores.collect()) for score in row[1:]]
+    Retries need a session of their own, and running it elsewhere keeps the package off its workers' path.
+    """
+    script = (
+        f"import sys; sys.path.append({str(Path(__file__).parents[1])!r}); import {job.__module__}, {__name__};"
+        f"{__name__}.main({job.__module__}.{job.__name__}, {data_dir!r})"
+    )
+    subprocess.run([sys.executable, "-c", script], cwd=folder, check=True, timeout=900)
+    return json.loads((folder / "result.json").read_text()), len(list(folder.glob("failures/*")))
 
 
-def main(data_dir: str) -> None:
+def main(job: Callable, data_dir: str) -> None:
     """Write the result into the working directory, with a file in ``failures`` for each failed task."""
     failures = Path.cwd() / "failures"
     failures.mkdir()
@@ -33,7 +33,7 @@ def main(data_dir: str) -> None:
     spark = build_session("local[4,2]", settings)
     spark.sparkContext.setLogLevel("OFF")
     frame_class = type(spark.range(1))
-    map_in_arrow = frame_class.mapInArrow
+    map_in_arrow, checkpoint = frame_class.mapInArrow, frame_class.checkpoint
 
     def flaky_map(df, function, schema):
         def fail_after_the_work(batches):
@@ -45,5 +45,8 @@ def main(data_dir: str) -> None:
 
         return map_in_arrow(df, fail_after_the_work, schema)
 
-    with patch.object(frame_class, "mapInArrow", flaky_map):
-        Path("result.json").write_text(json.dumps(compute(spark, data_dir)))
+    def flaky_checkpoint(df):
+        return checkpoint(flaky_map(df, lambda batches: batches, df.schema))
+
+    with patch.multiple(frame_class, mapInArrow=flaky_map, checkpoint=flaky_checkpoint):
+        Path("result.json").write_text(json.dumps(job(spark, data_dir)))

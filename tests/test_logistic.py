@@ -1,18 +1,33 @@
 """The logistic baseline, the stacker and permutation importance against exact solutions."""
 
+import hashlib
 import math
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from lowtide.models import importance
+from lowtide.models import scorecard
+from lowtide.models.cross_validation import cross_validate
 from lowtide.models.logistic import fit_logistic, fit_stacker
 from lowtide.models.scorecard import Scorecard, Term
-from lowtide.queries import evaluation, preparation_sql, training
+from lowtide.operators import encoding
+from lowtide.plans.training import tune_baseline
+from lowtide.queries import evaluation, preparation_sql, scoring, scoring_sql, training
+from lowtide.queries.common import load
 from lowtide.schema import ID, LABEL, TEXT_COLUMNS
+from lowtide.sources.runs import latest_run
 from tests.baseline import ExactBaseline, scaled_inputs
-from tests.support import logistic_objective, newton_logistic, read_frame, rows, run_sql
+from tests.support import (
+    assert_same_table,
+    logistic_objective,
+    mean_log_loss,
+    newton_logistic,
+    pairwise_auc,
+    read_frame,
+    rows,
+    run_sql,
+)
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -71,9 +86,8 @@ def test_scorecard_survives_its_table(spark, tmp_path):
     assert Scorecard.from_table(model.save(spark, f"{tmp_path}/scorecard")) == model
 
 
-def test_importance_is_close_to_trying_every_lender(spark, data_dir, monkeypatch):
+def test_importance_is_close_to_trying_every_lender(spark, data_dir):
     train, card = read_frame(data_dir, "train_snapshots"), read_frame(data_dir, "scorecard")
-    monkeypatch.setattr(importance, "ROWS_PER_BLOCK", len(train) // 3)
     result = training.permutation_importance(spark, data_dir).toPandas().set_index("feature")
     terms = scaled_inputs(train, card) * card.weight.to_numpy()
     log_odds, is_positive, n = terms.sum(axis=1)[:, None], train[LABEL].to_numpy()[:, None] == 1, len(train)
@@ -99,3 +113,43 @@ def test_leading_features_of_the_baseline(spark, sample_dir):
     assert leaders.place.tolist() == list(range(1, 26))
     assert leaders.importance.is_monotonic_decreasing and leaders.importance.iloc[0] > 0
     assert all(name in columns or name.partition("=")[0] in TEXT_COLUMNS for name in leaders.feature)
+
+
+def test_a_model_with_twenty_thousand_levels_is_fitted_saved_loaded_and_applied(spark, tmp_path):
+    columns = "string(id) AS id", "double(id % 7) AS x", "concat('v=', id % 20000) AS c", f"int(id % 4 = 1) AS {LABEL}"
+    train = spark.range(60_000).selectExpr(*columns)
+    stored = fit_logistic(train, iterations=10).save(spark, f"{tmp_path}/scorecard")
+    scored = Scorecard.from_table(stored).transform(train)
+    assert stored.count() == 20_001 and scored.columns == [*train.columns, "probability", "predicted"]
+    assert scored.where(f"predicted = {LABEL}").count() == 60_000
+
+
+def test_levels_that_stay_in_a_table_give_the_same_scores_and_importance(spark, odd_dir, monkeypatch):
+    expected = training.permutation_importance(spark, odd_dir).toArrow()
+    for module in (scorecard, encoding):
+        monkeypatch.setattr(module, "MAX_INLINE_LEVELS", 0)
+    assert Scorecard.from_table(load(spark, odd_dir, "scorecard")).levels is not None
+    assert_same_table(scoring.score_snapshots(spark, odd_dir), run_sql(scoring_sql.SCORE_SNAPSHOTS, odd_dir))
+    assert_same_table(training.permutation_importance(spark, odd_dir), expected)
+
+
+def test_cross_validation_matches_the_exact_optimum_of_every_fold(spark, sample_dir, tmp_path):
+    train = read_frame(sample_dir, "train_snapshots")
+    order = sorted(train.index, key=lambda key: (train[LABEL][key], hashlib.md5(f"42:{key}".encode()).hexdigest()))
+    result = tune_baseline(load(spark, sample_dir, "train_snapshots"), str(tmp_path)).toPandas()
+
+    assert len(result) == 20
+    assert list(result.chosen) == list(result.penalty == result.groupby("penalty").auc.mean().idxmax())
+    for row in result.itertuples():
+        own = train.loc[order[row.fold :: 5]]
+        exact = ExactBaseline(train.drop(own.index), row.penalty).predict(own)
+        assert (row.row_count, row.positives) == (len(own), own[LABEL].sum())
+        assert row.auc == pytest.approx(pairwise_auc(own[LABEL], exact), abs=0.003)
+        assert row.logloss == pytest.approx(mean_log_loss(own[LABEL], exact), rel=0.01)
+    card = spark.read.parquet(f"{latest_run(spark, str(tmp_path))}/scorecard").toPandas().set_index("feature")
+    refit = ExactBaseline(train, result.penalty[result.chosen].iloc[0])
+    np.testing.assert_allclose(card.weight[["intercept", *refit.terms.index]], refit.coefficients, atol=0.005)
+
+
+def test_cross_validation_needs_each_label_in_every_fold(spark):
+    assert cross_validate(spark.range(99).selectExpr("string(id) AS id", f"int(id < 4) AS {LABEL}")).isEmpty()

@@ -23,6 +23,7 @@ QUERIES = [
     stopping.best_iteration,
     evaluation.rank_normalize,
     evaluation.metrics_by_group,
+    evaluation.calibration_report,
     evaluation.search_rank_weights,
     scoring.mean_blend,
 ]
@@ -45,6 +46,13 @@ def test_no_cross_join_global_window_or_row_by_row_python(spark, odd_dir, plan_o
     assert not re.search(r"Window \[.*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    "query", [evaluation.search_probability_blend, evaluation.search_rank_blend, evaluation.search_rank_weights]
+)
+def test_blend_searches_run_no_python(spark, odd_dir, plan_of, query):
+    assert not re.search("Python|Arrow|Pandas|ExistingRDD", plan_of(query(spark, odd_dir)))
+
+
 @pytest.mark.parametrize("query", [preparation.stratified_split, evaluation.approx_rank_normalize])
 def test_fitted_steps_are_applied_without_a_shuffle(spark, odd_dir, plan_of, query):
     assert "Exchange" not in plan_of(query(spark, odd_dir))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lowtide.functions.scores import clip, mean_score
-from lowtide.operators import blending, metrics, sweeps
+from lowtide.operators import blending, metrics
 from lowtide.operators.ordering import number_rows, top_k
 from lowtide.operators.ranking import rank_normalize
 from lowtide.queries import evaluation
@@ -106,8 +106,7 @@ def test_without_both_classes_there_is_no_auc_and_no_winner(spark, labels):
     assert [row[3:] for row in rows(blending.search_rank_weights(holdout, MODELS))] == [(None, False)] * 36
 
 
-def test_sweep_is_exact_across_many_score_ranges(spark, many_tasks, awkward, monkeypatch):
-    monkeypatch.setattr(sweeps, "ROWS_PER_RANGE", 500)
+def test_blend_search_is_exact_across_many_score_ranges(spark, many_tasks, awkward):
     labels, scores = awkward
     search = blending.search_probability_blend(holdout_of(spark, labels, **scores), "p1", "p3", steps=4)
     for _, w, auc, logloss, *_ in rows(search):

@@ -1,4 +1,4 @@
-"""The boosted models and the whole recipes with their real settings: accuracy, blends and outputs."""
+"""The boosted models and the whole recipes: accuracy, blends and outputs."""
 
 from dataclasses import replace
 
@@ -8,29 +8,40 @@ import pytest
 
 from lowtide import cli
 from lowtide.models import presets
-from lowtide.plans import publishing, recipes
-from lowtide.plans.training import record_learning_curve
+from lowtide.models.ensemble import Ensemble
+from lowtide.plans import publishing, recipes, wallets
+from lowtide.plans.training import record_learning_curve, score_deliveries, train_and_store
 from lowtide.queries import (
     evaluation,
     evaluation_sql,
-    ledger,
     ledger_sql,
     preparation_sql,
     scoring,
     scoring_sql,
+    streams_sql,
     training,
 )
-from lowtide.queries.common import load, load_all
+from lowtide.queries.common import AS_OF, load, load_all
 from lowtide.schema import ID, LABEL
 from lowtide.sources.csv import read_scores
 from lowtide.sources.reports import read_report
 from lowtide.sources.runs import latest_run
 from tests.baseline import ExactBaseline
-from tests.support import expit, mean_log_loss, newton_logistic, pairwise_auc, read_frame, rows, run_sql
+from tests.support import expit, mean_log_loss, newton_logistic, pairwise_auc, read_frame, run_sql
 
 # What two thousand training rows allow; chance is 0.5.
 GOOD_AUC = 0.72
 
+TREES, PATIENCE = 12, 4
+
+
+@pytest.fixture(autouse=True)
+def few_trees(monkeypatch):
+    """The recipes' own settings, but for the hundreds of trees, which take minutes per model."""
+    for configs in (presets.FULL, presets.ENSEMBLE, presets.FAST):
+        for name, config in configs.items():
+            monkeypatch.setitem(configs, name, replace(config, iterations=TREES, patience=config.patience and PATIENCE))
+
 
 def by_id(df):
     return df.toPandas().set_index(df.columns[0]).sort_index()
@@ -108,7 +119,7 @@ def test_fast_recipe_then_evaluating_and_reusing_it(spark, sample_dir, tmp_path)
     assert_blend(result.target_rauc, result[["p1", "p2"]].rank(pct=True).mean(axis=1))
     scores, model, report = (current(spark, tmp_path, name) for name in ("scores", "model", "report"))
     assert read_report(spark, report)["score_ranges"] == result.agg(["min", "max"]).to_dict()
-    assert rows(spark.read.parquet(f"{model}/trees").groupBy("model").count()) == [("p1", 900), ("p2", 1100)]
+    assert [booster.model.getNumTrees for booster in Ensemble.load(spark, model).boosters.values()] == [TREES, TREES]
 
     later, outcomes = f"{tmp_path}/later", f"{sample_dir}/test_outcomes.parquet"
     cli.main(["evaluate", "--scores", scores, "--outcomes", outcomes, "--output", later], spark)
@@ -144,16 +155,28 @@ def test_recipes_refuse_inputs_whose_columns_differ(spark, odd_dir, tmp_path):
 
 
 def test_odd_rows_get_scores_and_equal_rows_equal_ones(spark, odd_dir, tmp_path):
-    configs = {name: replace(config, iterations=20) for name, config in presets.FULL.items()}
     train, test, _ = inputs(odd_dir)
-    result = by_id(recipes.run_full(spark, train, test, test, str(tmp_path), configs=configs))
+    result = by_id(recipes.run_full(spark, train, test, test, str(tmp_path)))
     assert set(result.index) == set(read_frame(odd_dir, "test_snapshots").index)
     assert result.stack(future_stack=True).between(0, 1).all()
     assert result.loc["T1"].tolist() == result.loc["T2"].tolist()
 
 
-def test_fixed_length_booster(spark, sample_dir):
-    assert auc_on_outcomes(by_id(training.fit_boosted(spark, sample_dir)).probability, sample_dir) > GOOD_AUC
+def test_twenty_thousand_rows_give_a_better_booster(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    assert auc_on_outcomes(by_id(training.fit_boosted(spark, data_dir)).probability, data_dir) > 0.79
+
+
+def test_a_stored_model_scores_the_newest_record_of_each_delivered_id(spark, sample_dir, tmp_path):
+    train, lines, dictionary = load_all(spark, sample_dir, "train_snapshots", "snapshot_lines", "column_dictionary")
+    train_and_store(train, f"{tmp_path}/model", presets.ENSEMBLE["p3"])
+    result = by_id(score_deliveries(f"{tmp_path}/model", lines, dictionary, f"{tmp_path}/scored"))
+    newest = run_sql(streams_sql.STREAM_SNAPSHOT_DELIVERIES, sample_dir).to_pandas().set_index(ID).sort_index()
+
+    pd.testing.assert_frame_equal(result[["delivery_id", "line_no"]], newest[["delivery_id", "line_no"]])
+    unseen = newest[LABEL].dropna().drop(read_frame(sample_dir, "train_snapshots").index, errors="ignore")
+    assert result.probability.between(0, 1).all() and pairwise_auc(unseen, result.probability[unseen.index]) > 0.6
+    assert not spark.read.parquet(current(spark, tmp_path / "scored", "quarantine")).isEmpty()
 
 
 @pytest.mark.parametrize("query", [training.fit_boosted_early_stop, training.fit_boosted_subsampled])
@@ -174,8 +197,9 @@ def test_ensemble_members_are_good_and_differ(spark, sample_dir):
 
 
 def test_learning_curve_ends_when_patience_does(spark, sample_dir, tmp_path):
-    curve = by_id(record_learning_curve(load(spark, sample_dir, "train_snapshots"), str(tmp_path)))
-    assert list(curve.index) == list(range(min(curve.valid_auc.idxmax() + 121, 900)))
+    train = load(spark, sample_dir, "train_snapshots")
+    curve = by_id(record_learning_curve(train, str(tmp_path), presets.ENSEMBLE["p3"]))
+    assert list(curve.index) == list(range(min(curve.valid_auc.idxmax() + PATIENCE + 1, TREES)))
     assert curve.learn_logloss.iloc[-1] < curve.learn_logloss.iloc[0] and curve.valid_auc.max() > GOOD_AUC
     logs = {
         name: pd.read_csv(*tmp_path.glob(f"run-*/{name}/*.csv"), sep="\t") for name in ("training_log", "holdout_log")
@@ -184,8 +208,9 @@ def test_learning_curve_ends_when_patience_does(spark, sample_dir, tmp_path):
     np.testing.assert_allclose(logs["holdout_log"].AUC, curve.valid_auc)
 
 
-def test_customers_with_low_balances_score_higher_straight_from_the_ledger(spark, sample_dir):
-    result = by_id(ledger.ledger_to_scores(spark, sample_dir))
+def test_customers_with_low_balances_score_higher_straight_from_the_ledger(spark, sample_dir, tmp_path):
+    tables = load_all(spark, sample_dir, "wallet_txns", "wallet_profiles", "train_snapshots")
+    result = by_id(wallets.train_and_score_wallets(*tables, AS_OF, str(tmp_path), presets.FAST["p1"]))
     by_balance = run_sql(
         f"FROM ({ledger_sql.DAILY_AVG_BALANCE}) WHERE month_index = 1 ORDER BY daily_avg_bal", sample_dir
     )

@@ -17,7 +17,7 @@ from lowtide.queries.streams import SCHEMAS
 from lowtide.schema import ID, LABEL, LEDGER_SCHEMA, snapshot_schema
 from lowtide.sources.versioned import VersionedTable
 from lowtide.streaming import runner, scores, snapshots, wallets
-from tests.support import assert_same_table, rows, run_sql
+from tests.support import assert_same_table, rows, run_sql, unreadable
 
 ARRIVALS = 3
 
@@ -70,8 +70,11 @@ def test_wallet_balance(spark, feed, odd_dir):
     assert_same_table(result, run_sql(streams_sql.STREAM_WALLET_BALANCE, odd_dir))
 
 
-def test_activity_rate(feed, odd_dir):
-    assert_same_table(feed(wallets.activity_rate, "wallet_txns"), run_sql(streams_sql.STREAM_ACTIVITY_RATE, odd_dir))
+def test_activity_rate(spark, feed, odd_dir, tmp_path):
+    result = feed(wallets.activity_rate, "wallet_txns")
+    assert_same_table(result, run_sql(streams_sql.STREAM_ACTIVITY_RATE, odd_dir))
+    oldest_span, _ = min(VersionedTable(spark, str(tmp_path / "out" / "active_days")).partitions())
+    assert (result.first().window_end - date(1970, 1, 1)).days - 32 * oldest_span < 90 + 32
 
 
 def test_idle_customers_fade_as_the_window_moves(spark, tmp_path):
@@ -97,7 +100,7 @@ def test_deliveries_whose_header_comes_late(spark, feed, odd_dir, tmp_path):
     compact = result.select(ID, *compact_features(snapshot_schema()), LABEL, *VERSION_ORDER)
     assert_same_table(compact, run_sql(streams_sql.STREAM_SNAPSHOT_DELIVERIES, odd_dir))
 
-    set_aside = snapshots.set_aside_lines(spark, str(tmp_path / "out")).select(*LINE_KEY)
+    set_aside = VersionedTable(spark, str(tmp_path / "out" / "quarantine")).read().select(*LINE_KEY)
     assert rows(set_aside) == [(2, line) for line in range(6, 12)] + [(3, 1), (3, 2), (4, 2), (8, 2), (9, 2)]
 
 
@@ -126,6 +129,25 @@ def test_outcome_metrics(feed, odd_dir):
     assert_same_table(result, run_sql(streams_sql.STREAM_OUTCOME_METRICS, odd_dir))
 
 
+def test_a_one_row_batch_touches_only_its_own_bucket(spark, tmp_path):
+    def run(log, outcomes):
+        streams = []
+        for name, made in (("model_scores", log), ("test_outcomes", outcomes)):
+            spark.createDataFrame(made, SCHEMAS[name]).write.mode("append").parquet(str(tmp_path / name))
+            streams.append(runner.read_stream(spark, str(tmp_path / name), SCHEMAS[name]))
+        return scores.outcome_metrics(*streams, str(tmp_path / "out")).finish().first()
+
+    ids, first, later = [str(number) for number in range(100)], datetime(2025, 1, 1), datetime(2025, 1, 2)
+    run([(key, "p1", 0.9, first) for key in ids], [(key, 1, first) for key in ids])
+    known = VersionedTable(spark, str(tmp_path / "out" / "known"))
+    own = known.read(partitions=known.partitions_of(known.read().where("id = '7'"))).inputFiles()
+    with unreadable(Path(file.removeprefix("file:")) for file in known.read().inputFiles() if file not in own):
+        totals = run([("7", "p1", 0.1, later)], [])
+
+    assert (totals.matched, totals.true_pos, totals.false_neg) == (100, 99, 1)
+    assert len(list(tmp_path.glob("out/known/0000000001-*/*=*"))) == 1
+
+
 def test_with_an_interval_a_job_keeps_running_until_it_is_stopped(spark, tmp_path):
     def post(score: float, day: int) -> None:
         entry = spark.createDataFrame([("a", "p1", score, datetime(2025, 1, day))], SCHEMAS["model_scores"])
