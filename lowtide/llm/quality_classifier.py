@@ -14,18 +14,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.llm.batches import Columns, map_texts, pieces, sum_over_tasks
 from lowtide.llm.documents import DOC_ID, TEXT, labelled_sample
-from lowtide.llm.words import Words, is_white_space, owners, sums
+from lowtide.llm.words import Words, as_lists, bounds_of, owners, sums
 from lowtide.runtime.session import ship_with_tasks
 from lowtide.runtime.workspace import TemporaryCheckpoint
 
 ship_with_tasks(__name__)
 
 _CLASSES = 2
+# A word that repeats the one before it is read as this one bucket, since a mean cannot see word order.
+_DITTO = 0
+# So many zero vectors join every mean, which keeps the model from being sure about a text of a few words.
+_PADDING = 100
 # 2**32 divided by the golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint32(2654435761)
 
@@ -61,14 +66,15 @@ class ClassifierConfig:
     def features(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The buckets of all words with their bounds by text, and then those of each length of n-gram."""
         words = Words(texts)
-        yield (words.hashes() >> 64 - self.bucket_bits).astype(np.uint32), words.bounds
+        hashes = words.hashes()
+        is_new = np.diff(hashes, prepend=~hashes[:1]) != 0
+        is_new[words.bounds[:-1][words.counts > 0]] = True
+        yield np.where(is_new, hashes >> 64 - self.bucket_bits, _DITTO).astype(np.uint32), words.bounds
 
-        # Every text is put between two line feeds, and all white space is read as the edge of a word.
-        framed = [f"\n{text}\n" for text in texts.to_pylist()]
+        spelled = pc.binary_join(as_lists(words.strings().filter(is_new), bounds_of(sums(is_new, words.bounds))), " ")
+        framed = [f" {text} " for text in spelled.to_pylist()]
         codes = np.frombuffer("".join(framed).encode("utf-32-le"), np.uint32)
-        text_bounds = np.cumsum([0, *map(len, framed)])
-        in_word = ~is_white_space(codes)
-        codes = np.where(in_word, codes, ord(" "))
+        text_bounds, in_word = np.cumsum([0, *map(len, framed)]), codes != ord(" ")
         hashes, within_word = codes * _MULTIPLIER, in_word
         for length in range(1, self.max_gram + 1):
             if length >= self.min_gram:
@@ -87,7 +93,7 @@ class ClassifierConfig:
         keys, counts = np.unique(np.concatenate(keys), return_counts=True)
         cuts = np.searchsorted(keys, np.arange(1, len(texts)) << self.bucket_bits)
         parts = zip(np.split(keys % (1 << self.bucket_bits), cuts), np.split(counts.astype(np.float32), cuts))
-        return [(buckets, own / max(own.sum(), 1)) for buckets, own in parts]
+        return [(buckets, own / (own.sum() + _PADDING)) for buckets, own in parts]
 
 
 @dataclass(frozen=True)
@@ -140,7 +146,7 @@ def score_quality(docs: DataFrame, model: QualityClassifier) -> DataFrame:
         for buckets, bounds in config.features(texts):
             total += sums(evidence.take(buckets), bounds)
             count += np.diff(bounds)
-        return [np.exp(-np.logaddexp(0, -(total / np.maximum(count, 1) + bias)))]
+        return [np.exp(-np.logaddexp(0, -(total / (count + _PADDING) + bias)))]
 
     return map_texts(docs, [DOC_ID], score, "score double")
 
