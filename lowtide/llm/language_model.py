@@ -48,9 +48,9 @@ class LanguageModelConfig:
     Attributes:
         states: Hidden states. With one, the model is the smoothed unigram model.
         iterations: Baum-Welch passes, each over all training texts.
-        own_symbols: How many of the most frequent words are symbols of their own.
+        own_symbols: At most so many of the most frequent words are symbols of their own.
         classes: Symbols that all other words share.
-        head_words: How many words tasks can look up without a join. This changes no result.
+        head_words: The most words that tasks can look up without a join. This changes no result.
         seed: Chooses the starting emissions.
     """
 
@@ -145,14 +145,15 @@ class _Head:
             totals[symbol], distinct[symbol] = total, words
 
         short = vocabulary.where(F.octet_length("token").between(1, _MAX_HEAD_WORD_BYTES))
-        top = short.orderBy(F.desc("n"), "token").limit(config.head_words).toArrow()
+        head_floor, own_floor = _count_floors(short, [config.head_words, config.own_symbols])
+        top = short.where(F.col("n") > head_floor).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
         counts, symbols = top["n"].to_numpy(), top["class_symbol"].to_numpy().copy()
 
         # A symbol's mass is the sum of its words' smoothed counts. Each class also holds an unseen word.
         masses = totals + SMOOTHING * distinct
         masses[0] = totals[0] + SMOOTHING
         masses[1 : 1 + config.classes] += SMOOTHING
-        own = counts[: config.own_symbols] + SMOOTHING
+        own = counts[counts > own_floor] + SMOOTHING
         masses -= np.bincount(symbols[: len(own)], own, len(masses))
         masses = np.concatenate([masses[: 1 + config.classes], own])
         symbols[: len(own)] = 1 + config.classes + np.arange(len(own))
@@ -183,6 +184,13 @@ class _Head:
         )
 
 
+def _count_floors(vocabulary: DataFrame, sizes: list[int]) -> list[int]:
+    """For each size, the lowest count that no more than so many words exceed. Only distinct counts are sorted."""
+    tallies = vocabulary.groupBy("n").count().orderBy(F.desc("n")).limit(max(sizes) + 1).toArrow()
+    floors = np.append(tallies["n"].to_numpy(), 0)
+    return floors[np.searchsorted(np.cumsum(tallies["count"].to_numpy()), sizes, "right")].tolist()
+
+
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Rows of similar length, which share their time steps, with their flat symbols and bounds."""
     for batch in batches:
