@@ -6,8 +6,8 @@ the links are closed into components, and all paragraphs of a component but the
 A passage pasted into the middle of other paragraphs leaves them dissimilar, so an exact check follows.
 It removes every window of ``min_words`` words that an earlier document holds too. Windows are not
 shuffled one by one. Each has an *anchor*, the lowest hash of its phrases (Schleimer et al., 2003), and
-neighbours with one anchor travel as a single row. Only where the runs of an anchor differ, which is at
-the edges of shared passages, are single windows compared.
+neighbours with one anchor travel as a single row. A run that an earlier document holds goes whole. Only
+where the runs of an anchor differ, which is at the edges of shared passages, are single windows compared.
 """
 
 from __future__ import annotations
@@ -71,12 +71,22 @@ def remove_repeated_passages(
     paragraphs = _later_paragraphs(named, min_words, minhash).withColumn("is_paragraph", F.lit(True))
     with CorpusScratch(docs) as scratch:
         spans = paragraphs.union(_later_windows(named, min_words, scratch).withColumn("is_paragraph", F.lit(False)))
-        lists = [F.collect_list(column).alias(f"{column}s") for column in ("start", "end")]
-        removals = checkpointed(spans.groupBy("key").agg(*lists, F.count_if("is_paragraph").alias("paragraphs")))
+        removals = checkpointed(_merged_by_document(spans))
     joined = join_lookup(texts, removals, ["key"], TEXT).select("key.id", TEXT, "starts", "ends", "paragraphs")
     return joined.mapInArrow(partial(_cut_texts, to_arrow_schema(StructType.fromDDL(_RESULT))), _RESULT)
 
 
+def _merged_by_document(spans: DataFrame) -> DataFrame:
+    """For each ``key`` the ``starts`` and ``ends`` of the union of its spans, and how many were ``paragraphs``."""
+    ascending = [F.sort_array(F.collect_list(column)).alias(f"{column}s") for column in ("start", "end")]
+    return spans.groupBy("key").agg(*ascending, F.count_if("is_paragraph").alias("paragraphs")).selectExpr(
+        "key",
+        "filter(starts, (start, n) -> coalesce(get(ends, n - 1) < start, true)) AS starts",
+        "filter(ends, (end, n) -> coalesce(get(starts, n + 1) > end, true)) AS ends",
+        "paragraphs",
+    )
+
+
 def _later_paragraphs(texts: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
     """``key`` and the bytes from ``start`` to ``end`` of each paragraph that is not the first of its component."""
     with CorpusScratch(texts) as scratch:
@@ -106,14 +116,16 @@ def _later_windows(texts: DataFrame, width: int, scratch: CorpusScratch) -> Data
     runs = scratch.table(explode_texts(texts, ["key"], partial(_anchored_runs, width), schema))
     totals = {"origin": F.min("key.id"), "last": F.max("key.id"), "low": F.min("digest"), "high": F.max("digest")}
     shared = with_group_totals(runs, "anchor", **totals).where("origin < last")
-    shared = scratch.shuffled(shared.selectExpr("key", "anchor", "start", "end", "origin", "low = high AS alike"))
+    shared = scratch.shuffled(shared.selectExpr("key", "anchor", "digest", "start", "end", "low < high AS varies"))
+    traced = scratch.shuffled(with_group_totals(shared, "digest", origin=F.min("key.id")))
 
-    unclear = scratch.shuffled(shared.where("NOT alike").groupBy("key").agg(F.collect_set("anchor").alias("anchors")))
+    variants = traced.where("varies AND key.id = origin")
+    unclear = scratch.table(variants.groupBy("key").agg(F.collect_set("anchor").alias("anchors")))
     reread = join_lookup(texts, unclear, ["key"], TEXT, "inner")
     singles = reread.mapInArrow(partial(_single_windows, width), f"{_KEY}, digest bigint, start bigint, end bigint")
     windows = with_group_totals(scratch.table(singles), "digest", origin=F.min("key.id"))
     columns = ["key", "start", "end", "origin"]
-    return shared.where("alike").select(columns).union(windows.select(columns)).where("key.id > origin").drop("origin")
+    return traced.select(columns).union(windows.select(columns)).where("key.id > origin").drop("origin")
 
 
 class _Windows(NamedTuple):
@@ -172,8 +184,8 @@ def _cut(text: bytes, starts: list[int], ends: list[int]) -> tuple[bytes, int, l
     What stood on both sides of a cut is joined by a line feed if one bordered on the cut, else by a space.
     """
     edges = [0]
-    for start, end in zip(sorted(starts), sorted(ends)):
-        if len(edges) > 1 and (start <= edges[-1] or _BLANK.fullmatch(text, edges[-1], start)):
+    for start, end in zip(starts, ends):
+        if len(edges) > 1 and _BLANK.fullmatch(text, edges[-1], start):
             edges[-1] = end
         else:
             edges += [start, end]
