@@ -20,6 +20,10 @@ ship_with_tasks(__name__)
 # Work arrays take many times the size of their text, and at this size they still fit the processor's cache.
 PIECE_BYTES = 1 << 20
 
+# Spark's own limit lets a batch of documents reach tens of megabytes, held both in the JVM and in Python.
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 
@@ -54,7 +58,12 @@ def explode_texts(
     schema: str,
     max_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
-    """Like ``map_texts`` for any number of rows per text: the kernel's first column says which text each is of."""
+    """Like ``map_texts`` for any number of rows per text: the kernel's first column says which text each is of.
+
+    Unless the session limits the bytes of an Arrow batch itself, this sets that limit to ``BATCH_BYTES``.
+    """
+    if docs.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        docs.sparkSession.conf.set(_BATCH_LIMIT, BATCH_BYTES)
     inputs = docs.select(*carry, whole_text().alias(TEXT))
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)

@@ -31,7 +31,7 @@ ship_with_tasks(__name__)
 TOKEN_IDS = "token_ids"
 
 # Larger pieces hold more repeats of each word, which is merged only once.
-_PIECE_BYTES = 6 << 20
+_PIECE_BYTES = 3 << 20
 
 _SINGLE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lowtide.llm.batches import Columns, map_texts, pieces, stretches, sum_over_tasks
+from lowtide.llm.batches import BATCH_BYTES, Columns, map_texts, pieces, stretches, sum_over_tasks
 from lowtide.llm.documents import DOC_ID, TEXT, whole_text
 from lowtide.llm.hmm import HiddenMarkovModel
 from lowtide.llm.words import Words, as_lists, bounds_of, flat_bytes, hash_spans, sums
@@ -37,7 +37,6 @@ SMOOTHING = 0.1
 _END = ""
 _ENDING_BYTES = 3
 _MAX_HEAD_WORD_BYTES = 64
-_PIECE_BYTES = 8 << 20
 _TOKENS_AT_ONCE = 400_000
 
 
@@ -90,7 +89,7 @@ def score_language(
         vocabulary = scratch.table(_vocabulary(texts.where("NOT held_out"), config))
         head = _Head.of(vocabulary, config)
         schema = "symbols binary, n_tokens bigint, n_known bigint, log_counts double, rare array<string>"
-        encoded = map_texts(texts, [DOC_ID, "held_out"], head.encode, schema, _PIECE_BYTES)
+        encoded = map_texts(texts, [DOC_ID, "held_out"], head.encode, schema, BATCH_BYTES)
         encoded = scratch.table(encoded.withColumn("row", F.monotonically_increasing_id()))
 
         model = HiddenMarkovModel.initial(head.masses, config.states, config.seed)
@@ -117,7 +116,7 @@ def _vocabulary(texts: DataFrame, config: LanguageModelConfig) -> DataFrame:
     """Every ``token`` with its ``class_symbol`` and its count ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, _PIECE_BYTES):
+        for piece in pieces(batches, BATCH_BYTES):
             tokens, counts = pc.value_counts(_tokens(piece[TEXT])[0]).flatten()
             columns = [tokens, _class_symbols(tokens, config.classes), counts]
             yield pa.RecordBatch.from_arrays(columns, ["token", "class_symbol", "n"])
