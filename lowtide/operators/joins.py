@@ -27,15 +27,22 @@ def join_lookup(
 ) -> DataFrame:
     """Join many rows to a lookup table whose size is not known in advance.
 
-    The lookup is measured first and broadcast if it is small. Otherwise both sides are shuffled, and
-    the rows of busy keys, and those with a null key, are dealt out over several tasks by the hash of
-    ``spread_by``. The lookup is read twice, so store it first if it is expensive.
+    The lookup is measured first and broadcast if it is small. Otherwise this is a ``salted_join``.
+    The lookup is read twice, so store it first if it is expensive.
     """
-    keys = list(keys)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), keys, how)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a table, measured by a pass over all its rows, is small enough to send to every executor."""
+    return (df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
+    """Shuffle both sides, dealing the rows of busy and of null keys over several tasks by the hash of ``spread_by``."""
+    keys = list(keys)
     tasks_per_key = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_tasks"))
     busy = F.broadcast(checkpointed(tasks_per_key.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(MAX_SALTED_KEYS)))
     tasks = F.coalesce("_tasks", F.lit(1))
