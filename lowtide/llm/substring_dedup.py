@@ -31,8 +31,8 @@ from lowtide.llm.groups import with_group_totals
 from lowtide.llm.minhash import MinHash
 from lowtide.llm.near_dedup import similar_groups
 from lowtide.llm.scratch import CorpusScratch
+from lowtide.llm.text_joins import join_texts
 from lowtide.llm.words import Words, slide, sums
-from lowtide.operators.joins import join_lookup
 from lowtide.runtime.session import ship_with_tasks
 from lowtide.runtime.workspace import checkpointed
 
@@ -72,7 +72,7 @@ def remove_repeated_passages(
     with CorpusScratch(docs) as scratch:
         spans = paragraphs.union(_later_windows(named, min_words, scratch).withColumn("is_paragraph", F.lit(False)))
         removals = checkpointed(_merged_by_document(spans))
-    joined = join_lookup(texts, removals, ["key"], TEXT).select("key.id", TEXT, "starts", "ends", "paragraphs")
+    joined = join_texts(texts, removals, "key", TEXT).select("key.id", TEXT, "starts", "ends", "paragraphs")
     return joined.mapInArrow(partial(_cut_texts, to_arrow_schema(StructType.fromDDL(_RESULT))), _RESULT)
 
 
@@ -121,7 +121,7 @@ def _later_windows(texts: DataFrame, width: int, scratch: CorpusScratch) -> Data
 
     variants = traced.where("varies AND key.id = origin")
     unclear = scratch.table(variants.groupBy("key").agg(F.collect_set("anchor").alias("anchors")))
-    reread = join_lookup(texts, unclear, ["key"], TEXT, "inner")
+    reread = join_texts(texts, unclear, "key", TEXT, "inner")
     singles = reread.mapInArrow(partial(_single_windows, width), f"{_KEY}, digest bigint, start bigint, end bigint")
     windows = with_group_totals(scratch.table(singles), "digest", origin=F.min("key.id"))
     columns = ["key", "start", "end", "origin"]
