@@ -28,6 +28,7 @@ from lowtide.llm.documents import DOC_ID, TEXT, keep_chosen, whole_text
 from lowtide.llm.groups import with_group_totals
 from lowtide.llm.minhash import MinHash, set_digests
 from lowtide.llm.scratch import CorpusScratch
+from lowtide.llm.text_joins import join_texts
 from lowtide.llm.words import as_lists
 from lowtide.operators.joins import join_lookup
 from lowtide.runtime.session import ship_with_tasks, shuffle_partitions
@@ -160,7 +161,7 @@ def _links_within_cells(cells: DataFrame, texts: DataFrame, minhash: MinHash, sc
         while some := list(islice(found, _LINKS_PER_BATCH)):
             yield pa.RecordBatch.from_arrays(list(np.array(some, np.int64).T), ["id", "other"])
 
-    filled = join_lookup(texts, scratch.table(cells), ["id"], TEXT, "inner")
+    filled = join_texts(texts, scratch.table(cells), "id", TEXT, "inner")
     sent = filled.select(*_CELL, "component", whole_text().alias(TEXT))
     together = sent.repartition(shuffle_partitions(texts.sparkSession), *_CELL).sortWithinPartitions(*_CELL)
     return together.mapInArrow(compare, "id bigint, other bigint")
