@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lowtide.llm.documents import DOC_ID, TEXT, WHITE_SPACE, edition, keep_chosen, whole_text
 from lowtide.llm.groups import with_group_totals
 from lowtide.llm.scratch import CorpusScratch
-from lowtide.operators.joins import join_lookup
+from lowtide.llm.text_joins import join_texts
 from lowtide.runtime.workspace import checkpointed
 
 SALTS = 64
@@ -56,7 +56,7 @@ def _verdicts(docs: DataFrame, salts: int) -> DataFrame:
         alone = counted.where("group_size = 1").withColumns({"keep_id": F.col("key.id"), "kept": F.lit(True)})
 
         suspects = scratch.shuffled(counted.where("group_size > 1").select("key", "digest").distinct())
-        copies = join_lookup(docs.select(edition().alias("key"), TEXT), suspects, ["key"], TEXT, "inner")
+        copies = join_texts(docs.select(edition().alias("key"), TEXT), suspects, "key", TEXT, "inner")
         local = scratch.table(_local_groups(copies))
         return checkpointed(alone.unionByName(_members(local, _winners(local, salts))))
 
