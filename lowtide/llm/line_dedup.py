@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lowtide.llm.documents import DOC_ID, TEXT, WHITE_SPACE, edition, whole_text
 from lowtide.llm.groups import with_group_totals
-from lowtide.operators.joins import join_lookup
+from lowtide.llm.text_joins import join_texts
 from lowtide.runtime.workspace import Scratch, checkpointed
 
 WINDOW_LINES = 3
@@ -38,7 +38,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
         covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))
         removals = checkpointed(later.groupBy("key").agg(F.sort_array(covered).alias("removed_lines")))
 
-    joined = join_lookup(texts, removals, ["key"], TEXT).withColumns(
+    joined = join_texts(texts, removals, "key", TEXT).withColumns(
         {"lines": F.split(TEXT, "\n"), "removed_lines": F.coalesce("removed_lines", F.array())}
     )
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
