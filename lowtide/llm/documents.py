@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lowtide.operators.joins import join_lookup
+from lowtide.llm.text_joins import join_texts
 from lowtide.runtime.workspace import checkpointed
 
 DOC_ID = "doc_id"
@@ -53,7 +53,7 @@ def keep_chosen(docs: DataFrame, verdicts: DataFrame, key: Column) -> DataFrame:
     tallies = verdicts.groupBy("key").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     affected = checkpointed(tallies.where("key IS NOT NULL AND (NOT kept OR n > 1)").drop("n"))
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    judged = join_lookup(rows, affected, ["key"], spread_by=f"row.{DOC_ID}")
+    judged = join_texts(rows, affected, "key", spread_by=f"row.{DOC_ID}")
     untouched = judged.where("kept IS NULL").select("row.*")
     if affected.where("kept").isEmpty():
         return untouched

@@ -23,7 +23,7 @@ from lowtide.llm.alignment import common_positions
 from lowtide.llm.batches import Columns, map_texts, pieces
 from lowtide.llm.documents import TEXT, edition, whole_text
 from lowtide.llm.html_lines import Line, read_lines
-from lowtide.operators.joins import join_lookup
+from lowtide.llm.text_joins import join_texts
 from lowtide.runtime.session import ship_with_tasks, shuffle_partitions
 from lowtide.runtime.workspace import Scratch, checkpointed
 
@@ -56,7 +56,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         differences = paired.mapInArrow(_difference, schema).where(F.size("shared") > 0)
         templates = checkpointed(differences.groupBy("key").agg(F.max("shared").alias("shared")))
 
-    joined = join_lookup(rows, templates, ["key"], TEXT).select("page_id", "url", TEXT, "shared")
+    joined = join_texts(rows, templates, "key", TEXT).select("page_id", "url", TEXT, "shared")
     counts = dict.fromkeys(_COUNTS, F.lit(0).cast("long"))
     return joined.mapInArrow(_assemble, joined.drop("shared").withColumns(counts).schema)
 
