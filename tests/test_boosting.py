@@ -92,6 +92,18 @@ def test_early_stopping_keeps_the_first_best_iteration_of_an_exact_curve(spark,
     assert losses[booster.best_iteration] == pytest.approx(mean_log_loss(LABELS[few], probabilities(booster, learn)))
 
 
+def test_rows_that_share_an_id_or_lack_one_keep_their_own_stages(spark):
+    booster, few = fit_booster(problem(spark, ~HELD_OUT), SHORT), problem(spark, np.arange(ROWS) < 30)
+    holdout = few.union(few).selectExpr(f"nullif({ID} % 3, 0) AS {ID}", LABEL, "features")
+    stages = booster.staged(holdout, SHORT.iterations)
+    for iteration in range(SHORT.iterations):
+        expected = replace(booster, best_iteration=iteration).transform(holdout, "score").select(ID, LABEL, "score")
+        assert rows(stages.where(f"iter = {iteration}").drop("iter")) == rows(expected)
+
+    plan = stages._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate")]
+
+
 def test_patience_counts_from_the_first_best():
     assert find_stop([0.6, 0.7, 0.7, 0.68, 0.9], patience=2) == (1, 3)
     assert find_stop([0.6, 0.7, 0.69, 0.71], patience=2) == (3, None)
