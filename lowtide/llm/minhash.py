@@ -46,6 +46,11 @@ class MinHash:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_rows) < 1:
             raise ValueError("The threshold must lie in (0, 1], and shingles and bands cannot be empty.")
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold in whole numbers, for comparisons without rounding."""
+        return Fraction(str(self.threshold)).limit_denominator()
+
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ascending, distinct shingle hashes of each text, and their bounds."""
         words = Words(pc.ascii_lower(texts))
@@ -91,8 +96,7 @@ class MinHash:
         Texts that are already connected are not compared. Signatures rule out most other pairs, and the
         full sets decide about the rest, likeliest first.
         """
-        needed = self._min_agreement()
-        ratio = Fraction(str(self.threshold)).limit_denominator()
+        needed, ratio = self._min_agreement(), self.ratio
         merged = np.array(components)
         for text in range(1, len(merged)):
             others = np.flatnonzero(merged[:text] != merged[text])

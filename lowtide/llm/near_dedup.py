@@ -5,10 +5,12 @@
    *circle*, so two texts that collide in any band are together in a circle.
 3. The texts of a circle meet in a task, which checks signatures and then full sets, and returns at most
    one link per text. Pairs are never listed.
-4. A circle too large for one task is dealt into overlapping blocks, which connects a crowd of near
-   copies with linear work. Only the texts left outside its largest component then meet all its other
-   texts, block by block, so no link is lost.
-5. Large-star and small-star steps turn the links into components.
+4. A circle too large for one task is dealt into overlapping blocks that all hold its most typical text,
+   which connects a crowd of near copies with linear work. Only the texts left outside its largest
+   component then meet all its other texts, block by block, so no link is lost.
+5. Where those outsiders are many, the texts are first filed anew under their rarest shingles, one of
+   which any two similar texts share (Xiao et al., 2008). Texts that merely resemble a crowd drop out.
+6. Large-star and small-star steps turn the links into components.
 """
 
 from __future__ import annotations
@@ -19,17 +21,17 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lowtide.llm.batches import Columns, map_texts, pieces
+from lowtide.llm.batches import Columns, explode_texts, map_texts, pieces
 from lowtide.llm.components import connected_components
 from lowtide.llm.documents import DOC_ID, TEXT, keep_chosen, whole_text
 from lowtide.llm.groups import with_group_totals
 from lowtide.llm.minhash import MinHash, set_digests
 from lowtide.llm.scratch import CorpusScratch
 from lowtide.llm.text_joins import join_texts
-from lowtide.llm.words import as_lists
+from lowtide.llm.words import as_lists, owners
 from lowtide.operators.joins import join_lookup
 from lowtide.runtime.session import ship_with_tasks, shuffle_partitions
 from lowtide.runtime.workspace import checkpointed
@@ -41,6 +43,7 @@ BLOCK_TEXTS = 256
 _SHINGLES_PER_PLACE = 4_000
 _LINKS_PER_BATCH = 10_000
 _CELL = ("circle", "block", "partner_block")
+_MEMBER = ("circle", "id", "component", "places")
 
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
@@ -80,7 +83,8 @@ def similar_groups(
 
     crowded = members.where(F.col("circle_places") > block_texts)
     if not crowded.isEmpty():
-        cells = _outsider_cells(scratch.shuffled(_with_component(crowded, components)), block_texts, scratch)
+        crowded = scratch.shuffled(_with_component(crowded, components))
+        cells = _outsider_cells(_unsettled(crowded, texts, minhash, block_texts, scratch), block_texts, scratch)
         missed = scratch.shuffled(_links_within_cells(cells, texts, minhash, scratch))
         if not missed.isEmpty():
             components = connected_components(components.union(missed), scratch)
@@ -98,37 +102,112 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _circles(sketches: DataFrame, scratch: CorpusScratch) -> DataFrame:
-    """``circle`` and ``id`` of all colliding texts, with the ``places`` each takes and their sum ``circle_places``."""
+    """``circle`` and ``id`` of all colliding texts, with the ``places`` each takes and their sum ``circle_places``.
+
+    ``collisions`` adds up the sizes of the text's buckets in the circle.
+    """
     places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
     filed = sketches.select("id", places, F.explode("buckets").alias("bucket"))
-    colliding = with_group_totals(filed, "bucket", circle=F.min("id"), last=F.max("id")).where("circle < last")
-    members = scratch.shuffled(colliding.select("circle", "id", "places").distinct())
+    totals = {"circle": F.min("id"), "last": F.max("id"), "size": F.count("*")}
+    colliding = with_group_totals(filed, "bucket", **totals).where("circle < last")
+    members = scratch.shuffled(colliding.groupBy("circle", "id", "places").agg(F.sum("size").alias("collisions")))
     return scratch.shuffled(with_group_totals(members, "circle", circle_places=F.sum("places")))
 
 
 def _overlapping_cells(members: DataFrame, block_texts: int) -> DataFrame:
-    """A small circle is one cell. Each text of a large one joins two cells at random, which ties them together."""
+    """A small circle is one cell. Each text of a large one joins two cells at random, which ties them together.
+
+    The text with the most collisions joins them all, as edited copies may be similar only to their original.
+    """
     size = F.col("circle_places")
     blocks = F.when(size <= block_texts, 1).otherwise(F.ceil(2 * size / block_texts))
     joined = F.explode(F.array_distinct(F.array(_random_block(blocks, 1), _random_block(blocks, 2))))
-    cells = members.select("id", F.col("id").alias("component"), "circle", joined.alias("block"))
-    return cells.withColumn("partner_block", F.col("block"))
+    crowded = members.where(size > block_texts).withColumn("total", F.sum("collisions").over(Window.partitionBy("id")))
+    typical = crowded.groupBy("circle", size).agg(F.max(F.struct("total", "id"))["id"].alias("id"))
+    everywhere = typical.select("id", "circle", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    cells = members.select("id", "circle", joined.alias("block")).union(everywhere)
+    return cells.withColumns({"component": F.col("id"), "partner_block": F.col("block")})
+
+
+def _unsettled(
+    crowded: DataFrame, texts: DataFrame, minhash: MinHash, block_texts: int, scratch: CorpusScratch
+) -> DataFrame:
+    """Circles that hold every link still missing in the crowded ones, never between two texts ``in_core``."""
+    members = _with_core(crowded, F.array("component"), scratch)
+    few, many = members.where(F.col("outer_places") <= block_texts), members.where(F.col("outer_places") > block_texts)
+    if many.isEmpty():
+        return few.select(*_MEMBER, "in_core")
+
+    crowd = scratch.shuffled(many.groupBy("id", "component").agg(F.max("places").alias("places")))
+    filed = _by_rare_shingles(join_texts(texts, crowd, "id", TEXT, "inner"), minhash, scratch)
+    # Guests need not meet each other any more than the texts of a component, so they make one more part: null.
+    buckets = _with_core(filed, F.expr("if(is_guest, array(component, NULL), array(component))"), scratch)
+    buckets = scratch.shuffled(buckets.select(*_MEMBER, "in_core").withColumnRenamed("circle", "bucket"))
+    circles = with_group_totals(buckets, "bucket", circle=F.min(F.when(~F.col("in_core"), F.col("id"))))
+    narrowed = circles.groupBy(*_MEMBER).agg(F.bool_and("in_core").alias("in_core"))
+    return scratch.shuffled(few.select(*_MEMBER, "in_core").union(narrowed))
+
+
+def _with_core(members: DataFrame, parts: Column, scratch: CorpusScratch) -> DataFrame:
+    """Add whether one of a text's ``parts`` is its circle's largest, as ``in_core``, and the ``outer_places``.
+
+    Circles without a text outside that core are left out.
+    """
+    sizes = members.select("circle", "places", F.posexplode(parts).alias("number", "part")).groupBy("circle", "part")
+    sizes = sizes.agg(F.sum("places").alias("places"), F.expr("sum(if(number = 0, places, 0)) AS counted_once"))
+    cores = sizes.groupBy("circle").agg(
+        F.max(F.struct("places", "part"))["part"].alias("core"),
+        (F.sum("counted_once") - F.max("places")).alias("outer_places"),
+    )
+    joined = join_lookup(members, scratch.shuffled(cores.where("outer_places > 0")), ["circle"], "id", "inner")
+    return joined.withColumn("in_core", F.exists(parts, lambda part: part.eqNullSafe(F.col("core"))))
+
+
+def _by_rare_shingles(texts: DataFrame, minhash: MinHash, scratch: CorpusScratch) -> DataFrame:
+    """File the texts so that any two similar ones share a ``circle`` in which the smaller is no guest.
+
+    Such a circle stands for the rarest shingle that the two share and for the size of the smaller. They can
+    share only the ``rest`` of their shingles from that one on, and a text joins only where that is enough.
+    """
+
+    def listed(batch: pa.Array) -> Columns:
+        shingles, bounds = minhash.shingle_sets(batch)
+        origins = owners(np.diff(bounds))
+        return origins, shingles.view(np.int64), np.diff(bounds)[origins]
+
+    def may_link(other_size: str) -> Column:
+        union = F.col("size") + F.col(other_size) - F.col("rest")
+        return F.col("rest") * minhash.ratio.denominator >= union * minhash.ratio.numerator
+
+    carried = ["id", "component", "places", F.xxhash64(TEXT).alias("text_hash")]
+    shingles = scratch.table(explode_texts(texts, carried, listed, "shingle bigint, size bigint"))
+    commonest_first = Window.partitionBy("id", "text_hash").orderBy(F.desc("holders"), "shingle")
+    counted = with_group_totals(shingles, "shingle", holders=F.count("*"))
+    ranked = counted.withColumn("rest", F.dense_rank().over(commonest_first).cast("long"))
+    rare = scratch.shuffled(ranked.where((F.col("holders") > 1) & may_link("rest")).drop("text_hash", "holders"))
+    sizes = rare.groupBy("shingle").agg(
+        F.collect_set(F.when(may_link("size"), F.col("size"))).alias("sizes"),
+        (F.min("component") < F.max("component")).alias("is_mixed"),
+    )
+    hosts = scratch.shuffled(sizes.where("is_mixed").select("shingle", F.explode("sizes").alias("host_size")))
+    filed = join_lookup(rare, hosts, ["shingle"], "id", "inner").where("host_size <= size")
+    filed = filed.withColumn("rest", F.least("rest", "host_size")).where(may_link("host_size"))
+    named = filed.withColumns({"circle": F.xxhash64("shingle", "host_size"), "is_guest": F.expr("host_size < size")})
+    return scratch.shuffled(named.select(*_MEMBER, "is_guest"))
 
 
 def _outsider_cells(members: DataFrame, block_texts: int, scratch: CorpusScratch) -> DataFrame:
-    """Cells in which each text outside its circle's largest component meets every text of the circle.
+    """Cells in which each text outside its circle's core meets every text of the circle.
 
-    The outsiders fill the first blocks and the largest component the rest. A cell is a block of outsiders
-    together with itself or a later block.
+    The outsiders fill the first blocks and the core the rest. A cell is a block of outsiders together with
+    itself or a later block.
     """
-    parts = members.groupBy("circle", "component").agg(F.sum("places").alias("places"))
-    layouts = parts.groupBy("circle").agg(
-        F.max(F.struct("places", "component"))["component"].alias("core"),
-        F.ceil((F.sum("places") - F.max("places")) / block_texts).alias("outer_blocks"),
-        F.ceil(F.max("places") / block_texts).alias("core_blocks"),
+    layouts = members.groupBy("circle").agg(
+        F.ceil(F.expr("sum(if(in_core, 0, places))") / block_texts).alias("outer_blocks"),
+        F.ceil(F.expr("sum(if(in_core, places, 0))") / block_texts).alias("core_blocks"),
     )
-    laid_out = join_lookup(members, scratch.shuffled(layouts.where("outer_blocks > 0")), ["circle"], "id", "inner")
-    outer, core, in_core = F.col("outer_blocks"), F.col("core_blocks"), F.col("component") == F.col("core")
+    laid_out = join_lookup(members, scratch.shuffled(layouts), ["circle"], "id", "inner")
+    outer, core, in_core = F.col("outer_blocks"), F.col("core_blocks"), F.col("in_core")
     own = F.when(in_core, outer + _random_block(core, 3)).otherwise(_random_block(outer, 3))
     met = F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1))
     meetings = laid_out.select("id", "component", "circle", own.alias("own"), met.alias("met"))

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lowtide.llm import queries
+from lowtide.llm import near_dedup, queries
 from lowtide.llm.components import connected_components
 from lowtide.llm.groups import with_group_totals
 from lowtide.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -56,6 +56,26 @@ def test_circles_larger_than_a_block_lose_no_link(spark, many_tasks, block_texts
     assert by_id(found, "n_shingles", "component_id", "kept") == brute_force(documents)
 
 
+def test_a_crowd_of_edited_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    def retyped(number: int, edits: int) -> str:
+        changed = random.Random(number).sample(range(55), 3)[:edits]
+        return " ".join(f"typo{number}" if position in changed else word for position, word in enumerate(words))
+
+    # The typos are made up for the test. Most copies with two or three are similar to no other text.
+    words = prose("original", 55).split()
+    texts = [retyped(number, 1 + number % 3) for number in range(900)] + [" ".join(words)]
+    texts += [retyped(number, 2) for number in range(2, 60, 3)]
+    texts += [retyped(number, 3).rsplit(" ", 9)[0] for number in range(62, 120, 3)]
+    sent, compare = [], near_dedup._links_within_cells
+    monkeypatch.setattr(
+        near_dedup, "_links_within_cells", lambda cells, *rest: sent.append(cells.count()) or compare(cells, *rest)
+    )
+    documents = list(enumerate(texts))
+    found = find_near_duplicates(table(spark, documents), block_texts=16)
+    assert by_id(found, "n_shingles", "component_id", "kept") == brute_force(documents)
+    assert sent[-1] < 10 * len(documents)
+
+
 def test_missing_ids_and_repeated_rows(spark):
     text = prose(1, 100)
     docs = table(spark, [(None, text), (1, text), (1, text), (2, edited(text, 0, 1)), (3, None), (4, None)])
