@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lowtide.operators import features, joins
+from lowtide.operators import features, joins, snapshots
 from lowtide.operators.ledger import channel_rollup
 from lowtide.operators.snapshots import build_snapshot
 from lowtide.queries import deliveries, evaluation, ledger, preparation, profiling, scoring, stopping
@@ -73,6 +73,21 @@ def test_the_ledger_is_scanned_once_with_filters_and_without_memos(spark, odd_di
         assert "LessThan(ts,2025-09-01" in plan and "memo" not in plan and "Window" not in plan
 
 
+def test_only_busy_wallets_are_shuffled_by_cell_and_their_snapshots_are_the_same(spark, odd_dir, plan_of, monkeypatch):
+    transactions, profiles = load_all(spark, odd_dir, "wallet_txns", "wallet_profiles")
+    by_cell = r"hashpartitioning\(customer_id#\w+, channel"
+    gathered = build_snapshot(transactions, profiles, ledger.PERIODS)
+    assert not re.search(by_cell, plan_of(gathered))
+
+    busiest, count = transactions.dropna(subset="customer_id").groupBy("customer_id").count().sort("count").tail(1)[0]
+    monkeypatch.setattr(snapshots, "ROWS_PER_TASK", count)
+    monkeypatch.setattr(snapshots, "_PROBE_ROWS_PER_TASK", count)
+    assert busiest in snapshots._workload(transactions)[1]
+    in_parts = build_snapshot(transactions, profiles, ledger.PERIODS)
+    assert re.search(by_cell, plan_of(in_parts))
+    assert sorted(in_parts.toJSON().collect()) == sorted(gathered.toJSON().collect())
+
+
 def test_a_large_lookup_is_not_broadcast_and_its_busy_key_is_dealt_out(spark, many_tasks, monkeypatch, request):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
