@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.functions import sql
-from lowtide.functions.constants import pick
+from lowtide.functions.constants import constant, pick
 from lowtide.models.scorecard import INTERCEPT, Scorecard
 from lowtide.operators.ordering import number_rows, top_k
 from lowtide.operators.splitting import SEED
@@ -17,6 +17,9 @@ from lowtide.schema import ID, LABEL
 REPEATS = 10
 LEADING_FEATURES = 25
 
+# Terms of this size are always swapped, as their differences may overflow.
+_HUGE_TERM = 1e300
+
 
 def permutation_importance(
     model: Scorecard, labelled: DataFrame, repeats: int = REPEATS, seed: int = SEED, k: int | None = None
@@ -30,12 +33,12 @@ def permutation_importance(
     spark = labelled.sparkSession
     orders = labelled.select(ID, F.explode(F.sequence(F.lit(0), F.lit(repeats))).alias("repeat"))
     drawn = orders.withColumn("draw", F.xxhash64(F.lit(seed), "repeat", ID))
-    seats = number_rows(drawn, "repeat", "draw", "seat").drop("draw")
     with Scratch(spark) as scratch:
-        rows = scratch.table(_terms(model, spread(labelled, ID)).join(seats.where("repeat = 0").drop("repeat"), ID))
+        seats = scratch.table(number_rows(drawn, "repeat", "draw", "seat").drop("draw"))
+        seated = _terms(model, spread(labelled, ID)).join(seats.where("repeat = 0").drop("repeat").hint("merge"), ID)
+        rows = scratch.table(seated.withColumn("row", F.monotonically_increasing_id()))
         count, correct = rows.agg(F.count("*"), F.count_if(_is_correct(F.lit(0.0)))).first()
-        lenders = rows.select("seat", F.col("terms").alias("lent_terms"), F.col("flags").alias("lent_flags"))
-        pairs = seats.where("repeat > 0").join(rows.drop("seat"), ID).join(lenders, "seat")
+        pairs = _with_loans(rows, seats.where("repeat > 0"), len(model.terms))
         lost = _is_correct(F.lit(0.0)).cast("int") - _is_correct(F.col("change")).cast("int")
         swaps = _term_swaps(model, pairs, lost)
         if model.levels is not None:
@@ -67,12 +70,38 @@ def _terms(model: Scorecard, labelled: DataFrame) -> DataFrame:
     return rows.withColumn("log_odds", F.aggregate(F.concat("terms", "flags.effect"), F.lit(unset), lambda a, b: a + b))
 
 
+def _with_loans(rows: DataFrame, seats: DataFrame, terms: int) -> DataFrame:
+    """Each row once for each of its ``seats``, with the ``lent_terms`` and ``lent_flags`` of the row seated there.
+
+    A swap can change a prediction only if one of its two terms is half as large as the log odds, so no others
+    travel. All sides grow with the table, and Spark underrates arrays, so it may broadcast none of them.
+    """
+
+    def large(among: Column | str) -> Column:
+        return F.filter(among, lambda term: F.abs(F.get("terms", term)) >= F.col("half"))
+
+    def with_value(term: Column) -> Column:
+        return F.struct(term.alias("term"), F.get("terms", term).alias("lent"))
+
+    positions = constant(list(range(terms)), "array<int>")
+    halved = rows.withColumn("half", F.least(F.abs("log_odds") / 2, F.lit(_HUGE_TERM)))
+    asking = halved.select(ID, F.struct("row", "half", large(positions).alias("asked")).alias("request"))
+    requests = seats.join(asking.hint("merge"), ID).repartition("seat").groupBy("seat").agg(
+        F.collect_list("request").alias("requests"), F.min("request.half").alias("half")
+    )
+    lenders = requests.join(rows.select("seat", "terms", "flags").hint("merge"), "seat")
+    offers = lenders.withColumn("offered", large(positions)).select("terms", "flags", "offered", F.inline("requests"))
+    lent = F.transform(F.array_union("asked", large("offered")), with_value)
+    loans = offers.select("row", lent.alias("lent_terms"), F.col("flags").alias("lent_flags"))
+    return loans.join(rows.hint("merge"), "row")
+
+
 def _is_correct(change: Column) -> Column:
     return (change >= -F.col("log_odds")) == (F.col(LABEL) == 1)
 
 
 def _term_swaps(model: Scorecard, pairs: DataFrame, lost: Column) -> DataFrame:
-    swaps = pairs.select(LABEL, "log_odds", "terms", F.posexplode("lent_terms").alias("term", "lent"))
+    swaps = pairs.select(LABEL, "log_odds", "terms", F.inline_outer("lent_terms"))
     flipped = swaps.withColumn("change", F.col("lent") - F.get("terms", "term")).where(lost != 0)
     return flipped.groupBy(pick([term.feature for term in model.terms], "term").alias("feature")).agg(
         F.sum(lost).alias("lost")

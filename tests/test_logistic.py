@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lowtide.models import scorecard
+from lowtide.models import importance, scorecard
 from lowtide.models.cross_validation import cross_validate
 from lowtide.models.logistic import fit_logistic, fit_stacker
 from lowtide.models.scorecard import Scorecard, Term
@@ -106,6 +106,26 @@ def test_importance_is_close_to_trying_every_lender(spark, data_dir):
         assert abs(result.importance[feature] - expected) <= 2 * math.sqrt(changed / n) + 1 / n, feature
 
 
+def test_importance_broadcasts_no_rows_and_loses_no_swap(spark, monkeypatch):
+    plans, store = [], importance.checkpointed
+    monkeypatch.setattr(
+        importance,
+        "checkpointed",
+        lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or store(df),
+    )
+    columns = "string(id) AS id", "id % 7 - 3D AS x", "id % 5 - 2D AS y", "id % 3 - 1D AS z", f"int(id % 2) AS {LABEL}"
+    train = spark.range(300).selectExpr(*columns)
+    model = Scorecard(tuple(Term(name, 0.0, 0.0, 1.0, 1.0) for name in "xyz"))
+    found = dict(importance.permutation_importance(model, train, repeats=1).select("feature", "importance").collect())
+
+    lenders, own = (train.selectExpr("*", f"xxhash64(42, {n}, id) AS draw").sort("draw").toPandas() for n in (0, 1))
+    log_odds = own.x + own.y + own.z
+    for name in "xyz":
+        before, after = (((log_odds - own[name] + giver[name] >= 0) == own[LABEL]).mean() for giver in (own, lenders))
+        assert found[name] == pytest.approx(before - after, abs=1e-12)
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_leading_features_of_the_baseline(spark, sample_dir):
     leaders = training.baseline_top_features(spark, sample_dir).toPandas().sort_values("place")
     columns = read_frame(sample_dir, "train_snapshots").columns
