@@ -104,6 +104,14 @@ def test_rows_that_share_an_id_or_lack_one_keep_their_own_stages(spark):
     assert "Exchange" not in plan[: plan.index("Generate")]
 
 
+def test_stages_are_scored_without_a_shuffle_or_a_sort(spark):
+    few = problem(spark, np.arange(ROWS) < 300)
+    stages = fit_booster(few, SHORT).staged(few, 2)
+    plan = stages._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan
+    assert rows(stages.where("score BETWEEN 0 AND 1").groupBy("iter").count()) == [(0, 300), (1, 300)]
+
+
 def test_patience_counts_from_the_first_best():
     assert find_stop([0.6, 0.7, 0.7, 0.68, 0.9], patience=2) == (1, 3)
     assert find_stop([0.6, 0.7, 0.69, 0.71], patience=2) == (3, None)
