@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from lowtide.models import boosting, presets
@@ -49,6 +50,21 @@ def textbook_tree(features: np.ndarray, targets: np.ndarray, depth: int) -> np.n
     return fitted
 
 
+def watch_fits(spark, monkeypatch, cores: int) -> list[tuple[str, int]]:
+    """Pretend to have so many cores, and log when a fit of how many trees begins and when it is complete."""
+    events = []
+
+    def fit(estimator, examples):
+        events.append(("begun", estimator.getMaxIter()))
+        model = super(GBTClassifier, estimator).fit(examples)
+        events.append(("complete", estimator.getMaxIter()))
+        return model
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    monkeypatch.setattr(GBTClassifier, "fit", fit)
+    return events
+
+
 @pytest.mark.parametrize("config", [PLAIN, SAMPLED], ids=["plain", "sampled"])
 def test_unseen_rows_are_predicted_nearly_as_well_as_by_the_truth(spark, config):
     booster, holdout = fit_booster(problem(spark, ~HELD_OUT), config), problem(spark, HELD_OUT)
@@ -92,6 +108,32 @@ def test_early_stopping_keeps_the_first_best_iteration_of_an_exact_curve(spark,
     assert losses[booster.best_iteration] == pytest.approx(mean_log_loss(LABELS[few], probabilities(booster, learn)))
 
 
+def test_idle_cores_grow_a_longer_try_meanwhile_and_keep_the_same_trees(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_FIRST_TRY_IN_PATIENCES", 1)
+    learn, holdout = problem(spark, ~HELD_OUT & (np.arange(ROWS) < 600)), problem(spark, HELD_OUT)
+    config = replace(PLAIN, learning_rate=0.9, iterations=12, patience=4, metric="logloss", feature_share=0.75)
+
+    events = watch_fits(spark, monkeypatch, cores=1)
+    in_turn = fit_booster(learn, config, holdout)
+    assert events == [("begun", 4), ("complete", 4), ("begun", 12), ("complete", 12)]
+
+    events = watch_fits(spark, monkeypatch, cores=2)
+    side_by_side = fit_booster(learn, config, holdout)
+    assert sorted(events[:2]) == [("begun", 4), ("begun", 7)]
+    assert side_by_side.best_iteration == in_turn.best_iteration
+    np.testing.assert_allclose(side_by_side.curve, in_turn.curve, rtol=1e-12)
+    np.testing.assert_array_equal(probabilities(side_by_side, holdout), probabilities(in_turn, holdout))
+
+
+def test_a_longer_try_is_cancelled_once_a_shorter_one_has_found_the_stop(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_GROWTH", 10_000)
+    featureless = problem(spark, np.arange(ROWS) < 100, FEATURES[-1:])
+    events = watch_fits(spark, monkeypatch, cores=2)
+    booster = fit_booster(featureless, replace(PLAIN, iterations=2_000, patience=3), featureless)
+    assert booster.best_iteration == 0
+    assert sorted(events) == [("begun", 12), ("begun", 1_200), ("complete", 12)]
+
+
 def test_rows_that_share_an_id_or_lack_one_keep_their_own_stages(spark):
     booster, few = fit_booster(problem(spark, ~HELD_OUT), SHORT), problem(spark, np.arange(ROWS) < 30)
     holdout = few.union(few).selectExpr(f"nullif({ID} % 3, 0) AS {ID}", LABEL, "features")
