@@ -134,6 +134,14 @@ def test_a_longer_try_is_cancelled_once_a_shorter_one_has_found_the_stop(spark,
     assert sorted(events) == [("begun", 12), ("begun", 1_200), ("complete", 12)]
 
 
+@pytest.mark.parametrize(("cores", "lengths"), [(3, [4, 4]), (4, [4, 4, 7, 7])])
+def test_longer_tries_take_no_cores_from_the_other_models_of_an_ensemble(spark, monkeypatch, cores, lengths):
+    train = spark.range(200).selectExpr("string(id) AS id", "id % 2 AS x", f"int(id % 2) AS {LABEL}")
+    events = watch_fits(spark, monkeypatch, cores)
+    fit_ensemble(train, dict.fromkeys(["p1", "p2"], replace(PLAIN, patience=1)))
+    assert sorted(trees for event, trees in events if event == "begun") == lengths
+
+
 def test_rows_that_share_an_id_or_lack_one_keep_their_own_stages(spark):
     booster, few = fit_booster(problem(spark, ~HELD_OUT), SHORT), problem(spark, np.arange(ROWS) < 30)
     holdout = few.union(few).selectExpr(f"nullif({ID} % 3, 0) AS {ID}", LABEL, "features")
