@@ -175,6 +175,14 @@ def test_idle_cores_grow_a_longer_try_meanwhile_and_keep_the_same_trees(spark, m
     np.testing.assert_array_equal(probabilities(side_by_side, holdout), probabilities(in_turn, holdout))
 
 
+def test_a_model_that_keeps_improving_is_not_grown_to_nearly_its_limit_and_then_again(spark, monkeypatch):
+    few = problem(spark, np.arange(ROWS) < 600)
+    events = watch_fits(spark, monkeypatch, cores=1)
+    booster = fit_booster(few, replace(PLAIN, iterations=14, depth=1, patience=1, metric="logloss"), few)
+    assert [trees for event, trees in events if event == "begun"] == [4, 14]
+    assert booster.best_iteration == 13 and len(booster.curve) == 14
+
+
 def test_a_longer_try_is_cancelled_once_a_shorter_one_has_found_the_stop(spark, monkeypatch):
     monkeypatch.setattr(boosting, "_GROWTH", 10_000)
     featureless = problem(spark, np.arange(ROWS) < 100, FEATURES[-1:])
