@@ -200,6 +200,40 @@ def test_longer_tries_take_no_cores_from_the_other_models_of_an_ensemble(spark,
     assert sorted(trees for event, trees in events if event == "begun") == lengths
 
 
+@pytest.mark.parametrize(
+    ("depths", "max_rows", "tasks"), [([3], 600, [8]), ([1, 3], 600, [3, 8]), ([1, 2, 3], 200, [3, 4, 6])]
+)
+def test_models_divide_the_cores_by_their_work_and_each_reads_every_row(spark, monkeypatch, depths, max_rows, tasks):
+    read = {}
+
+    def fit(estimator, examples):
+        read[estimator.getMaxDepth()] = examples.rdd.getNumPartitions(), examples.count()
+        return super(GBTClassifier, estimator).fit(examples)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(boosting, "_MAX_ROWS_PER_TASK", max_rows)
+    monkeypatch.setattr(GBTClassifier, "fit", fit)
+    train = spark.range(600).selectExpr("string(id) AS id", "id % 2 AS x", f"int(id % 2) AS {LABEL}")
+    fit_ensemble(train, {f"p{depth}": replace(SHORT, depth=depth) for depth in depths})
+    assert [read[depth] for depth in depths] == [(count, 600) for count in tasks]
+
+
+def test_a_second_try_takes_all_cores_as_the_other_models_may_be_done(spark, monkeypatch):
+    few, tries = problem(spark, np.arange(ROWS) < 600), []
+
+    def fit(estimator, examples):
+        tries.append((estimator.getMaxIter(), examples.rdd.getNumPartitions(), examples.count()))
+        return super(GBTClassifier, estimator).fit(examples)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(GBTClassifier, "fit", fit)
+    config = replace(PLAIN, iterations=6, depth=1, patience=1, metric="logloss")
+    booster = fit_booster(few, config, few, models_at_once=4, core_share=0.25)
+    assert tries == [(4, 3, 600), (6, 8, 600)] and booster.best_iteration == 5
+
+
 def test_rows_that_share_an_id_or_lack_one_keep_their_own_stages(spark):
     booster, few = fit_booster(problem(spark, ~HELD_OUT), SHORT), problem(spark, np.arange(ROWS) < 30)
     holdout = few.union(few).selectExpr(f"nullif({ID} % 3, 0) AS {ID}", LABEL, "features")
