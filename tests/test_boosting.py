@@ -234,6 +234,18 @@ def test_a_second_try_takes_all_cores_as_the_other_models_may_be_done(spark, mon
     assert tries == [(4, 3, 600), (6, 8, 600)] and booster.best_iteration == 5
 
 
+def test_a_try_sends_each_holdout_row_through_its_trees_once(spark):
+    few, reads = problem(spark, np.arange(ROWS) < 300), spark.sparkContext.accumulator(0)
+
+    @F.udf(few.schema["features"].dataType)
+    def counted(vector):
+        reads.add(1)
+        return vector
+
+    booster = fit_booster(few, replace(SHORT, patience=3), few.withColumn("features", counted("features")))
+    assert len(booster.curve) == 3 and reads.value == 300
+
+
 def test_rows_that_share_an_id_or_lack_one_keep_their_own_stages(spark):
     booster, few = fit_booster(problem(spark, ~HELD_OUT), SHORT), problem(spark, np.arange(ROWS) < 30)
     holdout = few.union(few).selectExpr(f"nullif({ID} % 3, 0) AS {ID}", LABEL, "features")
