@@ -246,6 +246,19 @@ def test_a_try_sends_each_holdout_row_through_its_trees_once(spark):
     assert len(booster.curve) == 3 and reads.value == 300
 
 
+def test_trees_after_the_best_are_not_stored_and_the_probabilities_stay_the_same(spark, tmp_path):
+    train = spark.range(600).selectExpr("string(id) AS id", "id % 10 AS x", f"int(id % 10 + id % 7 > 9) AS {LABEL}")
+    grown = fit_ensemble(train, {"p": replace(PLAIN, iterations=5)})
+    stages = grown.boosters["p"].staged(grown.featurizer.transform(train), 5)
+    stopped = replace(grown, boosters={"p": replace(grown.boosters["p"], best_iteration=1)})
+    stopped.save(spark, str(tmp_path))
+
+    loaded = Ensemble.load(spark, str(tmp_path))
+    assert loaded.boosters["p"].model.getNumTrees == 2
+    expected = rows(stages.where("iter = 1").select(ID, "score"))
+    assert rows(loaded.predict(train)) == rows(stopped.predict(train)) == expected
+
+
 def test_rows_that_share_an_id_or_lack_one_keep_their_own_stages(spark):
     booster, few = fit_booster(problem(spark, ~HELD_OUT), SHORT), problem(spark, np.arange(ROWS) < 30)
     holdout = few.union(few).selectExpr(f"nullif({ID} % 3, 0) AS {ID}", LABEL, "features")
